@@ -93,3 +93,17 @@ class LiveMarts:
             finance.peer_comparison(cashflow, self.dim_user),
             month,
         )
+
+    def finance_marts(self) -> dict[str, DataFrame]:
+        """All seven finance marts by name, sharing one pass over the transactions, which is made now."""
+        activity = materialize(finance.monthly_activity(self.enriched), "activity")
+        spending, cashflow = finance.monthly_spending(activity, "txn_count"), finance.monthly_cashflow(activity)
+        return {
+            "dim_user": self.dim_user,
+            "dim_category": self.dim_category,
+            "monthly_spending": spending,
+            "monthly_cashflow": cashflow,
+            "budget_variance": finance.budget_variance(self.staged("stg_budgets"), spending),
+            "net_worth_monthly": self.net_worth_monthly,
+            "peer_comparison": finance.peer_comparison(cashflow, self.dim_user),
+        }

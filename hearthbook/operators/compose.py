@@ -7,7 +7,6 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -26,6 +25,8 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def tally(counts: Mapping[Item, DataFrame]) -> dict[Item, int]:
     """Sum the single column of each frame. One query serves them all, so they share scans and shuffles."""
+    if not counts:
+        return {}
     numbered = union_all(
         frame.selectExpr(f"{slot} AS slot", f"bigint(`{frame.columns[0]}`) AS n")
         for slot, frame in enumerate(counts.values())

@@ -3,7 +3,6 @@
 import re
 from collections.abc import Sequence
 from itertools import accumulate
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,7 +40,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     spark = table.sparkSession
     limit = _bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
     files = table.inputFiles()
-    sizes = (Location(spark, unquote(file)).size() for file in files)
+    sizes = (Location.of_uri(spark, file).size() for file in files)
     return bool(files) and all(total <= limit for total in accumulate(sizes))
 
 

@@ -148,8 +148,6 @@ class Report:
 def run_checks(tables: Tables, checks: Iterable[Check]) -> Report:
     """Run every check, whatever the others find, in a single Spark query."""
     checks = list(checks)
-    if not checks:
-        return Report()
     sizes = {table: each_row(tables[table]) for table in dict.fromkeys(check.table for check in checks)}
     counts = tally({**sizes, **{check: check.failures(tables) for check in checks}})
     return Report([Result(check, counts[check.table], counts[check]) for check in checks])

@@ -73,10 +73,9 @@ class Finding(NamedTuple):
     violations: int
 
 
-def lacks_required_value(table: str, columns: Iterable[str] | None = None) -> Column:
-    """Whether a row has a null in a column that may have none; ``columns`` narrows where to look."""
-    required = (name for name in columns or schemas.SCHEMAS[table] if name not in CONSTRAINTS[table].optional)
-    return _any(F.isnull(name) for name in required)
+def lacks_required_value(table: str) -> Column:
+    """Whether a row has a null in a column that may have none."""
+    return _any(F.isnull(name) for name in schemas.SCHEMAS[table] if name not in CONSTRAINTS[table].optional)
 
 
 def has_bad_value(table: str) -> Column:

@@ -2,7 +2,9 @@
 
 from collections.abc import Iterable, Mapping
 
+from hearthbook.marts import sql as marts
 from hearthbook.quality.checks import AcceptedValues, Check, Grain, NotNull, Relationship, Unique
+from hearthbook.quality.suites import ALL_CHECKS, MART_CHECKS
 
 MISSING_FEED_VALUES = " UNION ALL ".join(
     f"""
@@ -87,3 +89,29 @@ def _failures(check: Check) -> str:
             orphans = f"{table} child ANTI JOIN {parent} parent ON child.{column} = parent.{key}"
             return f"SELECT 1 FROM {orphans} WHERE child.{column} IS NOT NULL"
     raise TypeError(f"no SQL for {check}")
+
+
+STAGING_VIEWS = {
+    "stg_users": marts.STAGED_USERS,
+    "stg_categories": marts.STAGED_CATEGORIES,
+    "stg_merchants": marts.STAGED_MERCHANTS,
+    "stg_accounts": marts.STAGED_ACCOUNTS,
+    "stg_transactions": marts.STAGED_TRANSACTIONS,
+    "stg_budgets": marts.STAGED_BUDGETS,
+    "stg_account_balances": marts.STAGED_BALANCES,
+    "stg_holdings": marts.STAGED_HOLDINGS,
+}
+MARTS = {
+    "dim_user": marts.DIM_USER,
+    "dim_category": marts.DIM_CATEGORY,
+    "monthly_spending": marts.MONTHLY_SPENDING,
+    "monthly_cashflow": marts.MONTHLY_CASHFLOW,
+    "budget_variance": marts.BUDGET_VARIANCE,
+    "net_worth_monthly": marts.NET_WORTH_MONTHLY,
+    "peer_comparison": marts.PEER_COMPARISON,
+    "user_context": marts.USER_CONTEXT,
+    "insights_view": "SELECT * FROM insights",
+}
+
+MART_CHECK_REPORT = check_report(MART_CHECKS, MARTS)
+FULL_CHECK_REPORT = check_report(ALL_CHECKS, STAGING_VIEWS | MARTS)

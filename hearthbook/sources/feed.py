@@ -44,9 +44,16 @@ def with_typed_values(feed: DataFrame) -> DataFrame:
     )
 
 
-def version() -> Column:
-    """What orders the versions of a transaction. A row that no delivery brought has nulls and is oldest."""
-    return F.struct(*VERSION_COLUMNS)
+def newest_version() -> Column:
+    """Aggregate: the transaction as last delivered. A row that no delivery brought counts as oldest."""
+    return F.max_by(F.struct(*TRANSACTION_COLUMNS, *VERSION_COLUMNS), F.struct(*VERSION_COLUMNS))
+
+
+def as_undelivered(transactions: DataFrame) -> DataFrame:
+    """Stored transactions in the shape of valid deliveries, with nulls for the delivery's own columns."""
+    types = SCHEMAS["transaction_feed"]
+    nulls = [F.lit(None).cast(types[column]).alias(column) for column in VERSION_COLUMNS]
+    return transactions.select(*TRANSACTION_COLUMNS, *nulls)
 
 
 @dataclass(frozen=True)
@@ -70,13 +77,6 @@ class Deliveries:
             "reason",
         )
 
-    @property
-    def newest(self) -> DataFrame:
-        """The winning valid delivery of each transaction."""
-        valid = self.valid
-        winner = F.max_by(F.struct(*valid.columns), version()).alias("winner")
-        return valid.groupBy("transaction_id").agg(winner).select("winner.*")
-
     def materialized(self) -> "Deliveries":
         """The same deliveries, judged once however often they are read."""
         return Deliveries(materialize(self.rows, "deliveries"))

@@ -1,5 +1,7 @@
 """Small file operations on whichever file system the session reads and writes."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -12,6 +14,11 @@ class Location:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._name)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @classmethod
+    def of_uri(cls, spark: SparkSession, uri: str) -> "Location":
+        """The location of a percent-encoded URI, such as ``DataFrame.inputFiles`` gives."""
+        return cls(spark, unquote(uri))
+
     def __str__(self) -> str:
         return self._name
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from hearthbook.sources.files import Location
 from hearthbook.sources.journal import Journal
-from hearthbook.sources.tables import Tables
+from hearthbook.sources.tables import Tables, read_folders
 
 MAX_FOLDERS_PER_PART = 32
 _PART = "part"
@@ -44,9 +44,7 @@ class TableSet(Tables):
         self.spark = spark
         self._root = Location(spark, location)
         self._journal = Journal(self._root / "_versions")
-        self.version, note = self._journal.newest()
-        self._tables: dict[str, dict] = note.get("tables", {})
-        self.notes: dict = note.get("notes", {})
+        self.discard()
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.read(name)
@@ -63,7 +61,13 @@ class TableSet(Tables):
     def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
         """A table, or only the named parts of it."""
         schema = StructType.fromJson(self._tables[name]["schema"])
-        return self.spark.read.schema(schema).parquet(*self.folders(name, parts))
+        return read_folders(self.spark, schema, self.folders(name, parts))
+
+    def unseen(self, name: str, rows: DataFrame, key: Sequence[str], layout: Layout) -> DataFrame:
+        """The rows whose key the table lacks. Copies of a row share a part, so only theirs are searched."""
+        if name not in self:
+            return rows
+        return rows.join(self.read(name, layout.parts_of(rows)), list(key), "anti").select(*rows.columns)
 
     def folders(self, name: str, parts: Collection[str] | None = None) -> list[str]:
         """The folders that hold the table's current rows. Its other folders are superseded."""
@@ -76,20 +80,21 @@ class TableSet(Tables):
 
     def replace(
         self, name: str, rows: DataFrame, layout: Layout = Layout(), parts: Collection[str] | None = None
-    ) -> None:
-        """Take the named parts out of the table, or all of them, and put the rows in."""
+    ) -> DataFrame:
+        """Take the named parts out of the table, or all of them, and put the rows in. Returns them as stored."""
         written = self._write(name, rows, layout)
         kept = {} if parts is None else {p: f for p, f in self._parts(name).items() if p not in parts}
         for part, folder in written.items():
             kept[part] = [*kept.get(part, []), folder]
         self._tables[name] = {"schema": rows.schema.jsonValue(), "parts": kept}
+        return read_folders(self.spark, rows.schema, [f"{self._root}/{folder}" for folder in written.values()])
 
-    def append(self, name: str, rows: DataFrame, layout: Layout = Layout()) -> None:
-        """Add rows. Parts that many appends have scattered are gathered into one folder on the way."""
+    def append(self, name: str, rows: DataFrame, layout: Layout = Layout()) -> DataFrame:
+        """Add rows and return them as stored. Parts that many appends have scattered are gathered first."""
         scattered = [p for p, folders in self._parts(name).items() if len(folders) >= MAX_FOLDERS_PER_PART]
         if scattered:
-            rows = rows.unionByName(self.read(name, scattered))
-        self.replace(name, rows, layout, scattered)
+            self.replace(name, self.read(name, scattered), layout, scattered)
+        return self.replace(name, rows, layout, parts=[])
 
     def publish(self) -> None:
         """Show all changes to other readers. Raises ``WriteConflict`` if another writer came first."""
@@ -97,6 +102,12 @@ class TableSet(Tables):
         self._journal.commit(self._journal.draft(), self.version + 1, note)
         self.version += 1
 
+    def discard(self) -> None:
+        """Forget all unpublished changes and go back to the newest published version."""
+        self.version, note = self._journal.newest()
+        self._tables: dict[str, dict] = note.get("tables", {})
+        self.notes: dict = note.get("notes", {})
+
     def _parts(self, name: str) -> dict[str, list[str]]:
         return self._tables[name]["parts"] if name in self._tables else {}
 

@@ -1,9 +1,10 @@
 """Source tables by name, read with their declared schemas."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthbook.sources.files import Location
@@ -44,6 +45,14 @@ class SourceFolder(Tables):
         return sum(1 for _ in self)
 
 
+def read_folders(spark: SparkSession, schema: StructType | str, folders: Sequence[str] = ()) -> DataFrame:
+    """The Parquet rows in some folders, or an empty frame if there are no folders."""
+    if folders:
+        return spark.read.schema(schema).parquet(*folders)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in fields])
+
+
 def verify_schema(table: str, stored: StructType) -> None:
     """Raise unless every declared column is there; a declared schema alone would read a lost one as nulls."""
     found = {field.name.lower(): field.dataType.simpleString() for field in stored}

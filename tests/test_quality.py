@@ -23,6 +23,8 @@ STATEMENTS = {
     queries.check_grain: sql.REPEATED_INSIGHTS,
     queries.check_accepted_values: sql.UNACCEPTED_VALUES,
     queries.check_relationships: sql.MISSING_PARENTS,
+    queries.mart_checks: sql.MART_CHECK_REPORT,
+    queries.quality_report: sql.FULL_CHECK_REPORT,
 }
 
 
