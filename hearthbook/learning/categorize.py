@@ -60,7 +60,8 @@ def categorize(transactions: DataFrame, merchants: DataFrame, trial: Trial) -> D
 def _with_features(transactions: DataFrame, merchants: DataFrame, buckets: int) -> DataFrame:
     defaults = merchants.select("merchant_id", "default_category_id")
     rows = lookup_join(transactions, defaults, ["merchant_id"], spread_by="transaction_id", how="left")
-    line = F.lower(F.coalesce("description", F.lit("")))
+    # Banks often print a line in capitals, which turns ß into SS. Only upper case matches both forms.
+    line = F.upper(F.coalesce("description", F.lit("")))
     words = F.array_distinct(F.regexp_extract_all(line, F.lit(r"\p{L}[\p{L}\p{N}]*"), 0))
     magnitude = F.log1p(F.abs("amount"))
     clues = {

@@ -10,7 +10,7 @@ from hearthbook.insights.log import InsightLog
 from hearthbook.insights.model import Model
 from hearthbook.insights.runs import InsightRun
 from hearthbook.marts.warehouse import MART_TABLES, Warehouse, sql_name
-from hearthbook.operators.compose import each_row, report_frame, tally
+from hearthbook.operators.compose import report_frame
 from hearthbook.plans.ingest import TRANSACTIONS, merge_feed
 from hearthbook.plans.refresh import Refresh, refresh_marts
 from hearthbook.sources.published import TableSet
@@ -65,7 +65,7 @@ def run_nightly(
     ledger = TableSet(spark, f"{target}/ledger")
     merge_feed(ledger, sources["transaction_feed"], sources, initial=sources[TRANSACTIONS])
     ledger.publish()
-    stages = [Stage("merge_feed", "ok", tally({name: each_row(rows) for name, rows in ledger.items()}))]
+    stages = [Stage("merge_feed", "ok", ledger.row_counts())]
 
     log = InsightLog(spark, f"{target}/insights").start_from(sources["insights"])
     merged = {name: sources[name] for name in CORE_TABLES}

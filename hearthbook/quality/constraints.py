@@ -72,6 +72,9 @@ class Finding(NamedTuple):
     rows_checked: int
     violations: int
 
+    def __str__(self) -> str:
+        return f"{self.rule_name} rules of {self.table_name}: {self.violations} of {self.rows_checked} rows"
+
 
 def lacks_required_value(table: str) -> Column:
     """Whether a row has a null in a column that may have none."""

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hearthbook.operators.compose import each_row, tally
 from hearthbook.sources.files import Location
 from hearthbook.sources.journal import Journal
 from hearthbook.sources.tables import Tables, read_folders
@@ -60,6 +61,8 @@ class TableSet(Tables):
 
     def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
         """A table, or only the named parts of it."""
+        if name not in self:
+            raise KeyError(f"no table {name!r} is published at {self._root}")
         schema = StructType.fromJson(self._tables[name]["schema"])
         return read_folders(self.spark, schema, self.folders(name, parts))
 
@@ -69,6 +72,9 @@ class TableSet(Tables):
             return rows
         return rows.join(self.read(name, layout.parts_of(rows)), list(key), "anti").select(*rows.columns)
 
+    def row_counts(self) -> dict[str, int]:
+        return tally({name: each_row(rows) for name, rows in self.items()})
+
     def folders(self, name: str, parts: Collection[str] | None = None) -> list[str]:
         """The folders that hold the table's current rows. Its other folders are superseded."""
         return [

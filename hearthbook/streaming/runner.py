@@ -15,9 +15,9 @@ from hearthbook.sources.schemas import ddl
 Update = Callable[[TableSet, DataFrame], None]
 
 
-def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1_000) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the source table's declared schema."""
-    return spark.readStream.schema(ddl(table)).option("maxFilesPerTrigger", files_per_batch or 1_000).parquet(folder)
+    return spark.readStream.schema(ddl(table)).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def trigger(interval: str | None) -> dict[str, object]:

@@ -3,8 +3,10 @@
 import math
 import os
 from collections.abc import Collection, Iterable, Mapping
+from contextlib import AbstractContextManager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -16,6 +18,22 @@ from pyspark.sql.types import StructType
 from hearthbook.sources.schemas import SCHEMAS, ddl
 
 
+class Stopped(Exception):
+    """Stands for the loss of the whole application."""
+
+
+def stopping(owner: type, method: str, after: bool = False) -> AbstractContextManager:
+    """Within the block, raise :class:`Stopped` in place of the method, or right ``after`` it."""
+    original = getattr(owner, method)
+
+    def stop(*arguments):
+        if after:
+            original(*arguments)
+        raise Stopped
+
+    return patch.object(owner, method, stop)
+
+
 def sample_dir(scale: str = "sf0.001") -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
