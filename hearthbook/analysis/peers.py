@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hearthbook.functions.money import as_money, exact_ratio
 from hearthbook.marts.finance import is_spending
 from hearthbook.operators.running import with_running_total
+from hearthbook.sources.scratch import materialize
 
 
 def profile_benchmark(
@@ -22,9 +23,9 @@ def profile_benchmark(
     peers = ["txn_month", *segment]
     amount = [*peers, "total_spend"]
     spend = cashflow.join(users, "user_id").select(*amount, "user_id")
-    lined_up = spend.groupingSets([[*amount, "user_id"], amount], *amount, "user_id").agg(
-        (F.grouping("user_id") * F.count("*")).alias("weight")
-    )
+    users_and_markers = spend.groupingSets([[*amount, "user_id"], amount], *amount, "user_id")
+    weight = F.grouping("user_id") * F.count("*")
+    lined_up = materialize(users_and_markers.agg(weight.alias("weight")), "line-up")
     placed = with_running_total(lined_up, peers, ["total_spend", "weight", "user_id"], "weight", "passed")
 
     count, passed = F.col("peer_count"), F.col("passed")
@@ -32,7 +33,7 @@ def profile_benchmark(
     upper_middle = F.min(F.when(passed * 2 > count, F.col("total_spend")))
     medians = (
         placed.where("weight > 0")
-        .join(placed.groupBy(*peers).agg(F.sum("weight").alias("peer_count")), peers)
+        .join(lined_up.groupBy(*peers).agg(F.sum("weight").alias("peer_count")), peers)
         .groupBy(*peers, "peer_count")
         .agg(exact_ratio(lower_middle + upper_middle, F.lit(2), 2).alias("peer_median_spend"))
     )

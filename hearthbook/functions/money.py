@@ -25,15 +25,18 @@ def total_where(condition: Column, amount: str) -> Column:
 
 
 def exact_ratio(dividend: Column, divisor: Column, scale: int) -> Column:
-    """The quotient rounded once, half away from zero; null for a zero divisor.
+    """The quotient of two amounts or counts, rounded once, half away from zero; null for a zero divisor.
 
     Spark's decimal division already rounds at six places, and rounding that again can move a value
-    across a half. Cutting the exact quotient off one digit past ``scale`` cannot.
+    across a half. Cutting the exact quotient off one digit past ``scale`` cannot. That is an integer
+    division of cents, done in 64 bits where they fit and in far slower wide decimals where not.
     """
     shift = 10 ** (scale + 1)
-    shifted = dividend * shift
-    cut_off = F.try_divide(shifted - F.try_mod(shifted, divisor), divisor)
-    return F.round(cut_off / shift, scale).cast(f"decimal(22,{scale})")
+    top, bottom = dividend * (100 * shift), divisor * 100
+    narrow = F.call_function("div", top.try_cast("bigint"), bottom.try_cast("bigint"))
+    wide = ((top - top % bottom) / bottom).cast("decimal(30,0)")
+    rounded = F.round(F.coalesce(narrow, wide) * (1 / Decimal(shift)), scale)
+    return F.when(divisor != 0, rounded).cast(f"decimal(22,{scale})")
 
 
 def percent_of(part: Column, whole: Column) -> Column:

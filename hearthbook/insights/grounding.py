@@ -46,8 +46,10 @@ def audit_insights(insights: DataFrame, marts: Tables, tolerance: float = 0.02)
     taken to be about the month in which it was written.
     """
     dated = insights.withColumn("month", F.coalesce(month_start("period_month"), utc_month("created_at")))
+    first_month = F.lit(dated.agg(F.min("month")).first()[0]).cast("date")
     evidence = (
-        union_all(_evidence(marts))
+        union_all(_evidence(marts, first_month))
+        .where(F.col("month") >= first_month)
         .join(dated.select("user_id", "month").distinct(), ["user_id", "month"], "semi")
         .groupBy("user_id", "month")
         .agg(F.collect_list("evidence").alias("evidence"))
@@ -130,14 +132,14 @@ def _value(figure: Column) -> Column:
     return F.when(figure.endswith("k"), number * 1_000).otherwise(number)
 
 
-def _evidence(marts: Tables) -> list[DataFrame]:
+def _evidence(marts: Tables, first_month: Column) -> list[DataFrame]:
     """What each mart knows about a user's month. The taxonomy bounds the rows per user and month."""
     names = marts["dim_category"].select(F.col("category_id").alias("group_id"), "group_name")
     budgets = marts["budget_variance"].join(names, "group_id")
     pct_of_limit, pct_of_peer = F.col("pct_of_limit"), F.col("pct_of_peer")
     return [
         _cashflow_evidence(marts["monthly_cashflow"]),
-        _spending_evidence(marts["monthly_spending"]),
+        _spending_evidence(marts["monthly_spending"].where(F.col("txn_month") >= F.add_months(first_month, -1))),
         _net_worth_evidence(marts["net_worth_monthly"]),
         _as_evidence(
             marts["peer_comparison"],

@@ -75,17 +75,10 @@ def enrich_transactions(transactions: DataFrame, accounts: DataFrame, categories
     return with_owner_and_group(transactions, accounts, categories).select(*ENRICHED_COLUMNS)
 
 
-def monthly_activity(enriched: DataFrame) -> DataFrame:
-    """Transactions summed as far as both spending and cashflow allow, so one scan can feed the two."""
-    return enriched.groupBy(*SPENDING_KEY, "direction", "category_kind").agg(
-        F.sum("amount").alias("amount"), F.count("*").alias("txn_count")
-    )
-
-
 def monthly_spending(enriched: DataFrame, counted_by: str | None = None) -> DataFrame:
     """What each user spent per month and group.
 
-    ``counted_by`` names a column that says how many transactions a row stands for, if not one.
+    ``counted_by`` names a column that says what a row adds to the count, such as -1 for a reversal.
     """
     count = F.sum(counted_by) if counted_by else F.count("*")
     return (

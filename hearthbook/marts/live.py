@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hearthbook.functions.dates import utc_midnight
 from hearthbook.marts import context, finance
 from hearthbook.marts.staging import staging_view
+from hearthbook.marts.warehouse import FINANCE_MARTS
 from hearthbook.sources.scratch import materialize
 from hearthbook.sources.tables import SourceFolder, Tables
 
@@ -95,15 +96,5 @@ class LiveMarts:
         )
 
     def finance_marts(self) -> dict[str, DataFrame]:
-        """All seven finance marts by name, sharing one pass over the transactions, which is made now."""
-        activity = materialize(finance.monthly_activity(self.enriched), "activity")
-        spending, cashflow = finance.monthly_spending(activity, "txn_count"), finance.monthly_cashflow(activity)
-        return {
-            "dim_user": self.dim_user,
-            "dim_category": self.dim_category,
-            "monthly_spending": spending,
-            "monthly_cashflow": cashflow,
-            "budget_variance": finance.budget_variance(self.staged("stg_budgets"), spending),
-            "net_worth_monthly": self.net_worth_monthly,
-            "peer_comparison": finance.peer_comparison(cashflow, self.dim_user),
-        }
+        """All seven finance marts by name, in the shape of a published warehouse."""
+        return {name: getattr(self, name) for name in FINANCE_MARTS}

@@ -206,7 +206,7 @@ def lookup_context(spark: SparkSession, data_dir: str) -> DataFrame:
 def scope_to_user(spark: SparkSession, data_dir: str, user_id: int | None = None) -> DataFrame:
     """One user's rows of every fact mart; by default those of the user with the most transactions."""
     marts = LiveMarts.from_folder(spark, data_dir)
-    rows = serving.dashboard_rows({name: getattr(marts, name) for name in serving.DASHBOARD_COLUMNS})
+    rows = serving.dashboard_rows(marts.finance_marts())
     if user_id is None:
         activity = marts.enriched.where(F.col("user_id") >= 1).groupBy("user_id").count()
         busiest = activity.orderBy(F.desc("count"), "user_id").first()

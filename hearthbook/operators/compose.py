@@ -35,8 +35,13 @@ def tally(counts: Mapping[Item, DataFrame]) -> dict[Item, int]:
     return {key: sums.get(slot) or 0 for slot, key in enumerate(counts)}
 
 
+def row_count(rows: DataFrame) -> DataFrame:
+    """The number of rows as a plan, for :func:`tally`."""
+    return rows.selectExpr("count(*) AS n")
+
+
 def each_row(rows: DataFrame) -> DataFrame:
-    """A 1 for every row, which :func:`tally` turns into the row count."""
+    """A 1 for every row. For few rows this counts faster in a :func:`tally`, as it adds no stage."""
     return rows.selectExpr("1 AS n")
 
 

@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from hearthbook.operators.lookup import lookup_join
+from hearthbook.operators.oversized import ROWS_PER_TASK, split_by_group_size
 from hearthbook.sources.scratch import materialize
 
-ROWS_PER_TASK = 100_000
-
 
 class Links(NamedTuple):
     """The columns that name a row's tree, its own id within that tree, and its parent's id."""
@@ -36,17 +35,10 @@ def climb(nodes: DataFrame, links: Links, carry: Sequence[str], rows_per_task: i
     The top is the first ancestor whose parent is null or missing. A node whose parents run into a cycle
     has none, so its depth and top columns are null.
     """
-    sizes = nodes.groupBy(links.tree).count()
-    total, largest = (value or 0 for value in sizes.agg(F.sum("count"), F.max("count")).first())
-    batches = math.ceil(total / rows_per_task) + nodes.sparkSession.sparkContext.defaultParallelism
-    if largest <= rows_per_task:
-        return _climb_in_tasks(nodes, links, carry, batches)
-
-    oversized = materialize(sizes.where(F.col("count") > rows_per_task).select(links.tree), "large-trees")
-    small, large = (
-        lookup_join(nodes, oversized, [links.tree], spread_by=links.node, how=how) for how in ("anti", "semi")
-    )
-    return _climb_in_tasks(small, links, carry, batches).unionByName(_climb_by_joins(large, links, carry))
+    small, large, row_count = split_by_group_size(nodes, [links.tree], rows_per_task, spread_by=links.node)
+    batches = math.ceil(row_count / rows_per_task) + nodes.sparkSession.sparkContext.defaultParallelism
+    climbed = _climb_in_tasks(small, links, carry, batches)
+    return climbed if large is None else climbed.unionByName(_climb_by_joins(large, links, carry))
 
 
 def _climb_in_tasks(nodes: DataFrame, links: Links, carry: Sequence[str], batches: int) -> DataFrame:

@@ -2,38 +2,49 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearthbook.operators.oversized import ROWS_PER_TASK, split_by_group_size
 from hearthbook.sources.scratch import materialize
 
 
 def with_running_total(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], value: str, total: str
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    total: str,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Add ``total``: the sum of ``value`` over the row and those before it in its group.
 
-    A plain window would sort each group in a single task. Here the rows are cut into ranges of
-    about equal size, so a large group spans many. Each range sums its own rows and adds what its
-    group gathered in earlier ranges. Group columns must not be null, and ``order`` must have no ties.
+    Ordinary groups take a plain window. A larger one is cut into consecutive pieces, each of which sums
+    its own rows and adds the subtotals of the pieces before it. Group columns must not be null, and
+    ``order`` must have no ties. The rows are read more than once, so pass stored ones.
     """
-    ranged = rows.repartitionByRange(*group, *order).withColumn("range_no", F.spark_partition_id())
-    # The bounds of the ranges come from a sample, so they are fixed before the rows are read twice.
-    ranged = materialize(ranged, "ranges")
-    piece = [*group, "range_no"]
-
-    earlier_ranges = Window.partitionBy(*group).orderBy("range_no").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        ranged.groupBy(*piece)
-        .agg(F.sum(value).alias("subtotal"))
-        .select(*piece, F.sum("subtotal").over(earlier_ranges).alias("carried"))
-        .where(F.col("carried").isNotNull())
-    )
-
-    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    # Only the first group of a range can have begun earlier: at most one carried row per partition.
-    return (
-        ranged.join(F.broadcast(carried), piece, "left")
-        .withColumn(total, F.sum(value).over(so_far) + F.coalesce("carried", F.lit(0)))
-        .select(*rows.columns, total)
-    )
+    ordinary, oversized, _ = split_by_group_size(rows, group, rows_per_task, spread_by=order[-1])
+    totals = ordinary.withColumn(total, _sum_so_far(value, group, order))
+    if oversized is None:
+        return totals
+
+    pieces, piece = _in_pieces(oversized, [*group, *order], rows_per_task), [*group, "piece_no"]
+    subtotals = pieces.groupBy(*piece).agg(F.sum(value).alias("subtotal"))
+    before = _sum_so_far("subtotal", group, ["piece_no"]) - F.col("subtotal")
+    carried = pieces.join(subtotals.select(*piece, before.alias("before")), piece)
+    pieced = (F.col("before") + _sum_so_far(value, piece, order)).cast(totals.schema[total].dataType)
+    return totals.unionByName(carried.withColumn(total, pieced))
+
+
+def _sum_so_far(value: str, group: Sequence[str], order: Sequence[str]) -> Column:
+    so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return F.sum(value).over(so_far)
+
+
+def _in_pieces(rows: DataFrame, order: Sequence[str], size: int) -> DataFrame:
+    """Sort the rows across the cluster and give each stretch of at most ``size`` a rising ``piece_no``.
+
+    The sort's ranges come from a sample, so the numbers are stored before anything reads them twice.
+    """
+    piece_no = F.call_function("div", F.monotonically_increasing_id(), F.lit(size))
+    return materialize(rows.orderBy(*order).withColumn("piece_no", piece_no), "pieces")

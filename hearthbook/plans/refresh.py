@@ -2,47 +2,20 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass, field
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthbook.marts import context, finance
+from hearthbook.marts.build import STAGES, Recipe
 from hearthbook.marts.staging import STAGING_SOURCES, staging_views
-from hearthbook.marts.warehouse import FINANCE_MARTS, LAYERS, MART_TABLES, Warehouse
+from hearthbook.marts.warehouse import LAYERS, MART_TABLES, Warehouse
 from hearthbook.operators.compose import report_frame, run_together
-from hearthbook.quality.checks import Report, run_checks
-from hearthbook.quality.suites import ALL_CHECKS
+from hearthbook.quality.checks import Report
+from hearthbook.quality.suites import run_declared_checks
 from hearthbook.sources.schemas import CORE_TABLES, SCHEMAS
-from hearthbook.sources.scratch import materialize
 from hearthbook.sources.tables import Tables
 
-
-def _monthly_activity(*staged: DataFrame) -> DataFrame:
-    return finance.monthly_activity(finance.enrich_transactions(*staged))
-
-
 _VIEW_SOURCES = {**STAGING_SOURCES, "insights_view": "insights"}
 
-# Each table with the function that builds it and that function's inputs. The tables of one stage are
-# built side by side. The activity is not published: it lets two marts share a pass over the transactions.
-_STAGES = (
-    {
-        "activity": (_monthly_activity, ["stg_transactions", "stg_accounts", "stg_categories"]),
-        "dim_user": (finance.dim_user, ["stg_users"]),
-        "dim_category": (finance.dim_category, ["stg_categories"]),
-        "net_worth_monthly": (finance.net_worth_monthly, ["stg_account_balances", "stg_accounts"]),
-    },
-    {
-        "monthly_spending": (partial(finance.monthly_spending, counted_by="txn_count"), ["activity"]),
-        "monthly_cashflow": (finance.monthly_cashflow, ["activity"]),
-    },
-    {
-        "budget_variance": (finance.budget_variance, ["stg_budgets", "monthly_spending"]),
-        "peer_comparison": (finance.peer_comparison, ["monthly_cashflow", "stg_users"]),
-    },
-    {"user_context": (context.user_context, FINANCE_MARTS)},
-)
-
 
 @dataclass
 class Refresh:
@@ -81,23 +54,16 @@ def refresh_marts(sources: Tables, warehouse: Warehouse) -> Refresh:
     """
     built = {name: sources[name] for name in CORE_TABLES} | staging_views(sources)
     built["insights_view"] = sources["insights"].select(*SCHEMAS["insights"])
-    # A view's checks mostly repeat its source's. Run as one query, the two share their shuffles.
-    refresh = Refresh(_checked(built))
+    refresh = Refresh(run_declared_checks(built))
     for view, source in _VIEW_SOURCES.items():
         if refresh.admit(view, [source]):
             warehouse.publish_view(view, built[view])
 
-    def build(step: tuple) -> Report:
-        name, (function, inputs) = step
-        rows = function(*[built[other] for other in inputs])
-        built[name] = warehouse.publish_table(name, rows) if name in MART_TABLES else materialize(rows, name)
-        return _checked({name: built[name]})
+    def publish_and_check(recipe: Recipe) -> Report:
+        built[recipe.name] = warehouse.publish_table(recipe.name, recipe.plan(built))
+        return run_declared_checks({recipe.name: built[recipe.name]})
 
-    for stage in _STAGES:
-        ready = [(name, recipe) for name, recipe in stage.items() if refresh.admit(name, recipe[1])]
-        refresh.checks = sum(run_together(warehouse.spark, build, ready), refresh.checks)
+    for stage in STAGES:
+        ready = [recipe for recipe in stage if refresh.admit(recipe.name, recipe.inputs)]
+        refresh.checks = sum(run_together(warehouse.spark, publish_and_check, ready), refresh.checks)
     return refresh
-
-
-def _checked(tables: Tables) -> Report:
-    return run_checks(tables, [check for check in ALL_CHECKS if check.table in tables])

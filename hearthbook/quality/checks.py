@@ -5,14 +5,14 @@ that fills a third of the table costs no more than any other.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthbook.operators.compose import each_row, report_frame, tally
+from hearthbook.operators.compose import each_row, report_frame, row_count, run_together, tally
 from hearthbook.sources.tables import Tables
 
 
@@ -145,12 +145,22 @@ class Report:
         )
 
 
-def run_checks(tables: Tables, checks: Iterable[Check]) -> Report:
-    """Run every check, whatever the others find, in a single Spark query."""
-    checks = list(checks)
-    sizes = {table: each_row(tables[table]) for table in dict.fromkeys(check.table for check in checks)}
-    counts = tally({**sizes, **{check: check.failures(tables) for check in checks}})
-    return Report([Result(check, counts[check.table], counts[check]) for check in checks])
+def run_checks(tables: Tables, checks: Iterable[Check], shows: Mapping[str, str] | None = None) -> Report:
+    """Run every check, whatever the others find: one query per table, side by side.
+
+    ``shows`` maps a view to the table behind it. The two are then checked in the same query, where
+    checks that they have in common share their shuffles.
+    """
+    queries: dict[str, list[Check]] = {}
+    for check in checks:
+        queries.setdefault((shows or {}).get(check.table, check.table), []).append(check)
+
+    def run(together: list[Check]) -> Report:
+        sizes = {table: row_count(tables[table]) for table in {check.table for check in together}}
+        counts = tally(sizes | {check: check.failures(tables) for check in together})
+        return Report([Result(check, counts[check.table], counts[check]) for check in together])
+
+    return sum(run_together(SparkSession.active(), run, queries.values()), Report())
 
 
 def _counted(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -4,19 +4,18 @@ import operator
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import chain
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthbook.operators.compose import each_row, tally, union_all
+from hearthbook.operators.compose import each_row, row_count, run_together, tally, union_all
 from hearthbook.operators.lookup import mark_known
 from hearthbook.quality.checks import repeated
 from hearthbook.sources import schemas
 from hearthbook.sources.tables import Tables
 
-RULES = ("required", "key", "reference", "value")
-
 
 @dataclass(frozen=True)
 class Constraints:
@@ -90,17 +89,19 @@ def has_bad_value(table: str) -> Column:
 
 def check_constraints(tables: Tables, names: Iterable[str] = tuple(CONSTRAINTS)) -> list[Finding]:
     """For each named table and each kind of rule, how many rows break it. A row counts once per kind."""
-    names = list(names)
-    wanted = {}
-    for name in names:
+
+    def check(name: str) -> list[Finding]:
         rows, rules = tables[name], CONSTRAINTS[name]
-        wanted[name, "rows"] = each_row(rows)
-        wanted[name, "required"] = each_row(rows.where(lacks_required_value(name)))
-        wanted[name, "key"] = _key_sharers(rows, rules.keys)
-        wanted[name, "reference"] = each_row(_orphans(rows, rules, tables))
-        wanted[name, "value"] = each_row(rows.where(has_bad_value(name)))
-    counts = tally(wanted)
-    return [Finding(name, rule, counts[name, "rows"], counts[name, rule]) for name in names for rule in RULES]
+        breaking = {
+            "required": each_row(rows.where(lacks_required_value(name))),
+            "key": _key_sharers(rows, rules.keys),
+            "reference": each_row(_orphans(rows, rules, tables)),
+            "value": each_row(rows.where(has_bad_value(name))),
+        }
+        counts = tally({"rows": row_count(rows), **breaking})
+        return [Finding(name, rule, counts["rows"], counts[rule]) for rule in breaking]
+
+    return list(chain.from_iterable(run_together(SparkSession.active(), check, names)))
 
 
 def _key_sharers(rows: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:

@@ -5,21 +5,13 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthbook.marts.context import user_context
-from hearthbook.marts.live import LiveMarts
-from hearthbook.marts.staging import staging_views
-from hearthbook.marts.warehouse import FINANCE_MARTS
+from hearthbook.marts.build import STAGES
+from hearthbook.marts.staging import STAGING_SOURCES, staging_view, staging_views
+from hearthbook.marts.warehouse import MART_TABLES
 from hearthbook.operators.compose import report_frame, run_together, union_all
-from hearthbook.quality import constraints, suites
-from hearthbook.quality.checks import (
-    AcceptedValues,
-    Check,
-    Relationship,
-    Unique,
-    missing_values,
-    repeated,
-    run_checks,
-)
+from hearthbook.quality import constraints
+from hearthbook.quality.checks import AcceptedValues, Check, Relationship, Unique, missing_values, repeated
+from hearthbook.quality.suites import run_declared_checks
 from hearthbook.sources.schemas import CORE_TABLES, DIRECTIONS, EMPLOYMENT_STATUSES, INCOME_BANDS
 from hearthbook.sources.scratch import materialize
 from hearthbook.sources.tables import SourceFolder, Tables
@@ -72,14 +64,14 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the marts without publishing them, whatever state the sources are in, and run their 17 checks."""
-    return run_checks(_trial_marts(SourceFolder(spark, data_dir)), suites.MART_CHECKS).to_frame(spark)
+    return run_declared_checks(_trial_marts(spark, SourceFolder(spark, data_dir))).to_frame(spark)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 71 checks on sources, staging and marts. Unlike a refresh, it goes on past a failed layer."""
     sources = SourceFolder(spark, data_dir)
-    tables = {name: sources[name] for name in CORE_TABLES} | staging_views(sources) | _trial_marts(sources)
-    return run_checks(tables, suites.ALL_CHECKS).to_frame(spark)
+    tables = {name: sources[name] for name in CORE_TABLES} | staging_views(sources)
+    return run_declared_checks(tables | _trial_marts(spark, sources)).to_frame(spark)
 
 
 def constraint_report(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -88,13 +80,14 @@ def constraint_report(spark: SparkSession, tables: Tables) -> DataFrame:
     return report_frame(spark, constraints.check_constraints(tables), schema)
 
 
-def _trial_marts(sources: Tables) -> dict[str, DataFrame]:
+def _trial_marts(spark: SparkSession, sources: Tables) -> dict[str, DataFrame]:
     """The marts in scratch storage, so that each is computed once however many checks read it."""
-    plans = LiveMarts(sources).finance_marts()
-    spark = sources["users"].sparkSession
-    stored = run_together(spark, lambda name: materialize(plans[name], name), FINANCE_MARTS)
-    context = materialize(user_context(*stored), "user_context")
-    return dict(zip(FINANCE_MARTS, stored), user_context=context, insights_view=sources["insights"])
+    read = {name for stage in STAGES for recipe in stage for name in recipe.inputs}
+    built = {view: staging_view(sources, view) for view in STAGING_SOURCES if view in read}
+    for stage in STAGES:
+        stored = run_together(spark, lambda recipe: materialize(recipe.plan(built), recipe.name), stage)
+        built |= {recipe.name: rows for recipe, rows in zip(stage, stored)}
+    return {name: built[name] for name in MART_TABLES} | {"insights_view": sources["insights"]}
 
 
 def _offending_values(tables: Tables, checks: Iterable[Check], value_name: str) -> DataFrame:

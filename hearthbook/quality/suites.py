@@ -1,7 +1,18 @@
 """The checks declared on each layer of the warehouse."""
 
-from hearthbook.quality.checks import AcceptedValues, Check, Grain, NotNull, Relationship, Unique
+from hearthbook.marts.staging import STAGING_SOURCES
+from hearthbook.quality.checks import (
+    AcceptedValues,
+    Check,
+    Grain,
+    NotNull,
+    Relationship,
+    Report,
+    Unique,
+    run_checks,
+)
 from hearthbook.sources.schemas import ACCOUNT_TYPES, CATEGORY_KINDS, DIRECTIONS, INCOME_BANDS
+from hearthbook.sources.tables import Tables
 
 
 def _key(table: str, column: str) -> list[Check]:
@@ -66,3 +77,8 @@ MART_CHECKS = (
 )
 
 ALL_CHECKS = SOURCE_CHECKS + STAGING_CHECKS + MART_CHECKS
+
+
+def run_declared_checks(tables: Tables) -> Report:
+    """Run all checks that are declared on the given sources, views and marts."""
+    return run_checks(tables, [check for check in ALL_CHECKS if check.table in tables], STAGING_SOURCES)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hearthbook.operators.compose import each_row, tally
+from hearthbook.operators.compose import row_count, tally
 from hearthbook.sources.files import Location
 from hearthbook.sources.journal import Journal
 from hearthbook.sources.tables import Tables, read_folders
@@ -73,7 +73,7 @@ class TableSet(Tables):
         return rows.join(self.read(name, layout.parts_of(rows)), list(key), "anti").select(*rows.columns)
 
     def row_counts(self) -> dict[str, int]:
-        return tally({name: each_row(rows) for name, rows in self.items()})
+        return tally({name: row_count(rows) for name, rows in self.items()})
 
     def folders(self, name: str, parts: Collection[str] | None = None) -> list[str]:
         """The folders that hold the table's current rows. Its other folders are superseded."""
@@ -124,7 +124,7 @@ class TableSet(Tables):
             ordered = rows.sortWithinPartitions(*layout.sort_by) if layout.sort_by else rows
             ordered.write.parquet(str(target))
             return {_WHOLE: folder}
-        # Rebalancing gathers a small part in one file and spreads a large one over many tasks.
-        balanced = rows.withColumn(_PART, layout.part).hint("rebalance", F.col(_PART))
-        balanced.sortWithinPartitions(_PART, *layout.sort_by).write.partitionBy(_PART).parquet(str(target))
+        # Each task writes its own rows of every part. Without a shuffle, a large part burdens no one task.
+        ordered = rows.withColumn(_PART, layout.part).sortWithinPartitions(_PART, *layout.sort_by)
+        ordered.write.partitionBy(_PART).parquet(str(target))
         return {child.partition("=")[2]: f"{folder}/{child}" for child in target.names(f"{_PART}=*")}

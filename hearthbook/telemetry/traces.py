@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.functions.arrays import ordered_list
-from hearthbook.operators.forest import ROWS_PER_TASK, Links, climb
+from hearthbook.operators.forest import Links, climb
+from hearthbook.operators.oversized import ROWS_PER_TASK
 from hearthbook.telemetry.metrics import duration_ms
 
 SPAN_LINKS = Links(tree="trace_id", node="span_id", parent="parent_span_id")

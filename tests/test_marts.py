@@ -3,7 +3,7 @@ from decimal import Decimal
 
 import pytest
 
-from hearthbook.marts import finance, queries, serving, sql
+from hearthbook.marts import queries, serving, sql
 from hearthbook.marts.live import LiveMarts
 from hearthbook.marts.warehouse import Warehouse
 from tests.household import MAY
@@ -110,11 +110,11 @@ def test_breakdown_uses_each_users_own_month(spark, household_dir):
     assert shown(breakdown[5], "month", "categories") == "None []"
 
 
-def test_summed_activity_gives_the_same_marts(spark, awkward_dir):
+def test_spending_adds_up_to_the_cashflow(spark, awkward_dir):
     marts = LiveMarts.from_folder(spark, awkward_dir)
-    activity = finance.monthly_activity(marts.enriched)
-    assert_same_rows(finance.monthly_spending(activity, "txn_count"), marts.monthly_spending)
-    assert_same_rows(finance.monthly_cashflow(activity), marts.monthly_cashflow)
+    summed = marts.monthly_spending.groupBy("user_id", "txn_month").sum("total_spend").toDF("user_id", "txn_month", "sum")
+    compared = marts.monthly_cashflow.join(summed, ["user_id", "txn_month"], "full")
+    assert compared.where("NOT total_spend <=> zeroifnull(sum)").isEmpty()
 
 
 @pytest.mark.parametrize("query", ONE_USER_READS)

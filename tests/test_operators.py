@@ -48,9 +48,11 @@ def test_only_tables_of_a_known_small_size_are_broadcast(spark, settings):
 
 def test_running_total_equals_a_window_and_splits_a_hot_group(skewed, no_broadcast):
     rows = skewed.dropna().withColumn("value", F.col("id") % 11 - 5)
-    totals = with_running_total(rows, ["key"], ["id"], "value", "total")
-    assert_same_rows(totals, rows.withColumn("total", F.sum("value").over(Window.partitionBy("key").orderBy("id"))))
-    assert totals.where("key = 7 AND total IS NOT NULL").select(F.spark_partition_id()).distinct().count() > 1
+    totals = with_running_total(rows, ["key"], ["id"], "value", "total", rows_per_task=200)
+    windowed = rows.withColumn("total", F.sum("value").over(Window.partitionBy("key").orderBy("id")))
+    assert_same_rows(totals, windowed)
+    assert largest_partition_share(windowed.dropna()) > 0.5
+    assert largest_partition_share(totals.dropna()) < 0.2
 
 
 @pytest.mark.parametrize("rows_per_task", [10_000, 100])

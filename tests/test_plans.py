@@ -126,7 +126,7 @@ def test_a_failed_check_stops_only_its_branch(spark, household_dir, tmp_path):
     refresh = refresh_marts(SourceFolder(spark, write_sources(tmp_path / "bad", HOUSEHOLD | changed)), warehouse)
 
     refreshed = {"dim_user", "dim_category", "net_worth_monthly"}
-    assert refresh.skipped == {"stg_transactions", *MART_TABLES, "activity"} - refreshed
+    assert refresh.skipped == {"stg_transactions", *MART_TABLES} - refreshed
     assert warehouse["net_worth_monthly"].count() == 1
     assert_matches_sql(warehouse["user_context"], household_dir, MARTS["user_context"])
     with pytest.raises(ChecksFailed, match="relationships on bank_transactions.account_id: 1 failures"):
