@@ -1,9 +1,10 @@
-"""The exact analyses restated in DuckDB SQL, which the tests compare them with."""
+"""The analyses restated in DuckDB SQL, which the tests compare them with."""
 
 from hearthbook.marts.sql import (
     BUDGET_VARIANCE,
     LATEST_MONTH,
     MONTHLY_CASHFLOW,
+    MONTHLY_SPENDING,
     PEER_COMPARISON,
     PURCHASES,
     rounded_ratio,
@@ -148,3 +149,16 @@ FROM (
     JOIN accounts USING (account_id) GROUP BY ALL
 )
 """
+
+PEER_SPEND_LISTS = f"""
+SELECT income_band, txn_month, group_id, list(total_spend) AS spends
+FROM ({MONTHLY_SPENDING}) JOIN users USING (user_id) GROUP BY ALL
+"""
+
+EXACT_ACTIVE_USERS = f"""
+SELECT group_id, txn_month, count(*) AS txn_count, count(DISTINCT user_id) AS users_in_month, (
+    SELECT count(DISTINCT user_id) FROM ({PURCHASES}) earlier
+    WHERE earlier.group_id = later.group_id AND date_diff('month', earlier.txn_month, later.txn_month) BETWEEN 0 AND 5
+) AS users_in_6_months
+FROM ({PURCHASES}) later GROUP BY group_id, txn_month
+"""

@@ -135,7 +135,7 @@ def _value(figure: Column) -> Column:
 def _evidence(marts: Tables, first_month: Column) -> list[DataFrame]:
     """What each mart knows about a user's month. The taxonomy bounds the rows per user and month."""
     names = marts["dim_category"].select(F.col("category_id").alias("group_id"), "group_name")
-    budgets = marts["budget_variance"].join(names, "group_id")
+    budgets = lookup_join(marts["budget_variance"], names, ["group_id"], spread_by="budget_id")
     pct_of_limit, pct_of_peer = F.col("pct_of_limit"), F.col("pct_of_peer")
     return [
         _cashflow_evidence(marts["monthly_cashflow"]),

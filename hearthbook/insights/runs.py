@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
@@ -19,6 +19,7 @@ from hearthbook.sources.published import TableSet
 from hearthbook.sources.schemas import INSIGHT_TYPES
 
 _CALLS = "calls"
+_REQUEST_COLUMNS = ("request_id", "user_id", "insight_type")
 
 
 class InsightFailed(RuntimeError):
@@ -64,7 +65,7 @@ class InsightRun:
         requests = context.withColumns({"request_id": F.col("user_id"), "insight_type": F.lit(insight_type)})
         for number in range(installments):
             share = requests.where(installment_of(installments) == number) if installments > 1 else requests
-            yield self._serve(share, ["request_id", "user_id", "insight_type"], purpose=insight_type)
+            yield self._serve(share, purpose=insight_type)
 
     def write_requested(self, requests: DataFrame, context: DataFrame) -> int:
         """Serve rows of ``request_id``, ``user_id`` and ``insight_type``; the model also sees other columns.
@@ -72,7 +73,7 @@ class InsightRun:
         A request for a user without a context row is not sent, and has no row in :meth:`outcomes`.
         """
         grounded = lookup_join(requests, context, ["user_id"], spread_by="request_id")
-        return self._serve(grounded, requests.columns, purpose="requested")
+        return self._serve(grounded, purpose="requested", extras=requests.drop(*_REQUEST_COLUMNS).columns)
 
     def write_for_user(self, context: DataFrame, user_id: int, insight_type: str) -> int:
         """Write one user's insight and return its id. Raises ``UnknownUser`` or ``InsightFailed``."""
@@ -100,16 +101,16 @@ class InsightRun:
         stored = self.log.stored_by(self.run_id).drop("user_id")
         return last.join(stored, "request_id", "left").withColumn("status", status)
 
-    def _serve(self, grounded: DataFrame, request_columns: list[str], purpose: str) -> int:
+    def _serve(self, grounded: DataFrame, purpose: str, extras: Sequence[str] = ()) -> int:
         records = self._records()
         if records.notes.setdefault("purpose", purpose) != purpose:
             raise ValueError(f"run {self.run_id} writes {records.notes['purpose']} insights, not {purpose} ones")
         if _CALLS in records:
             grounded = grounded.join(records[_CALLS].where("status = 'ok'"), "request_id", "anti")
         prompts = with_insight_prompt(grounded, self.templates).select(
-            *request_columns, F.col("latest_month").alias("period_month"), "prompt"
+            *_REQUEST_COLUMNS, *extras, F.col("latest_month").alias("period_month"), "prompt"
         )
-        calls = with_parsed_insight(ask_model(prompts, self.model, INSIGHT_SCHEMA))
+        calls = with_parsed_insight(ask_model(prompts, self.model, INSIGHT_SCHEMA).drop(*extras))
         noted = {
             "attempt": F.lit(records.version + 1),
             "requested_at": F.lit(self.created_at),

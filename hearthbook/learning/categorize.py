@@ -33,8 +33,10 @@ def train_categorizer(
     trial.notes.update(labels=labels, buckets=buckets)
 
     known = F.lit(labels).cast("array<bigint>")
-    labelled = training.withColumn("label", F.array_position(known, F.col("category_id")) - 1)
-    trial.fit(NaiveBayes(smoothing=0.05), _with_features(labelled, merchants, buckets))
+    # Statement lines repeat a great deal, so equal examples are counted before they become vectors.
+    examples = _with_clues(training, merchants).groupBy("category_id", "clues").count()
+    labelled = examples.withColumn("label", F.array_position(known, F.col("category_id")) - 1)
+    trial.fit(NaiveBayes(smoothing=0.05, weightCol="count"), _hashed(labelled, buckets) if labels else None)
 
     predicted = categorize(transactions.where(is_held_out), merchants, trial)
     shown = ["transaction_id", "category_id", "predicted_category_id", "confidence"]
@@ -45,7 +47,7 @@ def train_categorizer(
 
 def categorize(transactions: DataFrame, merchants: DataFrame, trial: Trial) -> DataFrame:
     """Add ``predicted_category_id`` and ``confidence`` by the saved model; nulls if it had nothing to learn."""
-    rows = _with_features(transactions, merchants, trial.notes["buckets"])
+    rows = _hashed(_with_clues(transactions, merchants), trial.notes["buckets"])
     category, confidence = F.lit(None), F.lit(None)
     if model := trial.load(NaiveBayesModel):
         rows = model.setRawPredictionCol("").setPredictionCol("").transform(rows)
@@ -57,19 +59,23 @@ def categorize(transactions: DataFrame, merchants: DataFrame, trial: Trial) -> D
     return rows.withColumns(predictions).drop("features", "probability")
 
 
-def _with_features(transactions: DataFrame, merchants: DataFrame, buckets: int) -> DataFrame:
+def _with_clues(transactions: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Add ``clues``, separated by spaces: the words of the line, the merchant and the size of the amount."""
     defaults = merchants.select("merchant_id", "default_category_id")
     rows = lookup_join(transactions, defaults, ["merchant_id"], spread_by="transaction_id", how="left")
     # Banks often print a line in capitals, which turns ß into SS. Only upper case matches both forms.
-    line = F.upper(F.coalesce("description", F.lit("")))
-    words = F.array_distinct(F.regexp_extract_all(line, F.lit(r"\p{L}[\p{L}\p{N}]*"), 0))
+    words = F.regexp_extract_all(F.upper("description"), F.lit(r"\p{L}[\p{L}\p{N}]*"), 0)
     magnitude = F.log1p(F.abs("amount"))
     clues = {
         "merchant": ["merchant_id"],
         "default": ["direction", "default_category_id"],
         "size": ["direction", F.floor(magnitude)],
-        "fine size": ["direction", F.floor(magnitude * 4)],
+        "fine-size": ["direction", F.floor(magnitude * 4)],
     }
-    named = F.array(*[F.concat_ws(" ", F.lit(name), *parts) for name, parts in clues.items()])
+    named = [F.concat_ws(":", F.lit(name), *parts) for name, parts in clues.items()]
+    return rows.withColumn("clues", F.concat_ws(" ", words, *named))
+
+
+def _hashed(rows: DataFrame, buckets: int) -> DataFrame:
     hashing = HashingTF(numFeatures=buckets, binary=True, inputCol="clues", outputCol="features")
-    return hashing.transform(rows.withColumn("clues", F.concat(words, named))).drop("clues")
+    return hashing.transform(rows.withColumn("clues", F.split("clues", " "))).drop("clues")

@@ -29,7 +29,7 @@ def train_forecaster(cashflow: DataFrame, trial: Trial) -> DataFrame:
     training = cases.where(~is_held_out).select(
         array_to_vector(F.col("inputs")).alias("features"), (spend / F.col("scale")).alias("label")
     )
-    trial.fit(LinearRegression(loss="huber", maxIter=30, tol=1e-4), training)
+    trial.fit(LinearRegression(loss="huber", maxIter=30, tol=1e-4), None if training.isEmpty() else training)
 
     forecasts = _with_forecast(cases.where(is_held_out), trial).select(
         "user_id", "txn_month", "total_spend", "naive_spend", "predicted_spend"

@@ -23,10 +23,13 @@ def train_overrun_model(budgets: DataFrame, enriched: DataFrame, latest_month: C
     month, outcome = F.col("period_month"), F.col("over_budget").cast("double")
     cases = materialize(budget_cases(budgets, enriched).where(month <= latest_month), "budget-cases")
     is_held_out = month >= first_held_out(latest_month)
-    training = cases.where(~is_held_out).select(array_to_vector(F.col("inputs")).alias("features"), outcome.alias("label"))
-    trial.fit(LogisticRegression(family="binomial", regParam=1e-3, maxIter=30, tol=1e-4), training)
-
+    training = cases.where(~is_held_out).select(
+        array_to_vector(F.col("inputs")).alias("features"), outcome.alias("label")
+    )
     (usual_share,) = training.agg(F.avg("label")).first()
+    regression = LogisticRegression(family="binomial", regParam=1e-3, maxIter=30, tol=1e-4)
+    trial.fit(regression, None if usual_share is None else training)
+
     warnings = with_overrun_probability(cases.where(is_held_out), trial).select(
         "budget_id", "mid_month_spend", "over_budget", "overrun_probability"
     )

@@ -62,7 +62,7 @@ def _fit_centres(users: DataFrame, segments: int, seed: int) -> Centres:
     k-means can end with an idle centre. The profile farthest from all others then takes its place.
     """
     vectors = users.select(array_to_vector(F.col("profile")).alias("features"))
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3).fit(vectors)
+    model = KMeans(k=segments, seed=seed, maxIter=30, tol=1e-6).fit(vectors)
     centres = [centre.tolist() for centre in model.clusterCenters()]
     while True:
         outliers = _with_nearest(users, centres).groupBy("segment").agg(F.max(F.struct("gap", "profile")))

@@ -36,10 +36,11 @@ class Trial:
         """The ``metric``, its value for the ``model`` and the ``baseline``, and the number of ``cases``."""
         return self.notes["score"]
 
-    def fit(self, estimator: Estimator, training: DataFrame) -> None:
-        """Fit and save a model; with nothing to learn from, note that there is none."""
-        self.notes["model"] = None if training.isEmpty() else f"model-{uuid.uuid4().hex}"
-        if self.notes["model"]:
+    def fit(self, estimator: Estimator, training: DataFrame | None) -> None:
+        """Fit and save a model. With None, for nothing to learn from, note that there is no model."""
+        self.notes["model"] = None
+        if training is not None:
+            self.notes["model"] = f"model-{uuid.uuid4().hex}"
             estimator.fit(training).save(f"{self._location}/{self.notes['model']}")
 
     def load(self, kind: type[Fitted]) -> Fitted | None:
@@ -48,8 +49,8 @@ class Trial:
     def publish(self, predictions: DataFrame, metric: str, loss: Column, baseline_loss: Column) -> DataFrame:
         """Store the held-out predictions and their mean loss beside the baseline's; return them as stored."""
         stored = self._tables.replace("predictions", predictions)
-        means = stored.agg(F.avg(loss).alias("model"), F.avg(baseline_loss).alias("baseline"), F.count("*").alias("cases"))
-        self.notes["score"] = {"metric": metric, **means.first().asDict()}
+        model, baseline, cases = stored.agg(F.avg(loss), F.avg(baseline_loss), F.count("*")).first()
+        self.notes["score"] = {"metric": metric, "model": model, "baseline": baseline, "cases": cases}
         self._tables.publish()
         logger.info("%(metric)s on %(cases)s held-out cases: %(model)s, baseline %(baseline)s", self.score)
         return stored

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.functions.arrays import ordered_list
 from hearthbook.functions.money import as_money
+from hearthbook.operators.lookup import lookup_join
 
 RECENT_ROWS = 6
 
@@ -38,7 +39,8 @@ def latest_month(monthly: DataFrame, column: str = "txn_month") -> Column:
 
     It is looked up now and returned as a constant, which Spark can push into every scan it filters.
     """
-    return F.lit(monthly.agg(F.max(column)).first()[0]).cast("date")
+    (day_number,) = monthly.agg(F.unix_date(F.max(column))).first()
+    return F.date_from_unix_date(F.lit(day_number))
 
 
 def largest_first() -> list[Column]:
@@ -86,9 +88,9 @@ def over_budget_summary(variance: DataFrame, dim_category: DataFrame, month: Col
     name, exceeded = F.col("group_name"), F.col("over_budget")
     count = F.count_if(exceeded)
     listed = ordered_list(name, [name.isNull(), name], where=exceeded)
+    budgets = variance.where(F.col("period_month") == month)
     return (
-        variance.where(F.col("period_month") == month)
-        .join(names, "group_id", "left")
+        lookup_join(budgets, names, ["group_id"], spread_by="budget_id", how="left")
         .groupBy("user_id")
         .agg(count.alias("over_budget_count"), F.when(count > 0, listed).alias("over_budget_categories"))
     )

@@ -9,6 +9,7 @@ from hearthbook.functions.dates import utc_midnight
 from hearthbook.marts import context, finance
 from hearthbook.marts.staging import staging_view
 from hearthbook.marts.warehouse import FINANCE_MARTS
+from hearthbook.operators.lookup import fits_broadcast
 from hearthbook.sources.scratch import materialize
 from hearthbook.sources.tables import SourceFolder, Tables
 
@@ -36,16 +37,23 @@ class LiveMarts:
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return finance.enrich_transactions(
-            self.staged("stg_transactions"), self.staged("stg_accounts"), self.staged("stg_categories")
-        )
+        return self.enrich(self.staged("stg_transactions"))
+
+    def enrich(self, transactions: DataFrame) -> DataFrame:
+        return finance.enrich_transactions(transactions, self.staged("stg_accounts"), self.staged("stg_categories"))
 
     def enriched_since(self, day: Column) -> DataFrame:
         """Enriched transactions from a UTC date on, filtered on the stored column so that scans skip."""
-        return self.enriched.where(F.col("txn_ts") >= utc_midnight(day))
+        return self.enrich(self.staged("stg_transactions").where(F.col("txn_ts") >= utc_midnight(day)))
 
     @cached_property
     def latest_month(self) -> Column:
+        """The newest month with a transaction whose account and category are known."""
+        if not fits_broadcast(self.sources["accounts"]):
+            # Joining all transactions would shuffle them, and their newest month nearly always qualifies.
+            newest = context.latest_month(self.staged("stg_transactions"))
+            if not self.enriched_since(newest).isEmpty():
+                return newest
         return context.latest_month(self.enriched)
 
     @cached_property

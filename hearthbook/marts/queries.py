@@ -37,16 +37,6 @@ def stage_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging_view(SourceFolder(spark, data_dir), "stg_accounts")
 
 
-def stage_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The categories, with ``name`` as ``category_name``."""
-    return staging_view(SourceFolder(spark, data_dir), "stg_categories")
-
-
-def stage_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The merchants, with ``name`` as ``merchant_name``."""
-    return staging_view(SourceFolder(spark, data_dir), "stg_merchants")
-
-
 def stage_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions with their UTC date and month."""
     return staging_view(SourceFolder(spark, data_dir), "stg_transactions")

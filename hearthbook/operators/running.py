@@ -33,7 +33,7 @@ def with_running_total(
     before = _sum_so_far("subtotal", group, ["piece_no"]) - F.col("subtotal")
     carried = pieces.join(subtotals.select(*piece, before.alias("before")), piece)
     pieced = (F.col("before") + _sum_so_far(value, piece, order)).cast(totals.schema[total].dataType)
-    return totals.unionByName(carried.withColumn(total, pieced))
+    return totals.unionByName(carried.select(*rows.columns, pieced.alias(total)))
 
 
 def _sum_so_far(value: str, group: Sequence[str], order: Sequence[str]) -> Column:

@@ -64,7 +64,8 @@ def _reversed_and_reposted(known: DataFrame, new: DataFrame) -> DataFrame:
     """For each delivered transaction, its former version with ``sign`` -1 and its present one with +1."""
     earlier = known.join(new.select("transaction_id").distinct(), "transaction_id", "semi")
     candidates = earlier.withColumn("sign", F.explode(F.lit([-1, 1]))).unionByName(new.withColumn("sign", F.lit(1)))
-    versions = candidates.groupBy("transaction_id", "sign").agg(newest_version().alias("newest"))
+    newest = newest_version(["transaction_id", "account_id", "txn_ts", "amount", "direction", "category_id"])
+    versions = candidates.groupBy("transaction_id", "sign").agg(newest.alias("newest"))
     return versions.select("newest.*", "sign").withColumn("amount", F.col("amount") * F.col("sign"))
 
 

@@ -36,6 +36,11 @@ FROM ({TYPED_FEED})
 
 JUDGED_DELIVERIES = f"SELECT feed_id, transaction_id, txn_ts, amount, currency, reason FROM ({_JUDGED_FEED})"
 
+QUARANTINED_DELIVERIES = f"""
+SELECT DISTINCT sent.*, reason FROM transaction_feed sent JOIN ({JUDGED_DELIVERIES}) USING (feed_id)
+WHERE reason IS NOT NULL
+"""
+
 _WINNERS = f"""
 SELECT *, count(*) OVER (PARTITION BY transaction_id) AS versions FROM ({_JUDGED_FEED}) WHERE reason IS NULL
 QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY received_at DESC, feed_id DESC) = 1

@@ -25,9 +25,10 @@ _DIALECT = {
 }
 
 
-def write_delimited(rows: DataFrame, path: str) -> None:
+def write_delimited(rows: DataFrame, path: str, records_per_file: int = 1_000_000) -> None:
     """Export rows to a new folder of files."""
-    rows.write.options(**_DIALECT, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path)
+    instants = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+    rows.write.options(**_DIALECT, timestampFormat=instants, maxRecordsPerFile=records_per_file).csv(path)
 
 
 def read_delimited(

@@ -1,5 +1,6 @@
 """The transaction feed: raw deliveries, typed and judged before anything is stored."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -44,9 +45,9 @@ def with_typed_values(feed: DataFrame) -> DataFrame:
     )
 
 
-def newest_version() -> Column:
+def newest_version(columns: Sequence[str] = TRANSACTION_COLUMNS + VERSION_COLUMNS) -> Column:
     """Aggregate: the transaction as last delivered. A row that no delivery brought counts as oldest."""
-    return F.max_by(F.struct(*TRANSACTION_COLUMNS, *VERSION_COLUMNS), F.struct(*VERSION_COLUMNS))
+    return F.max_by(F.struct(*columns), F.struct(*VERSION_COLUMNS))
 
 
 def as_undelivered(transactions: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Small file operations on whichever file system the session reads and writes."""
 
+import uuid
+from collections.abc import Callable
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -71,12 +73,20 @@ class Location:
             return False
         return not (target / self.name).exists()
 
-    def create_until_exit(self) -> None:
-        """Make this folder, which must be new, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self._name)
-        self._fs.mkdirs(self._path)
-        self._fs.deleteOnExit(self._path)
+    def create_temporary(self, label: str) -> tuple["Location", Callable[[], None]]:
+        """Make a new, uniquely named folder inside this one, to be removed when the application ends.
+
+        Returns it together with a function that removes it sooner.
+        """
+        folder = self / f"{label}-{uuid.uuid4().hex}"
+        self._fs.mkdirs(folder._path)
+        self._fs.deleteOnExit(folder._path)
+
+        def remove() -> None:
+            self._fs.delete(folder._path, True)
+            self._fs.cancelDeleteOnExit(folder._path)
+
+        return folder, remove
 
     def _matches(self, pattern: str):
         return self._fs.globStatus((self / pattern)._path) or []

@@ -5,7 +5,6 @@ from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthbook.operators.compose import row_count, tally
@@ -76,7 +75,7 @@ class TableSet(Tables):
         return tally({name: row_count(rows) for name, rows in self.items()})
 
     def folders(self, name: str, parts: Collection[str] | None = None) -> list[str]:
-        """The folders that hold the table's current rows. Its other folders are superseded."""
+        """The folders that hold the table's current rows."""
         return [
             f"{self._root}/{folder}"
             for part, folders in self._parts(name).items()
@@ -84,6 +83,19 @@ class TableSet(Tables):
             for folder in folders
         ]
 
+    def superseded_folders(self) -> list[str]:
+        """Folders of earlier or failed writes that hold no current row, for a retention policy to clear.
+
+        Writes that are under way are never listed, but a reader that started earlier may still need these.
+        """
+        used = {"/".join(f.split("/")[:2]) for name in self for part in self._parts(name).values() for f in part}
+        return [
+            f"{self._root}/{name}/{write}"
+            for name in self
+            for write in (self._root / name).names("[0-9]*-*")
+            if f"{name}/{write}" not in used and int(write.partition("-")[0]) <= self.version
+        ]
+
     def replace(
         self, name: str, rows: DataFrame, layout: Layout = Layout(), parts: Collection[str] | None = None
     ) -> DataFrame:

@@ -1,20 +1,33 @@
 """Working storage that outlives the loss of an executor."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthbook.sources.files import Location
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder inside ``spark.checkpoint.dir`` that lasts as long as the application."""
-    folder = Location(spark, f"{_shared_folder(spark)}/hearthbook-{label}-{uuid.uuid4().hex}")
-    folder.create_until_exit()
+    """A new folder inside ``spark.checkpoint.dir`` that lasts as long as the application or the current scope."""
+    folder, remove = Location(spark, _shared_folder(spark)).create_temporary(f"hearthbook-{label}")
+    if (cleanup := _scope.get()) is not None:
+        cleanup.callback(remove)
     return str(folder)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, remove the scratch folders that this thread made in the block. For jobs that never end."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_scope.reset, _scope.set(cleanup))
+        yield
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once, into shared storage, and read them from there.
 

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hearthbook.sources.published import Layout, TableSet
 from hearthbook.sources.schemas import ddl
+from hearthbook.sources.scratch import scratch_scope
 
 Update = Callable[[TableSet, DataFrame], None]
 
@@ -34,8 +35,12 @@ def keep_current(stream: DataFrame, target: str, update: Update, interval: str |
 
     def apply(batch: DataFrame, number: int) -> None:
         tables = TableSet(batch.sparkSession, target)
-        if number > tables.notes.get("last_batch", -1):
-            update(tables, batch)
+        last = tables.notes.get("last_batch", -1)
+        if number not in (last, last + 1):
+            raise RuntimeError(f"the checkpoint at {target} offers batch {number}, but its tables end with {last}")
+        if number > last:
+            with scratch_scope():
+                update(tables, batch)
             tables.notes["last_batch"] = number
             tables.publish()
 

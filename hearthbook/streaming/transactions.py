@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from hearthbook.functions.dates import utc_month
 from hearthbook.functions.money import as_money
 from hearthbook.marts import finance
-from hearthbook.marts.staging import stage_transactions, staging_view
+from hearthbook.marts.live import LiveMarts
+from hearthbook.marts.staging import stage_transactions
 from hearthbook.plans.ingest import merge_feed
 from hearthbook.sources.published import Layout, TableSet
 from hearthbook.sources.tables import Tables
@@ -36,8 +37,7 @@ def stream_monthly_cashflow(
 
 def enrich_batch(transactions: DataFrame, lookups: Tables) -> DataFrame:
     """Arriving transactions with their user and group. ``lookups`` has accounts and categories."""
-    accounts, categories = (staging_view(lookups, view) for view in ("stg_accounts", "stg_categories"))
-    return finance.enrich_transactions(stage_transactions(transactions), accounts, categories)
+    return LiveMarts(lookups).enrich(stage_transactions(transactions))
 
 
 def _added_up(cashflow: DataFrame) -> DataFrame:

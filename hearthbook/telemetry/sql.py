@@ -60,6 +60,11 @@ SELECT window_start, span_name, count(*) AS calls, {_P95} AS p95_ms
 FROM ({_IN_MOVING_WINDOWS}) WHERE span_kind = 'SPAN_KIND_SERVER' GROUP BY ALL
 """
 
+HOURLY_DURATION_LISTS = f"""
+SELECT time_bucket(INTERVAL 1 HOUR, ts) AS hour, service_name, span_name, list(ms) AS durations
+FROM ({TIMED_SPANS}) GROUP BY ALL
+"""
+
 SPAN_TREE = """
 WITH RECURSIVE span AS (SELECT DISTINCT trace_id, span_id, parent_span_id, span_name FROM spans),
 reached AS (

@@ -2,7 +2,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthbook.analysis import payments, peers, queries, sql
-from hearthbook.marts.sql import MONTHLY_SPENDING, PURCHASES
 from tests.support import assert_matches_sql, assert_near_rank, by_key, physical_plan, records, run_sql
 
 STATEMENTS = {
@@ -51,11 +50,7 @@ def test_a_flood_of_equal_charges_is_one_chain(spark):
 
 
 def test_spend_quantiles_are_near_their_ranks(spark, data_dir):
-    exact = run_sql(
-        data_dir,
-        f"""SELECT income_band, txn_month, group_id, list(total_spend) AS spends
-            FROM ({MONTHLY_SPENDING}) JOIN users USING (user_id) GROUP BY ALL""",
-    ).to_pylist()
+    exact = run_sql(data_dir, sql.PEER_SPEND_LISTS).to_pylist()
     found = by_key(queries.approx_peer_spend_quantiles(spark, data_dir), "income_band", "txn_month", "group_id")
     assert len(found) == len(exact)
     for group in exact:
@@ -66,15 +61,7 @@ def test_spend_quantiles_are_near_their_ranks(spark, data_dir):
 
 
 def test_active_users_are_exact_while_few(spark, data_dir):
-    exact = f"""
-        SELECT group_id, txn_month, count(*) AS txn_count, count(DISTINCT user_id) AS users_in_month,
-               (SELECT count(DISTINCT user_id) FROM ({PURCHASES}) earlier
-                WHERE earlier.group_id = later.group_id
-                AND date_diff('month', earlier.txn_month, later.txn_month) BETWEEN 0 AND 5
-               ) AS users_in_6_months
-        FROM ({PURCHASES}) later GROUP BY group_id, txn_month
-    """
-    assert_matches_sql(queries.approx_active_users(spark, data_dir), data_dir, exact)
+    assert_matches_sql(queries.approx_active_users(spark, data_dir), data_dir, sql.EXACT_ACTIVE_USERS)
 
 
 def test_active_users_stay_close_when_many(spark):

@@ -8,44 +8,19 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hearthbook.learning import categorize, forecast, overrun, queries, segments
+from hearthbook.learning import categorize, forecast, overrun, queries, segments, sql
 from hearthbook.learning.trial import Trial
 from hearthbook.marts.live import LiveMarts
-from hearthbook.marts.sql import (
-    BUDGET_VARIANCE,
-    ENRICHED_TRANSACTIONS,
-    LATEST_MONTH,
-    MONTHLY_CASHFLOW,
-    MONTHLY_SPENDING,
-    PURCHASES,
-    STAGED_TRANSACTIONS,
-)
+from hearthbook.marts.sql import MONTHLY_SPENDING
 from hearthbook.sources.published import TableSet
 from tests.household import HOUSEHOLD, MAY, transaction
-from tests.support import assert_matches_sql, assert_same_rows, by_key, records, run_sql, sample_dir, write_sources
+from tests.support import assert_same_rows, by_key, records, run_sql, sample_dir, write_sources
 
 HELD_OUT = {
-    queries.categorize_transactions: f"""
-        SELECT transaction_id, category_id FROM ({STAGED_TRANSACTIONS})
-        QUALIFY date_diff('month', txn_month, max(txn_month) OVER ()) < 3
-    """,
-    queries.forecast_monthly_spend: f"""
-        SELECT user_id, txn_month, total_spend, lag(total_spend) OVER timeline AS naive_spend
-        FROM ({MONTHLY_CASHFLOW}) WINDOW timeline AS (PARTITION BY user_id ORDER BY txn_month)
-        QUALIFY row_number() OVER timeline > 3 AND date_diff('month', txn_month, ({LATEST_MONTH})) < 3
-    """,
-    queries.predict_budget_overrun: f"""
-        SELECT budget_id, (
-            SELECT ifnull(sum(amount), 0) FROM ({PURCHASES}) spent
-            WHERE spent.user_id = budget.user_id AND spent.group_id = budget.group_id
-            AND txn_month = period_month AND day(txn_date) <= 15
-        )::DECIMAL(22, 2) AS mid_month_spend, over_budget
-        FROM ({BUDGET_VARIANCE}) budget
-        WHERE day(period_month) = 1 AND date_diff('month', period_month, ({LATEST_MONTH})) BETWEEN 0 AND 2
-    """,
-    queries.score_unusual_transactions: f"""
-        SELECT transaction_id, user_id FROM ({ENRICHED_TRANSACTIONS}) WHERE txn_month = ({LATEST_MONTH})
-    """,
+    queries.categorize_transactions: sql.HELD_OUT_CATEGORIES,
+    queries.forecast_monthly_spend: sql.HELD_OUT_SPEND,
+    queries.predict_budget_overrun: sql.HELD_OUT_BUDGETS,
+    queries.score_unusual_transactions: sql.LATEST_TRANSACTIONS,
 }
 PREDICTIONS = {
     queries.categorize_transactions: ("confidence", 1),
@@ -106,7 +81,8 @@ def test_a_forecast_does_not_see_its_own_month(spark, tmp_path):
     marts, trial = LiveMarts.from_folder(spark, sample_dir()), Trial(spark, str(tmp_path))
     is_latest = F.col("txn_month") == marts.latest_month
     tried = by_key(forecast.train_forecaster(marts.stored_cashflow, trial).where(is_latest), "user_id")
-    ahead = by_key(forecast.forecast_next_month(marts.stored_cashflow.where(~is_latest), trial).where(is_latest), "user_id")
+    month_before = marts.stored_cashflow.where(~is_latest)
+    ahead = by_key(forecast.forecast_next_month(month_before, trial).where(is_latest), "user_id")
     assert len(ahead) > 5
     for user, row in ahead.items():
         assert row["predicted_spend"] == pytest.approx(tried[user]["predicted_spend"])
@@ -151,7 +127,9 @@ def test_segments_are_tight_and_their_means_are_saved(spark, tmp_path, awkward_d
 def test_few_distinct_mixes_each_get_a_segment(spark, tmp_path, mixes):
     rare = [(user, 10**6 + user) for user in range(1, mixes)]
     common = [(user, 0) for user in range(100, 400)] if mixes else []
-    rows = [(user, group, MAY, Decimal(spend * user)) for user, own in rare + common for group, spend in [(1, own), (2, 3)]]
+    rows = [
+        (user, group, MAY, Decimal(spend * user)) for user, own in rare + common for group, spend in [(1, own), (2, 3)]
+    ]
     spending = spark.createDataFrame(rows, "user_id long, group_id long, txn_month date, total_spend decimal(22,2)")
     users = records(segments.learn_segments(spending, TableSet(spark, str(tmp_path))))
     assert {row["segment"] for row in users} == set(range(mixes))
@@ -160,10 +138,8 @@ def test_few_distinct_mixes_each_get_a_segment(spark, tmp_path, mixes):
 
 def test_planted_oddities_score_highest_and_name_their_reason(spark, tmp_path):
     random = Random(4)
-    routine = [
-        transaction(n, 11, f"{date(2026, 1, 1) + timedelta(n // 3)}T13:00", f"{random.uniform(8, 12):.2f}", 201, merchant=1)
-        for n in range(450)
-    ]
+    lunches = enumerate(f"{date(2026, 1, 1) + timedelta(n // 3)}T13:00" for n in range(450))
+    routine = [transaction(n, 11, time, f"{random.uniform(8, 12):.2f}", 201, merchant=1) for n, time in lunches]
     planted = {
         "amount": transaction(1_001, 11, "2026-05-09T13:00", "900.00", 201, merchant=1),
         "merchant": transaction(1_002, 11, "2026-05-09T13:00", "10.00", 201, merchant=77),

@@ -2,19 +2,18 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from hearthbook.marts import queries, serving, sql
 from hearthbook.marts.live import LiveMarts
 from hearthbook.marts.warehouse import Warehouse
-from tests.household import MAY
-from tests.support import assert_matches_sql, assert_same_rows, by_key, physical_plan, records
+from tests.household import HOUSEHOLD, MAY, transaction
+from tests.support import assert_matches_sql, by_key, physical_plan, records, write_sources
 
 STATEMENTS = {
     queries.publish_staging: sql.STAGING_DESCRIPTION,
     queries.stage_users: sql.STAGED_USERS,
     queries.stage_accounts: sql.STAGED_ACCOUNTS,
-    queries.stage_categories: sql.STAGED_CATEGORIES,
-    queries.stage_merchants: sql.STAGED_MERCHANTS,
     queries.stage_transactions: sql.STAGED_TRANSACTIONS,
     queries.stage_budgets: sql.STAGED_BUDGETS,
     queries.stage_balances: sql.STAGED_BALANCES,
@@ -67,6 +66,12 @@ def test_results_do_not_depend_on_broadcasts(spark, awkward_dir, no_broadcast, q
     assert_matches_sql(query(spark, awkward_dir), awkward_dir, STATEMENTS[query])
 
 
+@pytest.mark.parametrize("stray", [[], [transaction(99, 404, "2026-09-01", "1.00", 201)]])
+def test_the_latest_month_ignores_unknown_accounts_without_broadcasts(spark, tmp_path, no_broadcast, stray):
+    folder = write_sources(tmp_path, HOUSEHOLD | {"bank_transactions": HOUSEHOLD["bank_transactions"] + stray})
+    assert spark.range(1).select(LiveMarts.from_folder(spark, folder).latest_month).first()[0] == MAY
+
+
 def test_budget_status_follows_amounts_not_percentages(spark, household_dir):
     budgets = by_key(queries.budget_variance(spark, household_dir), "budget_id")
     assert {key: shown(row, "variance", "pct_of_limit", "status") for key, row in budgets.items()} == {
@@ -112,7 +117,7 @@ def test_breakdown_uses_each_users_own_month(spark, household_dir):
 
 def test_spending_adds_up_to_the_cashflow(spark, awkward_dir):
     marts = LiveMarts.from_folder(spark, awkward_dir)
-    summed = marts.monthly_spending.groupBy("user_id", "txn_month").sum("total_spend").toDF("user_id", "txn_month", "sum")
+    summed = marts.monthly_spending.groupBy("user_id", "txn_month").agg(F.sum("total_spend").alias("sum"))
     compared = marts.monthly_cashflow.join(summed, ["user_id", "txn_month"], "full")
     assert compared.where("NOT total_spend <=> zeroifnull(sum)").isEmpty()
 

@@ -54,11 +54,17 @@ def test_query_matches_sql(spark, data_dir, query):
 def test_the_quarantine_keeps_each_bad_delivery_once_as_it_was_sent(spark, awkward_dir, tmp_path):
     for _ in range(2):
         queries.load_transaction_feed(spark, awkward_dir, str(tmp_path))
-    as_sent = f"""
-        SELECT DISTINCT sent.*, reason FROM transaction_feed sent
-        JOIN ({sql.JUDGED_DELIVERIES}) USING (feed_id) WHERE reason IS NOT NULL
-    """
-    assert_matches_sql(TableSet(spark, str(tmp_path))[ingest.QUARANTINE], awkward_dir, as_sent)
+    assert_matches_sql(TableSet(spark, str(tmp_path))[ingest.QUARANTINE], awkward_dir, sql.QUARANTINED_DELIVERIES)
+
+
+def test_times_at_the_ends_of_the_calendar_do_not_stop_a_merge(spark, tmp_path):
+    times = ["0001-01-01T00:00:00+18:00", "1582-10-10T12:00:00", "9999-12-31T23:59:59-18:00"]
+    feed = [delivery(n, "2026-06-01", 20 + n, 21, time, "1", 201) for n, time in enumerate(times)]
+    feed += [delivery(9 + n, "2026-06-02", 20 + n, 21, time, "2", 201) for n, time in enumerate(times)]
+    folder = write_sources(tmp_path, HOUSEHOLD | {"transaction_feed": feed})
+    assert queries.upsert_transactions(spark, folder).where("origin = 'inserted'").count() == 3
+    spending = queries.incremental_spending_refresh(spark, folder).where("total_spend < 5")
+    assert [row.total_spend for row in spending.select("total_spend").collect()] == [2, 2, 2]
 
 
 def test_a_merge_can_be_stopped_and_repeated(spark, awkward_dir, tmp_path):

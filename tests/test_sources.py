@@ -16,7 +16,7 @@ from hearthbook.sources.delimited import read_delimited, write_delimited
 from hearthbook.sources.journal import WriteConflict
 from hearthbook.sources.published import Layout, TableSet
 from hearthbook.sources.schemas import CORE_TABLES
-from hearthbook.sources.scratch import scratch_folder
+from hearthbook.sources.scratch import scratch_folder, scratch_scope
 from hearthbook.sources.tables import SchemaMismatch, SourceFolder
 from tests.household import HOUSEHOLD, transaction
 from tests.support import assert_matches_sql, assert_same_rows, physical_plan, records, source_frame, utc
@@ -47,6 +47,14 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert Path(scratch_folder(spark, "test")).parent == Path(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_scope_clears_only_its_own_scratch_space(spark):
+    before = scratch_folder(spark, "test")
+    with scratch_scope():
+        inside = scratch_folder(spark, "test")
+    after = scratch_folder(spark, "test")
+    assert [Path(folder).exists() for folder in (before, inside, after)] == [True, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -84,6 +92,17 @@ def test_replacing_parts_leaves_the_files_of_the_others(spark, tmp_path):
     assert tables.folders("a", ["-1"]) == untouched
 
 
+def test_superseded_folders_are_neither_current_nor_under_way(spark, tmp_path):
+    tables, versions = TableSet(spark, str(tmp_path)), []
+    for size in (1, 2):
+        tables.replace("a", spark.range(size))
+        tables.append("b", spark.range(size), Layout(F.col("id")))
+        tables.publish()
+        versions.append(tables.folders("a"))
+    tables.replace("a", spark.range(3))
+    assert TableSet(spark, str(tmp_path)).superseded_folders() == versions[0]
+
+
 def test_many_appends_are_gathered(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(published, "MAX_FOLDERS_PER_PART", 3)
     tables = TableSet(spark, str(tmp_path))

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from hearthbook.marts.sql import MONTHLY_CASHFLOW, PURCHASES
 from hearthbook.plans import ingest
-from hearthbook.plans.sql import JUDGED_DELIVERIES, NEWEST_DELIVERIES
+from hearthbook.plans.sql import NEWEST_DELIVERIES, QUARANTINED_DELIVERIES
 from hearthbook.sources.published import TableSet
 from hearthbook.sources.tables import SourceFolder
 from hearthbook.streaming import budget_alerts, service_metrics, trace_store, transactions
@@ -59,13 +59,24 @@ def test_service_metrics_equal_the_batch_ones(spark, awkward_dir, tmp_path):
     assert_matches_sql(tables[service_metrics.SERVICE_METRICS], awkward_dir, SERVICE_OVERVIEW)
 
 
+def test_tables_that_are_ahead_of_their_checkpoint_are_refused(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, "spans")
+    tables = TableSet(spark, inbox.target)
+    tables.notes["last_batch"] = 5
+    tables.publish()
+    inbox.deliver([span("t", "1", None)])
+    with pytest.raises(StreamingQueryException, match="its tables end with 5"):
+        inbox.run(service_metrics.stream_service_metrics)
+
+
 def test_moving_windows_are_emitted_once_the_watermark_passes(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "spans")
 
     def emitted_after(*spans: tuple) -> list[tuple]:
         inbox.deliver(list(spans))
         writer = service_metrics.moving_service_metrics(inbox.stream(), "10 minutes").writeStream
-        writer.trigger(availableNow=True).start(inbox.target, checkpointLocation=str(tmp_path / "state")).awaitTermination()
+        query = writer.trigger(availableNow=True).start(inbox.target, checkpointLocation=str(tmp_path / "state"))
+        query.awaitTermination()
         return [(row["calls"], row["errors"], row["p95_ms"]) for row in records(spark.read.parquet(inbox.target))]
 
     assert emitted_after(span("a", "1", None, 30.0), span("b", "1", None, time="2026-05-01T00:09:00")) == []
@@ -102,8 +113,7 @@ def test_the_feed_keeps_the_newest_valid_versions(spark, awkward_dir, tmp_path):
     tables = inbox.run_with_stops(transactions.stream_feed_upsert, SourceFolder(spark, awkward_dir))
     columns = run_sql(awkward_dir, NEWEST_DELIVERIES).column_names
     assert_matches_sql(tables[ingest.TRANSACTIONS].select(columns), awkward_dir, NEWEST_DELIVERIES)
-    rejected = f"SELECT feed_id, reason FROM ({JUDGED_DELIVERIES}) WHERE reason IS NOT NULL"
-    assert_matches_sql(tables[ingest.QUARANTINE].select("feed_id", "reason"), awkward_dir, rejected)
+    assert_matches_sql(tables[ingest.QUARANTINE], awkward_dir, QUARANTINED_DELIVERIES)
 
 
 def test_cashflow_equals_the_batch_mart(spark, awkward_dir, tmp_path):

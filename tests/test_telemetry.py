@@ -48,11 +48,7 @@ def test_a_window_is_a_whole_number_of_steps():
 
 
 def test_hourly_percentiles_are_near_their_ranks(spark, data_dir):
-    exact = run_sql(
-        data_dir,
-        f"""SELECT date_trunc('hour', ts) AS hour, service_name, span_name, list(ms) AS durations
-            FROM ({sql.TIMED_SPANS}) GROUP BY ALL""",
-    ).to_pylist()
+    exact = run_sql(data_dir, sql.HOURLY_DURATION_LISTS).to_pylist()
     found = by_key(queries.approx_latency_percentiles(spark, data_dir), "hour_start", "service_name", "span_name")
     assert len(found) == len(exact)
     for group in exact:
