@@ -54,15 +54,14 @@ def audit_insights(insights: DataFrame, marts: Tables, tolerance: float = 0.02)
         .groupBy("user_id", "month")
         .agg(F.collect_list("evidence").alias("evidence"))
     )
-    rows = mark_known(dated, "user_id", marts["dim_user"], "user_id", flag="is_known", spread_by="insight_id")
-    rows = lookup_join(
-        rows, materialize(evidence, "evidence"), ["user_id", "month"], spread_by="insight_id", how="left"
-    )
+    stored = materialize(evidence, "evidence")
+    rows = mark_known(dated, {"user_id": marts["dim_user"].select("user_id")}, spread_by="insight_id")
+    rows = lookup_join(rows, stored, ["user_id", "month"], spread_by="insight_id", how="left", skewed_like=dated)
     group_names = [name for (name,) in marts["dim_category"].select("group_name").distinct().collect() if name]
     claimed = rows.withColumns({**_claims(group_names), "evidence": or_empty("evidence")})
 
     verdict = (
-        F.when(~F.col("is_known"), "unknown_user")
+        F.when(~F.col("known_user_id"), "unknown_user")
         .when(F.size("unsupported_claims") > 0, "unsupported")
         .when(F.col("claim_count") > 0, "supported")
         .otherwise("no_claims")

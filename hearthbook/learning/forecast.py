@@ -1,7 +1,5 @@
 """Forecasting a user's monthly spend from their earlier months."""
 
-import math
-
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, Window
@@ -18,7 +16,7 @@ MAX_HISTORY = 12
 def train_forecaster(cashflow: DataFrame, trial: Trial) -> DataFrame:
     """Learn from all but the newest three months, and forecast each user's spend in those.
 
-    The model blends the last month, two means, the median and the season. Every case is divided by
+    The model blends the last month, two means and the year's median. Every case is divided by
     its own scale and the loss is Huber's, so neither large spenders nor one-off purchases steer it.
     The baseline repeats the user's preceding month.
     """
@@ -63,8 +61,7 @@ def _with_history(cashflow: DataFrame) -> DataFrame:
     median = (F.get("ranked", F.shiftright(known - 1, 1)) + F.get("ranked", F.shiftright(known, 1))) / 2
     levels = [median, F.col("naive_spend").cast("double"), F.col("short_mean"), F.col("long_mean")]
     scale = F.greatest(*map(F.abs, levels), F.lit(1.0))
-    season = F.month("txn_month") * math.tau / 12
-    inputs = F.array(*[level / scale for level in levels], F.sin(season), F.cos(season))
+    inputs = F.array(*[level / scale for level in levels])
     return rows.select(
         "user_id",
         "txn_month",

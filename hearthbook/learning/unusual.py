@@ -6,8 +6,8 @@ is about e times rarer.
 
 * amount: its distance from what the user moves in that category, on a log scale. A user with little
   history there is measured mostly against everybody's.
-* merchant: how seldom the user deals with the merchant, allowing for how often they try new ones.
-  Without a merchant, the category stands in.
+* merchant: how much less familiar it is than the merchant of their typical transaction, allowing for
+  how often they try new ones. Without a merchant, the category stands in.
 * time: how seldom the user is active in that part of the UTC day.
 """
 
@@ -30,56 +30,54 @@ MIN_SPREAD = 0.15
 TAIL_DEGREES = 8
 
 _KIND = ["category_id", "direction"]
-_HABIT_KEYS = {
-    "own_amounts": ["user_id", *_KIND],
-    "own_payees": ["user_id", "payee"],
-    "own_times": ["user_id"],
-    "own_curiosity": ["user_id"],
-    "common_amounts": _KIND,
-}
 
 
 def learn_habits(history: DataFrame, habits: TableSet) -> None:
-    """Publish every user's habits, learned from enriched transactions."""
-
-    def write(tables: dict[str, DataFrame]) -> None:
-        run_together(habits.spark, lambda name: habits.replace(name, tables[name]), tables)
-
-    rows, size = _with_traits(history), F.col("size")
+    """Publish every user's habits, learned in one pass over enriched transactions."""
+    size, n = F.col("size"), F.col("n")
+    facets = [["user_id", *_KIND], ["user_id", "payee"], ["user_id", "day_part"]]
+    per_facet = _with_traits(history).groupingSets(facets, "user_id", *_KIND, "payee", "day_part")
     moments = [F.count("*").alias("n"), F.sum(size).alias("sizes"), F.sum(size * size).alias("squares")]
-    by_part = F.array(*[F.count_if(F.col("day_part") == part) for part in range(DAY_PARTS)])
-    write(
-        {
-            "own_amounts": rows.groupBy("user_id", *_KIND).agg(*moments),
-            "own_payees": rows.groupBy("user_id", "payee").agg(F.count("*").alias("visits")),
-            "own_times": rows.groupBy("user_id").agg(F.count("*").alias("history"), by_part.alias("by_part")),
-        }
-    )
-    mean, mean_square = (F.sum(column) / F.sum("n") for column in ("sizes", "squares"))
-    common = [mean.alias("common_mean"), (mean_square - mean * mean).alias("common_variance")]
-    one_offs = F.count_if(F.col("visits") == 1).alias("one_offs")
-    write(
-        {
-            "common_amounts": habits["own_amounts"].groupBy(*_KIND).agg(*common),
-            "own_curiosity": habits["own_payees"].groupBy("user_id").agg(one_offs),
-        }
-    )
+    counts = habits.replace("counts", per_facet.agg(*moments))
+
+    visits = F.when(F.isnotnull("payee"), n)
+    by_part = F.array(*[F.sum(F.when(F.col("day_part") == part, n)) for part in range(DAY_PARTS)])
+    mean, mean_square = F.sum("sizes") / F.sum(n), F.sum("squares") / F.sum(n)
+    summaries = {
+        "users": counts.groupBy("user_id").agg(
+            F.sum(visits).alias("history"),
+            F.count_if(visits == 1).alias("one_offs"),
+            (F.sum(visits**2) / F.sum(visits)).alias("usual_visits"),
+            by_part.alias("by_part"),
+        ),
+        "everybody": counts.dropna(subset=_KIND)
+        .groupBy(*_KIND)
+        .agg(mean.alias("common_mean"), (mean_square - mean * mean).alias("common_variance")),
+    }
+    run_together(habits.spark, lambda name: habits.replace(name, summaries[name]), summaries)
     habits.publish()
 
 
 def score_transactions(enriched: DataFrame, merchants: DataFrame, habits: Tables) -> DataFrame:
     """Each transaction with its three surprises, their sum as ``score`` and the largest as ``main_reason``."""
-    names = merchants.select("merchant_id", "merchant_name")
-    rows = lookup_join(_with_traits(enriched), names, ["merchant_id"], spread_by="transaction_id", how="left")
-    for table, keys in _HABIT_KEYS.items():
-        rows = lookup_join(rows, habits[table], keys, spread_by="transaction_id", how="left")
-    rows = rows.fillna(0, ["n", "sizes", "squares", "visits", "history", "one_offs"])
-
-    history, usual = F.col("history"), _usual_size()
+    lookups = [
+        (merchants, ["merchant_id"], ["merchant_name"]),
+        (habits["everybody"], _KIND, ["common_mean", "common_variance"]),
+        (habits["counts"], ["user_id", *_KIND], ["n", "sizes", "squares"]),
+        (habits["counts"], ["user_id", "payee"], [F.col("n").alias("visits")]),
+        (habits["users"], ["user_id"], ["history", "one_offs", "usual_visits", "by_part"]),
+    ]
+    rows = new = _with_traits(enriched)
+    for table, keys, columns in lookups:
+        known = table.dropna(subset=keys).select(*keys, *columns)
+        rows = lookup_join(rows, known, keys, spread_by="transaction_id", how="left", skewed_like=new)
+    rows = rows.fillna(0, ["n", "sizes", "squares", "visits", "usual_visits", "one_offs", "history"])
+
+    history, leeway, usual = F.col("history"), F.col("one_offs") + 1, _usual_size()
     at_this_time = F.zeroifnull(F.get("by_part", "day_part"))
     surprises = {
         "amount": _amount_surprise(usual),
-        "merchant": _surprise((F.col("visits") + F.col("one_offs") + 1) / (history + 1)),
+        "merchant": _surprise((F.col("visits") + leeway) / (F.col("usual_visits") + leeway)),
         "time": _surprise(DAY_PARTS * (at_this_time + 1) / (history + DAY_PARTS)),
     }
     scores = {reason: F.col(f"{reason}_score") for reason in surprises}

@@ -67,7 +67,7 @@ def with_owner_and_group(transactions: DataFrame, accounts: DataFrame, categorie
     owners = accounts.select("account_id", "user_id")
     taxonomy = dim_category(categories).withColumnRenamed("kind", "category_kind").drop("is_group")
     owned = lookup_join(transactions, owners, ["account_id"], spread_by="transaction_id")
-    return lookup_join(owned, taxonomy, ["category_id"], spread_by="transaction_id")
+    return lookup_join(owned, taxonomy, ["category_id"], spread_by="transaction_id", skewed_like=transactions)
 
 
 def enrich_transactions(transactions: DataFrame, accounts: DataFrame, categories: DataFrame) -> DataFrame:

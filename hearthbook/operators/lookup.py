@@ -1,38 +1,61 @@
 """Joining many facts to a table with one row per key, however unevenly the facts use the keys."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.sources.files import Location
 
-HOT_SHARE = 0.001
+# A key is hot if a sample of the facts puts it at this many rows, and among the heaviest keys.
+HOT_ROWS = 2_000
+MAX_HOT_KEYS = 1_000
+SAMPLE_FRACTION = 0.01
 _SALT = "lookup_salt"
 
 
 def lookup_join(
-    facts: DataFrame, table: DataFrame, keys: Sequence[str], *, spread_by: str, how: str = "inner"
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    *,
+    spread_by: str,
+    how: str = "inner",
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join: by broadcast if ``table`` is small, else with hot keys salted.
 
     ``table`` is a stored table or a narrowing of one, since it is sized by the files it reads.
-    ``spread_by`` is a column that varies among the facts of one key, such as their id.
+    ``spread_by`` is a column that varies among the facts of one key, such as their id. In a chain of
+    lookups, ``skewed_like`` gives the facts before the chain, so that finding hot keys repeats no join.
     """
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), list(keys), how)
-    return salted_join(facts, table, keys, spread_by=spread_by, how=how)
 
+    fingerprint = F.xxhash64(*[F.col(key).try_cast(facts.schema[key].dataType) for key in keys])
+    hot_keys = _hot_values(facts if skewed_like is None else skewed_like, fingerprint)
+    if not hot_keys:
+        return facts.join(table, list(keys), how)
 
-def mark_known(
-    facts: DataFrame, column: str, table: DataFrame, key: str, *, flag: str, spread_by: str
-) -> DataFrame:
-    """Add the boolean ``flag``: whether ``column`` is among the values of ``key``, which must not repeat."""
-    known = table.select(F.col(key).alias(column), F.lit(True).alias(flag))
-    marked = lookup_join(facts, known, [column], spread_by=spread_by, how="left")
-    return marked.withColumn(flag, F.col(flag).isNotNull())
+    # The facts of a hot key are dealt out over all partitions, and only its table row is copied to each.
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = F.when(fingerprint.isin(hot_keys), 4 * partitions).otherwise(1).cast("bigint")
+    spread = facts.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), copies))
+    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), copies - 1)))
+    return spread.join(copied, [*keys, _SALT], how).drop(_SALT)
+
+
+def mark_known(facts: DataFrame, ids: Mapping[str, DataFrame], *, spread_by: str) -> DataFrame:
+    """For each named column add ``known_<column>``: whether its value is in a one-column table without repeats."""
+    marked = facts
+    for column, table in ids.items():
+        flag = f"known_{column}"
+        known = table.toDF(column).withColumn(flag, F.lit(True))
+        marked = lookup_join(marked, known, [column], spread_by=spread_by, how="left", skewed_like=facts)
+        marked = marked.withColumn(flag, F.isnotnull(flag))
+    return marked
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -44,22 +67,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return bool(files) and all(total <= limit for total in accumulate(sizes))
 
 
-def salted_join(
-    facts: DataFrame, table: DataFrame, keys: Sequence[str], *, spread_by: str, how: str = "inner"
-) -> DataFrame:
-    """A shuffle join in which the facts of every hot key are dealt out over all partitions.
-
-    One pass over the key columns finds each key with more than ``HOT_SHARE`` of the facts. There
-    are at most ``1 / HOT_SHARE`` of them, and only their table rows are copied to every partition.
-    All other keys are joined as usual.
-    """
-    fingerprint = F.xxhash64(*[F.col(key).try_cast(facts.schema[key].dataType) for key in keys])
-    hot_keys = facts.select(fingerprint.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    copies = F.when(fingerprint.isin(hot_keys), 4 * partitions).otherwise(1).cast("bigint")
-    spread = facts.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), copies))
-    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), copies - 1)))
-    return spread.join(copied, [*keys, _SALT], how).drop(_SALT)
+def _hot_values(rows: DataFrame, value: Column) -> list[int]:
+    """The sample decides only how the work is spread. A key that it misses is still joined in full."""
+    counts = rows.select(value.alias("value")).sample(SAMPLE_FRACTION, seed=1).groupBy("value").count()
+    heavy = counts.where(F.col("count") >= HOT_ROWS * SAMPLE_FRACTION).orderBy(F.desc("count"))
+    return [row.value for row in heavy.take(MAX_HOT_KEYS)]
 
 
 def _bytes(setting: str) -> int:

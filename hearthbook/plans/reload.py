@@ -82,12 +82,11 @@ def _judged_taxonomy(categories: DataFrame, merchants: DataFrame) -> DataFrame:
     ]
     records = union_all(rows.toDF(*columns, "incomplete") for rows in listed)
     records = records.join(repeated(records, columns[:2]), columns[:2], "left")
-    ids = categories.select("category_id").distinct()
-    records = mark_known(records, "refers_to", ids, "category_id", flag="resolves", spread_by="entity_id")
+    records = mark_known(records, {"refers_to": categories.select("category_id").distinct()}, spread_by="entity_id")
     has_kind = F.col("kind").isin(*schemas.CATEGORY_KINDS).eqNullSafe(True)
     error = (
         F.when((F.col("entity") == "category") & ~has_kind, "bad_kind")
-        .when(F.isnotnull("refers_to") & ~F.col("resolves"), "unknown_category")
+        .when(F.isnotnull("refers_to") & ~F.col("known_refers_to"), "unknown_category")
         .when(F.col("incomplete"), "missing_value")
         .when(F.isnotnull("row_count"), "repeated_id")
     )

@@ -118,10 +118,10 @@ def _key_sharers(rows: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
 
 
 def _orphans(rows: DataFrame, rules: Constraints, tables: Tables) -> DataFrame:
-    for column, parent in rules.links.items():
-        (key,) = CONSTRAINTS[parent].keys[0]
-        ids = tables[parent].select(key).distinct()
-        rows = mark_known(rows, column, ids, key, flag=f"known_{column}", spread_by=rules.keys[0][-1])
+    ids = {
+        column: tables[parent].select(CONSTRAINTS[parent].keys[0]).distinct() for column, parent in rules.links.items()
+    }
+    rows = mark_known(rows, ids, spread_by=rules.keys[0][-1])
     return rows.where(_any(F.isnotnull(column) & ~F.col(f"known_{column}") for column in rules.links))
 
 

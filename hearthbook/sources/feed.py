@@ -86,9 +86,8 @@ class Deliveries:
 def judge_deliveries(feed: DataFrame, lookups: Tables) -> Deliveries:
     """Apply the source's rules to each delivery. ``lookups`` has accounts, categories and merchants."""
     distinct = feed.dropDuplicates(["feed_id"]).withColumn("sent", F.struct("txn_ts", "amount", "currency"))
-    rows = with_typed_values(distinct)
-    for column, table in _LOOKUPS.items():
-        rows = mark_known(rows, column, lookups[table], column, flag=f"known_{column}", spread_by="feed_id")
+    ids = {column: lookups[table].select(column) for column, table in _LOOKUPS.items()}
+    rows = mark_known(with_typed_values(distinct), ids, spread_by="feed_id")
     keeps_rule = {
         "transaction_id": F.col("transaction_id").isNotNull(),
         "account_id": F.col("known_account_id"),

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hearthbook.functions.dates import utc_month
 from hearthbook.functions.money import NEAR_LIMIT, as_money
 from hearthbook.marts.finance import is_spending
 from hearthbook.operators.lookup import lookup_join
 from hearthbook.operators.running import with_running_total
 from hearthbook.sources.published import Layout, TableSet
+from hearthbook.sources.scratch import materialize
 from hearthbook.sources.tables import Tables
 from hearthbook.streaming.runner import keep_current
 from hearthbook.streaming.transactions import enrich_batch
@@ -29,11 +31,13 @@ def stream_budget_alerts(
     """
 
     def update(tables: TableSet, batch: DataFrame) -> None:
-        by_month = Layout(F.col("txn_month"), ["budget_id"])
-        new = tables.append(CHARGES, budget_charges(enrich_batch(batch, lookups), lookups["budgets"]), by_month)
-        months, touched = by_month.parts_of(new), new.select("budget_id").distinct()
+        by_month, months = Layout(F.col("txn_month"), ["budget_id"]), Layout(utc_month("txn_ts")).parts_of(batch)
+        budgets = lookups["budgets"].where(F.col("period_month").isin([F.lit(month).cast("date") for month in months]))
+        new = tables.append(CHARGES, budget_charges(enrich_batch(batch, lookups), budgets), by_month)
+        touched = new.select("budget_id").distinct()
         stored = tables.read(CHARGES, months)
-        alerts = budget_alerts(lookup_join(stored, touched, ["budget_id"], spread_by="transaction_id", how="semi"))
+        charges = lookup_join(stored, touched, ["budget_id"], spread_by="transaction_id", how="semi")
+        alerts = budget_alerts(materialize(charges, "charges"))
         if ALERTS in tables:
             alerts = alerts.unionByName(tables.read(ALERTS, months).join(touched, "budget_id", "anti"))
         tables.replace(ALERTS, alerts, by_month, months)

@@ -3,6 +3,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
+from hearthbook.operators import lookup
 from tests.awkward import awkward_tables
 from tests.household import HOUSEHOLD
 from tests.support import sample_dir, write_sources
@@ -53,6 +54,13 @@ def no_broadcast(settings):
         yield
 
 
+@pytest.fixture
+def as_if_huge(no_broadcast, monkeypatch):
+    """Also take every key with a handful of rows for a hot one, so that small tables get salted joins."""
+    monkeypatch.setattr(lookup, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(lookup, "HOT_ROWS", 10)
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory):
     return write_sources(tmp_path_factory.mktemp("awkward"), awkward_tables())

@@ -24,7 +24,7 @@ def test_query_matches_sql(spark, data_dir, query):
 
 
 @pytest.mark.parametrize("query", [queries.peer_profile_benchmark, queries.portfolio_allocation])
-def test_results_hold_when_groups_span_tasks(spark, awkward_dir, no_broadcast, query):
+def test_results_hold_when_groups_span_tasks(spark, awkward_dir, as_if_huge, query):
     assert_matches_sql(query(spark, awkward_dir), awkward_dir, STATEMENTS[query])
 
 

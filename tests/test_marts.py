@@ -62,12 +62,12 @@ def test_query_matches_sql(spark, data_dir, query):
 
 
 @pytest.mark.parametrize("query", [queries.enrich_transactions, queries.user_context])
-def test_results_do_not_depend_on_broadcasts(spark, awkward_dir, no_broadcast, query):
+def test_results_do_not_depend_on_broadcasts(spark, awkward_dir, as_if_huge, query):
     assert_matches_sql(query(spark, awkward_dir), awkward_dir, STATEMENTS[query])
 
 
 @pytest.mark.parametrize("stray", [[], [transaction(99, 404, "2026-09-01", "1.00", 201)]])
-def test_the_latest_month_ignores_unknown_accounts_without_broadcasts(spark, tmp_path, no_broadcast, stray):
+def test_the_latest_month_ignores_unknown_accounts_without_broadcasts(spark, tmp_path, as_if_huge, stray):
     folder = write_sources(tmp_path, HOUSEHOLD | {"bank_transactions": HOUSEHOLD["bank_transactions"] + stray})
     assert spark.range(1).select(LiveMarts.from_folder(spark, folder).latest_month).first()[0] == MAY
 

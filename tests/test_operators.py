@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.operators.compose import each_row, run_together, tally
 from hearthbook.operators.forest import Links, climb
-from hearthbook.operators.lookup import fits_broadcast, salted_join
+from hearthbook.operators.lookup import fits_broadcast, lookup_join
 from hearthbook.operators.running import with_running_total
 from hearthbook.sources.scratch import materialize
 from tests.support import assert_same_rows, by_key
@@ -27,14 +27,14 @@ def largest_partition_share(rows) -> float:
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_salted_join_equals_a_plain_one(spark, skewed, no_broadcast, how):
     table = spark.range(3_000).selectExpr("int(id) AS key", "id * 2 AS value")
-    salted = salted_join(skewed, table, ["key"], spread_by="id", how=how)
+    salted = lookup_join(skewed, table, ["key"], spread_by="id", how=how)
     assert_same_rows(salted, skewed.join(table, "key", how))
 
 
 def test_salted_join_spreads_hot_and_null_keys(spark, skewed, no_broadcast):
     table = spark.range(3_000).toDF("key")
     assert largest_partition_share(skewed.join(table, "key", "left")) > 0.5
-    assert largest_partition_share(salted_join(skewed, table, ["key"], spread_by="id", how="left")) < 0.2
+    assert largest_partition_share(lookup_join(skewed, table, ["key"], spread_by="id", how="left")) < 0.2
 
 
 def test_only_tables_of_a_known_small_size_are_broadcast(spark, settings):

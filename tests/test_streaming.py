@@ -122,7 +122,7 @@ def test_cashflow_equals_the_batch_mart(spark, awkward_dir, tmp_path):
     assert_matches_sql(tables[transactions.CASHFLOW], awkward_dir, MONTHLY_CASHFLOW)
 
 
-def test_alerts_equal_a_walk_through_each_budget(spark, awkward_dir, tmp_path, no_broadcast):
+def test_alerts_equal_a_walk_through_each_budget(spark, awkward_dir, tmp_path, as_if_huge):
     in_order = f"""
         SELECT budget_id, limit_amount, transaction_id, amount FROM ({PURCHASES}) spent JOIN budgets
         ON (budgets.user_id, budgets.category_id, period_month) = (spent.user_id, group_id, txn_month)

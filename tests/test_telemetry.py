@@ -27,7 +27,7 @@ def test_query_matches_sql(spark, data_dir, query):
     [(traces.span_tree, sql.SPAN_TREE), (traces.slowest_paths, sql.SLOWEST_PATHS)],
     ids=["tree", "path"],
 )
-def test_traces_too_large_for_a_task_give_the_same_rows(spark, awkward_dir, no_broadcast, job, statement):
+def test_traces_too_large_for_a_task_give_the_same_rows(spark, awkward_dir, as_if_huge, job, statement):
     spans = SourceFolder(spark, awkward_dir)["spans"]
     assert_matches_sql(job(spans, rows_per_task=4), awkward_dir, statement)
 
