@@ -7,7 +7,6 @@ import logging
 import pkgutil
 import sys
 import uuid
-from collections import ChainMap
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
@@ -29,7 +28,7 @@ from hearthbook.session import build_session
 from hearthbook.sources.database import Database, mount_database
 from hearthbook.sources.published import TableSet
 from hearthbook.sources.schemas import CORE_TABLES, INSIGHT_TYPES, ddl
-from hearthbook.sources.tables import SchemaMismatch, SourceFolder, Tables, read_folders
+from hearthbook.sources.tables import CombinedSources, MissingTable, SchemaMismatch, SourceFolder, Tables, read_folders
 from hearthbook.streaming import budget_alerts, service_metrics, trace_store, transactions
 from hearthbook.streaming.runner import read_arrivals
 
@@ -59,7 +58,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("hearthbook").setLevel(logging.INFO)
     try:
         problems = options.job(spark or build_session(), options) or []
-    except (SchemaMismatch, serving.UnknownUser, InsightFailed) as error:
+    except (MissingTable, SchemaMismatch, serving.UnknownUser, InsightFailed) as error:
         problems = [error]
     for problem in problems:
         print(f"failed: {problem}", file=sys.stderr)
@@ -182,7 +181,7 @@ def _sources(spark: SparkSession, options: Options) -> Tables:
         return published if published.version else SourceFolder(spark, location)
 
     no_insights_yet = {"insights": read_folders(spark, ddl("insights"))}
-    return ChainMap(*map(opened, options.source), no_insights_yet)
+    return CombinedSources(*map(opened, options.source), no_insights_yet)
 
 
 def _deliver(rows: DataFrame, options: Options) -> None:

@@ -1,5 +1,6 @@
 """The append-only log of written insights."""
 
+import re
 import uuid
 from datetime import datetime
 
@@ -9,31 +10,36 @@ from pyspark.sql.types import StructType
 
 from hearthbook.quality.constraints import has_bad_value, lacks_required_value
 from hearthbook.sources.files import Location
-from hearthbook.sources.journal import ENTRY_PATTERN, Journal
+from hearthbook.sources.journal import Journal
 from hearthbook.sources.schemas import SCHEMAS, ddl
 from hearthbook.sources.tables import read_folders
 
 INSIGHT_COLUMNS = tuple(SCHEMAS["insights"])
 ID_LANES = 4_096
-_STORED_SCHEMA = ddl("insights") + ", run_id string, request_id bigint"
-_ROWS = "rows"
+_FILE_SCHEMA = ddl("insights") + ", request_id bigint"
 
 
 class InvalidInsights(ValueError):
     """A batch was refused whole, because some row has an unknown type or lacks a required value."""
 
 
+def checked_run_id(run_id: str) -> str:
+    """A run id also names folders, so it is kept to plain characters."""
+    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", run_id):
+        raise ValueError(f"a run id has only letters, digits, '.', '_' and '-', not {run_id!r}")
+    return run_id
+
+
 class InsightLog:
     """Each append is one journal entry: earlier rows are never rewritten, and no reader sees half of one.
 
-    Beside its eight columns every new row notes the run and request that it came from.
+    ``<location>/entries`` is a plain Parquet table, partitioned by entry and run, that any tool can read.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
-        self._journal = Journal(Location(spark, location))
-        self._files = f"{location}/{ENTRY_PATTERN}/{_ROWS}"
+        self._journal = Journal(Location(spark, location) / "entries")
 
     def insights(self) -> DataFrame:
         """The log as it is now."""
@@ -41,21 +47,21 @@ class InsightLog:
 
     def stored_by(self, run_id: str) -> DataFrame:
         """The insights that one run has stored so far, with their ``request_id``."""
-        return self._stored().where(F.col("run_id") == run_id).drop("run_id")
+        return self._stored().where(F.col("run_id") == run_id).select(*INSIGHT_COLUMNS, "request_id")
 
     def create_view(self, name: str) -> None:
         """Publish a SQL view that lists the log's files on every use, and so never needs a rebuild."""
-        self.start_from(self._read())
+        self.start_from(read_folders(self.spark, _FILE_SCHEMA))
         self.spark.sql(
             f"CREATE OR REPLACE TEMPORARY VIEW {_quoted(name)} AS "
-            f"SELECT {', '.join(INSIGHT_COLUMNS)} FROM parquet.{_quoted(self._files)}"
+            f"SELECT {', '.join(INSIGHT_COLUMNS)} FROM parquet.{_quoted(str(self._journal.folder))}"
         )
 
     def start_from(self, earlier: DataFrame) -> "InsightLog":
         """Begin with a copy of earlier insights, ids and all. Does nothing once the log has begun."""
         if self._journal.newest()[0] == 0:
-            draft = self._write(earlier)
-            (last_id,) = self._read(str(draft / _ROWS)).agg(F.max("insight_id")).first()
+            draft, written = self._write(earlier, "imported")
+            (last_id,) = written.agg(F.max("insight_id")).first()
             self._journal.commit(draft, 1, {"last_id": max(last_id or 0, 0)})
         return self
 
@@ -68,15 +74,10 @@ class InsightLog:
         number, note = self._journal.newest()
         if run_id is not None:
             new = new.join(self.stored_by(run_id), "request_id", "anti")
-        stamps = {
-            "insight_id": _new_id(note.get("last_id", 0)),
-            "created_at": F.lit(created_at),
-            "run_id": F.lit(run_id or uuid.uuid4().hex),
-        }
-        draft = self._write(new.withColumns(stamps))
+        stamped = new.withColumns({"insight_id": _new_id(note.get("last_id", 0)), "created_at": F.lit(created_at)})
+        draft, written = self._write(stamped, run_id or uuid.uuid4().hex)
 
         is_invalid = lacks_required_value("insights") | has_bad_value("insights")
-        written = self._read(str(draft / _ROWS))
         count, invalid, last_id = written.agg(F.count("*"), F.count_if(is_invalid), F.max("insight_id")).first()
         if invalid:
             raise InvalidInsights(f"{invalid} of {count} insights have an unknown type or lack a value")
@@ -85,16 +86,15 @@ class InsightLog:
         return count
 
     def _stored(self) -> DataFrame:
-        return self._read(self._files) if self._journal.newest()[0] else self._read()
-
-    def _read(self, *paths: str) -> DataFrame:
-        return read_folders(self.spark, _STORED_SCHEMA, paths)
+        folders = [str(self._journal.folder)] if self._journal.newest()[0] else []
+        return read_folders(self.spark, f"{_FILE_SCHEMA}, run_id string", folders)
 
-    def _write(self, rows: DataFrame) -> Location:
+    def _write(self, rows: DataFrame, run_id: str) -> tuple[Location, DataFrame]:
+        """Fill a new draft; returns it, and the rows as they were written."""
         draft = self._journal.draft()
-        typed = rows.to(StructType.fromDDL(_STORED_SCHEMA))
-        typed.sortWithinPartitions("user_id").write.parquet(str(draft / _ROWS))
-        return draft
+        folder = str(draft / f"run_id={checked_run_id(run_id)}")
+        rows.to(StructType.fromDDL(_FILE_SCHEMA)).sortWithinPartitions("user_id").write.parquet(folder)
+        return draft, read_folders(self.spark, _FILE_SCHEMA, [folder])
 
 
 def _new_id(last_id: int) -> Column:

@@ -1,6 +1,5 @@
 """Insight runs: prompt, call, validate and store, in a way that can be stopped and picked up again."""
 
-import re
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
@@ -9,7 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthbook.insights.log import InsightLog
+from hearthbook.insights.log import InsightLog, checked_run_id
 from hearthbook.insights.model import INSIGHT_SCHEMA, Model, ask_model
 from hearthbook.insights.prompts import Templates, with_insight_prompt
 from hearthbook.insights.replies import daily_usage, with_parsed_insight
@@ -51,8 +50,7 @@ class InsightRun:
     templates: Templates = field(default_factory=dict)
 
     def __post_init__(self):
-        if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", self.run_id):
-            raise ValueError(f"a run id has only letters, digits, '.', '_' and '-', not {self.run_id!r}")
+        checked_run_id(self.run_id)
 
     def write_for_all(self, context: DataFrame, insight_type: str, installments: int = 1) -> int:
         """Write an insight for every context row, and return how many this call stored."""

@@ -14,8 +14,7 @@ from hearthbook.operators.compose import report_frame
 from hearthbook.plans.ingest import TRANSACTIONS, merge_feed
 from hearthbook.plans.refresh import Refresh, refresh_marts
 from hearthbook.sources.published import TableSet
-from hearthbook.sources.schemas import CORE_TABLES
-from hearthbook.sources.tables import Tables
+from hearthbook.sources.tables import CombinedSources, Tables
 
 _DIGEST_FIGURES = {
     "user_id": "bigint",
@@ -68,8 +67,7 @@ def run_nightly(
     stages = [Stage("merge_feed", "ok", ledger.row_counts())]
 
     log = InsightLog(spark, f"{target}/insights").start_from(sources["insights"])
-    merged = {name: sources[name] for name in CORE_TABLES}
-    merged |= {TRANSACTIONS: ledger[TRANSACTIONS], "insights": log.insights()}
+    merged = CombinedSources({TRANSACTIONS: ledger[TRANSACTIONS], "insights": log.insights()}, sources)
     warehouse = Warehouse(spark, f"{target}/warehouse")
     refresh = refresh_marts(merged, warehouse)
     built = {name: rows for name, rows in refresh.checks.row_counts.items() if name in MART_TABLES}

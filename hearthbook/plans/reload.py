@@ -1,7 +1,6 @@
 """Loading the source tables from export files, all or nothing."""
 
 import operator
-from collections import ChainMap
 from datetime import datetime
 from functools import reduce
 from typing import NamedTuple
@@ -17,7 +16,7 @@ from hearthbook.quality.constraints import Finding, check_constraints, lacks_req
 from hearthbook.sources import schemas
 from hearthbook.sources.delimited import read_delimited
 from hearthbook.sources.published import TableSet
-from hearthbook.sources.tables import Tables, read_folders
+from hearthbook.sources.tables import CombinedSources, Tables, read_folders
 
 _MONEY_COLUMNS = {"amount", "limit_amount", "balance", "market_value"}
 
@@ -41,7 +40,7 @@ def reload_sources(
     defaults = {"currency": schemas.DEFAULT_CURRENCY, "is_active": True, "created_at": loaded_at}
     _stage(exports, target, schemas.OPERATIONAL_TABLES, defaults)
     lookups = {name: (target if taxonomy is None else taxonomy)[name] for name in schemas.TAXONOMY_TABLES}
-    findings = check_constraints(ChainMap(lookups, target), schemas.OPERATIONAL_TABLES)
+    findings = check_constraints(CombinedSources(lookups, target), schemas.OPERATIONAL_TABLES)
     broken = [finding for finding in findings if finding.violations]
     if broken:
         target.discard()

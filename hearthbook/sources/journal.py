@@ -5,7 +5,6 @@ import uuid
 
 from hearthbook.sources.files import Location
 
-ENTRY_PATTERN = "entry-*"
 _NOTE = "_note.json"
 
 
@@ -17,7 +16,8 @@ class Journal:
     """A writer fills a draft folder, then renames it to the next number.
 
     A stop before the rename leaves a draft that no reader looks at. Like Spark's streaming
-    checkpoints, this counts on a file system that renames atomically.
+    checkpoints, this counts on a file system that renames atomically. To Spark's file sources the
+    entries look like partitions, and drafts and notes are hidden.
     """
 
     def __init__(self, folder: Location):
@@ -25,15 +25,15 @@ class Journal:
 
     def newest(self) -> tuple[int, dict]:
         """The number and the note of the newest entry, or 0 and an empty note."""
-        name = self.folder.last_name(ENTRY_PATTERN)
+        name = self.folder.last_name("entry=*")
         if name is None:
             return 0, {}
-        return int(name.removeprefix("entry-")), json.loads((self.folder / f"{name}/{_NOTE}").read_text())
+        return int(name.removeprefix("entry=")), json.loads((self.folder / f"{name}/{_NOTE}").read_text())
 
     def draft(self) -> Location:
         return self.folder / f"_draft-{uuid.uuid4().hex}"
 
     def commit(self, draft: Location, number: int, note: dict) -> None:
         (draft / _NOTE).create_text(json.dumps(note))
-        if not draft.rename_to_new(self.folder / f"entry-{number:012d}"):
+        if not draft.rename_to_new(self.folder / f"entry={number:012d}"):
             raise WriteConflict(f"entry {number} of {self.folder} was published by another writer")

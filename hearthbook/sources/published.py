@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from hearthbook.operators.compose import row_count, tally
 from hearthbook.sources.files import Location
 from hearthbook.sources.journal import Journal
-from hearthbook.sources.tables import Tables, read_folders
+from hearthbook.sources.tables import MissingTable, Tables, read_folders
 
 MAX_FOLDERS_PER_PART = 32
 _PART = "part"
@@ -61,7 +61,7 @@ class TableSet(Tables):
     def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
         """A table, or only the named parts of it."""
         if name not in self:
-            raise KeyError(f"no table {name!r} is published at {self._root}")
+            raise MissingTable(f"no table {name!r} is published at {self._root}")
         schema = StructType.fromJson(self._tables[name]["schema"])
         return read_folders(self.spark, schema, self.folders(name, parts))
 

@@ -1,5 +1,6 @@
 """Source tables by name, read with their declared schemas."""
 
+from collections import ChainMap
 from collections.abc import Iterator, Mapping, Sequence
 from functools import lru_cache
 
@@ -16,6 +17,13 @@ Tables = Mapping[str, DataFrame]
 _ALSO_READS = {"bigint": {"int", "smallint", "tinyint"}, "timestamp": {"timestamp_ntz"}}
 
 
+class MissingTable(KeyError):
+    """A table that a job needs is not there."""
+
+    def __str__(self) -> str:
+        return self.args[0]
+
+
 class SchemaMismatch(ValueError):
     """A source lacks a declared column or stores it with another type."""
 
@@ -32,7 +40,7 @@ class SourceFolder(Tables):
         if table not in self._opened:
             location = self._folder / f"{table}.parquet"
             if table not in SCHEMAS or not location.exists():
-                raise KeyError(f"no source table {table!r} in {self._folder}")
+                raise MissingTable(f"no source table {table!r} in {self._folder}")
             verify_schema(table, _stored_schema(self._spark, str(location), location.modified_at()))
             self._opened[table] = self._spark.read.schema(ddl(table)).parquet(str(location))
         return self._opened[table]
@@ -45,6 +53,13 @@ class SourceFolder(Tables):
         return sum(1 for _ in self)
 
 
+class CombinedSources(ChainMap):
+    """Tables from several places, such as a database and a folder. The first place that has a table wins."""
+
+    def __missing__(self, table: str) -> DataFrame:
+        raise MissingTable(f"no source has the table {table!r}")
+
+
 def read_folders(spark: SparkSession, schema: StructType | str, folders: Sequence[str] = ()) -> DataFrame:
     """The Parquet rows in some folders, or an empty frame if there are no folders."""
     if folders:

@@ -39,6 +39,11 @@ def test_from_export_files_to_a_stored_insight(spark, run, household_dir, tmp_pa
     assert status == 0 and "stored 5 insights" in printed
     assert InsightLog(spark, f"{tmp_path}/log").insights().count() == 5
 
+    # The question is made up for the test.
+    spark.sql("SELECT 1L AS call_id, 2L AS user_id, 'Why?' AS question").write.parquet(f"{tmp_path}/questions")
+    status, printed = run(f"answer {warehouse} --questions {tmp_path}/questions --model tests.models:ECHO")
+    assert status == 0 and "answered" in printed
+
 
 def test_failed_checks_set_the_exit_status(run, awkward_dir):
     status, printed = run(f"check --source {awkward_dir}")
@@ -47,6 +52,18 @@ def test_failed_checks_set_the_exit_status(run, awkward_dir):
     assert "failed: key rules of users: 10 of 28 rows" in printed
 
 
+def test_a_missing_table_is_named(run, tmp_path):
+    expected = "failed: no source has the table 'categories'\n"
+    assert run(f"refresh --source {tmp_path} --target {tmp_path}/warehouse") == (1, expected)
+
+
+def test_the_feed_is_merged_and_applied_once(run, awkward_dir, tmp_path):
+    merges = [run(f"merge-feed --source {awkward_dir} --target {tmp_path}/ledger") for _ in range(2)]
+    assert json.loads(merges[0][1]) == json.loads(merges[1][1]) and json.loads(merges[0][1])["quarantine"] > 0
+    batches = [run(f"refresh-spending --source {awkward_dir} --target {tmp_path}/mart --batch b") for _ in range(2)]
+    assert batches == [(0, "batch b: applied\n"), (0, "batch b: applied before\n")]
+
+
 def test_a_stream_works_off_its_inbox(spark, run, household_dir, tmp_path):
     (tmp_path / "inbox").mkdir()
     pq.write_table(arrow_table("bank_transactions", HOUSEHOLD["bank_transactions"]), tmp_path / "inbox/0.parquet")

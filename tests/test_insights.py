@@ -184,7 +184,8 @@ def test_a_resumed_run_asks_again_only_where_it_failed(context, log, tmp_path):
     assert {row["status"] for row in by_key(healthy.outcomes(), "insight_id").values()} == {"stored"}
     with pytest.raises(ValueError, match="monthly"):
         healthy.write_for_all(context, "anomaly")
-    assert InsightRun(log, ECHO, "july").write_for_all(context, "monthly") == 5
+    assert InsightRun(log, ECHO, "007").write_for_all(context, "monthly") == 5
+    assert [log.stored_by(run).count() for run in ("june", "007", "7")] == [5, 5, 0]
 
 
 def test_replies_received_before_a_stop_are_not_paid_for_again(context, log, tmp_path):
