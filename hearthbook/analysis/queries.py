@@ -3,8 +3,10 @@
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthbook.analysis import payments, peers, spending, wealth
+from hearthbook.marts.finance import monthly_cashflow
 from hearthbook.marts.live import LiveMarts
 from hearthbook.sources.tables import SourceFolder
 
@@ -71,6 +73,13 @@ def net_worth_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return wealth.net_worth_trend(marts.staged("stg_account_balances"), marts.staged("stg_accounts"))
 
 
+def cash_runway(spark: SparkSession, data_dir: str, months: int = 6) -> DataFrame:
+    """Each recently active user's savings rate, and the months of spending that their cash covers."""
+    marts = LiveMarts.from_folder(spark, data_dir)
+    recent = monthly_cashflow(marts.enriched_since(F.add_months(marts.latest_month, 1 - months)))
+    return wealth.cash_runway(marts.staged("stg_account_balances"), marts.staged("stg_accounts"), recent)
+
+
 def portfolio_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's current investments by asset class."""
     sources = SourceFolder(spark, data_dir)

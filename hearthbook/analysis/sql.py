@@ -162,3 +162,18 @@ SELECT group_id, txn_month, count(*) AS txn_count, count(DISTINCT user_id) AS us
 ) AS users_in_6_months
 FROM ({PURCHASES}) later GROUP BY group_id, txn_month
 """
+
+CASH_RUNWAY = f"""
+SELECT user_id, active_months, {rounded_ratio("spend", "active_months", 2)} AS mean_spend,
+       {rounded_ratio("100 * kept", "income", 1)} AS savings_rate_pct, net_cash,
+       {rounded_ratio("net_cash * active_months", "spend", 1)} AS runway_months
+FROM (
+    SELECT user_id, count(*) AS active_months, sum(total_income) AS income, sum(total_spend) AS spend,
+           sum(net_cashflow) AS kept
+    FROM ({MONTHLY_CASHFLOW}) WHERE date_diff('month', txn_month, ({LATEST_MONTH})) < 6 GROUP BY user_id
+) LEFT JOIN (
+    SELECT user_id, sum(balance)::DECIMAL(22, 2) AS net_cash
+    FROM (SELECT * FROM account_balances QUALIFY as_of_date = max(as_of_date) OVER (PARTITION BY account_id))
+    JOIN accounts USING (account_id) WHERE account_type IN ('checking', 'savings', 'credit_card') GROUP BY user_id
+) USING (user_id)
+"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthbook.functions.dates import months_ending
-from hearthbook.functions.money import as_money, percent_of, total_where
+from hearthbook.functions.money import as_money, exact_ratio, percent_of, total_where
 from hearthbook.ledger.balances import CASH_ACCOUNT_TYPES
 from hearthbook.ledger.holdings import holdings_at
 from hearthbook.marts.context import latest_month
@@ -38,6 +38,34 @@ def net_worth_trend(snapshots: DataFrame, accounts: DataFrame, months: int = 6)
     )
 
 
+def cash_runway(snapshots: DataFrame, accounts: DataFrame, cashflow: DataFrame) -> DataFrame:
+    """How much of their income each user in ``cashflow`` keeps, and for how many months their cash would last.
+
+    Cash is the newest balance of each checking and savings account, less card debt; it is null without
+    any. It is set against the mean spend of the user's rows in ``cashflow``, so pass recent months only.
+    """
+    liquid = accounts.where(F.col("account_type").isin(*CASH_ACCOUNT_TYPES, "credit_card"))
+    cash = (
+        snapshots.groupBy("account_id")
+        .agg(F.max_by("balance", "as_of_date").alias("balance"))
+        .join(liquid, "account_id")
+        .groupBy("user_id")
+        .agg(as_money(F.sum("balance")).alias("net_cash"))
+    )
+    months, income, spend = F.col("active_months"), F.col("income"), F.col("spend")
+    flows = cashflow.groupBy("user_id").agg(
+        F.count("*").alias("active_months"), F.sum("total_income").alias("income"), F.sum("total_spend").alias("spend")
+    )
+    return flows.join(cash, "user_id", "left").select(
+        "user_id",
+        months,
+        exact_ratio(spend, months, 2).alias("mean_spend"),
+        percent_of(income - spend, income).alias("savings_rate_pct"),
+        "net_cash",
+        exact_ratio(F.col("net_cash") * months, spend, 1).alias("runway_months"),
+    )
+
+
 def portfolio_allocation(holdings: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each user's newest holdings by asset class, with their weights and unrealized gains."""
     owners = accounts.select("account_id", "user_id")

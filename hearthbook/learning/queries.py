@@ -28,6 +28,15 @@ def forecast_monthly_spend(spark: SparkSession, data_dir: str, model_dir: str |
     return forecast.train_forecaster(LiveMarts.from_folder(spark, data_dir).monthly_cashflow, trial)
 
 
+def forecast_next_month_spend(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Each user's forecast for the month after their newest. A model is trained only if none is saved."""
+    cashflow = LiveMarts.from_folder(spark, data_dir).stored_cashflow
+    trial = Trial(spark, model_dir or scratch_folder(spark, "forecaster"))
+    if not trial.notes.get("model"):
+        forecast.train_forecaster(cashflow, trial)
+    return forecast.forecast_next_month(cashflow, trial)
+
+
 def predict_budget_overrun(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Each budget of the newest three months, with the chance of an overrun as it looked on day 15."""
     marts = LiveMarts.from_folder(spark, data_dir)

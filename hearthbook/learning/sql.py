@@ -33,3 +33,8 @@ WHERE day(period_month) = 1 AND date_diff('month', period_month, ({LATEST_MONTH}
 LATEST_TRANSACTIONS = f"""
 SELECT transaction_id, user_id FROM ({ENRICHED_TRANSACTIONS}) WHERE txn_month = ({LATEST_MONTH})
 """
+
+COMING_MONTHS = f"""
+SELECT user_id, (max(txn_month) + INTERVAL 1 MONTH)::DATE AS txn_month
+FROM ({MONTHLY_CASHFLOW}) GROUP BY user_id HAVING count(*) >= 3
+"""

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthbook.marts.staging import STAGING_SOURCES
+from hearthbook.marts.staging import STAGING_SOURCES, staging_views
 from hearthbook.sources.published import Layout, TableSet
 from hearthbook.sources.tables import Tables
 
@@ -59,9 +59,10 @@ class Warehouse(Tables):
         rows.createOrReplaceTempView(sql_name(name))
         return rows
 
-    def attach(self) -> None:
-        """Name the published tables for SQL in a session that did not build them."""
-        for name, rows in self.items():
+    def attach(self, sources: Tables | None = None) -> None:
+        """Name the published tables for SQL in a session that did not build them; given sources, staging too."""
+        views = {} if sources is None else staging_views(sources)
+        for name, rows in {**views, **self}.items():
             self.publish_view(name, rows)
 
     def _versions(self, name: str) -> TableSet:

@@ -46,3 +46,8 @@ def span_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 def trace_slowest_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each request's time went: its slowest call, followed down through the services."""
     return traces.slowest_paths(SourceFolder(spark, data_dir)["spans"])
+
+
+def service_call_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calls between services, to show which dependency is slow or failing."""
+    return traces.service_call_graph(SourceFolder(spark, data_dir)["spans"])

@@ -98,3 +98,12 @@ walk AS (
 )
 SELECT * FROM walk QUALIFY len(span_names) = max(len(span_names)) OVER (PARTITION BY trace_id, root_span_id)
 """
+
+SERVICE_CALL_GRAPH = f"""
+WITH span AS (SELECT DISTINCT * FROM ({TIMED_SPANS}))
+SELECT parent.service_name AS caller, child.service_name AS callee, count(*) AS calls,
+       count(*) FILTER (child.status_code = 'STATUS_CODE_ERROR') AS errors,
+       avg(child.ms) AS mean_ms, max(child.ms) AS max_ms
+FROM span child JOIN span parent ON parent.trace_id = child.trace_id AND parent.span_id = child.parent_span_id
+WHERE caller <> callee GROUP BY ALL
+"""

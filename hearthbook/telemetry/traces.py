@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hearthbook.functions.arrays import ordered_list
 from hearthbook.operators.forest import Links, climb
 from hearthbook.operators.oversized import ROWS_PER_TASK
-from hearthbook.telemetry.metrics import duration_ms
+from hearthbook.telemetry.metrics import duration_ms, is_error
 
 SPAN_LINKS = Links(tree="trace_id", node="span_id", parent="parent_span_id")
 
@@ -48,3 +48,30 @@ def slowest_paths(spans: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataF
         F.min_by("ms", "depth").alias("root_ms"),
         F.max_by("ms", "depth").alias("last_ms"),
     )
+
+
+def service_call_graph(spans: DataFrame) -> DataFrame:
+    """Which service calls which: how often, how often in vain, and how long the callee takes.
+
+    A call is a span whose parent is in another service. Children are summed per parent before the
+    join, so a span with millions of them meets only one row per service.
+    """
+    distinct = spans.select(*SPAN_LINKS, "service_name", "status_code", "duration_ms").distinct()
+    per_parent = distinct.groupBy("trace_id", "parent_span_id", F.col("service_name").alias("callee")).agg(
+        F.count("*").alias("calls"),
+        F.count_if(is_error()).alias("errors"),
+        F.sum(duration_ms()).alias("total_ms"),
+        F.max(duration_ms()).alias("max_ms"),
+    )
+    parents = spans.select("trace_id", "span_id", "service_name").toDF("trace_id", "parent_span_id", "caller")
+    return (
+        per_parent.join(parents.distinct(), ["trace_id", "parent_span_id"])
+        .where("caller != callee")
+        .groupBy("caller", "callee")
+        .agg(
+            F.sum("calls").alias("calls"),
+            F.sum("errors").alias("errors"),
+            (F.sum("total_ms") / F.sum("calls")).alias("mean_ms"),
+            F.max("max_ms").alias("max_ms"),
+        )
+    )

@@ -14,6 +14,7 @@ STATEMENTS = {
     queries.top_merchants: sql.TOP_MERCHANTS,
     queries.merchants_by_category: sql.MERCHANTS_BY_CATEGORY,
     queries.net_worth_trend: sql.NET_WORTH_TREND,
+    queries.cash_runway: sql.CASH_RUNWAY,
     queries.portfolio_allocation: sql.PORTFOLIO_ALLOCATION,
 }
 

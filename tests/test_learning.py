@@ -19,12 +19,14 @@ from tests.support import assert_same_rows, by_key, records, run_sql, sample_dir
 HELD_OUT = {
     queries.categorize_transactions: sql.HELD_OUT_CATEGORIES,
     queries.forecast_monthly_spend: sql.HELD_OUT_SPEND,
+    queries.forecast_next_month_spend: sql.COMING_MONTHS,
     queries.predict_budget_overrun: sql.HELD_OUT_BUDGETS,
     queries.score_unusual_transactions: sql.LATEST_TRANSACTIONS,
 }
 PREDICTIONS = {
     queries.categorize_transactions: ("confidence", 1),
     queries.forecast_monthly_spend: ("predicted_spend", 1e15),
+    queries.forecast_next_month_spend: ("predicted_spend", 1e15),
     queries.predict_budget_overrun: ("overrun_probability", 1),
     queries.score_unusual_transactions: ("score", 1e3),
 }

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from hearthbook.marts import queries, serving, sql
 from hearthbook.marts.live import LiveMarts
 from hearthbook.marts.warehouse import Warehouse
+from hearthbook.sources.tables import SourceFolder
 from tests.household import HOUSEHOLD, MAY, transaction
 from tests.support import assert_matches_sql, by_key, physical_plan, records, write_sources
 
@@ -152,7 +153,8 @@ def test_publishing_replaces_the_table_and_leaves_open_readers_whole(spark, hous
     earlier = queries.monthly_cashflow(spark, household_dir, str(tmp_path))
     queries.monthly_cashflow(spark, idle_dir, str(tmp_path))
     warehouse = Warehouse(spark.newSession(), str(tmp_path))
-    warehouse.attach()
+    warehouse.attach(SourceFolder(warehouse.spark, household_dir))
     assert list(warehouse) == ["monthly_cashflow"]
     assert warehouse.spark.table("marts_monthly_cashflow").count() == 0
+    assert warehouse.spark.table("staging_stg_transactions").count() == 10
     assert earlier.count() == 5

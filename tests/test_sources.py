@@ -140,7 +140,9 @@ def test_a_mounted_database_is_live_read_only_and_read_in_parallel(spark, househ
     url, files = f"jdbc:derby:memory:{uuid4().hex};create=true", SourceFolder(spark, household_dir)
     for table in CORE_TABLES:
         files[table].write.jdbc(url, f"core.{table}")
-    mount_database(spark, Database(url, schema="core"), "live")
+    files["merchants"].limit(0).write.jdbc(url, "core.shops")
+    mount_database(spark, Database(url, schema="core", stored_as={"merchants": "shops"}), "live")
+    assert spark.table("live_merchants").count() == 0
     mounted = mount_database(spark, Database(url, schema="core", connections=3), "live")
 
     for table in CORE_TABLES:

@@ -14,6 +14,7 @@ STATEMENTS = {
     queries.latency_p95_by_endpoint: sql.LATENCY_P95_BY_ENDPOINT,
     queries.span_tree: sql.SPAN_TREE,
     queries.trace_slowest_path: sql.SLOWEST_PATHS,
+    queries.service_call_graph: sql.SERVICE_CALL_GRAPH,
 }
 
 
