@@ -14,6 +14,7 @@ from hearthbook.functions.dates import utc_midnight
 from hearthbook.learning.trial import Trial, first_held_out
 from hearthbook.marts.context import latest_month
 from hearthbook.operators.lookup import lookup_join
+from hearthbook.sources.scratch import materialize
 
 HASH_BUCKETS = 2**14
 
@@ -34,7 +35,7 @@ def train_categorizer(
 
     known = F.lit(labels).cast("array<bigint>")
     # Statement lines repeat a great deal, so equal examples are counted before they become vectors.
-    examples = _with_clues(training, merchants).groupBy("category_id", "clues").count()
+    examples = materialize(_with_clues(training, merchants).groupBy("category_id", "clues").count(), "examples")
     labelled = examples.withColumn("label", F.array_position(known, F.col("category_id")) - 1)
     trial.fit(NaiveBayes(smoothing=0.05, weightCol="count"), _hashed(labelled, buckets) if labels else None)
 

@@ -44,7 +44,8 @@ def lookup_join(
     copies = F.when(fingerprint.isin(hot_keys), 4 * partitions).otherwise(1).cast("bigint")
     spread = facts.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), copies))
     copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), copies - 1)))
-    return spread.join(copied, [*keys, _SALT], how).drop(_SALT)
+    # Without the hint Spark may broadcast small facts instead, which gathers a hot key in one task again.
+    return spread.join(copied.hint("merge"), [*keys, _SALT], how).drop(_SALT)
 
 
 def mark_known(facts: DataFrame, ids: Mapping[str, DataFrame], *, spread_by: str) -> DataFrame:

@@ -13,12 +13,16 @@ from hearthbook.operators.lookup import lookup_join
 from hearthbook.operators.running import with_running_total
 from hearthbook.sources.published import Layout, TableSet
 from hearthbook.sources.scratch import materialize
-from hearthbook.sources.tables import Tables
+from hearthbook.sources.tables import Tables, read_folders
 from hearthbook.streaming.runner import keep_current
 from hearthbook.streaming.transactions import enrich_batch
 
 CHARGES = "budget_charges"
 ALERTS = "budget_alerts"
+_ALERT_SCHEMA = (
+    "budget_id bigint, alert string, user_id bigint, transaction_id bigint, reached_at timestamp, "
+    "spend_so_far decimal(22,2), txn_month date"
+)
 
 
 def stream_budget_alerts(
@@ -35,12 +39,9 @@ def stream_budget_alerts(
         budgets = lookups["budgets"].where(F.col("period_month").isin([F.lit(month).cast("date") for month in months]))
         new = tables.append(CHARGES, budget_charges(enrich_batch(batch, lookups), budgets), by_month)
         touched = new.select("budget_id").distinct()
-        stored = tables.read(CHARGES, months)
-        charges = lookup_join(stored, touched, ["budget_id"], spread_by="transaction_id", how="semi")
-        alerts = budget_alerts(materialize(charges, "charges"))
-        if ALERTS in tables:
-            alerts = alerts.unionByName(tables.read(ALERTS, months).join(touched, "budget_id", "anti"))
-        tables.replace(ALERTS, alerts, by_month, months)
+        earlier = tables.read(ALERTS, months) if ALERTS in tables else read_folders(tables.spark, _ALERT_SCHEMA)
+        revised = budget_alerts(_deciding_charges(tables.read(CHARGES, months), touched, earlier))
+        tables.replace(ALERTS, revised.unionByName(earlier.join(touched, "budget_id", "anti")), by_month, months)
 
     return keep_current(transactions, target, update, interval)
 
@@ -73,3 +74,10 @@ def budget_alerts(charges: DataFrame, near: Decimal = NEAR_LIMIT) -> DataFrame:
         as_money(total).alias("spend_so_far"),
         "txn_month",
     )
+
+
+def _deciding_charges(charges: DataFrame, budget_ids: DataFrame, alerts: DataFrame) -> DataFrame:
+    """The budgets' charges up to their 'over' alert, if any. An alert only ever moves to an earlier charge."""
+    over = alerts.where("alert = 'over'").select("budget_id", "reached_at")
+    rows = lookup_join(charges, budget_ids.join(over, "budget_id", "left"), ["budget_id"], spread_by="transaction_id")
+    return materialize(rows.where("reached_at IS NULL OR txn_ts <= reached_at").drop("reached_at"), "charges")

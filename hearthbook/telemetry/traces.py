@@ -1,11 +1,12 @@
 """The call trees of traces. A span that was sent more than once counts once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.functions.arrays import ordered_list
 from hearthbook.operators.forest import Links, climb
 from hearthbook.operators.oversized import ROWS_PER_TASK
+from hearthbook.sources.scratch import materialize
 from hearthbook.telemetry.metrics import duration_ms, is_error
 
 SPAN_LINKS = Links(tree="trace_id", node="span_id", parent="parent_span_id")
@@ -20,7 +21,7 @@ def span_tree(spans: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame
         "depth",
         "top_span_id",
         "top_span_name",
-        (F.isnotnull("depth") & F.isnull("top_parent_span_id")).alias("rooted"),
+        _is_rooted().alias("rooted"),
         "child_count",
     )
 
@@ -38,9 +39,8 @@ def slowest_paths(spans: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataF
         .agg(F.min_by(step, F.struct(-duration_ms(), "span_id")).alias("slowest"))
         .select("slowest.*")
     )
-    on_paths = climb(chains, SPAN_LINKS, ["span_id", "parent_span_id"], rows_per_task).where(
-        F.isnotnull("depth") & F.isnull("top_parent_span_id")
-    )
+    climbed = climb(materialize(chains, "chains"), SPAN_LINKS, ["span_id", "parent_span_id"], rows_per_task)
+    on_paths = climbed.where(_is_rooted())
     return on_paths.groupBy("trace_id", F.col("top_span_id").alias("root_span_id")).agg(
         ordered_list(F.col("span_name"), ["depth"]).alias("span_names"),
         F.max_by("span_id", "depth").alias("last_span_id"),
@@ -75,3 +75,7 @@ def service_call_graph(spans: DataFrame) -> DataFrame:
             F.max("max_ms").alias("max_ms"),
         )
     )
+
+
+def _is_rooted() -> Column:
+    return F.isnotnull("depth") & F.isnull("top_parent_span_id")

@@ -37,6 +37,13 @@ def test_salted_join_spreads_hot_and_null_keys(spark, skewed, no_broadcast):
     assert largest_partition_share(lookup_join(skewed, table, ["key"], spread_by="id", how="left")) < 0.2
 
 
+def test_a_hot_key_stays_spread_when_the_facts_are_the_smaller_side(spark, skewed, settings):
+    table = spark.range(2_000_000, numPartitions=8).toDF("key")
+    with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert largest_partition_share(skewed.join(table, "key")) > 0.5
+        assert largest_partition_share(lookup_join(skewed, table, ["key"], spread_by="id")) < 0.2
+
+
 def test_only_tables_of_a_known_small_size_are_broadcast(spark, settings):
     stored = materialize(spark.range(5_000), "numbers with spaces")
     assert fits_broadcast(stored)
