@@ -7,12 +7,17 @@ from pyspark.sql import functions as F
 
 from hearthbook.functions.money import as_money, exact_ratio
 from hearthbook.marts.finance import is_spending
+from hearthbook.operators.lookup import join_summaries
+from hearthbook.operators.oversized import ROWS_PER_TASK
 from hearthbook.operators.running import with_running_total
 from hearthbook.sources.scratch import materialize
 
 
 def profile_benchmark(
-    cashflow: DataFrame, users: DataFrame, segment: Sequence[str] = ("income_band", "age_band")
+    cashflow: DataFrame,
+    users: DataFrame,
+    segment: Sequence[str] = ("income_band", "age_band"),
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Each user's monthly spend with the exact median of their segment, and the share who spent less.
 
@@ -26,19 +31,20 @@ def profile_benchmark(
     users_and_markers = spend.groupingSets([[*amount, "user_id"], amount], *amount, "user_id")
     weight = F.grouping("user_id") * F.count("*")
     lined_up = materialize(users_and_markers.agg(weight.alias("weight")), "line-up")
-    placed = with_running_total(lined_up, peers, ["total_spend", "weight", "user_id"], "weight", "passed")
+    order = ["total_spend", "weight", "user_id"]
+    placed = with_running_total(lined_up, peers, order, "weight", "passed", rows_per_task)
 
     count, passed = F.col("peer_count"), F.col("passed")
     lower_middle = F.min(F.when(passed * 2 >= count, F.col("total_spend")))
     upper_middle = F.min(F.when(passed * 2 > count, F.col("total_spend")))
+    sizes = lined_up.groupBy(*peers).agg(F.sum("weight").alias("peer_count"))
     medians = (
-        placed.where("weight > 0")
-        .join(lined_up.groupBy(*peers).agg(F.sum("weight").alias("peer_count")), peers)
+        join_summaries(placed.where("weight > 0"), sizes, peers, spread_by="total_spend")
         .groupBy(*peers, "peer_count")
         .agg(exact_ratio(lower_middle + upper_middle, F.lit(2), 2).alias("peer_median_spend"))
     )
     share = (passed / count).alias("share_spending_less")
-    compared = placed.where("weight = 0").join(medians, peers)
+    compared = join_summaries(placed.where("weight = 0"), medians, peers, spread_by="user_id")
     return compared.select("user_id", *amount, "peer_count", "peer_median_spend", share)
 
 

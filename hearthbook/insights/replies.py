@@ -36,8 +36,8 @@ def with_parsed_insight(calls: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     decoded = {name: F.when(F.col("status") == "ok", field.cast("string")) for name, field in fields.items()}
-    judged = read.withColumn("status", F.coalesce(call_failure(), verdict))
-    return judged.withColumns(decoded).drop("first_text", "parsed")
+    assessed = read.withColumn("status", F.coalesce(call_failure(), verdict))
+    return assessed.withColumns(decoded).drop("first_text", "parsed")
 
 
 def usage_per_call(calls: DataFrame) -> DataFrame:

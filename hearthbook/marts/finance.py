@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.functions import money
-from hearthbook.operators.lookup import lookup_join
+from hearthbook.operators.lookup import join_summaries, lookup_join
 
 ENRICHED_COLUMNS = (
     "transaction_id",
@@ -139,8 +139,8 @@ def peer_comparison(
     """Each user's monthly spend against the mean of their segment, themselves included.
 
     A window over a segment would put a third of all users in one task. Instead each segment is
-    reduced to a sum and a count, which Spark measures and then broadcasts. Comparing
-    ``spend x count`` with the sum keeps the mean exact until each figure's one rounding.
+    reduced to a sum and a count, which are joined back. Comparing ``spend x count`` with the sum
+    keeps the mean exact until each figure's one rounding.
     """
     peers = [*segment, "txn_month"]
     spend = cashflow.select("user_id", "txn_month", "total_spend").join(
@@ -149,7 +149,7 @@ def peer_comparison(
     totals = spend.groupBy(*peers).agg(F.sum("total_spend").alias("peer_sum"), F.count("*").alias("peers"))
     peer_sum, count = F.col("peer_sum"), F.col("peers")
     if_all_alike = F.col("total_spend") * count
-    return spend.join(totals, peers).select(
+    return join_summaries(spend, totals, peers, spread_by="user_id").select(
         "user_id",
         *peers,
         "total_spend",

@@ -13,6 +13,8 @@ from hearthbook.sources.files import Location
 HOT_ROWS = 2_000
 MAX_HOT_KEYS = 1_000
 SAMPLE_FRACTION = 0.01
+
+MAX_SUMMARY_COPIES = 256
 _SALT = "lookup_salt"
 
 
@@ -40,14 +42,22 @@ def lookup_join(
         return facts.join(table, list(keys), how)
 
     # The facts of a hot key are dealt out over all partitions, and only its table row is copied to each.
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    copies = F.when(fingerprint.isin(hot_keys), 4 * partitions).otherwise(1).cast("bigint")
-    spread = facts.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), copies))
-    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), copies - 1)))
+    copies = F.when(fingerprint.isin(hot_keys), 4 * _shuffle_partitions(facts)).otherwise(1)
+    spread, copied = _salted(facts, table, copies, spread_by)
     # Without the hint Spark may broadcast small facts instead, which gathers a hot key in one task again.
     return spread.join(copied.hint("merge"), [*keys, _SALT], how).drop(_SALT)
 
 
+def join_summaries(rows: DataFrame, summaries: DataFrame, group: Sequence[str], *, spread_by: str) -> DataFrame:
+    """Join each row to its group's one-row summary, where groups are few and all of them are hot.
+
+    Spark broadcasts the summaries if it measures them to be small. If not, the salt splits every group.
+    """
+    copies = F.lit(min(_shuffle_partitions(rows), MAX_SUMMARY_COPIES))
+    spread, copied = _salted(rows, summaries, copies, spread_by)
+    return spread.join(copied, [*group, _SALT]).drop(_SALT)
+
+
 def mark_known(facts: DataFrame, ids: Mapping[str, DataFrame], *, spread_by: str) -> DataFrame:
     """For each named column add ``known_<column>``: whether its value is in a one-column table without repeats."""
     marked = facts
@@ -75,6 +85,16 @@ def _hot_values(rows: DataFrame, value: Column) -> list[int]:
     return [row.value for row in heavy.take(MAX_HOT_KEYS)]
 
 
+def _salted(facts: DataFrame, table: DataFrame, copies: Column, spread_by: str) -> tuple[DataFrame, DataFrame]:
+    """Each fact with one of its key's salts, and each table row once with every one of them."""
+    spread = facts.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), copies).cast("int"))
+    return spread, table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), copies - 1)))
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _bytes(setting: str) -> int:
     """A size setting such as ``10485760b``, ``64MB`` or ``-1``, in bytes."""
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()

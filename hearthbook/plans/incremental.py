@@ -8,7 +8,7 @@ from hearthbook.marts import finance
 from hearthbook.marts.live import LiveMarts
 from hearthbook.marts.staging import stage_transactions, staging_view
 from hearthbook.plans.ingest import DELIVERIES, record_deliveries
-from hearthbook.sources.feed import as_undelivered, judge_deliveries, newest_version
+from hearthbook.sources.feed import as_undelivered, validate_deliveries, newest_version
 from hearthbook.sources.published import Layout, TableSet
 from hearthbook.sources.scratch import materialize
 from hearthbook.sources.tables import Tables
@@ -38,7 +38,7 @@ def apply_batch(tables: TableSet, sources: Tables, batch_name: str, feed: DataFr
     known = as_undelivered(sources["bank_transactions"])
     if DELIVERIES in tables:
         known = known.unionByName(tables[DELIVERIES])
-    new = record_deliveries(tables, judge_deliveries(feed, sources).materialized())
+    new = record_deliveries(tables, validate_deliveries(feed, sources).materialized())
 
     postings = finance.with_owner_and_group(
         stage_transactions(_reversed_and_reposted(known, new)),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.functions.dates import utc_date, utc_month
 from hearthbook.operators.compose import run_together
-from hearthbook.sources.feed import Deliveries, as_undelivered, judge_deliveries, newest_version
+from hearthbook.sources.feed import Deliveries, as_undelivered, validate_deliveries, newest_version
 from hearthbook.sources.published import Layout, TableSet
 from hearthbook.sources.tables import Tables
 
@@ -21,10 +21,12 @@ TRANSACTIONS = "bank_transactions"
 def record_deliveries(tables: TableSet, deliveries: Deliveries) -> DataFrame:
     """Add each delivery, once, to the valid ones or to the quarantine. Returns the new valid ones."""
     by_day = Layout(utc_date("received_at"), ["feed_id"])
+    # A delivery that comes again has the same time, so only these days can hold its first copy.
+    days = by_day.parts_of(deliveries.rows) if DELIVERIES in tables else set()
 
     def record(destination: tuple[str, DataFrame]) -> DataFrame:
         name, rows = destination
-        return tables.append(name, tables.unseen(name, rows, ["feed_id"], by_day), by_day)
+        return tables.append(name, tables.unseen(name, rows, ["feed_id"], days), by_day)
 
     destinations = [(DELIVERIES, deliveries.valid), (QUARANTINE, deliveries.rejected)]
     return run_together(tables.spark, record, destinations)[0]
@@ -38,7 +40,7 @@ def merge_feed(tables: TableSet, feed: DataFrame, lookups: Tables, initial: Data
     (``versions``) and its ``origin``: 'kept' or 'updated' if ``initial`` had it, else 'inserted'.
     """
     by_month = Layout(utc_month("txn_ts"), ["transaction_id"])
-    new = record_deliveries(tables, judge_deliveries(feed, lookups).materialized())
+    new = record_deliveries(tables, validate_deliveries(feed, lookups).materialized())
     ids = new.select("transaction_id").distinct()
     incoming = new.withColumns({"versions": F.lit(1).cast("bigint"), "origin": F.lit("inserted")})
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hearthbook.functions.dates import utc_date, utc_midnight
 from hearthbook.marts.warehouse import Warehouse
 from hearthbook.plans import incremental, ingest, refresh
-from hearthbook.sources.feed import TRANSACTION_COLUMNS, judge_deliveries
+from hearthbook.sources.feed import TRANSACTION_COLUMNS, validate_deliveries
 from hearthbook.sources.published import TableSet
 from hearthbook.sources.scratch import scratch_folder
 from hearthbook.sources.tables import SourceFolder
@@ -25,7 +25,7 @@ def refresh_marts(spark: SparkSession, data_dir: str, target: str | None = None)
 def load_transaction_feed(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the valid deliveries and quarantine the rest; return each one's typed values and reason."""
     sources, tables = SourceFolder(spark, data_dir), TableSet(spark, target or scratch_folder(spark, "feed"))
-    deliveries = judge_deliveries(sources["transaction_feed"], sources).materialized()
+    deliveries = validate_deliveries(sources["transaction_feed"], sources).materialized()
     ingest.record_deliveries(tables, deliveries)
     tables.publish()
     return deliveries.rows.select("feed_id", "transaction_id", "txn_ts", "amount", "currency", "reason")

@@ -52,7 +52,7 @@ def reload_sources(
 def load_taxonomy(exports: str, target: TableSet) -> TaxonomyLoad:
     """Replace categories and merchants by ``<exports>/<table>.csv``, unless a record is invalid."""
     _stage(exports, target, schemas.TAXONOMY_TABLES, {})
-    records = _judged_taxonomy(target["categories"], target["merchants"])
+    records = _validated_taxonomy(target["categories"], target["merchants"])
     valid = records.where(F.isnotnull("error")).isEmpty()
     if valid:
         target.publish()
@@ -73,7 +73,7 @@ def _stage(exports: str, target: TableSet, tables: tuple[str, ...], defaults: di
     run_together(target.spark, stage, tables)
 
 
-def _judged_taxonomy(categories: DataFrame, merchants: DataFrame) -> DataFrame:
+def _validated_taxonomy(categories: DataFrame, merchants: DataFrame) -> DataFrame:
     columns = ["entity", "entity_id", "name", "refers_to", "kind"]
     listed = [
         categories.select(F.lit("category"), "*", lacks_required_value("categories")),

@@ -20,7 +20,7 @@ FROM (
 )
 """
 
-_JUDGED_FEED = f"""
+_VALIDATED_FEED = f"""
 SELECT DISTINCT *, CASE
     WHEN transaction_id IS NULL THEN 'transaction_id'
     WHEN (account_id IN (SELECT account_id FROM accounts)) IS NOT TRUE THEN 'account_id'
@@ -34,15 +34,15 @@ END AS reason
 FROM ({TYPED_FEED})
 """
 
-JUDGED_DELIVERIES = f"SELECT feed_id, transaction_id, txn_ts, amount, currency, reason FROM ({_JUDGED_FEED})"
+VALIDATED_DELIVERIES = f"SELECT feed_id, transaction_id, txn_ts, amount, currency, reason FROM ({_VALIDATED_FEED})"
 
 QUARANTINED_DELIVERIES = f"""
-SELECT DISTINCT sent.*, reason FROM transaction_feed sent JOIN ({JUDGED_DELIVERIES}) USING (feed_id)
+SELECT DISTINCT sent.*, reason FROM transaction_feed sent JOIN ({VALIDATED_DELIVERIES}) USING (feed_id)
 WHERE reason IS NOT NULL
 """
 
 _WINNERS = f"""
-SELECT *, count(*) OVER (PARTITION BY transaction_id) AS versions FROM ({_JUDGED_FEED}) WHERE reason IS NULL
+SELECT *, count(*) OVER (PARTITION BY transaction_id) AS versions FROM ({_VALIDATED_FEED}) WHERE reason IS NULL
 QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY received_at DESC, feed_id DESC) = 1
 """
 

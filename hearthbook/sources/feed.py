@@ -1,4 +1,4 @@
-"""The transaction feed: raw deliveries, typed and judged before anything is stored."""
+"""The transaction feed: raw deliveries, typed and validated before anything is stored."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -79,11 +79,11 @@ class Deliveries:
         )
 
     def materialized(self) -> "Deliveries":
-        """The same deliveries, judged once however often they are read."""
+        """The same deliveries, validated once however often they are read."""
         return Deliveries(materialize(self.rows, "deliveries"))
 
 
-def judge_deliveries(feed: DataFrame, lookups: Tables) -> Deliveries:
+def validate_deliveries(feed: DataFrame, lookups: Tables) -> Deliveries:
     """Apply the source's rules to each delivery. ``lookups`` has accounts, categories and merchants."""
     distinct = feed.dropDuplicates(["feed_id"]).withColumn("sent", F.struct("txn_ts", "amount", "currency"))
     ids = {column: lookups[table].select(column) for column, table in _LOOKUPS.items()}

@@ -21,7 +21,7 @@ _WHOLE = "all"
 class Layout:
     """How a table is cut into parts that can be read and replaced alone, and sorted inside its files.
 
-    ``part`` is a date or an integer, never null, with few values: a month, an hour, a bucket number.
+    ``part`` is a date or an integer, never null, with few values: a month, a day or an hour.
     """
 
     part: Column | None = None
@@ -65,11 +65,11 @@ class TableSet(Tables):
         schema = StructType.fromJson(self._tables[name]["schema"])
         return read_folders(self.spark, schema, self.folders(name, parts))
 
-    def unseen(self, name: str, rows: DataFrame, key: Sequence[str], layout: Layout) -> DataFrame:
-        """The rows whose key the table lacks. Copies of a row share a part, so only theirs are searched."""
+    def unseen(self, name: str, rows: DataFrame, key: Sequence[str], parts: Collection[str]) -> DataFrame:
+        """The rows whose key is not in the named parts of the table."""
         if name not in self:
             return rows
-        return rows.join(self.read(name, layout.parts_of(rows)), list(key), "anti").select(*rows.columns)
+        return rows.join(self.read(name, parts), list(key), "anti").select(*rows.columns)
 
     def row_counts(self) -> dict[str, int]:
         return tally({name: row_count(rows) for name, rows in self.items()})

@@ -21,14 +21,12 @@ def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch:
     return spark.readStream.schema(ddl(table)).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def trigger(interval: str | None) -> dict[str, object]:
-    """A batch every ``interval``, such as "30 seconds"; without one, work off what is there and stop."""
-    return {"processingTime": interval} if interval else {"availableNow": True}
-
-
 def keep_current(stream: DataFrame, target: str, update: Update, interval: str | None = None) -> StreamingQuery:
     """Start calling ``update`` with the tables at ``target`` and each batch, and publish what it changes.
 
+    There is a batch every ``interval``, such as "30 seconds"; without one the stream works off what is
+    there and stops.
+
     The batch's number is published with its changes. When Spark repeats a batch after a stop, either
     nothing of it was published, or all of it was and it is passed over.
     """
@@ -45,7 +43,8 @@ def keep_current(stream: DataFrame, target: str, update: Update, interval: str |
             tables.publish()
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{target}/_checkpoint")
-    return writer.trigger(**trigger(interval)).start()
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return writer.trigger(**trigger).start()
 
 
 def fold_into(

@@ -51,7 +51,8 @@ def trace_summaries(store: TableSet) -> DataFrame:
 
 def _update(store: TableSet, spans: DataFrame) -> None:
     by_hour = Layout(_hour("ts"), ["trace_id"])
-    new = store.append(SPANS, store.unseen(SPANS, spans.dropDuplicates(_SPAN_KEY), _SPAN_KEY, by_hour), by_hour)
+    unseen = store.unseen(SPANS, spans.dropDuplicates(_SPAN_KEY), _SPAN_KEY, by_hour.parts_of(spans))
+    new = store.append(SPANS, unseen, by_hour)
     root = F.when(F.isnull("parent_span_id"), F.struct("ts", "span_id", "service_name", "span_name", "duration_ms"))
     entries = new.groupBy("trace_id", _hour("ts").alias("hour")).agg(
         F.count("*").alias("span_count"),

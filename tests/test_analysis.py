@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthbook.analysis import payments, peers, queries, sql
+from hearthbook.marts.live import LiveMarts
 from tests.support import assert_matches_sql, assert_near_rank, by_key, physical_plan, records, run_sql
 
 STATEMENTS = {
@@ -29,6 +30,12 @@ def test_results_hold_when_groups_span_tasks(spark, awkward_dir, as_if_huge, que
     assert_matches_sql(query(spark, awkward_dir), awkward_dir, STATEMENTS[query])
 
 
+def test_medians_are_exact_when_segments_are_cut_into_pieces(spark, awkward_dir, as_if_huge):
+    marts = LiveMarts.from_folder(spark, awkward_dir)
+    benchmark = peers.profile_benchmark(marts.monthly_cashflow, marts.dim_user, rows_per_task=3)
+    assert_matches_sql(benchmark, awkward_dir, sql.PROFILE_BENCHMARK)
+
+
 def test_top_merchants_scans_once_and_prunes_before_the_last_shuffle(spark, awkward_dir):
     plan = physical_plan(queries.top_merchants(spark, awkward_dir))
     assert plan.count("bank_transactions.parquet") == 1

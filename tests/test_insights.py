@@ -103,11 +103,11 @@ def test_a_replaced_template_is_used(context):
     ]
 
 
-def test_replies_are_judged_as_a_strict_json_parser_would(spark):
+def test_replies_are_read_as_a_strict_json_parser_would(spark):
     def refuse(constant: str):
         raise ValueError(constant)
 
-    def judge(text: str) -> tuple:
+    def verdict(text: str) -> tuple:
         try:
             value = json.loads(text, parse_constant=refuse)
         except ValueError:
@@ -131,7 +131,7 @@ def test_replies_are_judged_as_a_strict_json_parser_would(spark):
         "text string, http_status int, blocks array<struct<block_type:string,text:string>>",
     )
     for row in records(with_parsed_insight(calls)):
-        assert (row["status"], row["title"], row["body"]) == judge(row["text"]), row["text"]
+        assert (row["status"], row["title"], row["body"]) == verdict(row["text"]), row["text"]
 
 
 def test_appends_get_rising_unique_ids_and_show_in_an_earlier_view(spark, log):

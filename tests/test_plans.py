@@ -28,7 +28,7 @@ from tests.support import (
 )
 
 STATEMENTS = {
-    queries.load_transaction_feed: sql.JUDGED_DELIVERIES,
+    queries.load_transaction_feed: sql.VALIDATED_DELIVERIES,
     queries.upsert_transactions: sql.MERGED_TRANSACTIONS,
     queries.incremental_spending_refresh: sql.MERGED_SPENDING,
 }

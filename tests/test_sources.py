@@ -13,6 +13,7 @@ from hearthbook.marts.sql import MONTHLY_CASHFLOW
 from hearthbook.sources import published
 from hearthbook.sources.database import Database, mount_database
 from hearthbook.sources.delimited import read_delimited, write_delimited
+from hearthbook.sources.files import Location
 from hearthbook.sources.journal import WriteConflict
 from hearthbook.sources.published import Layout, TableSet
 from hearthbook.sources.schemas import CORE_TABLES
@@ -44,7 +45,8 @@ def test_narrow_ids_are_widened_and_extra_columns_ignored(spark, tmp_path):
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):
-    assert Path(scratch_folder(spark, "test")).parent == Path(spark.conf.get("spark.checkpoint.dir"))
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert Path(scratch_folder(spark, "test")).parent == Path(shared)
 
 
 def test_a_scope_clears_only_its_own_scratch_space(spark):
@@ -52,7 +54,7 @@ def test_a_scope_clears_only_its_own_scratch_space(spark):
     with scratch_scope():
         inside = scratch_folder(spark, "test")
     after = scratch_folder(spark, "test")
-    assert [Path(folder).exists() for folder in (before, inside, after)] == [True, False, True]
+    assert [Location(spark, folder).exists() for folder in (before, inside, after)] == [True, False, True]
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
