@@ -86,8 +86,9 @@ class InsightLog:
         return count
 
     def _stored(self) -> DataFrame:
-        folders = [str(self._journal.folder)] if self._journal.newest()[0] else []
-        return read_folders(self.spark, f"{_FILE_SCHEMA}, run_id string", folders)
+        """Entries are named one by one: Spark takes two reads of one folder for equal, even if it has grown."""
+        schema, entries = f"{_FILE_SCHEMA}, run_id string", self._journal.entries()
+        return read_folders(self.spark, schema, entries, basePath=str(self._journal.folder))
 
     def _write(self, rows: DataFrame, run_id: str) -> tuple[Location, DataFrame]:
         """Fill a new draft; returns it, and the rows as they were written."""

@@ -30,10 +30,18 @@ class Journal:
             return 0, {}
         return int(name.removeprefix("entry=")), json.loads((self.folder / f"{name}/{_NOTE}").read_text())
 
+    def entries(self) -> list[str]:
+        """The paths of all entries, oldest first."""
+        return [f"{self.folder}/{_entry_name(number)}" for number in range(1, self.newest()[0] + 1)]
+
     def draft(self) -> Location:
         return self.folder / f"_draft-{uuid.uuid4().hex}"
 
     def commit(self, draft: Location, number: int, note: dict) -> None:
         (draft / _NOTE).create_text(json.dumps(note))
-        if not draft.rename_to_new(self.folder / f"entry={number:012d}"):
+        if not draft.rename_to_new(self.folder / _entry_name(number)):
             raise WriteConflict(f"entry {number} of {self.folder} was published by another writer")
+
+
+def _entry_name(number: int) -> str:
+    return f"entry={number:012d}"

@@ -60,10 +60,12 @@ class CombinedSources(ChainMap):
         raise MissingTable(f"no source has the table {table!r}")
 
 
-def read_folders(spark: SparkSession, schema: StructType | str, folders: Sequence[str] = ()) -> DataFrame:
+def read_folders(
+    spark: SparkSession, schema: StructType | str, folders: Sequence[str] = (), **options: str
+) -> DataFrame:
     """The Parquet rows in some folders, or an empty frame if there are no folders."""
     if folders:
-        return spark.read.schema(schema).parquet(*folders)
+        return spark.read.schema(schema).options(**options).parquet(*folders)
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in fields])
 

@@ -144,6 +144,13 @@ def test_appends_get_rising_unique_ids_and_show_in_an_earlier_view(spark, log):
     assert earlier_files < set(log.insights().inputFiles())
 
 
+def test_readings_from_before_and_after_an_append_stay_apart_in_one_query(spark, log):
+    before = log.insights().groupBy("user_id").count()
+    log.append(new_insights(spark, 2), NOW)
+    after = log.insights().groupBy("user_id").count()
+    assert sorted(row["count"] for row in before.union(after).collect()) == [1, 3]
+
+
 @pytest.mark.parametrize(("column", "value"), [("insight_type", "weekly"), ("title", None), ("user_id", None)])
 def test_one_invalid_row_refuses_the_batch(spark, log, column, value):
     spoiled = F.when(F.col("request_id") == 1, value).otherwise(F.col(column))
