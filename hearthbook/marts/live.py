@@ -9,7 +9,7 @@ from hearthbook.functions.dates import utc_midnight
 from hearthbook.marts import context, finance
 from hearthbook.marts.staging import staging_view
 from hearthbook.marts.warehouse import FINANCE_MARTS
-from hearthbook.operators.lookup import fits_broadcast
+from hearthbook.operators.lookup import is_small
 from hearthbook.sources.scratch import materialize
 from hearthbook.sources.tables import SourceFolder, Tables
 
@@ -49,7 +49,7 @@ class LiveMarts:
     @cached_property
     def latest_month(self) -> Column:
         """The newest month with a transaction whose account and category are known."""
-        if not fits_broadcast(self.sources["accounts"]):
+        if not is_small(self.sources["accounts"]):
             # Joining all transactions would shuffle them, and their newest month nearly always qualifies.
             newest = context.latest_month(self.staged("stg_transactions"))
             if not self.enriched_since(newest).isEmpty():

@@ -1,13 +1,12 @@
 """Joining many facts to a table with one row per key, however unevenly the facts use the keys."""
 
-import re
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthbook.sources.files import Location
+# Up to this many rows, a table is joined in whichever way Spark finds best.
+SMALL_TABLE_ROWS = 100_000
 
 # A key is hot if a sample of the facts puts it at this many rows, and among the heaviest keys.
 HOT_ROWS = 2_000
@@ -27,14 +26,14 @@ def lookup_join(
     how: str = "inner",
     skewed_like: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner, left, semi or anti join: by broadcast if ``table`` is small, else with hot keys salted.
+    """An inner, left, semi or anti join that salts the facts' hot keys if ``table`` has many rows.
 
-    ``table`` is a stored table or a narrowing of one, since it is sized by the files it reads.
-    ``spread_by`` is a column that varies among the facts of one key, such as their id. In a chain of
+    ``table`` is counted first, so pass a stored table or a narrowing of one. Nothing is ever forced into a
+    broadcast. ``spread_by`` is a column that varies among the facts of one key, such as their id. In a chain of
     lookups, ``skewed_like`` gives the facts before the chain, so that finding hot keys repeats no join.
     """
-    if fits_broadcast(table):
-        return facts.join(F.broadcast(table), list(keys), how)
+    if is_small(table):
+        return facts.join(table, list(keys), how)
 
     fingerprint = F.xxhash64(*[F.col(key).try_cast(facts.schema[key].dataType) for key in keys])
     hot_keys = _hot_values(facts if skewed_like is None else skewed_like, fingerprint)
@@ -69,13 +68,9 @@ def mark_known(facts: DataFrame, ids: Mapping[str, DataFrame], *, spread_by: str
     return marked
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's files are within the session's broadcast limit. No files means unknown size."""
-    spark = table.sparkSession
-    limit = _bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
-    files = table.inputFiles()
-    sizes = (Location.of_uri(spark, file).size() for file in files)
-    return bool(files) and all(total <= limit for total in accumulate(sizes))
+def is_small(table: DataFrame) -> bool:
+    """Whether the table ends within ``SMALL_TABLE_ROWS`` rows. No column is read, and no row beyond those."""
+    return table.select().offset(SMALL_TABLE_ROWS).isEmpty()
 
 
 def _hot_values(rows: DataFrame, value: Column) -> list[int]:
@@ -93,9 +88,3 @@ def _salted(facts: DataFrame, table: DataFrame, copies: Column, spread_by: str)
 
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _bytes(setting: str) -> int:
-    """A size setting such as ``10485760b``, ``64MB`` or ``-1``, in bytes."""
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    return int(number) * 1024 ** ("bkmgtp".index(unit or "b"))

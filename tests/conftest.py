@@ -60,6 +60,7 @@ def no_broadcast(settings):
 @pytest.fixture
 def as_if_huge(no_broadcast, monkeypatch):
     """Also take every key with a handful of rows for a hot one, so that small tables get salted joins."""
+    monkeypatch.setattr(lookup, "SMALL_TABLE_ROWS", 0)
     monkeypatch.setattr(lookup, "SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(lookup, "HOT_ROWS", 10)
 

@@ -4,10 +4,10 @@ from pyspark.sql import functions as F
 
 from hearthbook.operators.compose import each_row, run_together, tally
 from hearthbook.operators.forest import Links, climb
-from hearthbook.operators.lookup import fits_broadcast, lookup_join
+from hearthbook.operators.lookup import lookup_join
 from hearthbook.operators.running import with_running_total
 from hearthbook.sources.scratch import materialize
-from tests.support import assert_same_rows, by_key
+from tests.support import assert_same_rows, by_key, physical_plan
 
 ROWS = 30_000
 
@@ -25,13 +25,13 @@ def largest_partition_share(rows) -> float:
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_salted_join_equals_a_plain_one(spark, skewed, no_broadcast, how):
+def test_salted_join_equals_a_plain_one(spark, skewed, as_if_huge, how):
     table = spark.range(3_000).selectExpr("int(id) AS key", "id * 2 AS value")
     salted = lookup_join(skewed, table, ["key"], spread_by="id", how=how)
     assert_same_rows(salted, skewed.join(table, "key", how))
 
 
-def test_salted_join_spreads_hot_and_null_keys(spark, skewed, no_broadcast):
+def test_salted_join_spreads_hot_and_null_keys(spark, skewed, as_if_huge):
     table = spark.range(3_000).toDF("key")
     assert largest_partition_share(skewed.join(table, "key", "left")) > 0.5
     assert largest_partition_share(lookup_join(skewed, table, ["key"], spread_by="id", how="left")) < 0.2
@@ -44,13 +44,16 @@ def test_a_hot_key_stays_spread_when_the_facts_are_the_smaller_side(spark, skewe
         assert largest_partition_share(lookup_join(skewed, table, ["key"], spread_by="id")) < 0.2
 
 
-def test_only_tables_of_a_known_small_size_are_broadcast(spark, settings):
-    stored = materialize(spark.range(5_000), "numbers with spaces")
-    assert fits_broadcast(stored)
-    assert not fits_broadcast(spark.range(5))
-    for limit in ("1kb", "-1"):
-        with settings({"spark.sql.autoBroadcastJoinThreshold": limit}):
-            assert not fits_broadcast(stored)
+def test_a_small_table_without_files_forces_no_shuffle(spark, skewed):
+    joined = lookup_join(skewed, spark.range(62).toDF("key"), ["key"], spread_by="id")
+    assert "SortMergeJoin" not in physical_plan(joined)
+
+
+def test_a_derived_table_is_not_broadcast_for_the_size_of_its_files(spark, skewed):
+    stored = materialize(spark.range(5_000).toDF("key"), "numbers with spaces")
+    derived = stored.join(spark.range(10**7).selectExpr("id % 5000 AS key", "id AS other"), "key")
+    joined = lookup_join(skewed, derived, ["key"], spread_by="id", how="left")
+    assert "BroadcastHashJoin" not in physical_plan(joined).partition("LeftOuter")[0]
 
 
 def test_running_total_equals_a_window_and_splits_a_hot_group(skewed, no_broadcast):
