@@ -56,11 +56,11 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
+    def create(self, content: bytes) -> None:
         """Write a new file; fails if there already is one."""
         stream = self._fs.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

@@ -38,7 +38,7 @@ class Journal:
         return self.folder / f"_draft-{uuid.uuid4().hex}"
 
     def commit(self, draft: Location, number: int, note: dict) -> None:
-        (draft / _NOTE).create_text(json.dumps(note))
+        (draft / _NOTE).create(json.dumps(note).encode())
         if not draft.rename_to_new(self.folder / _entry_name(number)):
             raise WriteConflict(f"entry {number} of {self.folder} was published by another writer")
 

@@ -12,10 +12,10 @@ from hearthbook.sources.files import Location
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
+def scratch_folder(spark: SparkSession, label: str, *, scoped: bool = True) -> str:
     """A new folder inside ``spark.checkpoint.dir`` that lasts as long as the application or the current scope."""
     folder, remove = Location(spark, _shared_folder(spark)).create_temporary(f"hearthbook-{label}")
-    if (cleanup := _scope.get()) is not None:
+    if scoped and (cleanup := _scope.get()) is not None:
         cleanup.callback(remove)
     return str(folder)
 
