@@ -6,14 +6,14 @@ finds the passage exactly. Everything here is a Spark expression.
 """
 
 import string
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.llm.corpus import broadcast_if_small, document_key
-from hearthbook.llm.expressions import let, positions
+from hearthbook.llm.expressions import let
 from hearthbook.operators.lookup import lookup_join
 from hearthbook.sources.scratch import materialize
 
@@ -21,47 +21,65 @@ from hearthbook.sources.scratch import materialize
 _WORD = r"[0-9a-z\x{80}-\x{10FFFF}]+"
 _KEY = ["doc", "digest"]
 
+# A row covers this many windows, and a chunk of a text this many rows.
+_ROW_WINDOWS = 6
+_CHUNK_ROWS = 40
+# A hash's low bits hold its place in the row, so that one minimum gives the fingerprint and its leftmost place.
+_PLACE_BITS = 8
+_HEAD = (1 << _PLACE_BITS) - 1
+
 
 class _Winnowing(NamedTuple):
-    """Fingerprints of ``gram`` words that find every shared run of ``span`` words."""
+    """Fingerprints of up to ``gram`` words that find every shared run of each of the lengths in ``spans``."""
 
-    span: int
+    spans: Sequence[int]
+    window: int
     gram: int
 
-    def hashes(self, words: Column) -> Column:
-        return F.transform(
-            positions(F.array_size(words) - (self.gram - 1)),
-            lambda first: F.xxhash64(F.lit(self.span), F.slice(words, first, self.gram)),
-        )
-
-    def windows(self, hashes: Column) -> Column:
-        return positions(F.array_size(hashes) - (self.span - self.gram))
-
-    def fingerprints(self, words: Column) -> Column:
-        """The distinct fingerprints of a text."""
-
-        def least(hashes: Column) -> Column:
-            return F.transform(self.windows(hashes), lambda first: F.array_min(self._window(hashes, first)))
-
-        return F.array_distinct(let(self.hashes(words), least))
-
-    def seeds(self, words: Column) -> Column:
-        """Each ``fingerprint`` with the ``position`` of its first word. Of equal hashes the leftmost is taken."""
-
-        def chosen(hashes: Column) -> Column:
-            def leftmost(first: Column) -> Column:
-                window = self._window(hashes, first)
-                return first - 1 + F.array_position(window, F.array_min(window)).cast("int")
-
-            return F.transform(
-                F.array_distinct(F.transform(self.windows(hashes), leftmost)),
-                lambda at: F.struct(F.element_at(hashes, at).alias("fingerprint"), at.alias("position")),
-            )
-
-        return let(self.hashes(words), chosen)
-
-    def _window(self, hashes: Column, first: Column) -> Column:
-        return F.slice(hashes, first, self.span - self.gram + 1)
+    def seeds(self, texts: DataFrame, words: Column, only_span: Column | None = None) -> DataFrame:
+        """One row per ``fingerprint``, which starts ``at`` a place of a ``chunk`` that starts at ``offset``.
+
+        Every text also has one ``head`` row that matches nothing, and ``n_words``. Array functions with a lambda
+        are interpreted, so a few windows at a time are spelled out as plain columns, which Spark compiles.
+        """
+        stride, first = _ROW_WINDOWS * _CHUNK_ROWS, F.col("first")
+
+        def chunks(every: Column) -> Column:
+            def chunk(offset: Column) -> Column:
+                return F.struct(F.array_size(every), offset, F.slice(every, offset + 1, stride + self.window - 1))
+
+            return F.transform(_steps(F.array_size(every), stride), chunk)
+
+        rows = texts.select("*", F.inline(let(words, chunks)).alias("n_words", "offset", "chunk"))
+        rows = rows.withColumn("first", F.explode(_steps(F.least(F.array_size("chunk"), F.lit(stride)), _ROW_WINDOWS)))
+        reach = range(_ROW_WINDOWS + max(self.spans) - 1)
+        rows = rows.withColumns({f"word_{n}": F.xxhash64(F.get("chunk", first + n)) for n in reach})
+        minima = [F.when(F.col("offset") + first == 0, _HEAD)]
+        for span in self.spans:
+            size = min(span, self.gram)
+            grams = {
+                f"gram_{span}_{n}": F.xxhash64(*[f"word_{n + step}" for step in range(size)]).bitwiseAND(~_HEAD) + n
+                for n in range(_ROW_WINDOWS + span - size)
+            }
+            rows = rows.withColumns(grams)
+            for n in range(_ROW_WINDOWS):
+                inside = list(map(F.col, grams))[n : n + span - size + 1]
+                whole = first + (n + span) <= F.array_size("chunk")
+                least = F.least(*inside) if span > size else inside[0]
+                minima.append(F.when(whole if only_span is None else whole & (only_span == span), least))
+
+        rows = rows.withColumn("least", F.explode(F.array_distinct(F.array(*minima)))).dropna(subset="least")
+        place = F.col("least").bitwiseAND(_HEAD).cast("int")
+        # Heads take scattered values that no fingerprint has, since nulls would all meet in one task of a join.
+        unmatched = F.xxhash64(texts.columns[0]).bitwiseOR(1 << 62).bitwiseAND(2**63 - 1)
+        fingerprint = F.when(place == _HEAD, unmatched).otherwise(F.shiftright("least", _PLACE_BITS))
+        return rows.withColumns({"head": place == _HEAD, "fingerprint": fingerprint, "at": first + place})
+
+    def context(self) -> tuple[Column, Column]:
+        """The words before a seed, nearest first, and those from it on. Every window lies whole in some chunk."""
+        at = F.col("at")
+        reach = F.least(at, F.lit(self.window - 1))
+        return F.reverse(F.slice("chunk", at + 1 - reach, reach)), F.slice("chunk", at + 1, self.window)
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5) -> DataFrame:
@@ -80,7 +98,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     rows = screened.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).join(hits, _KEY, "left")
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
     lists = [F.coalesce(name, F.array()).alias(name) for name in ("item_ids", "spans")]
-    return rows.select("doc_id", "n_words", n_hit.alias("n_hit"), *lists, (n_hit > 0).alias("contaminated"))
+    counts = [F.col("n_words").cast("long"), n_hit.alias("n_hit")]
+    return rows.select("doc_id", *counts, *lists, (n_hit > 0).alias("contaminated"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5) -> DataFrame:
@@ -93,58 +112,34 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, g
 
 def _search(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) -> tuple[DataFrame, DataFrame]:
     """Every distinct document with its number of words and copies, and the hits of those that have any."""
+    if not 1 <= gram <= window < _HEAD - _ROW_WINDOWS:
+        raise ValueError(f"gram must be from 1 to window, and window below {_HEAD - _ROW_WINDOWS}")
     items = benchmark.select(F.col("item_id").cast("string"), _words().alias("words")).where(F.array_size("words") > 0)
     needed = F.least(F.array_size("words"), F.lit(window))
     # An item shorter than the window is found by a finer winnowing; rounding down keeps those few.
     span = F.when(needed == window, window).otherwise(F.pow(2, F.length(F.bin(needed)) - 1)).cast("int")
     items = materialize(items.withColumns({"needed": needed, "span": span}), "items")
-    spans = sorted(row.span for row in items.select("span").distinct().collect()) or [window]
-    winnowings = [_Winnowing(span, min(span, gram)) for span in spans]
-
-    def own_seeds(words: Column) -> Column:
-        return F.coalesce(*[F.when(F.col("span") == each.span, each.seeds(words)) for each in winnowings])
+    spans = sorted(row.span for row in items.select("span").distinct().collect())
+    winnowing = _Winnowing(spans or [window], window, gram)
+    before, after = winnowing.context()
 
-    def all_seeds(words: Column) -> Column:
-        return F.concat(*[each.seeds(words) for each in winnowings])
-
-    item_seeds = items.select("item_id", "needed", _seed_rows(F.col("words"), own_seeds, window)).drop("position")
-    item_seeds = item_seeds.withColumnsRenamed({"before": "item_before", "after": "item_after"})
-    item_seeds = materialize(item_seeds.distinct(), "item-seeds")
+    item_seeds = winnowing.seeds(items, F.col("words"), F.col("span")).where(~F.col("head"))
+    item_context = [before.alias("item_before"), after.alias("item_after")]
+    item_seeds = materialize(item_seeds.select("fingerprint", "item_id", "needed", *item_context).distinct(), "seeds")
     known = item_seeds.select("fingerprint", F.lit(True).alias("known")).distinct()
     known = broadcast_if_small(materialize(known, "fingerprints"))
 
-    screened = materialize(_screen(docs, winnowings, known), "screened")
-    suspects = broadcast_if_small(screened.where("suspect").select(*_KEY))
-    suspected = docs.select(*document_key(), "text").join(suspects, _KEY, "semi")
-    doc_seeds = suspected.select(*_KEY, _seed_rows(_words(), all_seeds, window)).join(known, "fingerprint", "semi")
-    return screened, materialize(_extend(doc_seeds, item_seeds), "hits")
-
-
-def _screen(docs: DataFrame, winnowings: Sequence[_Winnowing], known: DataFrame) -> DataFrame:
-    """Join the fingerprints alone, to find the ``suspect`` documents whose hits are worth extending."""
-
-    def summary(words: Column) -> Column:
-        # The leading null gives every row a line, by which its copies are counted.
-        fingerprints = F.concat(F.array(F.lit(None).cast("long")), *[each.fingerprints(words) for each in winnowings])
-        return F.struct(F.array_size(words).cast("long").alias("n_words"), fingerprints.alias("fingerprints"))
-
-    summaries = docs.select("doc_id", *document_key(), F.inline(F.array(let(_words(), summary))))
-    lines = summaries.withColumn("fingerprint", F.explode_outer("fingerprints")).drop("fingerprints")
-    lines = lines.join(known, "fingerprint", "left")
-    return lines.groupBy("doc_id", *_KEY, "n_words").agg(
-        F.count_if(F.col("fingerprint").isNull()).alias("copies"), (F.count("known") > 0).alias("suspect")
-    )
+    # The fingerprints are first joined alone, so that only documents with a hit carry their words any further.
+    texts = docs.select("doc_id", *document_key(), "text")
+    lines = winnowing.seeds(texts, _words()).join(known, "fingerprint", "left").where("head OR known")
+    tallies = [F.count_if("head").alias("copies"), F.count("known").alias("shared")]
+    screened = materialize(lines.groupBy("doc_id", *_KEY, "n_words").agg(*tallies), "screened")
 
-
-def _seed_rows(words: Column, seeds: Callable[[Column], Column], window: int) -> Column:
-    """Generates a row per seed, with the words ``before`` it, nearest first, and those from it on, ``after``."""
-
-    def with_context(words: Column, seed: Column) -> Column:
-        at, reach = seed["position"], F.least(seed["position"] - 1, F.lit(window - 1))
-        before, after = F.reverse(F.slice(words, at - reach, reach)), F.slice(words, at, window)
-        return seed.withField("before", before).withField("after", after)
-
-    return F.inline(let(words, lambda bound: F.transform(seeds(bound), lambda seed: with_context(bound, seed))))
+    suspects = texts.join(broadcast_if_small(screened.where("shared > 0").select(*_KEY)), _KEY, "semi")
+    position = (F.col("offset") + F.col("at") + 1).alias("position")
+    doc_seeds = winnowing.seeds(suspects, _words())
+    doc_seeds = doc_seeds.select(*_KEY, "fingerprint", position, before.alias("before"), after.alias("after"))
+    return screened, materialize(_extend(doc_seeds.join(known, "fingerprint", "semi"), item_seeds), "hits")
 
 
 def _extend(doc_seeds: DataFrame, item_seeds: DataFrame) -> DataFrame:
@@ -169,6 +164,11 @@ def _agreeing(some: str, others: str) -> Column:
     return F.array_position(F.array_append(equal, False), False).cast("int") - 1
 
 
+def _steps(count: Column, step: int) -> Column:
+    """The multiples of ``step`` below ``count``, and at least 0."""
+    return F.sequence(F.lit(0), F.greatest(count - 1, F.lit(0)), F.lit(step))
+
+
 def _words() -> Column:
     lower = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
     return F.regexp_extract_all(lower, F.lit(_WORD), 0)

@@ -59,9 +59,10 @@ def test_no_window_is_missed_in_repetitive_texts_or_for_short_items(spark, as_if
     assert found_in(spark, documents(spark, rows), items) == by_every_window(rows, items)
 
 
-def test_ten_shared_words_hit_and_nine_do_not(spark):
+def test_ten_shared_words_hit_wherever_they_stand_and_nine_do_not(spark):
     item = words(30, seed=30)
-    rows = [(n * 100 + size, f"Own: {'-'.join(item[n : n + size]).upper()}!") for n in range(20) for size in (9, 10)]
+    passages = {n * 100 + size: "-".join(item[n % 20 :][:size]).upper() for n in range(260) for size in (9, 10)}
+    rows = [(key, f"{'own, ' * (key // 100)}{passage}!") for key, passage in passages.items()]
     found = found_in(spark, documents(spark, rows), [(1, " ".join(item))])
     assert {(doc_id, n_hit) for doc_id, _, n_hit, *_ in found} == {(key, 10 * (key % 100 == 10)) for key, _ in rows}
 
