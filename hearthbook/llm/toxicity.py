@@ -1,7 +1,10 @@
 """Toxicity scores from the clauses that the attack grammar matches, with a lexicon learned from labels."""
 
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +28,12 @@ _CLAUSE_ENDS = [*map(ord, "\n.!?;。")]
 # A seed's strength counts as much as this many labelled documents.
 _SEED_DOCUMENTS = 4.0
 # The documents taken off a new word's evidence in each round, so that words which others explain fade away.
-_DISCOUNT = 0.1
+_DISCOUNT = 0.5
 _ROUNDS = 40
 _WEAKEST = 0.05
+# A word that begins like another one which was learned is tried again, as a seed of this strength.
+_STEM_LETTERS = 5
+_RELATED = 0.5
 
 
 @dataclass(frozen=True)
@@ -105,14 +111,18 @@ def learn_toxicity(
 
     find = text_function(docs.sparkSession, candidates_in, "entries array<int>")
     present = sample.where("label = 1").select(find("text")["entries"]).toArrow()[0].combine_chunks()
-    seeds = np.array([_SEEDS.get(row.word, 0.0) for row in candidates])
-    strengths, background = _noisy_or(*from_lists(present), np.array([row.n_docs for row in candidates]), seeds, n_docs)
-    lexicon = _SEEDS | {row.word: strength for row, strength in zip(candidates, strengths.round(6).tolist())}
+    spellings, occurrences = [row.word for row in candidates], np.array([row.n_docs for row in candidates])
+    fit = partial(_noisy_or, *from_lists(present), occurrences, n_docs)
+    learned = fit(np.array([_SEEDS.get(word, 0.0) for word in spellings]))[0] >= _WEAKEST
+    stems = Counter(word[:_STEM_LETTERS] for word in compress(spellings, learned))
+    related = [stems[word[:_STEM_LETTERS]] > itself for word, itself in zip(spellings, learned)]
+    strengths, background = fit(np.array([_SEEDS.get(word, _RELATED * kin) for word, kin in zip(spellings, related)]))
+    lexicon = _SEEDS | dict(zip(spellings, strengths.round(6).tolist()))
     return ToxicityModel({word: value for word, value in lexicon.items() if value >= _WEAKEST}, round(background, 6))
 
 
 def _noisy_or(
-    entries: np.ndarray, bounds: np.ndarray, occurrences: np.ndarray, seeds: np.ndarray, n_docs: int
+    entries: np.ndarray, bounds: np.ndarray, occurrences: np.ndarray, n_docs: int, seeds: np.ndarray
 ) -> tuple[np.ndarray, float]:
     """Fit by expectation-maximization the chance that each word, or none, is what makes a document toxic.
 
