@@ -37,14 +37,16 @@ def read_delimited(
     """A source table from a file or folder. The header may list any of its columns, in any order.
 
     An omitted column takes its value from ``defaults``, or is null. A record that does not fit the
-    declared types fails the job that reads it.
+    declared types fails the job that reads it. If the header ends with CRLF, so do the records.
     """
-    header = spark.read.options(**_DIALECT).csv(path).columns
+    first_line = spark.read.text(path, lineSep="\n").first()
+    dialect = _DIALECT | {"lineSep": "\r\n"} if first_line and first_line.value.endswith("\r") else _DIALECT
+    header = spark.read.options(**dialect).csv(path).columns
     if unknown := [column for column in header if column not in SCHEMAS[table]]:
         raise SchemaMismatch(f"{path} has columns that {table} does not: {unknown}")
     # Spark would otherwise read quoted empty text as null too. No field equals a random word.
     strict = {"nullValue": uuid.uuid4().hex, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
-    rows = spark.read.schema(ddl(table, header)).options(**_DIALECT, **strict).csv(path)
+    rows = spark.read.schema(ddl(table, header)).options(**dialect, **strict).csv(path)
     return rows.select(
         *[
             column if column in header else F.lit((defaults or {}).get(column)).cast(kind).alias(column)

@@ -13,6 +13,8 @@ from hearthbook.sources.scratch import materialize
 from hearthbook.sources.tables import Tables
 
 TRANSACTION_COLUMNS = tuple(SCHEMAS["bank_transactions"])
+# What the monthly marts read of a transaction.
+POSTED_COLUMNS = ("transaction_id", "account_id", "txn_ts", "amount", "direction", "category_id")
 VERSION_COLUMNS = ("received_at", "feed_id")
 
 _LOOKUPS = {"account_id": "accounts", "category_id": "categories", "merchant_id": "merchants"}

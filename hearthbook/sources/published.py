@@ -1,16 +1,19 @@
 """Parquet tables that are published together, all or nothing."""
 
 import uuid
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hearthbook.operators.compose import row_count, tally
+from hearthbook.sources.catalog import quoted, select_nothing
 from hearthbook.sources.files import Location
 from hearthbook.sources.journal import Journal
-from hearthbook.sources.tables import MissingTable, Tables, read_folders
+from hearthbook.sources.tables import MissingTable, StoredTables, read_folders
+
+Fold = Callable[[DataFrame], DataFrame]
 
 MAX_FOLDERS_PER_PART = 32
 _PART = "part"
@@ -32,7 +35,7 @@ class Layout:
         return {part for (part,) in rows.select(self.part.cast("string")).distinct().collect()}
 
 
-class TableSet(Tables):
+class TableSet(StoredTables):
     """The tables under one location, as of their newest published version.
 
     Every write goes to a new folder and stays private to this object until :meth:`publish` lists it
@@ -58,6 +61,17 @@ class TableSet(Tables):
     def __len__(self) -> int:
         return len(self._tables)
 
+    def reopened(self) -> "TableSet":
+        return TableSet(self.spark, str(self._root))
+
+    def query(self, table: str) -> str:
+        """SQL for the table's present version."""
+        rows, folders = self[table], [folder for part in self._parts(table).values() for folder in part]
+        if not folders:
+            return select_nothing(rows.schema)
+        pattern = f"{self._root.uri}/{{{','.join(folders)}}}"
+        return f"SELECT {', '.join(map(quoted, rows.columns))} FROM parquet.{quoted(pattern)}"
+
     def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
         """A table, or only the named parts of it."""
         if name not in self:
@@ -107,11 +121,15 @@ class TableSet(Tables):
         self._tables[name] = {"schema": rows.schema.jsonValue(), "parts": kept}
         return read_folders(self.spark, rows.schema, [f"{self._root}/{folder}" for folder in written.values()])
 
-    def append(self, name: str, rows: DataFrame, layout: Layout = Layout()) -> DataFrame:
-        """Add rows and return them as stored. Parts that many appends have scattered are gathered first."""
+    def append(self, name: str, rows: DataFrame, layout: Layout = Layout(), fold: Fold | None = None) -> DataFrame:
+        """Add rows and return them as stored. Parts that many appends have scattered are gathered first.
+
+        For a table of changes that readers add up, ``fold`` does the same to the parts that are gathered.
+        """
         scattered = [p for p, folders in self._parts(name).items() if len(folders) >= MAX_FOLDERS_PER_PART]
         if scattered:
-            self.replace(name, self.read(name, scattered), layout, scattered)
+            gathered = self.read(name, scattered)
+            self.replace(name, fold(gathered) if fold else gathered, layout, scattered)
         return self.replace(name, rows, layout, parts=[])
 
     def publish(self) -> None:

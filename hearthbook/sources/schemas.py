@@ -116,6 +116,7 @@ SCHEMAS: dict[str, dict[str, str]] = {
         "exported_at": "timestamp",
     },
 }
+SCHEMAS["insight_drafts"] = SCHEMAS["insights"]
 
 TAXONOMY_TABLES = ("categories", "merchants")
 OPERATIONAL_TABLES = ("users", "accounts", "bank_transactions", "budgets", "account_balances", "holdings")

@@ -1,5 +1,6 @@
 """Source tables by name, read with their declared schemas."""
 
+from abc import abstractmethod
 from collections import ChainMap
 from collections.abc import Iterator, Mapping, Sequence
 from functools import lru_cache
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hearthbook.sources.catalog import quoted
 from hearthbook.sources.files import Location
 from hearthbook.sources.schemas import SCHEMAS, ddl
 
@@ -28,7 +30,29 @@ class SchemaMismatch(ValueError):
     """A source lacks a declared column or stores it with another type."""
 
 
-class SourceFolder(Tables):
+class StoredTables(Tables):
+    """Tables that lie somewhere, and so can be opened again and named in SQL."""
+
+    @abstractmethod
+    def reopened(self) -> "StoredTables":
+        """The same tables as they are now. A frame that is open keeps the files that it was opened with."""
+
+    @abstractmethod
+    def query(self, table: str) -> str | None:
+        """SQL that reads a table in any session of this catalog, if it can be said."""
+
+
+def reopened(tables: Tables) -> Tables:
+    """Stored tables as they are now; any others as they were given."""
+    return tables.reopened() if isinstance(tables, StoredTables) else tables
+
+
+def query_of(tables: Tables, table: str) -> str | None:
+    """SQL that reads a stored table; None for a frame that only this session has."""
+    return tables.query(table) if isinstance(tables, StoredTables) else None
+
+
+class SourceFolder(StoredTables):
     """The source tables of one folder, each a Parquet file or directory called ``<table>.parquet``."""
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -52,13 +76,30 @@ class SourceFolder(Tables):
     def __len__(self) -> int:
         return sum(1 for _ in self)
 
+    def reopened(self) -> "SourceFolder":
+        return SourceFolder(self._spark, str(self._folder))
+
+    def query(self, table: str) -> str:
+        location, declared = self._folder / f"{table}.parquet", self[table].dtypes
+        stored = _stored_schema(self._spark, str(location), location.modified_at())
+        zoneless = {field.name.lower() for field in stored if field.dataType.simpleString() == "timestamp_ntz"}
+        values = {name: f"concat({name}, 'Z')" if name in zoneless else name for name, _ in declared}
+        columns = ", ".join(f"CAST({values[name]} AS {kind}) AS {name}" for name, kind in declared)
+        return f"SELECT {columns} FROM parquet.{quoted(location.uri)}"
 
-class CombinedSources(ChainMap):
+
+class CombinedSources(ChainMap, StoredTables):
     """Tables from several places, such as a database and a folder. The first place that has a table wins."""
 
     def __missing__(self, table: str) -> DataFrame:
         raise MissingTable(f"no source has the table {table!r}")
 
+    def reopened(self) -> "CombinedSources":
+        return CombinedSources(*map(reopened, self.maps))
+
+    def query(self, table: str) -> str | None:
+        return next((query_of(place, table) for place in self.maps if table in place), None)
+
 
 def read_folders(
     spark: SparkSession, schema: StructType | str, folders: Sequence[str] = (), **options: str

@@ -2,8 +2,8 @@
 
 import math
 import os
-from collections.abc import Collection, Iterable, Mapping
-from contextlib import AbstractContextManager
+from collections.abc import Collection, Iterable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 from unittest.mock import patch
@@ -26,9 +26,9 @@ def stopping(owner: type, method: str, after: bool = False) -> AbstractContextMa
     """Within the block, raise :class:`Stopped` in place of the method, or right ``after`` it."""
     original = getattr(owner, method)
 
-    def stop(*arguments):
+    def stop(*arguments, **options):
         if after:
-            original(*arguments)
+            original(*arguments, **options)
         raise Stopped
 
     return patch.object(owner, method, stop)
@@ -63,8 +63,9 @@ def write_sources(folder: Path, tables: Mapping[str, Iterable[tuple]]) -> str:
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            connection.sql(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            if table.stem in statement:
+                connection.sql(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
         return connection.sql(statement).to_arrow_table()
 
 
@@ -84,6 +85,27 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def plans_run(spark: SparkSession) -> Iterator[list[str]]:
+    """Gather the physical plan of every frame that is collected or written within the block."""
+    frame, plans = type(spark.range(0)), []
+    collect, write = frame.collect, frame.write.fget
+
+    def noted(rows: DataFrame) -> DataFrame:
+        plans.append(physical_plan(rows))
+        return rows
+
+    with (
+        patch.object(frame, "collect", lambda rows: collect(noted(rows))),
+        patch.object(frame, "write", property(lambda rows: write(noted(rows)))),
+    ):
+        yield plans
+
+
+def scans_of(table: str, plans: Iterable[str]) -> list[str]:
+    return [line for plan in plans for line in plan.splitlines() if "FileScan" in line and f"/{table}" in line]
+
+
 def assert_matches_sql(rows: DataFrame, data_dir: str, statement: str) -> None:
     assert_same_rows(rows, run_sql(data_dir, statement))
 

@@ -158,3 +158,9 @@ def test_a_mounted_database_is_live_read_only_and_read_in_parallel(spark, househ
     later = source_frame(spark, "bank_transactions", [transaction(2**62, 11, "2026-06-01", "1.00", 201)])
     later.write.jdbc(url, "core.bank_transactions", mode="append")
     assert spark.table("live_bank_transactions").count() == len(HOUSEHOLD["bank_transactions"]) + 1
+
+
+def test_records_may_end_with_crlf(spark, tmp_path):
+    (tmp_path / "m.csv").write_bytes(b'merchant_id,name,default_category_id\r\n1,"Two\r\nlines\n",7\r\n2,B,\r\n')
+    rows = read_delimited(spark, str(tmp_path / "m.csv"), "merchants").collect()
+    assert list(map(tuple, rows)) == [(1, "Two\r\nlines\n", 7), (2, "B", None)]
