@@ -24,7 +24,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def tally(counts: Mapping[Item, DataFrame]) -> dict[Item, int]:
-    """Sum the single column of each frame. One query serves them all, so they share scans and shuffles."""
+    """Sum the single column of each frame. One job serves them all, though each reads its own input."""
     if not counts:
         return {}
     numbered = union_all(
@@ -40,11 +40,6 @@ def row_count(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("count(*) AS n")
 
 
-def each_row(rows: DataFrame) -> DataFrame:
-    """A 1 for every row. For few rows this counts faster in a :func:`tally`, as it adds no stage."""
-    return rows.selectExpr("1 AS n")
-
-
 def run_together(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark jobs at once, so that small ones fill the slots a large one leaves idle.
 

@@ -6,13 +6,13 @@ that fills a third of the table costs no more than any other.
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthbook.operators.compose import each_row, report_frame, row_count, run_together, tally
+from hearthbook.operators.compose import report_frame, run_together, union_all
 from hearthbook.sources.tables import Tables
 
 
@@ -39,10 +39,6 @@ class Check(ABC):
     def violations(self, tables: Tables) -> DataFrame:
         """What breaks the rule; no rows means the check passes."""
 
-    def failures(self, tables: Tables) -> DataFrame:
-        """One column whose sum is the number of failures."""
-        return each_row(self.violations(tables))
-
 
 class NotNull(Check):
     """Fails once for each row without a value."""
@@ -94,9 +90,6 @@ class Relationship(Check):
         used = _counted(tables[self.table].where(F.isnotnull(self.column)), [self.column])
         return used.join(tables[self.parent].select(self.key).toDF(self.column), self.column, "left_anti")
 
-    def failures(self, tables: Tables) -> DataFrame:
-        return self.violations(tables).select("row_count")
-
 
 class Result(NamedTuple):
     check: Check
@@ -148,19 +141,57 @@ class Report:
 def run_checks(tables: Tables, checks: Iterable[Check], shows: Mapping[str, str] | None = None) -> Report:
     """Run every check, whatever the others find: one query per table, side by side.
 
-    ``shows`` maps a view to the table behind it. The two are then checked in the same query, where
-    checks that they have in common share their shuffles.
+    A table is read once for its nulls, once for all its lists and references, and once for each key.
+    ``shows`` maps a view to the table whose rows it shows; a column that the two share is checked once for both.
     """
+    stand_ins = {check: _on_shown_table(check, tables, shows or {}) for check in checks}
     queries: dict[str, list[Check]] = {}
-    for check in checks:
-        queries.setdefault((shows or {}).get(check.table, check.table), []).append(check)
-
-    def run(together: list[Check]) -> Report:
-        sizes = {table: row_count(tables[table]) for table in {check.table for check in together}}
-        counts = tally(sizes | {check: check.failures(tables) for check in together})
-        return Report([Result(check, counts[check.table], counts[check]) for check in together])
-
-    return sum(run_together(SparkSession.active(), run, queries.values()), Report())
+    for check in dict.fromkeys(stand_ins.values()):
+        queries.setdefault(check.table, []).append(check)
+    found = run_together(SparkSession.active(), lambda together: _run_on_table(tables, together), queries.values())
+    results = {result.check: result for some in found for result in some}
+    return Report([results[stand_in]._replace(check=check) for check, stand_in in stand_ins.items()])
+
+
+def _on_shown_table(check: Check, tables: Tables, shows: Mapping[str, str]) -> Check:
+    def behind(view: str, columns: str) -> str:
+        shown = shows.get(view)
+        return shown if shown and shown in tables and set(columns.split(",")) <= set(tables[shown].columns) else view
+
+    check = replace(check, table=behind(check.table, check.column))
+    return replace(check, parent=behind(check.parent, check.key)) if isinstance(check, Relationship) else check
+
+
+def _run_on_table(tables: Tables, checks: Sequence[Check]) -> list[Result]:
+    """Each part gives rows of ``slot``, a check's position, and ``n``, failures. Slot -1 counts the table."""
+    rows, slots = tables[checks[0].table], dict(enumerate(checks))
+    nulls = [f"{slot}, count_if(`{c.column}` IS NULL)" for slot, c in slots.items() if isinstance(c, NotNull)]
+    parts = [rows.selectExpr(f"explode(map({', '.join(['-1, count(*)', *nulls])})) AS (slot, n)")]
+    on_values = {slot: check for slot, check in slots.items() if isinstance(check, (AcceptedValues, Relationship))}
+    if on_values:
+        parts.append(_value_failures(tables, rows, on_values))
+    for slot, check in slots.items():
+        if slot not in on_values and not isinstance(check, NotNull):
+            parts.append(check.violations(tables).selectExpr(f"{slot} AS slot", "1L AS n"))
+    sums = dict(union_all(parts).groupBy("slot").sum("n").collect())
+    return [Result(check, sums[-1], sums.get(slot, 0)) for slot, check in slots.items()]
+
+
+def _value_failures(tables: Tables, rows: DataFrame, checks: Mapping[int, AcceptedValues | Relationship]) -> DataFrame:
+    """Count the values of all the columns in one pass, then look the ids up in all the parents in one join."""
+    columns = sorted({check.column for check in checks.values()})
+    counted = rows.groupingSets([[column] for column in columns], *columns).agg(F.count("*").alias("row_count"))
+    suspects, parents = [], []
+    for slot, check in checks.items():
+        value, n = F.col(check.column), F.col("row_count")
+        if isinstance(check, Relationship):
+            key = F.col(check.key).try_cast(rows.schema[check.column].dataType)
+            parents.append(tables[check.parent].select(F.lit(slot).alias("slot"), key.cast("string").alias("value")))
+        else:
+            value, n = F.when(~value.isin(*check.accepted), value), F.lit(1).cast("bigint")
+        suspects.append(F.struct(F.lit(slot).alias("slot"), value.cast("string").alias("value"), n.alias("n")))
+    failures = counted.select(F.inline(F.array(*suspects))).where(F.isnotnull("value"))
+    return (failures.join(union_all(parents), ["slot", "value"], "anti") if parents else failures).drop("value")
 
 
 def _counted(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

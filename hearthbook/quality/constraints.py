@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthbook.operators.compose import each_row, row_count, run_together, tally, union_all
+from hearthbook.operators.compose import run_together, union_all
 from hearthbook.operators.lookup import mark_known
 from hearthbook.quality.checks import repeated
 from hearthbook.sources import schemas
@@ -88,18 +88,21 @@ def has_bad_value(table: str) -> Column:
 
 
 def check_constraints(tables: Tables, names: Iterable[str] = tuple(CONSTRAINTS)) -> list[Finding]:
-    """For each named table and each kind of rule, how many rows break it. A row counts once per kind."""
+    """For each named table and each kind of rule, how many rows break it. A row counts once per kind.
+
+    One pass over a table serves all rules but those on its keys.
+    """
 
     def check(name: str) -> list[Finding]:
         rows, rules = tables[name], CONSTRAINTS[name]
-        breaking = {
-            "required": each_row(rows.where(lacks_required_value(name))),
-            "key": _key_sharers(rows, rules.keys),
-            "reference": each_row(_orphans(rows, rules, tables)),
-            "value": each_row(rows.where(has_bad_value(name))),
-        }
-        counts = tally({"rows": row_count(rows), **breaking})
-        return [Finding(name, rule, counts["rows"], counts[rule]) for rule in breaking]
+        ids = {column: _ids(tables, parent) for column, parent in rules.links.items()}
+        is_orphan = _any(F.isnotnull(column) & ~F.col(f"known_{column}") for column in ids)
+        row_rules = map(F.count_if, [lacks_required_value(name), is_orphan, has_bad_value(name)])
+        marked = mark_known(rows, ids, spread_by=rules.keys[0][-1])
+        size, required, reference, value = marked.agg(F.count("*"), *row_rules).first()
+        (key,) = _key_sharers(rows, rules.keys).agg(F.zeroifnull(F.sum("row_count"))).first()
+        counts = {"required": required, "key": key, "reference": reference, "value": value}
+        return [Finding(name, rule, size, count) for rule, count in counts.items()]
 
     return list(chain.from_iterable(run_together(SparkSession.active(), check, names)))
 
@@ -117,12 +120,8 @@ def _key_sharers(rows: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
     return union_all(count.select("row_count") for count in counts)
 
 
-def _orphans(rows: DataFrame, rules: Constraints, tables: Tables) -> DataFrame:
-    ids = {
-        column: tables[parent].select(CONSTRAINTS[parent].keys[0]).distinct() for column, parent in rules.links.items()
-    }
-    rows = mark_known(rows, ids, spread_by=rules.keys[0][-1])
-    return rows.where(_any(F.isnotnull(column) & ~F.col(f"known_{column}") for column in rules.links))
+def _ids(tables: Tables, name: str) -> DataFrame:
+    return tables[name].select(CONSTRAINTS[name].keys[0]).distinct()
 
 
 def _any(conditions: Iterable[Column]) -> Column:

@@ -2,9 +2,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from hearthbook.operators.compose import each_row, run_together, tally
+from hearthbook.operators.compose import row_count, run_together, tally
 from hearthbook.operators.forest import Links, climb
 from hearthbook.operators.lookup import lookup_join
+from hearthbook.operators.ranges import covering_ranges
 from hearthbook.operators.running import with_running_total
 from hearthbook.sources.scratch import materialize
 from tests.support import assert_same_rows, by_key, physical_plan
@@ -56,6 +57,12 @@ def test_a_derived_table_is_not_broadcast_for_the_size_of_its_files(spark, skewe
     assert "BroadcastHashJoin" not in physical_plan(joined).partition("LeftOuter")[0]
 
 
+def test_ranges_cover_a_batchs_ids_and_little_else(spark):
+    batch = spark.createDataFrame([(-5,), (3,), (4,), (90_000,), (None,)], "id long")
+    assert sorted(spark.range(-10, 100_000).where(covering_ranges(batch, "id")).collect()) == batch.dropna().collect()
+    assert covering_ranges(batch.limit(0), "id") is None
+
+
 def test_running_total_equals_a_window_and_splits_a_hot_group(skewed, no_broadcast):
     rows = skewed.dropna().withColumn("value", F.col("id") % 11 - 5)
     totals = with_running_total(rows, ["key"], ["id"], "value", "total", rows_per_task=200)
@@ -79,7 +86,7 @@ def test_climb_reaches_the_top_of_a_long_chain_and_stops_on_a_long_cycle(spark,
 
 def test_tally_sums_each_frame(spark):
     numbers = spark.range(5)
-    counts = {"sum": numbers, "rows": each_row(numbers), "none": numbers.where("id > 9")}
+    counts = {"sum": numbers, "rows": row_count(numbers), "none": numbers.where("id > 9")}
     assert tally(counts) == {"sum": 10, "rows": 5, "none": 0}
 
 

@@ -1,5 +1,3 @@
-from collections import Counter
-
 import pytest
 
 from hearthbook.quality import queries, sql, suites
@@ -26,6 +24,55 @@ STATEMENTS = {
     queries.mart_checks: sql.MART_CHECK_REPORT,
     queries.quality_report: sql.FULL_CHECK_REPORT,
 }
+# The checks on the sources, the staging views and the marts: a column, then its rules.
+AGREED = """
+users.user_id not_null unique
+users.email not_null unique
+users.income_band low|mid|high
+categories.category_id not_null unique
+categories.kind expense|income
+merchants.merchant_id not_null unique
+merchants.default_category_id ->categories.category_id
+accounts.account_id not_null unique
+accounts.user_id not_null ->users.user_id
+accounts.account_type checking|savings|credit_card|investment
+bank_transactions.transaction_id not_null unique
+bank_transactions.account_id not_null ->accounts.account_id
+bank_transactions.category_id not_null ->categories.category_id
+bank_transactions.direction debit|credit
+budgets.budget_id not_null unique
+budgets.user_id ->users.user_id
+account_balances.account_id not_null ->accounts.account_id
+holdings.holding_id not_null unique
+holdings.account_id ->accounts.account_id
+
+stg_users.user_id not_null unique
+stg_categories.category_id not_null unique
+stg_merchants.merchant_id not_null unique
+stg_accounts.account_id not_null unique
+stg_accounts.user_id not_null ->stg_users.user_id
+stg_transactions.transaction_id not_null unique
+stg_transactions.account_id not_null ->stg_accounts.account_id
+stg_transactions.category_id not_null ->stg_categories.category_id
+stg_transactions.amount not_null
+stg_transactions.direction debit|credit
+stg_budgets.budget_id not_null unique
+stg_account_balances.account_id ->stg_accounts.account_id
+stg_holdings.holding_id not_null unique
+
+dim_user.user_id not_null unique
+dim_category.category_id not_null unique
+monthly_spending.user_id,txn_month,group_id grain
+monthly_spending.total_spend not_null
+monthly_cashflow.user_id,txn_month grain
+budget_variance.budget_id not_null unique
+budget_variance.status over|near|under
+net_worth_monthly.user_id,balance_month grain
+peer_comparison.user_id,txn_month grain
+user_context.user_id not_null unique
+user_context.latest_month not_null
+insights_view.insight_id not_null unique
+"""
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
@@ -56,9 +103,15 @@ def test_each_kind_of_check_counts_failures_its_own_way(spark):
 
 
 def test_suites_declare_the_agreed_checks():
-    assert [len(suites.SOURCE_CHECKS), len(suites.STAGING_CHECKS), len(suites.MART_CHECKS)] == [31, 23, 17]
-    kinds = Counter(check.name for check in set(suites.ALL_CHECKS))
-    assert kinds == {"not_null": 30, "unique": 20, "relationships": 11, "accepted_values": 6, "grain": 4}
+    def spelled(check) -> str:
+        if isinstance(check, Relationship):
+            return f"->{check.parent}.{check.key}"
+        return "|".join(check.accepted) if isinstance(check, AcceptedValues) else check.name
+
+    for suite, agreed in zip([suites.SOURCE_CHECKS, suites.STAGING_CHECKS, suites.MART_CHECKS], AGREED.split("\n\n")):
+        expected = [(target, rule) for target, *rules in map(str.split, agreed.strip().splitlines()) for rule in rules]
+        assert sorted((f"{check.table}.{check.column}", spelled(check)) for check in suite) == sorted(expected)
+    assert len(suites.ALL_CHECKS) == 71
 
 
 def test_clean_sources_pass(spark, household_dir):
