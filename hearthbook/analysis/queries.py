@@ -76,7 +76,7 @@ def net_worth_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def cash_runway(spark: SparkSession, data_dir: str, months: int = 6) -> DataFrame:
     """Each recently active user's savings rate, and the months of spending that their cash covers."""
     marts = LiveMarts.from_folder(spark, data_dir)
-    recent = monthly_cashflow(marts.enriched_since(F.add_months(marts.latest_month, 1 - months)))
+    recent = monthly_cashflow(marts.transactions_since(F.add_months(marts.latest_month, 1 - months)), *marts.lookups)
     return wealth.cash_runway(marts.staged("stg_account_balances"), marts.staged("stg_accounts"), recent)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthbook.quality.constraints import has_bad_value, lacks_required_value
+from hearthbook.sources.catalog import quoted
 from hearthbook.sources.files import Location
 from hearthbook.sources.journal import Journal
 from hearthbook.sources.schemas import SCHEMAS, ddl
@@ -49,13 +50,14 @@ class InsightLog:
         """The insights that one run has stored so far, with their ``request_id``."""
         return self._stored().where(F.col("run_id") == run_id).select(*INSIGHT_COLUMNS, "request_id")
 
-    def create_view(self, name: str) -> None:
-        """Publish a SQL view that lists the log's files on every use, and so never needs a rebuild."""
+    def query(self) -> str:
+        """SQL that lists the log's files on every use, so that a view of it never needs a rebuild."""
         self.start_from(read_folders(self.spark, _FILE_SCHEMA))
-        self.spark.sql(
-            f"CREATE OR REPLACE TEMPORARY VIEW {_quoted(name)} AS "
-            f"SELECT {', '.join(INSIGHT_COLUMNS)} FROM parquet.{_quoted(str(self._journal.folder))}"
-        )
+        return f"SELECT {', '.join(INSIGHT_COLUMNS)} FROM parquet.{quoted(self._journal.folder.uri)}"
+
+    def create_view(self, name: str) -> None:
+        """Publish :meth:`query` as a view in this session."""
+        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {quoted(name)} AS {self.query()}")
 
     def start_from(self, earlier: DataFrame) -> "InsightLog":
         """Begin with a copy of earlier insights, ids and all. Does nothing once the log has begun."""
@@ -65,14 +67,15 @@ class InsightLog:
             self._journal.commit(draft, 1, {"last_id": max(last_id or 0, 0)})
         return self
 
-    def append(self, new: DataFrame, created_at: datetime, run_id: str | None = None) -> int:
+    def append(self, new: DataFrame, created_at: datetime, run_id: str | None = None, all_new: bool = False) -> int:
         """Store insights under new ids above all earlier ones, and return how many were stored.
 
         ``new`` has a unique ``request_id`` in place of ``insight_id`` and ``created_at``. A request that
-        the same ``run_id`` has stored before is left out, so repeating an append is harmless.
+        the same ``run_id`` has stored before is left out, so repeating an append is harmless. A caller who
+        knows the requests to be ``all_new`` saves that look at the log.
         """
         number, note = self._journal.newest()
-        if run_id is not None:
+        if run_id is not None and not all_new:
             new = new.join(self.stored_by(run_id), "request_id", "anti")
         stamped = new.withColumns({"insight_id": _new_id(note.get("last_id", 0)), "created_at": F.lit(created_at)})
         draft, written = self._write(stamped, run_id or uuid.uuid4().hex)
@@ -103,7 +106,3 @@ def _new_id(last_id: int) -> Column:
     lane = F.pmod(F.xxhash64("request_id"), F.lit(ID_LANES))
     place = F.row_number().over(Window.partitionBy(lane).orderBy("request_id")).cast("bigint")
     return last_id + 1 + (place - 1) * ID_LANES + lane
-
-
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"

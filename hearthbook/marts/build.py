@@ -21,10 +21,6 @@ class Recipe(NamedTuple):
         return self.function(*[tables[name] for name in self.inputs])
 
 
-def _on_enriched(summarize: Callable[[DataFrame], DataFrame]) -> Callable[..., DataFrame]:
-    return lambda *staged: summarize(finance.enrich_transactions(*staged))
-
-
 _MONEY = ("stg_transactions", "stg_accounts", "stg_categories")
 
 # The marts of one stage do not read each other, and can be built side by side.
@@ -32,8 +28,8 @@ STAGES = (
     (
         Recipe("dim_user", finance.dim_user, ["stg_users"]),
         Recipe("dim_category", finance.dim_category, ["stg_categories"]),
-        Recipe("monthly_spending", _on_enriched(finance.monthly_spending), _MONEY),
-        Recipe("monthly_cashflow", _on_enriched(finance.monthly_cashflow), _MONEY),
+        Recipe("monthly_spending", finance.monthly_spending, _MONEY),
+        Recipe("monthly_cashflow", finance.monthly_cashflow, _MONEY),
         Recipe("net_worth_monthly", finance.net_worth_monthly, ["stg_account_balances", "stg_accounts"]),
     ),
     (

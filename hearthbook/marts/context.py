@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from hearthbook.functions.arrays import ordered_list
 from hearthbook.functions.money import as_money
-from hearthbook.operators.lookup import lookup_join
 
 RECENT_ROWS = 6
 
@@ -90,7 +89,7 @@ def over_budget_summary(variance: DataFrame, dim_category: DataFrame, month: Col
     listed = ordered_list(name, [name.isNull(), name], where=exceeded)
     budgets = variance.where(F.col("period_month") == month)
     return (
-        lookup_join(budgets, names, ["group_id"], spread_by="budget_id", how="left")
+        budgets.join(names, "group_id", "left")
         .groupBy("user_id")
         .agg(count.alias("over_budget_count"), F.when(count > 0, listed).alias("over_budget_categories"))
     )

@@ -3,7 +3,7 @@
 Currency and an account's ``is_active`` flag play no part in any figure here.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -48,53 +48,84 @@ def dim_user(users: DataFrame) -> DataFrame:
 
 def dim_category(categories: DataFrame) -> DataFrame:
     """Every category with its group: its parent, or itself if it has none."""
-    groups = categories.select(
-        F.col("category_id").alias("group_id"), F.col("category_name").alias("group_name")
-    )
     placed = categories.withColumns(
         {
             "group_id": F.coalesce("parent_category_id", "category_id"),
             "is_group": F.col("parent_category_id").isNull(),
         }
     )
-    return placed.join(groups, "group_id", "left").select(
+    return with_group_name(placed, categories).select(
         "category_id", "category_name", "kind", "group_id", "group_name", "is_group"
     )
 
 
-def with_owner_and_group(transactions: DataFrame, accounts: DataFrame, categories: DataFrame) -> DataFrame:
-    """Add the user, category and group. Rows with an unknown account or category drop out."""
+def with_kind_and_group(transactions: DataFrame, categories: DataFrame) -> DataFrame:
+    """Add the category's name, kind and ``group_id``. Rows with an unknown category drop out."""
+    group_id = F.coalesce("parent_category_id", "category_id").alias("group_id")
+    taxonomy = categories.select("category_id", "category_name", F.col("kind").alias("category_kind"), group_id)
+    return transactions.join(taxonomy, "category_id")
+
+
+def with_group_name(rows: DataFrame, categories: DataFrame) -> DataFrame:
+    names = categories.select(F.col("category_id").alias("group_id"), F.col("category_name").alias("group_name"))
+    return rows.join(names, "group_id", "left")
+
+
+def enrich_transactions(transactions: DataFrame, accounts: DataFrame, categories: DataFrame) -> DataFrame:
+    """Each transaction with its user, category and group. Rows with an unknown account or category drop out."""
     owners = accounts.select("account_id", "user_id")
-    taxonomy = dim_category(categories).withColumnRenamed("kind", "category_kind").drop("is_group")
     owned = lookup_join(transactions, owners, ["account_id"], spread_by="transaction_id")
-    return lookup_join(owned, taxonomy, ["category_id"], spread_by="transaction_id", skewed_like=transactions)
+    return with_group_name(with_kind_and_group(owned, categories), categories).select(*ENRICHED_COLUMNS)
 
 
-def enrich_transactions(transactions: DataFrame, accounts: DataFrame, categories: DataFrame) -> DataFrame:
-    """The base of all spending marts: each transaction with its user, category and group."""
-    return with_owner_and_group(transactions, accounts, categories).select(*ENRICHED_COLUMNS)
+def sum_per_user(rows: DataFrame, accounts: DataFrame, keys: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
+    """Sum values per user and keys. Rows with an unknown account drop out.
 
+    They are summed per account first, so that no single row is shuffled and a busy account is a row like any other.
+    """
+    per_account = rows.groupBy("account_id", *keys).agg(*[F.sum(value).alias(name) for name, value in values.items()])
+    owned = per_account.join(accounts.select("account_id", "user_id"), "account_id")
+    return owned.groupBy("user_id", *keys).agg(*[F.sum(name).alias(name) for name in values])
+
+
+def cashflow_amounts() -> dict[str, Column]:
+    """What a transaction adds to income and to spending."""
+    return {"total_income": F.when(is_income(), F.col("amount")), "total_spend": F.when(is_spending(), F.col("amount"))}
 
-def monthly_spending(enriched: DataFrame, counted_by: str | None = None) -> DataFrame:
+
+def monthly_spending(
+    transactions: DataFrame, accounts: DataFrame, categories: DataFrame, counted_by: str | None = None
+) -> DataFrame:
     """What each user spent per month and group.
 
     ``counted_by`` names a column that says what a row adds to the count, such as -1 for a reversal.
     """
-    count = F.sum(counted_by) if counted_by else F.count("*")
-    return (
-        enriched.where(is_spending())
-        .groupBy(*SPENDING_KEY)
-        .agg(money.as_money(F.sum("amount")).alias("total_spend"), count.alias("txn_count"))
-    )
+    purchases = with_kind_and_group(transactions, categories).where(is_spending())
+    values = {"total_spend": F.col("amount"), "txn_count": F.col(counted_by) if counted_by else F.lit(1)}
+    return _as_spending(sum_per_user(purchases, accounts, ["txn_month", "group_id"], values), categories)
 
 
-def monthly_cashflow(enriched: DataFrame) -> DataFrame:
+def monthly_cashflow(transactions: DataFrame, accounts: DataFrame, categories: DataFrame) -> DataFrame:
     """What each user earned, spent and kept per month. A month of nothing but refunds gets zeros."""
-    totals = enriched.groupBy("user_id", "txn_month").agg(
-        money.total_where(is_income(), "amount").alias("total_income"),
-        money.total_where(is_spending(), "amount").alias("total_spend"),
-    )
-    return totals.withColumn("net_cashflow", money.as_money(F.col("total_income") - F.col("total_spend")))
+    classified = with_kind_and_group(transactions, categories)
+    return _as_cashflow(sum_per_user(classified, accounts, ["txn_month"], cashflow_amounts()))
+
+
+def monthly_activity(transactions: DataFrame, accounts: DataFrame, categories: DataFrame) -> DataFrame:
+    """Sums per user, month and group from which both of those marts follow, for a reader who needs the two."""
+    values = cashflow_amounts() | {"txn_count": F.when(is_spending(), 1), "postings": F.lit(1)}
+    return sum_per_user(with_kind_and_group(transactions, categories), accounts, ["txn_month", "group_id"], values)
+
+
+def spending_in(activity: DataFrame, categories: DataFrame) -> DataFrame:
+    """:func:`monthly_spending` from :func:`monthly_activity`."""
+    return _as_spending(activity.where("txn_count > 0"), categories)
+
+
+def added_cashflow(sums: DataFrame) -> DataFrame:
+    """:func:`monthly_cashflow` from partial sums of income and spend, such as :func:`monthly_activity`."""
+    totals = [F.sum(name).alias(name) for name in ("total_income", "total_spend")]
+    return _as_cashflow(sums.groupBy("user_id", "txn_month").agg(*totals))
 
 
 def net_worth_monthly(balances: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -157,3 +188,14 @@ def peer_comparison(
         money.exact_ratio(if_all_alike - peer_sum, count, 2).alias("spend_vs_peer"),
         money.percent_of(if_all_alike, peer_sum).alias("pct_of_peer"),
     )
+
+
+def _as_spending(sums: DataFrame, categories: DataFrame) -> DataFrame:
+    total = money.as_money(F.col("total_spend")).alias("total_spend")
+    return with_group_name(sums, categories).select(*SPENDING_KEY, total, "txn_count")
+
+
+def _as_cashflow(sums: DataFrame) -> DataFrame:
+    income, spend = money.or_zero("total_income"), money.or_zero("total_spend")
+    net = money.as_money(income - spend).alias("net_cashflow")
+    return sums.select("user_id", "txn_month", income.alias("total_income"), spend.alias("total_spend"), net)

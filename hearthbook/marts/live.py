@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from hearthbook.functions.dates import utc_midnight
 from hearthbook.marts import context, finance
 from hearthbook.marts.staging import staging_view
-from hearthbook.marts.warehouse import FINANCE_MARTS
-from hearthbook.operators.lookup import is_small
 from hearthbook.sources.scratch import materialize
 from hearthbook.sources.tables import SourceFolder, Tables
 
@@ -39,35 +37,41 @@ class LiveMarts:
     def enriched(self) -> DataFrame:
         return self.enrich(self.staged("stg_transactions"))
 
+    @cached_property
+    def lookups(self) -> tuple[DataFrame, DataFrame]:
+        """The accounts and the categories, which every use of transactions needs."""
+        return self.staged("stg_accounts"), self.staged("stg_categories")
+
     def enrich(self, transactions: DataFrame) -> DataFrame:
-        return finance.enrich_transactions(transactions, self.staged("stg_accounts"), self.staged("stg_categories"))
+        return finance.enrich_transactions(transactions, *self.lookups)
+
+    def transactions_since(self, day: Column) -> DataFrame:
+        """The transactions from a UTC date on, filtered on the stored column so that scans skip."""
+        return self.staged("stg_transactions").where(F.col("txn_ts") >= utc_midnight(day))
 
     def enriched_since(self, day: Column) -> DataFrame:
-        """Enriched transactions from a UTC date on, filtered on the stored column so that scans skip."""
-        return self.enrich(self.staged("stg_transactions").where(F.col("txn_ts") >= utc_midnight(day)))
+        return self.enrich(self.transactions_since(day))
 
     @cached_property
     def latest_month(self) -> Column:
         """The newest month with a transaction whose account and category are known."""
-        if not is_small(self.sources["accounts"]):
-            # Joining all transactions would shuffle them, and their newest month nearly always qualifies.
-            newest = context.latest_month(self.staged("stg_transactions"))
-            if not self.enriched_since(newest).isEmpty():
-                return newest
-        return context.latest_month(self.enriched)
+        accounts, categories = self.lookups
+        classified = finance.with_kind_and_group(self.staged("stg_transactions"), categories)
+        newest = classified.groupBy("account_id").agg(F.max("txn_month").alias("txn_month"))
+        return context.latest_month(newest.join(accounts, "account_id", "semi"))
 
     @cached_property
     def monthly_spending(self) -> DataFrame:
-        return finance.monthly_spending(self.enriched)
+        return finance.monthly_spending(self.staged("stg_transactions"), *self.lookups)
 
     @cached_property
     def latest_spending(self) -> DataFrame:
         """The rows of ``monthly_spending`` in the latest month."""
-        return finance.monthly_spending(self.enriched_since(self.latest_month))
+        return finance.monthly_spending(self.transactions_since(self.latest_month), *self.lookups)
 
     @cached_property
     def monthly_cashflow(self) -> DataFrame:
-        return finance.monthly_cashflow(self.enriched)
+        return finance.monthly_cashflow(self.staged("stg_transactions"), *self.lookups)
 
     @cached_property
     def budget_variance(self) -> DataFrame:
@@ -79,7 +83,7 @@ class LiveMarts:
 
     @cached_property
     def peer_comparison(self) -> DataFrame:
-        return finance.peer_comparison(self.monthly_cashflow, self.dim_user)
+        return finance.peer_comparison(self.stored_cashflow, self.dim_user)
 
     @cached_property
     def stored_cashflow(self) -> DataFrame:
@@ -91,7 +95,7 @@ class LiveMarts:
         """Takes one pass over all transactions, for the cashflow; the rest reads the latest month only."""
         cashflow = self.stored_cashflow
         month = context.latest_month(cashflow)
-        spending = finance.monthly_spending(self.enriched_since(month))
+        spending = finance.monthly_spending(self.transactions_since(month), *self.lookups)
         return context.user_context(
             self.dim_user,
             self.dim_category,
@@ -99,10 +103,28 @@ class LiveMarts:
             cashflow,
             finance.budget_variance(self.staged("stg_budgets"), spending),
             self.net_worth_monthly,
-            finance.peer_comparison(cashflow, self.dim_user),
+            self.peer_comparison,
             month,
         )
 
+    @cached_property
+    def stored_activity(self) -> DataFrame:
+        """One pass over the transactions, for plans that need both their spending and their cashflow."""
+        return materialize(finance.monthly_activity(self.staged("stg_transactions"), *self.lookups), "activity")
+
+    def cashflow_and_spending(self) -> tuple[DataFrame, DataFrame]:
+        activity = self.stored_activity
+        return finance.added_cashflow(activity), finance.spending_in(activity, self.staged("stg_categories"))
+
     def finance_marts(self) -> dict[str, DataFrame]:
-        """All seven finance marts by name, in the shape of a published warehouse."""
-        return {name: getattr(self, name) for name in FINANCE_MARTS}
+        """All seven finance marts by name, in the shape of a published warehouse, from one pass."""
+        cashflow, spending = self.cashflow_and_spending()
+        return {
+            "dim_user": self.dim_user,
+            "dim_category": self.dim_category,
+            "monthly_spending": spending,
+            "monthly_cashflow": cashflow,
+            "budget_variance": finance.budget_variance(self.staged("stg_budgets"), spending),
+            "net_worth_monthly": self.net_worth_monthly,
+            "peer_comparison": finance.peer_comparison(cashflow, self.dim_user),
+        }

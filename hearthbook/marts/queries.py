@@ -104,12 +104,12 @@ def user_context(spark: SparkSession, data_dir: str, target: str | None = None)
 
 def latest_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest month in which any user was active: the month that insights are written about."""
-    return LiveMarts.from_folder(spark, data_dir).enriched.agg(F.max("txn_month").alias("latest_month"))
+    return LiveMarts.from_folder(spark, data_dir).monthly_cashflow.agg(F.max("txn_month").alias("latest_month"))
 
 
 def user_latest_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account owner's own newest month with a transaction."""
-    return serving.user_latest_month(LiveMarts.from_folder(spark, data_dir).enriched)
+    return serving.user_latest_month(LiveMarts.from_folder(spark, data_dir).monthly_cashflow)
 
 
 def top_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +157,7 @@ def cashflow_series(spark: SparkSession, data_dir: str, user_id: int | None = No
 def spending_breakdown(spark: SparkSession, data_dir: str, user_id: int | None = None) -> DataFrame:
     """Spending by group in the user's own newest month, for every user or for one."""
     marts = LiveMarts.from_folder(spark, data_dir)
-    return serving.spending_breakdown(marts.dim_user, marts.monthly_cashflow, marts.monthly_spending, user_id)
+    return serving.spending_breakdown(marts.dim_user, *marts.cashflow_and_spending(), user_id)
 
 
 def net_worth_series(spark: SparkSession, data_dir: str, user_id: int | None = None) -> DataFrame:
@@ -198,8 +198,8 @@ def scope_to_user(spark: SparkSession, data_dir: str, user_id: int | None = None
     marts = LiveMarts.from_folder(spark, data_dir)
     rows = serving.dashboard_rows(marts.finance_marts())
     if user_id is None:
-        activity = marts.enriched.where(F.col("user_id") >= 1).groupBy("user_id").count()
-        busiest = activity.orderBy(F.desc("count"), "user_id").first()
+        activity = marts.stored_activity.where(F.col("user_id") >= 1).groupBy("user_id")
+        busiest = activity.agg(F.sum("postings").alias("postings")).orderBy(F.desc("postings"), "user_id").first()
         if busiest is None:
             return rows.limit(0)
         user_id = busiest.user_id

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from hearthbook.functions.dates import month_start, utc_date, utc_month
 from hearthbook.sources.schemas import SCHEMAS
-from hearthbook.sources.tables import Tables
+from hearthbook.sources.tables import Tables, query_of
 
 # Each staging view and the source table it shows.
 STAGING_SOURCES = {
@@ -42,6 +42,13 @@ _CHANGES = {
     "stg_transactions": stage_transactions,
     "stg_account_balances": stage_balances,
 }
+# The same changes in SQL, for the catalog.
+_UTC_DATE = "date_from_unix_date(int(floor(unix_seconds(txn_ts) / 86400)))"
+_RENAMED = {"stg_categories": "category_name", "stg_merchants": "merchant_name"}
+_ADDED = {
+    "stg_transactions": [f"{_UTC_DATE} AS txn_date", f"trunc({_UTC_DATE}, 'month') AS txn_month"],
+    "stg_account_balances": ["trunc(as_of_date, 'month') AS balance_month"],
+}
 
 
 def staging_view(sources: Tables, view: str) -> DataFrame:
@@ -53,3 +60,12 @@ def staging_view(sources: Tables, view: str) -> DataFrame:
 
 def staging_views(sources: Tables) -> dict[str, DataFrame]:
     return {view: staging_view(sources, view) for view in STAGING_SOURCES}
+
+
+def staging_query(sources: Tables, view: str) -> str | None:
+    """:func:`staging_view` as SQL that any session can run; None if the source is not a stored one."""
+    source = STAGING_SOURCES[view]
+    if (stored := query_of(sources, source)) is None:
+        return None
+    columns = [f"name AS {_RENAMED[view]}" if column == "name" else column for column in SCHEMAS[source]]
+    return f"SELECT {', '.join(columns + _ADDED.get(view, []))} FROM ({stored})"

@@ -3,8 +3,11 @@
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hearthbook.marts.staging import STAGING_SOURCES, staging_views
+from hearthbook.marts.staging import STAGING_SOURCES, staging_query, staging_view
+from hearthbook.sources.catalog import define_view, literal, quoted, select_nothing
+from hearthbook.sources.files import Location
 from hearthbook.sources.published import Layout, TableSet
 from hearthbook.sources.tables import Tables
 
@@ -24,6 +27,13 @@ LAYERS = {
     "user_context": "ai_layer",
     "insights_view": "ai_layer",
 }
+MONTH_COLUMNS = {
+    "monthly_spending": "txn_month",
+    "monthly_cashflow": "txn_month",
+    "budget_variance": "period_month",
+    "net_worth_monthly": "balance_month",
+    "peer_comparison": "txn_month",
+}
 
 
 def sql_name(name: str) -> str:
@@ -37,9 +47,10 @@ class Warehouse(Tables):
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
+        self._settings = TableSet(spark, f"{location}/_settings")
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._versions(name)[name]
+        return self._opened(name, self._versions(name))[0]
 
     def __iter__(self) -> Iterator[str]:
         return (name for name in MART_TABLES if name in self._versions(name))
@@ -47,23 +58,78 @@ class Warehouse(Tables):
     def __len__(self) -> int:
         return sum(1 for _ in self)
 
+    def use_catalog(self, prefix: str = "") -> "Warehouse":
+        """Also register whatever is published or attached from now on, by any job, as ``<prefix><layer>.<name>``."""
+        self._remember(catalog_prefix=prefix)
+        return self
+
     def publish_table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table whole and return it as stored. Files are sorted by user, for one-user reads."""
+        """Replace a table whole and return it as stored.
+
+        Facts are filed by month, and within it by ranges of users, so that a read of either opens few files.
+        """
+        by_user, month = ["user_id"] if "user_id" in rows.columns else [], MONTH_COLUMNS.get(name)
         versions = self._versions(name)
-        versions.replace(name, rows, Layout(sort_by=["user_id"] if "user_id" in rows.columns else []))
+        if month:
+            versions.replace(name, rows.repartitionByRange(month, *by_user), Layout(F.col(month), by_user))
+        else:
+            versions.replace(name, rows, Layout(sort_by=by_user))
         versions.publish()
-        return self.publish_view(name, versions[name])
+        return self._name(name, *self._opened(name, versions))
+
+    def publish_staging(self, view: str, sources: Tables) -> None:
+        """Name a staging view, copying nothing. The catalog gets it only if its source is a stored one."""
+        self._name(view, staging_view(sources, view), staging_query(sources, view))
 
-    def publish_view(self, name: str, rows: DataFrame) -> DataFrame:
-        """Name a plan for SQL in this session, copying nothing, and return what the view shows."""
+    def publish_insights(self, query: str) -> None:
+        """Make the insight view run a query on every use, so that it shows appends without a rebuild."""
+        self._remember(insights_query=query)
+        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {sql_name('insights_view')} AS {query}")
+        self._register("insights_view", query)
+
+    @property
+    def insights_query(self) -> str | None:
+        """What the insight view was last published with."""
+        return self._settings.notes.get("insights_query")
+
+    def attach(self, sources: Tables | None = None) -> None:
+        """Name the tables and the insight view in a session that did not build them; given sources, staging too."""
+        for name in self:
+            self._name(name, *self._opened(name, self._versions(name)))
+        if self.insights_query:
+            self.publish_insights(self.insights_query)
+        for view in () if sources is None else STAGING_SOURCES:
+            self.publish_staging(view, sources)
+
+    def _opened(self, name: str, versions: TableSet) -> tuple[DataFrame, str]:
+        """A table as a frame and as SQL. A fact's month is read from its folder's name, so filters skip folders."""
+        empty = versions.read(name, parts=[])
+        if not (folders := versions.folders(name)):
+            return empty, select_nothing(empty.schema)
+        folder, by_month, _ = folders[0].rpartition("/part=")
+        if not by_month:
+            return versions[name], versions.query(name)
+        columns = [f"date(part) AS {column}" if column == MONTH_COLUMNS[name] else column for column in empty.columns]
+        rows = self.spark.read.schema(f"{empty.schema.toDDL()}, part date").parquet(folder).selectExpr(*columns)
+        return rows, f"SELECT {', '.join(columns)} FROM parquet.{quoted(Location(self.spark, folder).uri)}"
+
+    def _name(self, name: str, rows: DataFrame, query: str | None) -> DataFrame:
         rows.createOrReplaceTempView(sql_name(name))
+        if query:
+            self._register(name, query)
         return rows
 
-    def attach(self, sources: Tables | None = None) -> None:
-        """Name the published tables for SQL in a session that did not build them; given sources, staging too."""
-        views = {} if sources is None else staging_views(sources)
-        for name, rows in {**views, **self}.items():
-            self.publish_view(name, rows)
+    def _register(self, name: str, query: str) -> None:
+        if (prefix := self._settings.notes.get("catalog_prefix")) is not None:
+            database, home = prefix + LAYERS[name], Location(self.spark, f"{self.location}/_catalog/{LAYERS[name]}")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {literal(home.uri)}")
+            define_view(self.spark, database, name, query)
+
+    def _remember(self, **settings: str) -> None:
+        if not settings.items() <= self._settings.notes.items():
+            self._settings.discard()
+            self._settings.notes.update(settings)
+            self._settings.publish()
 
     def _versions(self, name: str) -> TableSet:
         return TableSet(self.spark, f"{self.location}/{LAYERS[name]}/{name}")

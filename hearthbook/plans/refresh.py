@@ -4,17 +4,18 @@ from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from hearthbook.insights.log import InsightLog
 from hearthbook.marts.build import STAGES, Recipe
 from hearthbook.marts.staging import STAGING_SOURCES, staging_views
-from hearthbook.marts.warehouse import LAYERS, MART_TABLES, Warehouse
+from hearthbook.marts.warehouse import LAYERS, MART_TABLES, Warehouse, sql_name
 from hearthbook.operators.compose import report_frame, run_together
 from hearthbook.quality.checks import Report
 from hearthbook.quality.suites import run_declared_checks
-from hearthbook.sources.schemas import CORE_TABLES, SCHEMAS
-from hearthbook.sources.tables import Tables
-
-_VIEW_SOURCES = {**STAGING_SOURCES, "insights_view": "insights"}
+from hearthbook.sources.catalog import select_nothing
+from hearthbook.sources.schemas import CORE_TABLES, SCHEMAS, ddl
+from hearthbook.sources.tables import Tables, query_of
 
 
 @dataclass
@@ -45,19 +46,20 @@ class Refresh:
         return report_frame(spark, lines, schema)
 
 
-def refresh_marts(sources: Tables, warehouse: Warehouse) -> Refresh:
+def refresh_marts(sources: Tables, warehouse: Warehouse, log: InsightLog | None = None) -> Refresh:
     """Publish the staging views, the eight mart tables and the insight view.
 
     A failed check stops its own branch only: whatever reads the failed object, directly or not, keeps
-    its earlier rows, and the rest is refreshed. The insight log is only read. Call
-    ``checks.raise_if_failed()`` on the result to turn a failure into an error.
+    its earlier rows, and the rest is refreshed. Call ``checks.raise_if_failed()`` on the result to turn a
+    failure into an error. The insight view follows ``log``, or else the sources' insights, or else what it
+    followed before; no insight is changed.
     """
     built = {name: sources[name] for name in CORE_TABLES} | staging_views(sources)
-    built["insights_view"] = sources["insights"].select(*SCHEMAS["insights"])
+    built["insights_view"] = _publish_insights(sources, warehouse, log)
     refresh = Refresh(run_declared_checks(built))
-    for view, source in _VIEW_SOURCES.items():
+    for view, source in STAGING_SOURCES.items():
         if refresh.admit(view, [source]):
-            warehouse.publish_view(view, built[view])
+            warehouse.publish_staging(view, sources)
 
     def publish_and_check(recipe: Recipe) -> Report:
         built[recipe.name] = warehouse.publish_table(recipe.name, recipe.plan(built))
@@ -67,3 +69,15 @@ def refresh_marts(sources: Tables, warehouse: Warehouse) -> Refresh:
         ready = [recipe for recipe in stage if refresh.admit(recipe.name, recipe.inputs)]
         refresh.checks = sum(run_together(warehouse.spark, publish_and_check, ready), refresh.checks)
     return refresh
+
+
+def _publish_insights(sources: Tables, warehouse: Warehouse, log: InsightLog | None) -> DataFrame:
+    if log is not None:
+        warehouse.publish_insights(log.query())
+    elif "insights" not in sources:
+        warehouse.publish_insights(warehouse.insights_query or select_nothing(StructType.fromDDL(ddl("insights"))))
+    elif query := query_of(sources, "insights"):
+        warehouse.publish_insights(query)
+    else:
+        sources["insights"].select(*SCHEMAS["insights"]).createOrReplaceTempView(sql_name("insights_view"))
+    return warehouse.spark.table(sql_name("insights_view"))

@@ -9,8 +9,12 @@ from hearthbook.insights import queries as insights
 from hearthbook.ledger import queries as ledger
 from hearthbook.marts import queries as marts
 from hearthbook.marts.live import LiveMarts
+from hearthbook.marts.staging import staging_views
+from hearthbook.quality.constraints import check_constraints
+from hearthbook.quality.suites import run_declared_checks
+from hearthbook.sources.tables import SourceFolder
 from hearthbook.telemetry import queries as telemetry
-from tests.support import physical_plan
+from tests.support import physical_plan, plans_run, scans_of
 
 JVM_ONLY = [
     marts.user_summary,
@@ -29,27 +33,57 @@ JVM_ONLY = [
 ]
 
 
-def transaction_scan(plan: str) -> str:
-    (scan,) = [line for line in plan.splitlines() if "bank_transactions.parquet" in line]
-    return scan
-
-
 @pytest.mark.parametrize("query", JVM_ONLY)
 def test_no_python_no_product_and_no_single_task(spark, household_dir, query):
     plan = physical_plan(query(spark, household_dir))
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plan)
 
 
-def test_spending_reads_few_columns_and_shuffles_once(spark, household_dir):
+def test_spending_reads_few_columns(spark, household_dir):
     plan = physical_plan(LiveMarts.from_folder(spark, household_dir).monthly_spending)
-    scan = transaction_scan(plan)
+    (scan,) = scans_of("bank_transactions", [plan])
     assert "EqualTo(direction,debit)" in scan
     assert not re.search("description|currency|merchant_id|transaction_id", scan)
-    assert plan.count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("mart", ["monthly_spending", "monthly_cashflow"])
+def test_only_sums_are_shuffled_when_accounts_are_too_large_to_broadcast(spark, household_dir, mart):
+    sources = SourceFolder(spark, household_dir)
+    with plans_run(spark) as plans:
+        getattr(LiveMarts({**sources, "accounts": sources["accounts"].hint("merge")}), mart).collect()
+    (scan,) = scans_of("bank_transactions", plans)
+    below_first_shuffle = plans[0].partition(scan)[0].rpartition("Exchange hashpartitioning")[2]
+    assert "partial_sum" in below_first_shuffle and "SortMergeJoin" in plans[0]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        marts.peer_comparison,
+        marts.latest_peer_comparison,
+        marts.spending_breakdown,
+        marts.scope_to_user,
+        analysis.spending_anomalies,
+        insights.insight_grounding_audit,
+    ],
+)
+def test_transactions_are_read_once(spark, household_dir, query):
+    with plans_run(spark) as plans:
+        query(spark, household_dir).collect()
+    assert len(scans_of("bank_transactions", plans)) == 1
+
+
+def test_checks_share_their_scans(spark, household_dir):
+    sources = SourceFolder(spark, household_dir)
+    with plans_run(spark) as declared:
+        run_declared_checks({**sources, **staging_views(sources)})
+    with plans_run(spark) as constraints:
+        check_constraints(sources, ["bank_transactions"])
+    assert [len(scans_of("bank_transactions", plans)) for plans in (declared, constraints)] == [3, 2]
 
 
 def test_the_latest_month_is_a_filter_on_the_stored_time(spark, household_dir):
-    scan = transaction_scan(physical_plan(marts.top_category(spark, household_dir)))
+    (scan,) = scans_of("bank_transactions", [physical_plan(marts.top_category(spark, household_dir))])
     assert "GreaterThanOrEqual(txn_ts," in scan
 
 
