@@ -9,43 +9,54 @@ from pyspark.sql.streaming import StreamingQuery
 from hearthbook.functions.dates import utc_month
 from hearthbook.functions.money import NEAR_LIMIT, as_money
 from hearthbook.marts.finance import is_spending
+from hearthbook.marts.live import LiveMarts
+from hearthbook.marts.staging import stage_transactions
 from hearthbook.operators.lookup import lookup_join
+from hearthbook.operators.ranges import covering_ranges
 from hearthbook.operators.running import with_running_total
 from hearthbook.sources.published import Layout, TableSet
 from hearthbook.sources.scratch import materialize
-from hearthbook.sources.tables import Tables, read_folders
+from hearthbook.sources.tables import Tables, read_folders, reopened
 from hearthbook.streaming.runner import keep_current
-from hearthbook.streaming.transactions import enrich_batch
 
 CHARGES = "budget_charges"
-ALERTS = "budget_alerts"
+REVISIONS = "alert_revisions"
 _ALERT_SCHEMA = (
     "budget_id bigint, alert string, user_id bigint, transaction_id bigint, reached_at timestamp, "
-    "spend_so_far decimal(22,2), txn_month date"
+    "spend_so_far decimal(22,2), txn_month date, revision int"
 )
 
 
 def stream_budget_alerts(
     transactions: DataFrame, lookups: Tables, target: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the alerts current. ``lookups`` has budgets, accounts and categories.
+    """Keep :func:`current_alerts` up to date. ``lookups`` has budgets, accounts and categories, read anew per batch.
 
     A late transaction can move an alert to an earlier one. So each budget's charges are kept, and the
-    alerts of the budgets that a batch touches are worked out anew.
+    alerts of the budgets that a batch touches are worked out again and appended.
     """
 
     def update(tables: TableSet, batch: DataFrame) -> None:
         by_month, months = Layout(F.col("txn_month"), ["budget_id"]), Layout(utc_month("txn_ts")).parts_of(batch)
-        budgets = lookups["budgets"].where(F.col("period_month").isin([F.lit(month).cast("date") for month in months]))
-        new = tables.append(CHARGES, budget_charges(enrich_batch(batch, lookups), budgets), by_month)
-        touched = new.select("budget_id").distinct()
-        earlier = tables.read(ALERTS, months) if ALERTS in tables else read_folders(tables.spark, _ALERT_SCHEMA)
-        revised = budget_alerts(_deciding_charges(tables.read(CHARGES, months), touched, earlier))
-        tables.replace(ALERTS, revised.unionByName(earlier.join(touched, "budget_id", "anti")), by_month, months)
+        marts = LiveMarts(reopened(lookups))
+        budgets = marts.sources["budgets"].where(F.col("period_month").isin([F.lit(m).cast("date") for m in months]))
+        new = tables.append(CHARGES, budget_charges(marts.enrich(stage_transactions(batch)), budgets), by_month)
+        touched, nearby = new.select("budget_id").distinct(), covering_ranges(new, "budget_id")
+        earlier = tables.read(REVISIONS, months) if REVISIONS in tables else read_folders(tables.spark, _ALERT_SCHEMA)
+        revised = earlier.limit(0)
+        if nearby is not None:
+            deciding = _deciding_charges(tables.read(CHARGES, months).where(nearby), touched, earlier.where(nearby))
+            revised = budget_alerts(deciding).withColumn("revision", F.lit(tables.version + 1))
+        tables.append(REVISIONS, revised, by_month, _newest_revisions)
 
     return keep_current(transactions, target, update, interval)
 
 
+def current_alerts(tables: TableSet) -> DataFrame:
+    """Each budget's alerts, as of the last batch at a stream's target."""
+    return _newest_revisions(tables[REVISIONS]).drop("revision")
+
+
 def budget_charges(enriched: DataFrame, budgets: DataFrame) -> DataFrame:
     """The positive spending transactions that count toward a budget, with that budget."""
     limits = budgets.withColumnsRenamed({"category_id": "group_id", "period_month": "txn_month"})
@@ -78,6 +89,12 @@ def budget_alerts(charges: DataFrame, near: Decimal = NEAR_LIMIT) -> DataFrame:
 
 def _deciding_charges(charges: DataFrame, budget_ids: DataFrame, alerts: DataFrame) -> DataFrame:
     """The budgets' charges up to their 'over' alert, if any. An alert only ever moves to an earlier charge."""
-    over = alerts.where("alert = 'over'").select("budget_id", "reached_at")
-    rows = lookup_join(charges, budget_ids.join(over, "budget_id", "left"), ["budget_id"], spread_by="transaction_id")
+    over = alerts.where("alert = 'over'").groupBy("budget_id").agg(F.min("reached_at").alias("reached_at"))
+    deadlines = materialize(budget_ids.join(over, "budget_id", "left"), "touched-budgets")
+    rows = lookup_join(charges, deadlines, ["budget_id"], spread_by="transaction_id")
     return materialize(rows.where("reached_at IS NULL OR txn_ts <= reached_at").drop("reached_at"), "charges")
+
+
+def _newest_revisions(revisions: DataFrame) -> DataFrame:
+    newest = F.max_by(F.struct(*revisions.columns), "revision").alias("newest")
+    return revisions.groupBy("budget_id", "alert").agg(newest).select("newest.*")

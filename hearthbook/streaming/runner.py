@@ -1,7 +1,7 @@
 """Applying each batch of a stream to published tables exactly once.
 
 A row may be late by any length of time, so no watermark could ever clear Spark's state store. These
-jobs keep their state in the published tables instead, and a batch rewrites only the parts it touches.
+jobs keep their state in the published tables instead, and a batch writes only what it changes.
 """
 
 from collections.abc import Callable
@@ -9,16 +9,23 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from hearthbook.sources.published import Layout, TableSet
+from hearthbook.sources.published import TableSet
 from hearthbook.sources.schemas import ddl
 from hearthbook.sources.scratch import scratch_scope
 
 Update = Callable[[TableSet, DataFrame], None]
 
+_NEVER_TOO_OLD = "365000d"
+
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1_000) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream with the source table's declared schema."""
-    return spark.readStream.schema(ddl(table)).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    """The Parquet files that arrive in a folder, as a stream with the source table's declared schema.
+
+    By default Spark ignores a file that is a week older than the newest, as a backlog that is moved in would be.
+    Here none is too old. In return the stream remembers every file's name, some 200 bytes each.
+    """
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": _NEVER_TOO_OLD}
+    return spark.readStream.schema(ddl(table)).options(**options).parquet(folder)
 
 
 def keep_current(stream: DataFrame, target: str, update: Update, interval: str | None = None) -> StreamingQuery:
@@ -45,17 +52,3 @@ def keep_current(stream: DataFrame, target: str, update: Update, interval: str |
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{target}/_checkpoint")
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.trigger(**trigger).start()
-
-
-def fold_into(
-    tables: TableSet,
-    name: str,
-    addition: DataFrame,
-    combine: Callable[[DataFrame], DataFrame],
-    layout: Layout,
-    parts: set[str],
-) -> None:
-    """Combine a batch's totals with the stored ones in ``parts``, which must cover the whole addition."""
-    if name in tables:
-        addition = combine(tables.read(name, parts).unionByName(addition))
-    tables.replace(name, addition, layout, parts)

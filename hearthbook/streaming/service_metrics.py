@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hearthbook.functions.dates import SECONDS_PER_HOUR, periods_since_epoch
 from hearthbook.functions.histogram import cumulative_counts
 from hearthbook.sources.published import Layout, TableSet
-from hearthbook.streaming.runner import fold_into, keep_current
+from hearthbook.streaming.runner import keep_current
 from hearthbook.telemetry import metrics
 
 SPAN_METRICS = "span_metrics"
@@ -23,6 +23,11 @@ def stream_service_metrics(spans: DataFrame, target: str, interval: str | None =
     return keep_current(spans, target, _update, interval)
 
 
+def endpoint_panel(tables: TableSet) -> DataFrame:
+    """Each endpoint's calls and 95th-percentile latency per window, from the histograms at a stream's target."""
+    return metrics.endpoint_latency(tables[SPAN_METRICS])
+
+
 def moving_service_metrics(
     spans: DataFrame, lateness: str = "10 minutes", window: metrics.MovingWindow = metrics.MovingWindow()
 ) -> DataFrame:
@@ -48,5 +53,8 @@ def moving_service_metrics(
 def _update(tables: TableSet, spans: DataFrame) -> None:
     hours = Layout(periods_since_epoch("ts", SECONDS_PER_HOUR)).parts_of(spans)
     by_hour = Layout(periods_since_epoch("window_start", SECONDS_PER_HOUR), ["window_start"])
-    fold_into(tables, SPAN_METRICS, metrics.span_metrics(spans), metrics.merge_span_metrics, by_hour, hours)
+    histograms = metrics.span_metrics(spans)
+    if SPAN_METRICS in tables:
+        histograms = metrics.merge_span_metrics(tables.read(SPAN_METRICS, hours).unionByName(histograms))
+    tables.replace(SPAN_METRICS, histograms, by_hour, hours)
     tables.replace(SERVICE_METRICS, metrics.service_overview(tables.read(SPAN_METRICS, hours)), by_hour, hours)

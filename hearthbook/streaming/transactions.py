@@ -1,45 +1,40 @@
-"""Keeping transactions and monthly cashflow current as money moves."""
+"""Keeping transactions and monthly cashflow current as money moves.
+
+Stored lookups are opened anew for each batch, so an account counts from the moment it is published.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hearthbook.functions.dates import utc_month
-from hearthbook.functions.money import as_money
 from hearthbook.marts import finance
 from hearthbook.marts.live import LiveMarts
 from hearthbook.marts.staging import stage_transactions
 from hearthbook.plans.ingest import merge_feed
 from hearthbook.sources.published import Layout, TableSet
-from hearthbook.sources.tables import Tables
-from hearthbook.streaming.runner import fold_into, keep_current
+from hearthbook.sources.tables import Tables, reopened
+from hearthbook.streaming.runner import keep_current
 
-CASHFLOW = "monthly_cashflow"
+CASHFLOW_CHANGES = "cashflow_changes"
 
 
 def stream_feed_upsert(feed: DataFrame, lookups: Tables, target: str, interval: str | None = None) -> StreamingQuery:
     """Keep the newest valid version of every delivered transaction, and quarantine each bad delivery once."""
-    return keep_current(feed, target, lambda tables, batch: merge_feed(tables, batch, lookups), interval)
+    return keep_current(feed, target, lambda tables, batch: merge_feed(tables, batch, reopened(lookups)), interval)
 
 
 def stream_monthly_cashflow(
     transactions: DataFrame, lookups: Tables, target: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep each user's monthly income, spend and net current. A late transaction updates its own month."""
+    """Keep :func:`current_cashflow` up to date. A batch appends its own sums, a late transaction to its own month."""
 
     def update(tables: TableSet, batch: DataFrame) -> None:
-        months = Layout(utc_month("txn_ts")).parts_of(batch)
-        addition = finance.monthly_cashflow(enrich_batch(batch, lookups))
-        fold_into(tables, CASHFLOW, addition, _added_up, Layout(F.col("txn_month"), ["user_id"]), months)
+        addition = finance.monthly_cashflow(stage_transactions(batch), *LiveMarts(reopened(lookups)).lookups)
+        tables.append(CASHFLOW_CHANGES, addition, Layout(F.col("txn_month"), ["user_id"]), finance.added_cashflow)
 
     return keep_current(transactions, target, update, interval)
 
 
-def enrich_batch(transactions: DataFrame, lookups: Tables) -> DataFrame:
-    """Arriving transactions with their user and group. ``lookups`` has accounts and categories."""
-    return LiveMarts(lookups).enrich(stage_transactions(transactions))
-
-
-def _added_up(cashflow: DataFrame) -> DataFrame:
-    figures = ("total_income", "total_spend", "net_cashflow")
-    return cashflow.groupBy("user_id", "txn_month").agg(*[as_money(F.sum(name)).alias(name) for name in figures])
+def current_cashflow(tables: TableSet) -> DataFrame:
+    """Each user's monthly income, spend and net, as of the last batch at a stream's target."""
+    return finance.added_cashflow(tables[CASHFLOW_CHANGES])

@@ -81,6 +81,13 @@ def service_overview(
     return with_rates_and_p95(totals, seconds, bounds)
 
 
+def endpoint_latency(metrics: DataFrame, bounds: Sequence[float] = BOUNDS_MS) -> DataFrame:
+    """Calls and 95th-percentile latency of the server spans per window and name, from :func:`span_metrics`."""
+    served = metrics.where(F.col("span_kind") == "SPAN_KIND_SERVER").groupBy("window_start", "span_name")
+    totals = served.agg(F.sum("calls").alias("calls"), added_counts(F.col("bucket_counts"), bounds).alias("counts"))
+    return totals.withColumn("p95_ms", histogram_percentile(F.col("counts"), bounds, 95)).drop("counts")
+
+
 def with_rates_and_p95(totals: DataFrame, seconds: int, bounds: Sequence[float]) -> DataFrame:
     """Turn a window's ``calls``, ``errors`` and ``bucket_counts`` into the figures of a dashboard."""
     figures = {

@@ -40,6 +40,11 @@ SELECT window_start, service_name, count(*) AS calls,
 FROM ({_IN_FIXED_WINDOWS}) GROUP BY window_start, service_name
 """
 
+ENDPOINT_PANEL = f"""
+SELECT window_start, span_name, count(*) AS calls, {_P95} AS p95_ms
+FROM ({_IN_FIXED_WINDOWS}) WHERE span_kind = 'SPAN_KIND_SERVER' GROUP BY window_start, span_name
+"""
+
 REQUEST_RATE = f"""
 SELECT window_start, service_name, count(*) AS calls, count(*) / 300 AS calls_per_second
 FROM ({_IN_MOVING_WINDOWS}) GROUP BY ALL

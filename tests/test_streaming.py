@@ -1,5 +1,6 @@
 """Each job gets the awkward rows in shuffled batches, is stopped in both possible ways, and goes on."""
 
+import os
 from collections import defaultdict
 from itertools import accumulate
 from random import Random
@@ -11,14 +12,15 @@ from pyspark.errors import StreamingQueryException
 from hearthbook.marts.sql import MONTHLY_CASHFLOW, PURCHASES
 from hearthbook.plans import ingest
 from hearthbook.plans.sql import NEWEST_DELIVERIES, QUARANTINED_DELIVERIES
+from hearthbook.sources import published
 from hearthbook.sources.published import TableSet
-from hearthbook.sources.tables import SourceFolder
+from hearthbook.sources.tables import CombinedSources, SourceFolder
 from hearthbook.streaming import budget_alerts, service_metrics, trace_store, transactions
 from hearthbook.streaming.runner import read_arrivals
-from hearthbook.telemetry.sql import SERVICE_OVERVIEW, SPAN_METRICS
+from hearthbook.telemetry.sql import ENDPOINT_PANEL, SERVICE_OVERVIEW, SPAN_METRICS
 from tests.awkward import awkward_tables
-from tests.household import span, transaction
-from tests.support import arrow_table, assert_matches_sql, by_key, records, run_sql, stopping, utc
+from tests.household import HOUSEHOLD, account, span, transaction
+from tests.support import arrow_table, assert_matches_sql, by_key, records, run_sql, source_frame, stopping, utc
 
 
 class Inbox:
@@ -30,8 +32,10 @@ class Inbox:
         self.folder.mkdir()
 
     def deliver(self, rows: list[tuple]) -> None:
+        """Each file is a month older than the one before it, like a backlog that is moved in."""
         number = len(list(self.folder.iterdir()))
         pq.write_table(arrow_table(self.table, rows), self.folder / f"{number}.parquet")
+        os.utime(self.folder / f"{number}.parquet", (0, utc("2026-06-01").timestamp() - number * 30 * 86_400))
 
     def stream(self):
         return read_arrivals(self.spark, str(self.folder), self.table, files_per_batch=1)
@@ -43,9 +47,9 @@ class Inbox:
     def run_with_stops(self, job, *lookups) -> TableSet:
         rows = awkward_tables()[self.table]
         Random(2).shuffle(rows)
-        for number, published in enumerate([True, False]):
+        for number, after in enumerate([True, False]):
             self.deliver(rows[number::3])
-            with stopping(TableSet, "publish", after=published), pytest.raises(StreamingQueryException):
+            with stopping(TableSet, "publish", after=after), pytest.raises(StreamingQueryException):
                 self.run(job, *lookups)
         assert TableSet(self.spark, self.target).notes == {"last_batch": 0}
         self.deliver(rows[2::3])
@@ -57,6 +61,7 @@ def test_service_metrics_equal_the_batch_ones(spark, awkward_dir, tmp_path):
     tables = Inbox(spark, tmp_path, "spans").run_with_stops(service_metrics.stream_service_metrics)
     assert_matches_sql(tables[service_metrics.SPAN_METRICS], awkward_dir, SPAN_METRICS)
     assert_matches_sql(tables[service_metrics.SERVICE_METRICS], awkward_dir, SERVICE_OVERVIEW)
+    assert_matches_sql(service_metrics.endpoint_panel(tables), awkward_dir, ENDPOINT_PANEL)
 
 
 def test_tables_that_are_ahead_of_their_checkpoint_are_refused(spark, tmp_path):
@@ -119,7 +124,28 @@ def test_the_feed_keeps_the_newest_valid_versions(spark, awkward_dir, tmp_path):
 def test_cashflow_equals_the_batch_mart(spark, awkward_dir, tmp_path):
     inbox = Inbox(spark, tmp_path, "bank_transactions")
     tables = inbox.run_with_stops(transactions.stream_monthly_cashflow, SourceFolder(spark, awkward_dir))
-    assert_matches_sql(tables[transactions.CASHFLOW], awkward_dir, MONTHLY_CASHFLOW)
+    assert_matches_sql(transactions.current_cashflow(tables), awkward_dir, MONTHLY_CASHFLOW)
+
+
+def test_a_batch_sees_new_accounts_and_writes_only_its_own_users(spark, household_dir, tmp_path, monkeypatch):
+    def publish_accounts(rows: list[tuple]) -> None:
+        core = TableSet(spark, str(tmp_path / "core"))
+        core.replace("accounts", source_frame(spark, "accounts", rows))
+        core.publish()
+
+    def rows_stored_after(posted: list[tuple]) -> int:
+        inbox.deliver(posted)
+        return inbox.run(transactions.stream_monthly_cashflow, lookups)[transactions.CASHFLOW_CHANGES].count()
+
+    inbox = Inbox(spark, tmp_path, "bank_transactions")
+    publish_accounts(HOUSEHOLD["accounts"])
+    lookups = CombinedSources(TableSet(spark, str(tmp_path / "core")), SourceFolder(spark, household_dir))
+    monkeypatch.setattr(published, "MAX_FOLDERS_PER_PART", 2)
+    assert rows_stored_after(HOUSEHOLD["bank_transactions"]) == 5
+    publish_accounts([*HOUSEHOLD["accounts"], account(13, 1)])
+    assert [rows_stored_after([transaction(n, 13, "2026-05-09", "500.00", 201)]) for n in (20, 21)] == [6, 6]
+    current = transactions.current_cashflow(TableSet(spark, inbox.target))
+    assert current.where("user_id = 1 AND txn_month = '2026-05-01'").first().total_spend == 1180
 
 
 def test_alerts_equal_a_walk_through_each_budget(spark, awkward_dir, tmp_path, as_if_huge):
@@ -138,7 +164,7 @@ def test_alerts_equal_a_walk_through_each_budget(spark, awkward_dir, tmp_path, a
 
     inbox = Inbox(spark, tmp_path, "bank_transactions")
     tables = inbox.run_with_stops(budget_alerts.stream_budget_alerts, SourceFolder(spark, awkward_dir))
-    alerts = by_key(tables[budget_alerts.ALERTS], "budget_id", "alert")
+    alerts = by_key(budget_alerts.current_alerts(tables), "budget_id", "alert")
     assert {key: (row["transaction_id"], row["spend_so_far"]) for key, row in alerts.items()} == expected
 
 
@@ -148,7 +174,7 @@ def test_a_late_transaction_revises_an_alert(spark, household_dir, tmp_path):
     def alerts_after(posted: tuple) -> dict[str, int]:
         inbox.deliver([posted])
         tables = inbox.run(budget_alerts.stream_budget_alerts, SourceFolder(spark, household_dir))
-        return {row["alert"]: row["transaction_id"] for row in records(tables[budget_alerts.ALERTS])}
+        return {row["alert"]: row["transaction_id"] for row in records(budget_alerts.current_alerts(tables))}
 
     assert alerts_after(transaction(1, 11, "2026-05-20", "100.00", 201)) == {"near": 1}
     assert alerts_after(transaction(2, 11, "2026-05-02", "90.00", 201)) == {"near": 2, "over": 1}
