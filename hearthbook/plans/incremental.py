@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from hearthbook.functions.money import as_money
 from hearthbook.marts import finance
 from hearthbook.marts.live import LiveMarts
-from hearthbook.marts.staging import stage_transactions, staging_view
+from hearthbook.marts.staging import stage_transactions
+from hearthbook.operators.ranges import covering_ranges
 from hearthbook.plans.ingest import DELIVERIES, record_deliveries
-from hearthbook.sources.feed import as_undelivered, validate_deliveries, newest_version
+from hearthbook.sources.feed import POSTED_COLUMNS, as_undelivered, newest_version, validate_deliveries
 from hearthbook.sources.published import Layout, TableSet
-from hearthbook.sources.scratch import materialize
 from hearthbook.sources.tables import Tables
 
-SPENDING = "monthly_spending"
+SPENDING_CHANGES = "spending_changes"
 
 
 def start_spending(tables: TableSet, sources: Tables) -> None:
@@ -21,51 +21,45 @@ def start_spending(tables: TableSet, sources: Tables) -> None:
 
     Those transactions are not copied. They must stay as they are while batches are applied on top.
     """
-    if SPENDING not in tables:
-        tables.replace(SPENDING, LiveMarts(sources).monthly_spending, _by_month())
-        tables.notes["batches"] = []
+    if SPENDING_CHANGES not in tables:
+        tables.replace(SPENDING_CHANGES, LiveMarts(sources).monthly_spending, _by_month())
         tables.publish()
 
 
-def apply_batch(tables: TableSet, sources: Tables, batch_name: str, feed: DataFrame) -> bool:
-    """Apply and publish one batch of deliveries; False if a batch of that name was applied before.
+def apply_batch(tables: TableSet, sources: Tables, feed: DataFrame) -> bool:
+    """Apply and publish the deliveries that are not recorded yet; False if no valid one is new.
 
     Only the transactions that the batch names are looked at: each is taken out of the mart as it was
-    and put in as it now is. Months that none of them touches keep their files.
+    and put in as it now is. These differences are appended, together with the deliveries behind them.
     """
-    if batch_name in tables.notes["batches"]:
-        return False
     known = as_undelivered(sources["bank_transactions"])
     if DELIVERIES in tables:
         known = known.unionByName(tables[DELIVERIES])
     new = record_deliveries(tables, validate_deliveries(feed, sources).materialized())
-
-    postings = finance.with_owner_and_group(
-        stage_transactions(_reversed_and_reposted(known, new)),
-        staging_view(sources, "stg_accounts"),
-        staging_view(sources, "stg_categories"),
-    )
-    differences = materialize(finance.monthly_spending(postings, counted_by="sign"), "differences")
-    months = _by_month().parts_of(differences)
-    updated = (
-        tables.read(SPENDING, months)
-        .unionByName(differences)
-        .groupBy(*finance.SPENDING_KEY)
-        .agg(as_money(F.sum("total_spend")).alias("total_spend"), F.sum("txn_count").alias("txn_count"))
-        .where("txn_count > 0")
-    )
-    tables.replace(SPENDING, updated, _by_month(), months)
-    tables.notes["batches"].append(batch_name)
+    nearby = covering_ranges(new, "transaction_id")
+    if nearby is not None:
+        postings = stage_transactions(_reversed_and_reposted(known.where(nearby), new))
+        differences = finance.monthly_spending(postings, *LiveMarts(sources).lookups, counted_by="sign")
+        tables.append(SPENDING_CHANGES, differences, _by_month(), _added_up)
     tables.publish()
-    return True
+    return nearby is not None
+
+
+def current_spending(tables: TableSet) -> DataFrame:
+    """The spending mart as of the last batch."""
+    return _added_up(tables[SPENDING_CHANGES])
+
+
+def _added_up(changes: DataFrame) -> DataFrame:
+    totals = [as_money(F.sum("total_spend")).alias("total_spend"), F.sum("txn_count").alias("txn_count")]
+    return changes.groupBy(*finance.SPENDING_KEY).agg(*totals).where("txn_count > 0")
 
 
 def _reversed_and_reposted(known: DataFrame, new: DataFrame) -> DataFrame:
     """For each delivered transaction, its former version with ``sign`` -1 and its present one with +1."""
     earlier = known.join(new.select("transaction_id").distinct(), "transaction_id", "semi")
     candidates = earlier.withColumn("sign", F.explode(F.lit([-1, 1]))).unionByName(new.withColumn("sign", F.lit(1)))
-    newest = newest_version(["transaction_id", "account_id", "txn_ts", "amount", "direction", "category_id"])
-    versions = candidates.groupBy("transaction_id", "sign").agg(newest.alias("newest"))
+    versions = candidates.groupBy("transaction_id", "sign").agg(newest_version(POSTED_COLUMNS).alias("newest"))
     return versions.select("newest.*", "sign").withColumn("amount", F.col("amount") * F.col("sign"))
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from hearthbook.functions.dates import utc_date, utc_month
 from hearthbook.operators.compose import run_together
-from hearthbook.sources.feed import Deliveries, as_undelivered, validate_deliveries, newest_version
+from hearthbook.operators.ranges import covering_ranges
+from hearthbook.sources.feed import Deliveries, as_undelivered, newest_version, validate_deliveries
 from hearthbook.sources.published import Layout, TableSet
 from hearthbook.sources.tables import Tables
 
@@ -35,8 +36,10 @@ def record_deliveries(tables: TableSet, deliveries: Deliveries) -> DataFrame:
 def merge_feed(tables: TableSet, feed: DataFrame, lookups: Tables, initial: DataFrame | None = None) -> None:
     """Bring every transaction to its newest valid version. Deliveries that were merged before change nothing.
 
-    The first merge starts the table from ``initial``. Later ones rewrite only the months that lose a
-    row, and add to the others. Beside the winning delivery, each row has its count of valid deliveries
+    The first merge starts the table from ``initial``. Later ones look for earlier versions only in their own
+    ranges of ids, rewrite only the months that lose a row, and add to the others.
+
+    Beside the winning delivery, each row has its count of valid deliveries
     (``versions``) and its ``origin``: 'kept' or 'updated' if ``initial`` had it, else 'inserted'.
     """
     by_month = Layout(utc_month("txn_ts"), ["transaction_id"])
@@ -45,7 +48,9 @@ def merge_feed(tables: TableSet, feed: DataFrame, lookups: Tables, initial: Data
     incoming = new.withColumns({"versions": F.lit(1).cast("bigint"), "origin": F.lit("inserted")})
 
     if TRANSACTIONS in tables:
-        months = by_month.parts_of(tables[TRANSACTIONS].join(ids, "transaction_id", "semi"))
+        months = set()
+        if (nearby := covering_ranges(new, "transaction_id")) is not None:
+            months = by_month.parts_of(tables[TRANSACTIONS].where(nearby).join(ids, "transaction_id", "semi"))
         stored = tables.read(TRANSACTIONS, months)
     else:
         months = None

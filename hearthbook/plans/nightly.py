@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hearthbook.insights.log import InsightLog
 from hearthbook.insights.model import Model
 from hearthbook.insights.runs import InsightRun
-from hearthbook.marts.warehouse import MART_TABLES, Warehouse, sql_name
+from hearthbook.marts.warehouse import MART_TABLES, Warehouse
 from hearthbook.operators.compose import report_frame
 from hearthbook.plans.ingest import TRANSACTIONS, merge_feed
 from hearthbook.plans.refresh import Refresh, refresh_marts
@@ -54,7 +54,7 @@ class Night:
 
 
 def run_nightly(
-    spark: SparkSession, sources: Tables, target: str, model: Model, run_id: str, installments: int = 1
+    spark: SparkSession, sources: Tables, target: str, model: Model, run_id: str, installments: int | None = None
 ) -> Night:
     """Run all three stages into ``ledger``, ``warehouse`` and ``insights`` under ``target``.
 
@@ -67,9 +67,8 @@ def run_nightly(
     stages = [Stage("merge_feed", "ok", ledger.row_counts())]
 
     log = InsightLog(spark, f"{target}/insights").start_from(sources["insights"])
-    merged = CombinedSources({TRANSACTIONS: ledger[TRANSACTIONS], "insights": log.insights()}, sources)
     warehouse = Warehouse(spark, f"{target}/warehouse")
-    refresh = refresh_marts(merged, warehouse)
+    refresh = refresh_marts(CombinedSources(ledger, sources), warehouse, log)
     built = {name: rows for name, rows in refresh.checks.row_counts.items() if name in MART_TABLES}
     stages.append(Stage("refresh_marts", "ok" if refresh.checks.passed else "failed", built))
     if refresh.status("user_context") != "ok":
@@ -77,6 +76,6 @@ def run_nightly(
 
     run = InsightRun(log, model, run_id)
     stored = run.write_for_all(warehouse["user_context"], "monthly", installments)
-    log.create_view(sql_name("insights_view"))
-    stages.append(Stage("write_insights", "ok", {"users": built["user_context"], "stored": stored}))
+    status = "failed" if not stored and run.failed_throughout() else "ok"
+    stages.append(Stage("write_insights", status, {"users": built["user_context"], "stored": stored}))
     return Night(stages, warehouse, refresh, run)

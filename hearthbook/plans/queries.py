@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.functions.dates import utc_date, utc_midnight
 from hearthbook.marts.warehouse import Warehouse
-from hearthbook.plans import incremental, ingest, refresh
+from hearthbook.plans import incremental, ingest, refresh, restatements
 from hearthbook.sources.feed import TRANSACTION_COLUMNS, validate_deliveries
 from hearthbook.sources.published import TableSet
 from hearthbook.sources.scratch import scratch_folder
@@ -44,9 +44,14 @@ def incremental_spending_refresh(spark: SparkSession, data_dir: str, target: str
     sources, tables = SourceFolder(spark, data_dir), TableSet(spark, target or scratch_folder(spark, "spending"))
     incremental.start_spending(tables, sources)
     feed = sources["transaction_feed"]
-    last_day, size = feed.agg(F.max(utc_date("received_at")), F.count("*")).first()
+    (last_day,) = feed.agg(F.max(utc_date("received_at"))).first()
     on_last_day = F.col("received_at") >= utc_midnight(F.lit(last_day).cast("date"))
-    # The size is part of the names, so a feed that has grown since the last call is looked at again.
-    incremental.apply_batch(tables, sources, f"before {last_day} of {size}", feed.where(~on_last_day))
-    incremental.apply_batch(tables, sources, f"on {last_day} of {size}", feed.where(on_last_day))
-    return tables[incremental.SPENDING]
+    for batch in (feed.where(~on_last_day), feed.where(on_last_day)):
+        incremental.apply_batch(tables, sources, batch)
+    return incremental.current_spending(tables)
+
+
+def snapshot_cashflow_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Every version of each user's monthly cashflow, as the feed restates it day by day."""
+    sources = SourceFolder(spark, data_dir)
+    return restatements.record_cashflow_history(spark, sources, target or scratch_folder(spark, "history")).versions()

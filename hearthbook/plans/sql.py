@@ -59,3 +59,34 @@ FROM ({_WINNERS})
 """
 
 MERGED_SPENDING = f"WITH bank_transactions AS ({MERGED_TRANSACTIONS}) {MONTHLY_SPENDING}"
+
+CASHFLOW_HISTORY = f"""
+WITH days AS (
+    SELECT list_prepend(NULL::DATE, ifnull(list(DISTINCT received_at::DATE), [])) AS list FROM transaction_feed
+), offered AS (
+    SELECT *, unnest((SELECT list FROM days)) AS day
+    FROM (SELECT * FROM bank_transactions UNION ALL BY NAME SELECT * FROM ({_VALIDATED_FEED}) WHERE reason IS NULL)
+), merged AS (
+    SELECT * FROM offered WHERE received_at IS NULL OR received_at::DATE <= day
+    QUALIFY row_number() OVER (PARTITION BY day, transaction_id ORDER BY received_at DESC NULLS LAST, feed_id DESC) = 1
+), snapshots AS (
+    SELECT day, user_id, date_trunc('month', txn_ts)::DATE AS txn_month,
+           sum(if(direction = 'credit' AND kind = 'income', amount, 0))::DECIMAL(22, 2) AS total_income,
+           sum(if(direction = 'debit' AND kind = 'expense', amount, 0))::DECIMAL(22, 2) AS total_spend
+    FROM merged JOIN accounts USING (account_id) JOIN categories USING (category_id) GROUP BY ALL
+), calendar AS (
+    SELECT *, unnest((SELECT list FROM days)) AS day FROM (SELECT DISTINCT user_id, txn_month FROM snapshots)
+), filled AS (
+    SELECT user_id, txn_month, day, max(total_income) AS total_income, max(total_spend) AS total_spend
+    FROM (SELECT * FROM snapshots UNION ALL BY NAME SELECT * FROM calendar) GROUP BY ALL
+), changes AS (
+    SELECT * FROM filled WINDOW onward AS (PARTITION BY user_id, txn_month ORDER BY day NULLS FIRST)
+    QUALIFY total_income IS DISTINCT FROM lag(total_income) OVER onward
+         OR total_spend IS DISTINCT FROM lag(total_spend) OVER onward
+)
+SELECT user_id, txn_month, (count(total_spend) OVER onward)::INT AS version_no, day AS valid_from,
+       lead(day) OVER onward AS valid_to, total_income, total_spend,
+       (total_income - total_spend)::DECIMAL(22, 2) AS net_cashflow
+FROM changes WINDOW onward AS (PARTITION BY user_id, txn_month ORDER BY day NULLS FIRST)
+QUALIFY total_spend IS NOT NULL
+"""

@@ -1,7 +1,9 @@
+from datetime import date
 from decimal import Decimal
 
 import pytest
 
+from hearthbook.marts.history import MartHistory
 from hearthbook.marts.warehouse import MART_TABLES, Warehouse
 from hearthbook.plans import incremental, ingest, queries, reload, sql
 from hearthbook.plans.nightly import run_nightly
@@ -19,8 +21,10 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     by_key,
+    plans_run,
     run_sql,
     sample_dir,
+    scans_of,
     source_frame,
     stopping,
     utc,
@@ -31,6 +35,7 @@ STATEMENTS = {
     queries.load_transaction_feed: sql.VALIDATED_DELIVERIES,
     queries.upsert_transactions: sql.MERGED_TRANSACTIONS,
     queries.incremental_spending_refresh: sql.MERGED_SPENDING,
+    queries.snapshot_cashflow_history: sql.CASHFLOW_HISTORY,
 }
 LOAD_TIME = utc("2026-06-01")
 MOVES_9_TO_APRIL = delivery(1, "2026-06-02", 9, 21, "2026-04-10T00:00:00", "7", 101)
@@ -85,7 +90,10 @@ def test_later_merges_keep_the_newest_version_and_leave_other_months_alone(spark
 
     merge(NEW_PURCHASE)
     may = tables.folders(ingest.TRANSACTIONS, ["2026-05-01"])
-    merge(MOVES_9_TO_APRIL, BAD_AMOUNT)
+    with plans_run(spark) as plans:
+        merge(MOVES_9_TO_APRIL, BAD_AMOUNT)
+    (search,) = [scan for scan in scans_of("bank_transactions", plans) if "part=2026-05-01" in scan]
+    assert "GreaterThanOrEqual(transaction_id,9), LessThanOrEqual(transaction_id,9)" in search
     merge(OLDER_VERSION_OF_9, MOVES_9_TO_APRIL)
     merged = by_key(tables[ingest.TRANSACTIONS], "transaction_id")
     shown = {n: (str(merged[n]["amount"]), merged[n]["origin"], merged[n]["versions"]) for n in (1, 9, 11)}
@@ -100,15 +108,44 @@ def test_a_correction_moves_spending_and_touches_only_its_months(spark, househol
         return TableSet(spark, str(tmp_path))
 
     incremental.start_spending(opened(), sources)
-    may = opened().folders(incremental.SPENDING, ["2026-05-01"])
+    earlier = opened().folders(incremental.SPENDING_CHANGES)
     with stopping(TableSet, "publish"), pytest.raises(Stopped):
-        incremental.apply_batch(opened(), sources, "monday", feed)
-    applied = [incremental.apply_batch(opened(), sources, name, feed) for name in ("monday", "monday", "resent")]
-    assert applied == [True, False, True]
+        incremental.apply_batch(opened(), sources, feed)
+    with plans_run(spark) as plans:
+        assert [incremental.apply_batch(opened(), sources, feed) for _ in range(2)] == [True, False]
+    assert ["LessThanOrEqual(transaction_id,9)" in scan for scan in scans_of("bank_transactions", plans)] == [True]
 
-    rows = by_key(opened()[incremental.SPENDING].where("txn_month < '2026-05-01'"), "user_id", "group_id")
+    rows = by_key(incremental.current_spending(opened()).where("txn_month < '2026-05-01'"), "user_id", "group_id")
     assert {key: str(row["total_spend"]) for key, row in rows.items()} == {(1, 2): "100.00", (2, 1): "7.00"}
-    assert may and opened().folders(incremental.SPENDING, ["2026-05-01"]) == may
+    folders = opened().folders(incremental.SPENDING_CHANGES)
+    assert set(earlier) < set(folders) and len(folders) == len(earlier) + 2
+
+
+def test_two_feeds_of_one_size_and_day_both_apply(spark, tmp_path):
+    for number, amount in enumerate(["7", "1000"]):
+        feed = [delivery(number, "2026-06-01", 20 + number, 21, "2026-05-09T00:00:00", amount, 201)]
+        folder = write_sources(tmp_path / amount, HOUSEHOLD | {"transaction_feed": feed})
+        mart = queries.incremental_spending_refresh(spark, folder, str(tmp_path / "mart"))
+    assert mart.where("user_id = 2 AND group_id = 2").first().total_spend == Decimal("1064.50")
+
+
+def test_a_history_keeps_versions_through_gaps_stops_and_repeats(spark, tmp_path):
+    def record(day: date | None, *rows: tuple) -> bool:
+        return history.record(spark.createDataFrame(rows, "key string, figure int"), day)
+
+    history, (first, second, third) = MartHistory(spark, str(tmp_path), ["key"]), [date(2026, 6, n) for n in (1, 2, 4)]
+    assert record(None, ("a", 1), ("b", None), (None, 3)) and record(first, ("a", 2), (None, 3))
+    with stopping(TableSet, "publish"), pytest.raises(Stopped):
+        record(second, ("a", 9))
+    assert [record(third, ("a", 2), ("b", None), (None, 3)) for _ in range(2)] == [True, False]
+    assert sorted(map(tuple, history.versions().collect()), key=str) == [
+        ("a", 1, None, first, 1),
+        ("a", 2, first, None, 2),
+        ("b", 1, None, first, None),
+        ("b", 2, third, None, None),
+        (None, 1, None, None, 3),
+    ]
+    assert dict(history.as_of(second).collect()) == {"a": 2, None: 3}
 
 
 def test_a_refresh_publishes_every_object(spark, tmp_path):
