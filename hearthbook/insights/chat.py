@@ -6,12 +6,26 @@ from pyspark.sql import functions as F
 from hearthbook.insights.model import Model, ask_model
 from hearthbook.insights.prompts import TEMPLATES, Templates, with_chat_prompt
 from hearthbook.insights.replies import answer_text, call_failure
+from hearthbook.marts.serving import UnknownUser
+from hearthbook.operators.compose import report_frame
 from hearthbook.operators.lookup import lookup_join
-from hearthbook.sources.scratch import materialize
+from hearthbook.sources.scratch import materialize, scratch_scope
 
 MAX_QUESTION_LENGTH = 2_000
 
 
+class InvalidQuestion(ValueError):
+    """The request breaks a rule of :func:`validate_questions`, which the message names."""
+
+
+class ModelFailed(RuntimeError):
+    """The model gave no answer."""
+
+
+class RateLimited(ModelFailed):
+    """The model's provider asks to try again later."""
+
+
 def validate_questions(questions: DataFrame) -> DataFrame:
     """Add ``question_length``, in code points, and ``error``, which is null for a valid request."""
     user, length = F.col("user_id"), F.length("question")
@@ -25,7 +39,7 @@ def validate_questions(questions: DataFrame) -> DataFrame:
 
 def prepare_questions(questions: DataFrame, context: DataFrame, templates: Templates = TEMPLATES) -> DataFrame:
     """Add ``facts`` and ``prompt`` to rows of ``call_id``, ``user_id`` and ``question``, or else a ``refusal``."""
-    known = context.withColumn("is_known", F.lit(True))
+    known = materialize(context, "context").withColumn("is_known", F.lit(True))
     joined = lookup_join(validate_questions(questions), known, ["user_id"], spread_by="call_id", how="left")
     refusal = F.when(F.isnotnull("error"), "invalid").when(F.isnull("is_known"), "unknown_user")
     texts = [F.when(refusal.isNull(), F.col(column)).alias(column) for column in ("facts", "prompt")]
@@ -36,7 +50,7 @@ def answer_questions(
     questions: DataFrame, context: DataFrame, model: Model, templates: Templates = TEMPLATES
 ) -> DataFrame:
     """Each question with its status and answer. The model is asked now, once, and never for a refused one."""
-    prepared = prepare_questions(questions, context, templates).drop("facts")
+    prepared = materialize(prepare_questions(questions, context, templates).drop("facts"), "questions")
     status = F.coalesce("refusal", call_failure(), F.lit("answered"))
     answers = ask_model(prepared, model).select(
         "call_id",
@@ -47,3 +61,22 @@ def answer_questions(
         F.when(status == "answered", F.col("model")).alias("model"),
     )
     return materialize(answers, "answers")
+
+
+def answer_question(
+    context: DataFrame, user_id: int, question: str, model: Model, templates: Templates = TEMPLATES
+) -> str:
+    """One user's answer. Raises ``InvalidQuestion``, ``UnknownUser``, ``RateLimited`` or else ``ModelFailed``."""
+    if isinstance(user_id, bool) or not isinstance(user_id, int) or not isinstance(question, str):
+        raise InvalidQuestion("a request has an integer user id and a text")
+    asked = report_frame(context.sparkSession, [(0, user_id, question)], "call_id long, user_id long, question string")
+    if error := validate_questions(asked).first().error:
+        raise InvalidQuestion(error)
+    with scratch_scope():
+        outcome = answer_questions(asked, context.where(F.col("user_id") == user_id), model, templates).first()
+    if outcome.status == "unknown_user":
+        raise UnknownUser(f"there is no user {user_id}")
+    if outcome.status != "answered":
+        failure = RateLimited if outcome.status == "rate_limited" else ModelFailed
+        raise failure(f"no answer for user {user_id}: {outcome.status}")
+    return outcome.answer

@@ -1,225 +1,179 @@
-"""Auditing stored insights against the figures of the user and month they are about.
+"""Auditing insights against the figures of the user and month they are about.
 
-Four kinds of claim are read from the whole title and body:
-
-* an amount of money, and a percentage: supported by a close figure of the user's month, either an
-  overall one or one of a spending group that the insight names;
-* a spending group's name: supported if the user had spending or a budget there;
-* a sentence saying that a named group or net worth rose or fell, or that a named group is over
-  budget: supported if it is so. Sentences that deny or advise are not taken as statements.
-
-The reading is by pattern, so the audit points a person to doubtful insights and proves none right.
+Every number in the title and body is read and tied to its measure (see :mod:`~hearthbook.insights.claims`). It
+must agree with that measure in sign and size, to the last digit written. The reading is by pattern, so the audit
+points a person to doubtful insights and proves none right.
 """
 
-import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthbook.functions.arrays import or_empty
+from hearthbook.functions.arrays import or_empty, ordered_list
 from hearthbook.functions.dates import month_start, utc_month
+from hearthbook.insights.claims import read_claims
 from hearthbook.marts.context import RECENT_ROWS
 from hearthbook.operators.compose import union_all
 from hearthbook.operators.lookup import lookup_join, mark_known
 from hearthbook.sources.scratch import materialize
 from hearthbook.sources.tables import Tables
 
-_NUMBER = r"[0-9]++(?:,[0-9]{3})*+(?:\.[0-9]++)?"
-_AMOUNT = rf"[$€£] ?{_NUMBER}(?:k\b)?"
-_PERCENT = rf"(?<![0-9]){_NUMBER} ?(?:%|percent\b)"
-_NET_WORTH = "net worth"
-_ABOUT_NET_WORTH = r"(?i)\b(net worth|balances|savings|cushion)\b"
-_NOT_A_STATEMENT = r"(?i)\b(no|not|never|if|would|could|may|might|should|try)\b|n['’]t\b"
-_STATEMENTS = {
-    "rose": r"(?i)\b(rose|grew|increased|climbed|jumped|went up|bigger)\b",
-    "fell": r"(?i)\b(fell|shrank|decreased|dropped|went down|smaller|calmer)\b",
-    "is over budget": r"(?i)\b(over budget|exceeded|overspent)\b",
-}
+_FACT = ["user_id", "month", "measure", "group", "form"]
+_FLOAT_ERROR = 1e-6
 
 
 def audit_insights(insights: DataFrame, marts: Tables, tolerance: float = 0.02) -> DataFrame:
-    """One row per insight, with its ``verdict`` and the claims that the marts do not support.
+    """One row per insight: its ``verdict``, the claims that the marts contradict, and figures of no known measure.
 
-    The verdict is 'unknown_user', 'unsupported', 'supported' or 'no_claims'. A figure may be off by
-    ``tolerance`` of the true one, or by rounding to a whole number. An insight that names no month is
-    taken to be about the month in which it was written.
+    The verdict is the first that applies of 'unknown_user', 'unsupported', 'unverified' (a figure could not be
+    checked), 'supported' and 'no_claims'. A figure after "about" may be off by ``tolerance`` of its value. An
+    insight that names no month is taken to be about the month in which it was written.
     """
     dated = insights.withColumn("month", F.coalesce(month_start("period_month"), utc_month("created_at")))
-    first_month = F.lit(dated.agg(F.min("month")).first()[0]).cast("date")
-    evidence = (
-        union_all(_evidence(marts, first_month))
-        .where(F.col("month") >= first_month)
-        .join(dated.select("user_id", "month").distinct(), ["user_id", "month"], "semi")
-        .groupBy("user_id", "month")
-        .agg(F.collect_list("evidence").alias("evidence"))
-    )
-    stored = materialize(evidence, "evidence")
-    rows = mark_known(dated, {"user_id": marts["dim_user"].select("user_id")}, spread_by="insight_id")
-    rows = lookup_join(rows, stored, ["user_id", "month"], spread_by="insight_id", how="left", skewed_like=dated)
     group_names = [name for (name,) in marts["dim_category"].select("group_name").distinct().collect() if name]
-    claimed = rows.withColumns({**_claims(group_names), "evidence": or_empty("evidence")})
-
+    claims = materialize(read_claims(dated, group_names, tolerance), "claims")
+    first_month = F.lit(claims.agg(F.min("month")).first()[0]).cast("date")
+    facts = union_all(_facts(marts, first_month)).where(F.col("month") >= first_month)
+    asked = facts.join(claims.select(*_FACT).distinct(), _FACT, "semi")
+    truths = materialize(asked.groupBy(*_FACT).agg(F.collect_set("value").alias("truths")), "truths")
+
+    # A month without budgets has exceeded none.
+    candidates = F.coalesce("truths", F.when(F.col("measure") == "budgets exceeded", F.lit([0.0])), F.array())
+    holds = F.exists(candidates, lambda true: F.abs(true - F.col("value")) <= F.col("margin") + _FLOAT_ERROR)
+    unread, text, place = F.col("measure").isNull(), F.col("text"), [F.col("place")]
+    findings = (
+        lookup_join(claims, truths, _FACT, spread_by="insight_id", how="left")
+        .groupBy("insight_id")
+        .agg(
+            F.count("*").cast("int").alias("claim_count"),
+            F.array_distinct(ordered_list(text, place, where=~unread & ~holds)).alias("unsupported_claims"),
+            F.array_distinct(ordered_list(text, place, where=unread)).alias("unread_figures"),
+        )
+    )
     verdict = (
         F.when(~F.col("known_user_id"), "unknown_user")
-        .when(F.size("unsupported_claims") > 0, "unsupported")
+        .when(F.array_size("unsupported_claims") > 0, "unsupported")
+        .when(F.array_size("unread_figures") > 0, "unverified")
         .when(F.col("claim_count") > 0, "supported")
         .otherwise("no_claims")
     )
-    return _with_unsupported_claims(claimed, tolerance).select(
+    rows = mark_known(dated, {"user_id": marts["dim_user"].select("user_id")}, spread_by="insight_id")
+    return rows.join(findings, "insight_id", "left").select(
         "insight_id",
         "user_id",
         "insight_type",
         F.col("month").alias("audited_month"),
         verdict.alias("verdict"),
-        "claim_count",
-        "unsupported_claims",
-    )
-
-
-def _claims(group_names: Sequence[str]) -> dict[str, Column]:
-    """The distinct claims of an insight by kind, each as text."""
-    names = "|".join(map(re.escape, sorted(group_names, key=len, reverse=True))) or "(?!)"
-    any_group = rf"(?<!\p{{L}})(?:{names})(?!\p{{L}})"
-
-    def found(text: Column, pattern: str) -> Column:
-        return F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 0))
-
-    def statements(sentence: Column) -> Column:
-        about = F.array_append(found(sentence, any_group), F.when(sentence.rlike(_ABOUT_NET_WORTH), _NET_WORTH))
-        said = [F.when(sentence.rlike(pattern), verb) for verb, pattern in _STATEMENTS.items()]
-        subjects, verbs = F.array_compact(about), F.array_compact(F.array(*said))
-        is_plain = (F.size(verbs) == 1) & (F.size(subjects) == 1) & ~sentence.rlike(_NOT_A_STATEMENT)
-        return F.when(is_plain, F.concat_ws(" ", subjects, verbs))
-
-    text = F.concat_ws("\n", "title", "body")
-    sentences = F.array_distinct(F.split(text, r"[.!?;]\s|\n"))
-    return {
-        "amounts": found(text, _AMOUNT),
-        "percents": found(text, _PERCENT),
-        "groups": found(text, any_group),
-        "statements": F.array_distinct(F.array_compact(F.transform(sentences, statements))),
-    }
-
-
-def _with_unsupported_claims(claimed: DataFrame, tolerance: float) -> DataFrame:
-    def far_from_all(kind: str) -> Column:
-        def is_far(claim: Column) -> Column:
-            gaps = F.transform(
-                f"true_{kind}",
-                lambda true: F.abs(claim["value"] - true) - F.greatest(true * tolerance, F.lit(0.5)),
-            )
-            return F.coalesce(F.array_min(gaps) > 0, F.lit(True))
-
-        read = F.transform(kind, lambda text: F.struct(text.alias("text"), _value(text).alias("value")))
-        return F.filter(read, is_far)["text"]
-
-    relevant = F.filter("evidence", lambda item: item["group"].isNull() | F.array_contains("groups", item["group"]))
-    figures = {f"true_{kind}": F.flatten(relevant[kind]) for kind in ("amounts", "percents")}
-    unsupported = F.concat(
-        far_from_all("amounts"),
-        far_from_all("percents"),
-        F.array_except("groups", "evidence.group"),
-        F.array_except("statements", F.flatten("evidence.statements")),
+        F.zeroifnull("claim_count").alias("claim_count"),
+        *[or_empty(name).alias(name) for name in ("unsupported_claims", "unread_figures")],
     )
-    claim_count = F.size(F.concat("amounts", "percents", "groups", "statements"))
-    return claimed.withColumns(figures).withColumns({"claim_count": claim_count, "unsupported_claims": unsupported})
-
 
-def _value(figure: Column) -> Column:
-    number = F.regexp_replace(figure, "[^0-9.]", "").cast("double")
-    return F.when(figure.endswith("k"), number * 1_000).otherwise(number)
 
-
-def _evidence(marts: Tables, first_month: Column) -> list[DataFrame]:
+def _facts(marts: Tables, first_month: Column) -> list[DataFrame]:
     """What each mart knows about a user's month. The taxonomy bounds the rows per user and month."""
-    names = marts["dim_category"].select(F.col("category_id").alias("group_id"), "group_name")
-    budgets = lookup_join(marts["budget_variance"], names, ["group_id"], spread_by="budget_id")
-    pct_of_limit, pct_of_peer = F.col("pct_of_limit"), F.col("pct_of_peer")
+    pct_of_peer = F.col("pct_of_peer")
+    peers = {
+        "amount": [F.col("peer_avg_spend")],
+        "percent": [pct_of_peer],
+        "amount of change": [F.col("spend_vs_peer")],
+        "percent of change": [pct_of_peer - 100],
+    }
     return [
-        _cashflow_evidence(marts["monthly_cashflow"]),
-        _spending_evidence(marts["monthly_spending"].where(F.col("txn_month") >= F.add_months(first_month, -1))),
-        _net_worth_evidence(marts["net_worth_monthly"]),
-        _as_evidence(
-            marts["peer_comparison"],
-            "txn_month",
-            amounts=[F.col("peer_avg_spend"), F.col("spend_vs_peer")],
-            percents=[pct_of_peer, pct_of_peer - 100],
-        ),
-        _as_evidence(
-            budgets.dropna(subset="group_name"),
-            "period_month",
-            amounts=[F.col("limit_amount"), F.col("variance")],
-            percents=[pct_of_limit, pct_of_limit - 100],
-            holds={"is over budget": F.col("over_budget")},
-        ),
+        _cashflow_facts(marts["monthly_cashflow"]),
+        *_spending_facts(marts["monthly_spending"].where(F.col("txn_month") >= F.add_months(first_month, -1))),
+        *_budget_facts(marts["budget_variance"], marts["dim_category"]),
+        _net_worth_facts(marts["net_worth_monthly"]),
+        _as_facts(marts["peer_comparison"], "txn_month", {"peer spend": peers}),
     ]
 
 
-def _cashflow_evidence(cashflow: DataFrame) -> DataFrame:
+def _cashflow_facts(cashflow: DataFrame) -> DataFrame:
     timeline = Window.partitionBy("user_id").orderBy("txn_month")
     income, spend, net = F.col("total_income"), F.col("total_spend"), F.col("net_cashflow")
-    earlier = [F.lag(spend, back).over(timeline) for back in range(1, RECENT_ROWS)]
-    previous, usual = earlier[0], F.avg(spend).over(timeline.rowsBetween(1 - RECENT_ROWS, -1))
-    shares = [(spend - previous, previous), (spend - usual, usual), (spend, income), (net, income)]
-    return _as_evidence(
-        cashflow,
-        "txn_month",
-        amounts=[income, spend, net, usual, spend - previous, spend - usual, *earlier],
-        percents=[_percent(part, whole) for part, whole in shares],
-    )
+    usual = F.avg(spend).over(timeline.rowsBetween(1 - RECENT_ROWS, -1))
+    measures = {
+        "income": _compared(income, F.lag(income).over(timeline)),
+        "spend": _compared(spend, F.lag(spend).over(timeline), usual) | {"percent": [_percent(spend, income)]},
+        "net cashflow": _compared(net, F.lag(net).over(timeline)) | {"percent": [_percent(net, income)]},
+    }
+    return _as_facts(cashflow, "txn_month", measures)
 
 
-def _spending_evidence(spending: DataFrame) -> DataFrame:
+def _spending_facts(spending: DataFrame) -> list[DataFrame]:
     """Each row also counts as the next month's previous spend, so a group that fell to nothing is known."""
-    spend, previous = F.col("spend"), F.col("previous")
+    spend, month = F.col("spend"), Window.partitionBy("user_id", "txn_month")
     totals = [F.sum(F.when(F.col("age") == age, F.col("total_spend")).otherwise(0)) for age in (0, 1)]
     compared = (
         spending.withColumn("age", F.explode(F.lit([0, 1])))
-        .groupBy("user_id", F.add_months("txn_month", "age").alias("txn_month"), "group_name")
+        .groupBy("user_id", F.add_months("txn_month", "age").alias("txn_month"), "group_id", "group_name")
         .agg(totals[0].alias("spend"), totals[1].alias("previous"))
-        .withColumn("whole", F.sum(spend).over(Window.partitionBy("user_id", "txn_month")))
-    )
-    return _as_evidence(
-        compared.dropna(subset="group_name"),
-        "txn_month",
-        amounts=[spend, previous, spend - previous],
-        percents=[_percent(spend - previous, previous), _percent(spend, F.col("whole"))],
-        holds={"rose": spend > previous, "fell": spend < previous},
     )
+    forms = _compared(spend, F.col("previous")) | {
+        "percent": [_percent(spend, F.sum(spend).over(month))],
+        "is largest": _true_if((spend > 0) & (spend == F.max(spend).over(month))),
+        "is known": _true_if(F.lit(True)),
+    }
+    tops = spending.groupBy("user_id", "txn_month").agg(F.max("total_spend").alias("spend"))
+    return [
+        _as_facts(compared, "txn_month", {"spend": forms}),
+        _as_facts(tops, "txn_month", {"top spend": {"amount": [spend]}}),
+    ]
+
+
+def _budget_facts(variance: DataFrame, dim_category: DataFrame) -> list[DataFrame]:
+    named = variance.join(dim_category.select(F.col("category_id").alias("group_id"), "group_name"), "group_id")
+    exceeded, used = F.col("over_budget"), F.col("pct_of_limit")
+    statements = {"is over budget": exceeded, "is within budget": ~exceeded, "is known": F.lit(True)}
+    measures = {
+        "spend": {form: _true_if(holds) for form, holds in statements.items()},
+        "budget": {
+            "amount": [F.col("limit_amount")],
+            "percent": [used],
+            "amount of change": [F.col("variance")],
+            "percent of change": [used - 100],
+        },
+    }
+    counts = variance.groupBy("user_id", "period_month").agg(F.count_if(exceeded).alias("exceeded"))
+    return [
+        _as_facts(named, "period_month", measures),
+        _as_facts(counts, "period_month", {"budgets exceeded": {"amount": [F.col("exceeded")]}}),
+    ]
 
 
-def _net_worth_evidence(net_worth: DataFrame) -> DataFrame:
+def _net_worth_facts(net_worth: DataFrame) -> DataFrame:
     timeline = Window.partitionBy("user_id").orderBy("balance_month")
-    worth = F.col("net_worth")
-    previous, oldest = (F.lag(worth, back).over(timeline) for back in (1, RECENT_ROWS - 1))
-    return _as_evidence(
-        net_worth,
-        "balance_month",
-        amounts=[worth, previous, oldest, worth - previous, worth - oldest],
-        percents=[_percent(worth - previous, previous), _percent(worth - oldest, oldest)],
-        holds={"rose": worth > F.least(previous, oldest), "fell": worth < F.greatest(previous, oldest)},
-    )
+    earlier = [F.lag("net_worth", back).over(timeline) for back in (1, RECENT_ROWS - 1)]
+    return _as_facts(net_worth, "balance_month", {"net worth": _compared(F.col("net_worth"), *earlier)})
 
 
-def _as_evidence(
-    rows: DataFrame,
-    month: str,
-    amounts: Sequence[Column],
-    percents: Sequence[Column],
-    holds: Mapping[str, Column] | None = None,
-) -> DataFrame:
-    """Figures lose their sign, since prose carries it in words."""
-    group = F.col("group_name") if "group_name" in rows.columns else F.lit(None).cast("string")
-    subject = F.coalesce(group, F.lit(_NET_WORTH))
-    true = [F.when(holding, F.concat(subject, F.lit(f" {verb}"))) for verb, holding in (holds or {}).items()]
-    evidence = F.struct(
-        group.alias("group"),
-        F.array(*[F.abs(figure.cast("double")) for figure in amounts]).alias("amounts"),
-        F.array(*[F.abs(figure.cast("double")) for figure in percents]).alias("percents"),
-        F.array(*true).cast("array<string>").alias("statements"),
-    )
-    return rows.select("user_id", F.col(month).alias("month"), evidence.alias("evidence"))
+def _compared(now: Column, *earlier: Column) -> dict[str, list[Column]]:
+    """A figure, and how it has moved against any of some earlier ones."""
+    return {
+        "amount": [now],
+        "amount of change": [now - then for then in earlier],
+        "percent of change": [_percent(now - then, F.abs(then)) for then in earlier],
+        "rose": _true_if(now > F.array_min(F.array(*earlier))),
+        "fell": _true_if(now < F.array_max(F.array(*earlier))),
+    }
+
+
+def _true_if(condition: Column) -> list[Column]:
+    """A statement claims the value 0, so it is supported where this fact exists."""
+    return [F.when(condition, 0)]
+
+
+def _as_facts(rows: DataFrame, month: str, measures: Mapping[str, Mapping[str, Sequence[Column]]]) -> DataFrame:
+    """One row for each value that is not null; rows with a ``group_name`` give facts about that group."""
+    facts = [
+        F.struct(F.lit(measure).alias("measure"), F.lit(form).alias("form"), value.cast("double").alias("value"))
+        for measure, forms in measures.items()
+        for form, values in forms.items()
+        for value in values
+    ]
+    group = F.upper("group_name") if "group_name" in rows.columns else F.lit("")
+    listed = rows.select("user_id", F.col(month).alias("month"), group.alias("group"), F.array(*facts).alias("facts"))
+    return listed.select("user_id", "month", "group", F.inline("facts")).dropna(subset="value")
 
 
 def _percent(part: Column, whole: Column) -> Column:

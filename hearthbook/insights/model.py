@@ -1,5 +1,6 @@
 """Calling the caller's language model from Spark tasks: the one step of the insight path in Python."""
 
+import math
 import sys
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -53,14 +54,20 @@ class Model(NamedTuple):
     """A language model, and how hard to press it.
 
     ``complete`` returns a :class:`Reply` or raises; an exception's ``status_code``, which most HTTP
-    clients set, tells a rate limit from other errors. At most ``tasks`` x ``calls_per_task`` calls are
-    under way at once. Without ``tasks``, the requests keep the partitions they have.
+    clients set, tells a rate limit from other errors. A task serves about ``requests_per_task`` requests, which
+    is also what its loss can cost, on ``calls_per_task`` threads; use 1 if ``complete`` is not thread-safe.
+    ``tasks`` limits the calls under way to ``tasks`` x ``calls_per_task``.
     """
 
     name: str
     complete: Callable[[Request], Reply]
-    calls_per_task: int = 1
+    calls_per_task: int = 4
     tasks: int | None = None
+    requests_per_task: int = 250
+
+    def tasks_for(self, requests: int) -> int:
+        needed = max(math.ceil(requests / self.requests_per_task), 1)
+        return min(needed, self.tasks or needed)
 
 
 def text_reply(text: str, model: str, input_tokens: int | None = None, output_tokens: int | None = None) -> Reply:
@@ -74,14 +81,15 @@ def _recorded_reply(request: Request) -> Reply:
 
 
 # Answers each request with the reply in its ``recorded`` column, to reprocess past calls at no cost.
-REPLAY = Model("recorded", _recorded_reply)
+REPLAY = Model("recorded", _recorded_reply, calls_per_task=1)
 
 
 def ask_model(requests: DataFrame, model: Model, reply_schema: dict | None = None) -> DataFrame:
     """Replace each row's ``prompt`` by the reply columns and ``error``. A null prompt is not sent.
 
     A failed call marks its own row and nothing else. Every action on the result calls the model
-    again, as does a retried task, so write the result once and work from what was written.
+    again, as does a retried task, so write the result once and work from what was written. The requests are
+    counted in order to spread them, so pass stored ones.
     """
     reply_columns = StructType.fromDDL(ddl("model_calls", REPLY_COLUMNS) + ", error string")
     reply_type = to_arrow_type(reply_columns)
@@ -104,5 +112,5 @@ def ask_model(requests: DataFrame, model: Model, reply_schema: dict | None = Non
                 kept = batch.drop_columns("prompt")
                 yield pa.record_batch(kept.columns + replies.flatten(), kept.column_names + reply_columns.names)
 
-    spread = requests.repartition(model.tasks) if model.tasks else requests
+    spread = requests.repartition(model.tasks_for(requests.count()))
     return spread.mapInArrow(call_all, StructType([*requests.drop("prompt").schema, *reply_columns]))

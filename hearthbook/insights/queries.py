@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthbook.insights import chat, freshness, grounding, prompts, replies
-from hearthbook.insights.log import INSIGHT_COLUMNS, InsightLog
+from hearthbook.insights.log import InsightLog
 from hearthbook.insights.model import REPLAY, REPLY_COLUMNS, Model
 from hearthbook.insights.runs import InsightRun
 from hearthbook.marts.live import LiveMarts
+from hearthbook.marts.warehouse import Warehouse, sql_name
 from hearthbook.sources.schemas import INSIGHT_TYPES
 from hearthbook.sources.scratch import scratch_folder
 from hearthbook.sources.tables import SourceFolder, Tables
@@ -22,9 +23,11 @@ def distinct_calls(sources: Tables, *call_types: str) -> DataFrame:
     return sources["model_calls"].where(F.col("call_type").isin(*call_types)).dropDuplicates(["call_id"])
 
 
-def insights_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The insight log as a dashboard reads it."""
-    return SourceFolder(spark, data_dir)["insights"].select(*INSIGHT_COLUMNS)
+def insights_view(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
+    """Publish the live view of the log at ``log_dir``, or else of the folder's insights, and read through it."""
+    query = InsightLog(spark, log_dir).query() if log_dir else SourceFolder(spark, data_dir).query("insights")
+    Warehouse(spark, scratch_folder(spark, "warehouse")).publish_insights(query)
+    return spark.table(sql_name("insights_view"))
 
 
 def insight_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,3 +103,9 @@ def insight_grounding_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored insight with the figures and claims that the user's own data does not support."""
     marts = LiveMarts.from_folder(spark, data_dir)
     return grounding.audit_insights(marts.sources["insights"], marts.finance_marts())
+
+
+def draft_grounding_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same audit for the drafts, so that one with an invented figure is stopped before it is stored."""
+    marts = LiveMarts.from_folder(spark, data_dir)
+    return grounding.audit_insights(marts.sources["insight_drafts"], marts.finance_marts())

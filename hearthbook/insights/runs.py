@@ -1,5 +1,6 @@
 """Insight runs: prompt, call, validate and store, in a way that can be stopped and picked up again."""
 
+import math
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
@@ -14,8 +15,9 @@ from hearthbook.insights.prompts import Templates, with_insight_prompt
 from hearthbook.insights.replies import daily_usage, with_parsed_insight
 from hearthbook.marts.serving import UnknownUser
 from hearthbook.operators.lookup import lookup_join
-from hearthbook.sources.published import TableSet
+from hearthbook.sources.published import Layout, TableSet
 from hearthbook.sources.schemas import INSIGHT_TYPES
+from hearthbook.sources.scratch import materialize
 
 _CALLS = "calls"
 _REQUEST_COLUMNS = ("request_id", "user_id", "insight_type")
@@ -29,9 +31,9 @@ class InsightFailed(RuntimeError):
         self.status = status
 
 
-def installment_of(installments: int) -> Column:
-    """The installment, from 0, in which a run serves a user."""
-    return F.pmod(F.xxhash64("user_id"), F.lit(installments))
+def installment_of(request_id: str, installments: int) -> Column:
+    """The installment, from 0, in which a run serves a request. A run for all users has their ids as request ids."""
+    return F.pmod(F.xxhash64(request_id), F.lit(installments))
 
 
 @dataclass(frozen=True)
@@ -52,26 +54,27 @@ class InsightRun:
     def __post_init__(self):
         checked_run_id(self.run_id)
 
-    def write_for_all(self, context: DataFrame, insight_type: str, installments: int = 1) -> int:
+    def write_for_all(self, context: DataFrame, insight_type: str, installments: int | None = None) -> int:
         """Write an insight for every context row, and return how many this call stored."""
         return sum(self.in_installments(context, insight_type, installments))
 
-    def in_installments(self, context: DataFrame, insight_type: str, installments: int) -> Iterator[int]:
-        """:meth:`write_for_all`, a share of the users at a time. A stop loses one share's calls at most."""
+    def in_installments(self, context: DataFrame, insight_type: str, installments: int | None = None) -> Iterator[int]:
+        """:meth:`write_for_all`, a share of the users at a time. A stop loses one share's calls at most.
+
+        By default a share is what the model's tasks, or else the cluster's cores, serve in one go.
+        """
         if insight_type not in INSIGHT_TYPES:
             raise ValueError(f"the insight type is one of {INSIGHT_TYPES}, not {insight_type!r}")
         requests = context.withColumns({"request_id": F.col("user_id"), "insight_type": F.lit(insight_type)})
-        for number in range(installments):
-            share = requests.where(installment_of(installments) == number) if installments > 1 else requests
-            yield self._serve(share, purpose=insight_type)
+        yield from self._serve(requests, insight_type, installments)
 
     def write_requested(self, requests: DataFrame, context: DataFrame) -> int:
         """Serve rows of ``request_id``, ``user_id`` and ``insight_type``; the model also sees other columns.
 
         A request for a user without a context row is not sent, and has no row in :meth:`outcomes`.
         """
-        grounded = lookup_join(requests, context, ["user_id"], spread_by="request_id")
-        return self._serve(grounded, purpose="requested", extras=requests.drop(*_REQUEST_COLUMNS).columns)
+        grounded = lookup_join(requests, materialize(context, "context"), ["user_id"], spread_by="request_id")
+        return sum(self._serve(grounded, "requested", extras=requests.drop(*_REQUEST_COLUMNS).columns))
 
     def write_for_user(self, context: DataFrame, user_id: int, insight_type: str) -> int:
         """Write one user's insight and return its id. Raises ``UnknownUser`` or ``InsightFailed``."""
@@ -99,25 +102,52 @@ class InsightRun:
         stored = self.log.stored_by(self.run_id).drop("user_id")
         return last.join(stored, "request_id", "left").withColumn("status", status)
 
-    def _serve(self, grounded: DataFrame, purpose: str, extras: Sequence[str] = ()) -> int:
+    def failed_throughout(self) -> bool:
+        """Whether the model was asked and not one reply was usable."""
+        return not self.calls().isEmpty() and self.calls().where("status = 'ok'").isEmpty()
+
+    def _serve(
+        self, grounded: DataFrame, purpose: str, installments: int | None = None, extras: Sequence[str] = ()
+    ) -> Iterator[int]:
         records = self._records()
         if records.notes.setdefault("purpose", purpose) != purpose:
             raise ValueError(f"run {self.run_id} writes {records.notes['purpose']} insights, not {purpose} ones")
         if _CALLS in records:
-            grounded = grounded.join(records[_CALLS].where("status = 'ok'"), "request_id", "anti")
+            usable = records[_CALLS].where("status = 'ok'")
+            if left_over := self.log.append(usable, self.created_at, self.run_id):
+                yield left_over
+            grounded = grounded.join(usable, "request_id", "anti")
         prompts = with_insight_prompt(grounded, self.templates).select(
             *_REQUEST_COLUMNS, *extras, F.col("latest_month").alias("period_month"), "prompt"
         )
-        calls = with_parsed_insight(ask_model(prompts, self.model, INSIGHT_SCHEMA).drop(*extras))
+        for share in self._shares(materialize(prompts, "prompts"), installments):
+            replies = ask_model(share, self.model, INSIGHT_SCHEMA).drop(*extras)
+            calls = self._record(records, with_parsed_insight(replies))
+            yield self.log.append(calls.where("status = 'ok'"), self.created_at, self.run_id, all_new=True)
+
+    def _shares(self, prompts: DataFrame, installments: int | None) -> Iterator[DataFrame]:
+        if installments is None:
+            tasks = self.model.tasks or self.log.spark.sparkContext.defaultParallelism
+            installments = math.ceil(prompts.count() / (tasks * self.model.requests_per_task))
+        if installments <= 1:
+            yield prompts
+            return
+        numbered = prompts.withColumn("installment", installment_of("request_id", installments))
+        numbered = materialize(numbered.repartitionByRange("installment").sortWithinPartitions("installment"), "shares")
+        for number in range(installments):
+            yield numbered.where(F.col("installment") == number).drop("installment")
+
+    def _record(self, records: TableSet, calls: DataFrame) -> DataFrame:
+        """Make the calls by writing them down, and return them as written."""
         noted = {
             "attempt": F.lit(records.version + 1),
             "requested_at": F.lit(self.created_at),
             "model": F.coalesce("model", F.lit(self.model.name)),
             "blocks": F.when(F.col("status") != "ok", F.col("blocks")),
         }
-        records.append(_CALLS, calls.withColumns(noted))
+        written = records.append(_CALLS, calls.withColumns(noted), Layout(F.col("attempt")))
         records.publish()
-        return self.log.append(records[_CALLS].where("status = 'ok'"), self.created_at, self.run_id)
+        return written
 
     def _records(self) -> TableSet:
         return TableSet(self.log.spark, f"{self.log.location}/runs/{self.run_id}")

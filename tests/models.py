@@ -42,3 +42,4 @@ def calls_per_user(trail: Path) -> dict[int, int]:
 
 
 ECHO = echo_model()
+OVERLOADED = echo_model(faults=dict.fromkeys(range(1, 6), TooManyRequests()))

@@ -1,17 +1,19 @@
 """Every question, reply and insight text here is made up for the test."""
 
 import json
+from collections import Counter
 from datetime import date
 from decimal import Decimal
 from random import Random
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from hearthbook.insights import chat, prompts, queries, sql
 from hearthbook.insights.grounding import audit_insights
 from hearthbook.insights.log import InsightLog, InvalidInsights
-from hearthbook.insights.model import GROUNDING, Reply, text_reply
+from hearthbook.insights.model import GROUNDING, Model, Reply, text_reply
 from hearthbook.insights.replies import with_parsed_insight
 from hearthbook.insights.runs import InsightFailed, InsightRun
 from hearthbook.marts.live import LiveMarts
@@ -24,6 +26,18 @@ from tests.models import ECHO, TooManyRequests, calls_per_user, echo_model
 from tests.support import Stopped, assert_matches_sql, by_key, records, run_sql, source_frame, stopping, utc
 
 NOW = utc("2026-06-01")
+SHOWN = {
+    "monthly": """user_id income_band latest_month last_month_income last_month_spend last_month_net top_category
+        top_category_spend over_budget_count over_budget_categories net_worth_latest net_worth_6m_change
+        peer_avg_spend pct_of_peer monthly_spend_6m category_breakdown""",
+    "anomaly": """user_id last_month_spend over_budget_count over_budget_categories peer_avg_spend pct_of_peer
+        monthly_spend_6m category_breakdown""",
+    "recommendation": """user_id last_month_income last_month_spend over_budget_count over_budget_categories
+        category_breakdown""",
+    "chat": """user_id latest_month last_month_income last_month_spend last_month_net top_category top_category_spend
+        over_budget_count over_budget_categories net_worth_latest net_worth_6m_change pct_of_peer monthly_spend_6m
+        category_breakdown""",
+}
 STATEMENTS = {
     queries.insights_view: sql.INSIGHT_LOG,
     queries.validate_questions: sql.VALIDATED_QUESTIONS,
@@ -58,7 +72,7 @@ def as_json(value: object) -> str:
 
 
 def expected_facts(row: dict, kind: str) -> str:
-    shown = {name: value for name, value in row.items() if name in prompts.FIELDS[kind]}
+    shown = {name: value for name, value in row.items() if name in SHOWN[kind].split()}
     return "\n".join(f"{name}: {as_json(value) if isinstance(value, list) else value}" for name, value in shown.items())
 
 
@@ -203,6 +217,39 @@ def test_replies_received_before_a_stop_are_not_paid_for_again(context, log, tmp
     assert set(calls_per_user(tmp_path).values()) == {1}
 
 
+def test_calls_are_spread_and_saved_by_their_number_without_being_asked_to(spark, context, log):
+    def name_the_task(request):
+        return text_reply(json.dumps({"title": str(TaskContext.get().taskAttemptId()), "body": ""}), "m")
+
+    model = Model("m", name_the_task)
+    size = 2 * spark.sparkContext.defaultParallelism * model.requests_per_task
+    crowd = context.where("user_id = 1").withColumn("user_id", F.explode(F.expr(f"sequence(1L, {size}L)"))).coalesce(1)
+    run = InsightRun(log, model)
+    saved = list(run.in_installments(crowd, "monthly"))
+    assert len(saved) == 2 and sum(saved) == size
+    questions = crowd.selectExpr("user_id AS call_id", "user_id", "'Why?' AS question")
+    answers = chat.answer_questions(questions, crowd, model)
+    for replies in (run.outcomes().select("title"), answers.select("answer")):
+        assert max(Counter(replies.collect()).values()) <= 1.1 * model.requests_per_task
+
+
+def test_a_single_question_is_answered_or_raises_its_own_error(context):
+    model = echo_model(faults={2: TooManyRequests(), 3: KeyError("bug")})
+    assert "Question: Why?" in chat.answer_question(context, 1, "Why?", model)
+    failures = {
+        (1, ""): chat.InvalidQuestion,
+        (0, "Why?"): chat.InvalidQuestion,
+        (None, "Why?"): chat.InvalidQuestion,
+        (999, "Why?"): UnknownUser,
+        (2, "Why?"): chat.RateLimited,
+        (3, "Why?"): chat.ModelFailed,
+    }
+    for request, failure in failures.items():
+        with pytest.raises(failure) as raised:
+            chat.answer_question(context, *request, model)
+        assert raised.type is failure
+
+
 def test_a_single_user_run_raises_that_users_failure(context, log):
     model = echo_model(faults={2: TooManyRequests()})
     insight_id = InsightRun(log, model).write_for_user(context, 1, "recommendation")
@@ -239,6 +286,27 @@ def test_the_audit_tells_true_claims_from_invented_ones(spark, household_dir):
         (5, MAY, "Calm. " * 5_000 + "Your savings grew by $9.", "unsupported", ["$9", "net worth rose"]),
         (1, MAY, "Foodies rejoice: a calm month in 2026.", "no_claims", []),
         (999, MAY, "You spent $1.", "unknown_user", ["$1"]),
+        (1, MAY, "You spent 4321.00 this month.", "unsupported", ["4321.00"]),
+        (1, MAY, "You spent 180.01 this month.", "unsupported", ["180.01"]),
+        (1, MAY, "You spent 180.00 in the month from 2026-05-01.", "supported", []),
+        (1, MAY, "You spent 4,321 USD on Food.", "unsupported", ["4,321 USD"]),
+        (1, MAY, "YOU SPENT 90 USD ON FOOD.", "supported", []),
+        (1, MAY, "You spent $180 million. You spent $180K.", "unsupported", ["$180 million", "$180K"]),
+        (1, MAY, "You spent $0.18K and earned $1 thousand.", "supported", []),
+        (1, MAY, "You earned $180 and spent $1,000.", "unsupported", ["$180", "$1,000"]),
+        (1, MAY, "Your net cashflow was -$820.", "unsupported", ["-$820"]),
+        (2, MAY, "Your net cashflow was −$157.51.", "supported", []),
+        (2, MAY, "On Food you spent 57.50, and on Housing about $99.", "supported", []),
+        (1, MAY, "Food and Housing are over budget.", "unsupported", ["Food is over budget", "Housing is over budget"]),
+        (1, MAY, "You exceeded 9 budgets.", "unsupported", ["9"]),
+        (2, MAY, "You exceeded 1 of your budgets.", "supported", []),
+        (2, MAY, "Nothing is over budget.", "unsupported", ["no budget is exceeded"]),
+        (1, MAY, "Wondering what you earned? It was 1000.00.", "supported", []),
+        (1, MAY, "You spent 106.7% of what similar households did.", "supported", []),
+        (1, MAY, "last_month_net: 820.00\npct_of_peer: 106.7\nnet_worth_6m_change: 450.00", "supported", []),
+        (1, MAY, "last_month_spend: 820.00\nover_budget_count: 0", "unsupported", ["820.00"]),
+        (1, MAY, "You spent $180. Reference 4711.", "unverified", []),
+        (1, MAY, "Food: １２３４.", "unverified", []),
     ]
     rows = [(n, case[0], "monthly", case[1], "", case[2], "m", utc("2026-05-20")) for n, case in enumerate(cases)]
     marts = LiveMarts.from_folder(spark, household_dir).finance_marts()
