@@ -1,4 +1,4 @@
-"""The command line: one subcommand per job. The exit status is 1 when a check or a load fails."""
+"""The command line: one subcommand per job. The exit status is 1 when a check, a load or every model call fails."""
 
 import argparse
 import importlib
@@ -27,8 +27,8 @@ from hearthbook.quality.suites import SOURCE_CHECKS
 from hearthbook.session import build_session
 from hearthbook.sources.database import Database, mount_database
 from hearthbook.sources.published import TableSet
-from hearthbook.sources.schemas import CORE_TABLES, INSIGHT_TYPES, ddl
-from hearthbook.sources.tables import CombinedSources, MissingTable, SchemaMismatch, SourceFolder, Tables, read_folders
+from hearthbook.sources.schemas import CORE_TABLES, INSIGHT_TYPES
+from hearthbook.sources.tables import CombinedSources, MissingTable, SchemaMismatch, SourceFolder, Tables
 from hearthbook.streaming import budget_alerts, service_metrics, trace_store, transactions
 from hearthbook.streaming.runner import read_arrivals
 
@@ -50,6 +50,8 @@ USER_READS = {
     "net-worth": (serving.net_worth_series, ["net_worth_monthly"]),
     "peers": (serving.latest_peer_comparison, ["peer_comparison"]),
 }
+_REFUSALS = (MissingTable, SchemaMismatch, serving.UnknownUser, InsightFailed, chat.InvalidQuestion, chat.ModelFailed)
+_NO_USABLE_REPLY = "the model gave no usable reply"
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -58,7 +60,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("hearthbook").setLevel(logging.INFO)
     try:
         problems = options.job(spark or build_session(), options) or []
-    except (MissingTable, SchemaMismatch, serving.UnknownUser, InsightFailed) as error:
+    except _REFUSALS as error:
         problems = [error]
     for problem in problems:
         print(f"failed: {problem}", file=sys.stderr)
@@ -97,30 +99,35 @@ def _merge_feed(spark: SparkSession, options: Options) -> None:
 
 def _refresh(spark: SparkSession, options: Options) -> Problems:
     """Rebuild and check the whole warehouse."""
-    refresh = refresh_marts(_sources(spark, options), Warehouse(spark, options.target))
+    warehouse = Warehouse(spark, options.target)
+    if options.catalog is not None:
+        warehouse.use_catalog(options.catalog).attach()
+    log = InsightLog(spark, options.log) if options.log else None
+    refresh = refresh_marts(_sources(spark, options), warehouse, log)
     refresh.to_frame(spark).show(truncate=False)
     return refresh.checks.failed
 
 
 def _refresh_spending(spark: SparkSession, options: Options) -> None:
-    """Apply the sources' feed to the spending mart as one batch."""
+    """Apply the new deliveries in the sources' feed to the spending mart."""
     sources, target = _sources(spark, options), TableSet(spark, options.target)
     incremental.start_spending(target, sources)
-    applied = incremental.apply_batch(target, sources, options.batch, sources["transaction_feed"])
-    print(f"batch {options.batch}: {'applied' if applied else 'applied before'}")
+    applied = incremental.apply_batch(target, sources, sources["transaction_feed"])
+    print("applied" if applied else "nothing new")
 
 
-def _insights(spark: SparkSession, options: Options) -> None:
+def _insights(spark: SparkSession, options: Options) -> Problems:
     """Write one insight for every user in the published context, or for one user."""
     run = InsightRun(InsightLog(spark, options.log), options.model, options.run_id)
     context = Warehouse(spark, options.warehouse)["user_context"]
     print(f"run {run.run_id}", flush=True)
     if options.user is not None:
         print(f"stored insight {run.write_for_user(context, options.user, options.type)}")
-        return
+        return None
     print(f"stored {run.write_for_all(context, options.type, options.installments)} insights")
     run.outcomes().groupBy("status").count().show()
     run.usage().show()
+    return [_NO_USABLE_REPLY] if run.failed_throughout() else None
 
 
 def _answer(spark: SparkSession, options: Options) -> None:
@@ -129,6 +136,12 @@ def _answer(spark: SparkSession, options: Options) -> None:
     _deliver(chat.answer_questions(spark.read.parquet(options.questions), context, options.model), options)
 
 
+def _ask(spark: SparkSession, options: Options) -> None:
+    """Answer one user's question from the published context."""
+    context = Warehouse(spark, options.warehouse)["user_context"]
+    print(chat.answer_question(context, options.user_id, options.question, options.model))
+
+
 def _nightly(spark: SparkSession, options: Options) -> Problems:
     """Merge the feed, rebuild the marts and write the monthly insights."""
     print(f"run {options.run_id}", flush=True)
@@ -136,7 +149,7 @@ def _nightly(spark: SparkSession, options: Options) -> Problems:
     night = run_nightly(spark, sources, options.target, options.model, options.run_id, options.installments)
     for stage in night.stages:
         print(json.dumps(stage._asdict()))
-    return night.refresh.checks.failed
+    return [*night.refresh.checks.failed, *[_NO_USABLE_REPLY] * (night.stages[-1].status == "failed")]
 
 
 def _stream(spark: SparkSession, options: Options) -> None:
@@ -176,12 +189,12 @@ def _sources(spark: SparkSession, options: Options) -> Tables:
     def opened(location: str) -> Tables:
         if location.startswith("jdbc:"):
             settings = json.loads(Path(options.jdbc_options).read_text()) if options.jdbc_options else {}
-            return mount_database(spark, Database(location, settings, options.jdbc_schema))
+            names = dict(pair.split("=", 1) for pair in options.jdbc_table)
+            return mount_database(spark, Database(location, settings, options.jdbc_schema, names, options.connections))
         published = TableSet(spark, location)
         return published if published.version else SourceFolder(spark, location)
 
-    no_insights_yet = {"insights": read_folders(spark, ddl("insights"))}
-    return CombinedSources(*map(opened, options.source), no_insights_yet)
+    return CombinedSources(*map(opened, options.source))
 
 
 def _deliver(rows: DataFrame, options: Options) -> None:
@@ -191,16 +204,18 @@ def _deliver(rows: DataFrame, options: Options) -> None:
         rows.show(truncate=40)
 
 
-_SOURCES = ["--source", "--jdbc-options", "--jdbc-schema"]
+_SOURCES = ["--source", "--jdbc-options", "--jdbc-schema", "--jdbc-table", "--connections"]
+# Each command's job and arguments. A question mark makes a required argument optional.
 _COMMANDS = {
     "load-taxonomy": (_load_taxonomy, ["--exports", "--target"]),
     "reload": (_reload, ["--exports", "--target"]),
     "check": (_check, _SOURCES),
     "merge-feed": (_merge_feed, [*_SOURCES, "--target"]),
-    "refresh": (_refresh, [*_SOURCES, "--target"]),
-    "refresh-spending": (_refresh_spending, [*_SOURCES, "--target", "--batch"]),
+    "refresh": (_refresh, [*_SOURCES, "--target", "--log?", "--catalog"]),
+    "refresh-spending": (_refresh_spending, [*_SOURCES, "--target"]),
     "insights": (_insights, ["--warehouse", "--log", "--model", "--type", "--user", "--run-id", "--installments"]),
     "answer": (_answer, ["--warehouse", "--questions", "--model", "--output"]),
+    "ask": (_ask, ["user_id", "question", "--warehouse", "--model"]),
     "nightly": (_nightly, [*_SOURCES, "--target", "--model", "--run-id", "--installments"]),
     "stream": (_stream, ["stream", "--inbox", *_SOURCES, "--target", "--every"]),
     "user": (_user, ["user_id", "read", "--warehouse"]),
@@ -214,22 +229,25 @@ _ARGUMENTS = {
     ),
     "--jdbc-options": dict(help="a JSON file of options for the connection, such as user and password"),
     "--jdbc-schema": dict(help="the database schema that holds the tables"),
+    "--jdbc-table": dict(action="append", default=[], help="a table's own name, as in bank_transactions=transactions"),
+    "--connections": dict(type=int, default=Database.connections, help="how many read a database table side by side"),
+    "--catalog": dict(nargs="?", const="", metavar="PREFIX", help="from now on, register <prefix><layer>.<name>"),
     "--exports": dict(required=True, help="a folder of <table>.csv files or folders"),
     "--target": dict(required=True, help="where to publish"),
     "--warehouse": dict(required=True, help="the target of a refresh"),
     "--log": dict(required=True, help="the insight log's location"),
     "--inbox": dict(required=True, help="the folder in which files arrive"),
     "--questions": dict(required=True, help="the questions' Parquet file or folder"),
-    "--batch": dict(required=True, help="the batch's name; one that was applied before is passed over"),
     "--model": dict(required=True, type=pkgutil.resolve_name, help="your Model, as package.module:NAME"),
     "--type": dict(choices=INSIGHT_TYPES, default="monthly"),
     "--user": dict(type=int, help="serve only this user"),
     "--run-id": dict(help="the id of a stopped run, to resume it"),
-    "--installments": dict(type=int, default=1, help="how many times a run saves its progress"),
+    "--installments": dict(type=int, help="how many times a run saves its progress; by default, as its size calls for"),
     "--every": dict(help="such as '30 seconds'; without it, stop once the inbox is worked off"),
     "--output": dict(help="a new folder for the result as Parquet; without it, show the first rows"),
     "stream": dict(choices=[*SPAN_STREAMS, *MONEY_STREAMS]),
     "user_id": dict(type=int),
+    "question": dict(),
     "read": dict(choices=list(USER_READS)),
     "query": dict(type=_named_query, help="<package>.<function>"),
     "folder": dict(help="a folder of <table>.parquet"),
@@ -242,6 +260,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, (job, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         for argument in arguments:
-            command.add_argument(argument, **_ARGUMENTS[argument])
+            flag = argument.removesuffix("?")
+            command.add_argument(flag, **_ARGUMENTS[flag] | ({} if flag == argument else {"required": False}))
         command.set_defaults(job=job, run_id=uuid.uuid4().hex)
     return parser

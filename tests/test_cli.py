@@ -3,7 +3,7 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
-from hearthbook.cli import main
+from hearthbook import cli
 from hearthbook.insights.log import InsightLog
 from hearthbook.sources.delimited import write_delimited
 from hearthbook.sources.published import TableSet
@@ -18,7 +18,7 @@ def run(spark, capsys):
     """Run a command line, and return its exit status and all that it printed."""
 
     def command(line: str) -> tuple[int, str]:
-        status = main(line.split(), spark)
+        status = cli.main(line.split(), spark)
         return status, "".join(capsys.readouterr())
 
     return command
@@ -29,7 +29,8 @@ def test_from_export_files_to_a_stored_insight(spark, run, household_dir, tmp_pa
         write_delimited(SourceFolder(spark, household_dir)[name], f"{tmp_path}/exports/{name}.csv")
     for load in ("load-taxonomy", "reload"):
         assert run(f"{load} --exports {tmp_path}/exports --target {tmp_path}/core")[0] == 0
-    assert run(f"refresh --source {tmp_path}/core --target {tmp_path}/warehouse")[0] == 0
+    served = f"--log {tmp_path}/log --catalog command_line_"
+    assert run(f"refresh --source {tmp_path}/core --target {tmp_path}/warehouse {served}")[0] == 0
 
     warehouse = f"--warehouse {tmp_path}/warehouse"
     assert json.loads(run(f"user 1 summary {warehouse}")[1])["last_month_net"] == "820.00"
@@ -38,11 +39,16 @@ def test_from_export_files_to_a_stored_insight(spark, run, household_dir, tmp_pa
     status, printed = run(f"insights {warehouse} --log {tmp_path}/log --model tests.models:ECHO --type anomaly")
     assert status == 0 and "stored 5 insights" in printed
     assert InsightLog(spark, f"{tmp_path}/log").insights().count() == 5
+    assert spark.newSession().table("command_line_ai_layer.insights_view").count() == 5
+    status, printed = run(f"insights {warehouse} --log {tmp_path}/log --model tests.models:OVERLOADED")
+    assert status == 1 and "no usable reply" in printed
 
     # The question is made up for the test.
     spark.sql("SELECT 1L AS call_id, 2L AS user_id, 'Why?' AS question").write.parquet(f"{tmp_path}/questions")
     status, printed = run(f"answer {warehouse} --questions {tmp_path}/questions --model tests.models:ECHO")
     assert status == 0 and "answered" in printed
+    assert "Question: Why?" in run(f"ask 2 Why? {warehouse} --model tests.models:ECHO")[1]
+    assert run(f"ask 0 Why? {warehouse} --model tests.models:ECHO") == (1, "failed: bad_user_id\n")
 
 
 def test_failed_checks_set_the_exit_status(run, awkward_dir):
@@ -57,18 +63,25 @@ def test_a_missing_table_is_named(run, tmp_path):
     assert run(f"refresh --source {tmp_path} --target {tmp_path}/warehouse") == (1, expected)
 
 
+def test_a_database_is_mounted_with_its_own_table_names(run, monkeypatch):
+    mounted = []
+    monkeypatch.setattr(cli, "mount_database", lambda spark, database: mounted.append(database) or {})
+    run("check --source jdbc:any --jdbc-schema core --jdbc-table bank_transactions=transactions --connections 3")
+    assert [(each.table_name("bank_transactions"), each.connections) for each in mounted] == [("core.transactions", 3)]
+
+
 def test_the_feed_is_merged_and_applied_once(run, awkward_dir, tmp_path):
     merges = [run(f"merge-feed --source {awkward_dir} --target {tmp_path}/ledger") for _ in range(2)]
     assert json.loads(merges[0][1]) == json.loads(merges[1][1]) and json.loads(merges[0][1])["quarantine"] > 0
-    batches = [run(f"refresh-spending --source {awkward_dir} --target {tmp_path}/mart --batch b") for _ in range(2)]
-    assert batches == [(0, "batch b: applied\n"), (0, "batch b: applied before\n")]
+    batches = [run(f"refresh-spending --source {awkward_dir} --target {tmp_path}/mart") for _ in range(2)]
+    assert batches == [(0, "applied\n"), (0, "nothing new\n")]
 
 
 def test_a_stream_works_off_its_inbox(spark, run, household_dir, tmp_path):
     (tmp_path / "inbox").mkdir()
     pq.write_table(arrow_table("bank_transactions", HOUSEHOLD["bank_transactions"]), tmp_path / "inbox/0.parquet")
     assert run(f"stream cashflow --inbox {tmp_path}/inbox --source {household_dir} --target {tmp_path}/live")[0] == 0
-    assert TableSet(spark, f"{tmp_path}/live").row_counts() == {"monthly_cashflow": 5}
+    assert TableSet(spark, f"{tmp_path}/live").row_counts() == {"cashflow_changes": 5}
 
 
 def test_any_query_runs_by_name(spark, run, household_dir, tmp_path):
