@@ -259,7 +259,8 @@ def _log_posterior(fit: Column, language: Column, temperature: float) -> Column:
 
 def _excess(fit: Column, language: Column, usual_bits: Sequence[float]) -> Column:
     usual = F.get(F.lit([float(bits) for bits in usual_bits]).cast("array<double>"), language)
-    return (F.try_divide(F.get(fit["bits"], language), usual) - 1) * F.sqrt(fit["length"] / (fit["length"] + _SHORT_TEXT))
+    certainty = F.sqrt(fit["length"] / (fit["length"] + _SHORT_TEXT))
+    return (F.try_divide(F.get(fit["bits"], language), usual) - 1) * certainty
 
 
 def _last_symbols(count: int) -> np.uint64:

@@ -93,7 +93,7 @@ def learn_quality(
         texts = _Texts(strings(encoded))
         return texts.measures(rules)[-1], *texts.sparse_rows()
 
-    sample = materialize(labelled_sample(docs, labels, "quality", max_rows).withColumn("text", utf8()), "quality-sample")
+    sample = materialize(labelled_sample(docs, labels, "quality", max_rows).withColumn("text", utf8()), "labelled")
     sizes = sample.groupBy("draw").agg(F.sum(F.octet_length("text")).alias("size")).toArrow().sort_by("draw")
     beyond = sizes["draw"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) > max_bytes]
     if len(beyond):
@@ -103,7 +103,8 @@ def learn_quality(
 
     rows = []
     for batch in examples.to_batches():
-        (buckets, bounds), (shares, _) = from_binary(batch["buckets"], np.int32), from_binary(batch["shares"], np.float32)
+        buckets, bounds = from_binary(batch["buckets"], np.int32)
+        shares, _ = from_binary(batch["shares"], np.float32)
         rows += zip(np.split(buckets, bounds[1:-1]), np.split(shares, bounds[1:-1])) if len(batch) else []
     order = np.argsort(examples["draw"].to_numpy())
     targets = examples["label"].to_numpy()[order]
@@ -129,8 +130,8 @@ def _fit(rows: Sequence[tuple[np.ndarray, np.ndarray]], targets: np.ndarray) ->
                 weights[buckets] = touched - _STEP * gradients / np.sqrt(seen)
                 bias_squares += errors**2
                 biases -= errors / np.sqrt(bias_squares)
-    margins = np.array([shares @ weights[buckets, fold] for (buckets, shares), fold in zip(rows, folds)]) + biases[folds]
-    slope, intercept = _platt(margins, targets)
+    margins = np.array([shares @ weights[buckets, fold] for (buckets, shares), fold in zip(rows, folds)])
+    slope, intercept = _platt(margins + biases[folds], targets)
     return QualityModel((slope * weights.mean(axis=1)).astype(np.float32), float(slope * biases.mean() + intercept))
 
 

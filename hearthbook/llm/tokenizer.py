@@ -29,7 +29,7 @@ _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 # How byte-level models spell bytes: printable ones as themselves, the others by the code points from 256 on.
 _UNPRINTABLE = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
 _BYTE_SYMBOLS = "".join(chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
-_PROBE = "It's  12.5 km, Élan.\nNext:\n\n line\tßo, ΟΔΟΣ. 語 x  y?! (z).\r\nend "
+_PROBE = "It's  12.5 km, Élan.\nNext:\n\n line\tßo, ΟΔΟΣ. 語 x\u00a0 y?! (z).\r\nend "
 
 
 @dataclass(frozen=True)

@@ -180,7 +180,7 @@ class _Words:
 
     def spell(self, words: np.ndarray) -> list[str]:
         lower = self._folded.tobytes().decode("utf-32-le")
-        return [lower[start:end] for start, end in zip(self.runs.starts[words].tolist(), self.runs.ends[words].tolist())]
+        return [lower[word] for word in map(slice, self.runs.starts[words].tolist(), self.runs.ends[words].tolist())]
 
 
 class _Vocabulary:

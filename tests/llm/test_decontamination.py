@@ -2,13 +2,11 @@ import random
 import re
 from collections import Counter
 
-import duckdb
-
 from hearthbook.llm import corpus, queries, sql
 from hearthbook.llm.decontamination import drop_contaminated, find_contamination
 from hearthbook.operators.compose import report_frame
 from tests.llm.texts import LONG_TEXT, LOWER_ASCII, ODD_ROWS, documents, with_clashes, words
-from tests.support import sample_dir
+from tests.support import assert_matches_sql, sample_dir
 
 BENCHMARK = "item_id long, text string"
 
@@ -43,12 +41,9 @@ def found_in(spark, docs, items) -> Counter:
 
 
 def test_the_sample_matches_its_sql(spark):
-    database = duckdb.connect()
-    for table in ("documents", "benchmark"):
-        database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{sample_dir('sf0.01')}/{table}.parquet'")
-    rows = sorted(map(tuple, queries.benchmark_overlap(spark, sample_dir("sf0.01")).collect()))
-    assert rows == sorted(database.sql(sql.BENCHMARK_OVERLAP).fetchall())
-    assert any(row[-1] for row in rows)
+    overlap = queries.benchmark_overlap(spark, sample_dir("sf0.01"))
+    assert_matches_sql(overlap, sample_dir("sf0.01"), sql.BENCHMARK_OVERLAP)
+    assert not overlap.where("contaminated").isEmpty()
 
 
 def test_no_window_is_missed_in_repetitive_texts_or_for_short_items(spark, as_if_huge, monkeypatch):

@@ -72,7 +72,7 @@ def test_estimates_are_unbiased_and_pass_pairs_at_the_threshold(bits):
     minhash = MinHash(shingle_words=1, bits=bits)
     for shared in (0, 50, 80):
         own = (100 - shared) // 2
-        texts = [" ".join(f"{pair}.{n}" for n in range(at, at + own + shared)) for pair in range(300) for at in (0, own)]
+        texts = [" ".join(f"{pair}.{at + n}" for n in range(own + shared)) for pair in range(300) for at in (0, own)]
         minima = minhash.minima(*minhash.shingle_sets(texts))
         signatures, keys = minhash.pack(minima), minhash.band_keys(minima)
         estimates = minhash.estimate(signatures[::2], signatures[1::2])

@@ -80,7 +80,8 @@ def test_checksums_confirm_and_context_decides(spark):
         f"Visa {CARD}": [("card", 1.0)],
         f"Invoice {CARD}": [("card", 0.35)],
     }
-    assert [[(span.kind, span.score) for span in spans] for spans in spans_in(spark, list(cases))] == list(cases.values())
+    found = [[(span.kind, span.score) for span in spans] for spans in spans_in(spark, list(cases))]
+    assert found == list(cases.values())
 
 
 def test_long_runs_and_many_matches(spark):

@@ -29,11 +29,11 @@ def test_every_row_is_counted_under_every_tokenizer(odd_docs, no_docs, byte_toke
 
 
 def test_totals_equal_a_recount_after_every_batch(spark, ledger):
-    draw, current = random.Random(5), {}
+    draw, current, sources = random.Random(5), {}, ["web", "books", None]
     for batch in range(3):
         deleted = draw.sample(range(60), 12)
         keys = draw.sample([(doc_id, version) for doc_id in range(50) for version in ("v1", "v2")], 50)
-        changes = {key: (draw.choice(["web", "books", None]), draw.choice(["en", None]), draw.randrange(99)) for key in keys}
+        changes = {key: (draw.choice(sources), draw.choice(["en", None]), draw.randrange(99)) for key in keys}
         rows = [(doc_id, source, lang, version, n) for (doc_id, version), (source, lang, n) in changes.items()]
         deletes = report_frame(spark, [(doc_id,) for doc_id in deleted * 2], "doc_id long")
         assert ledger.commit(f"batch-{batch}", report_frame(spark, rows, COUNTS), deletes)

@@ -9,7 +9,8 @@ from hearthbook.llm import tokenizer as tokenizer_module
 from hearthbook.llm.tokenizer import Tokenizer
 from tests.llm.texts import ODD_ROWS, library_ids, prose
 
-FRAGMENTS = [*"aZ9 \n\t\r.,!'éßΣ×語😀 \u0085 　᠎́​\x1c￿", "'s", "  ", "<|endoftext|>"]
+UNUSUAL = "\u00a0\u0085\u2003\u3000\u180e\u0301\u200b\x1c\uffff"
+FRAGMENTS = [*"aZ9 \n\t\r.,!'éßΣ×語😀", *UNUSUAL, "'s", "  ", "<|endoftext|>"]
 
 
 def encode(tokenizer: Tokenizer, texts: list[str], end_id: int | None = None) -> list[list[int]]:

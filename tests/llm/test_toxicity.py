@@ -1,5 +1,7 @@
 # The insults and threats in this file are made up for the tests.
 
+from collections import Counter
+
 import pytest
 
 from hearthbook.llm import queries
@@ -54,8 +56,8 @@ def test_labels_add_words_and_retire_seeds(spark):
 def test_held_out_documents_are_recognized(spark):
     scored = queries.toxicity_scores(spark, sample_dir("sf0.1"))
     labelled = scored.join(spark.read.parquet(f"{sample_dir('sf0.1')}/labels.parquet"), "doc_id").where("held_out")
-    counts = {(row.toxic, row.predicted): row["count"] for row in labelled.groupBy("toxic", "predicted").count().collect()}
-    assert counts[1, 1] > 0.9 * (counts[1, 1] + counts.get((1, 0), 0) + counts.get((0, 1), 0))
+    counts = Counter(labelled.select("toxic", "predicted").collect())
+    assert counts[1, 1] > 0.9 * (counts[1, 1] + counts[1, 0] + counts[0, 1])
 
 
 def test_odd_rows_and_missing_labels(spark, odd_docs, no_docs):

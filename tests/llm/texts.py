@@ -36,7 +36,7 @@ ODD_ROWS = [
     (3, " \t\n\r\x0b\x0c "),
     (4, "Word"),
     (5, LONG_TEXT),
-    (6, "ÉCOLE İstanbul ΟΔΟΣ  語。😀 a\x00b é ﻿￿ <|endoftext|> 12 #$"),
+    (6, "ÉCOLE İstanbul ΟΔΟΣ\u00a0 語。😀 a\x00b e\u0301 \ufeff\uffff <|endoftext|> 12 #$"),
     (7, prose(40, seed=2)),
     (7, prose(40, seed=2)),
     (-8, "12 + 34 = 46"),
