@@ -83,8 +83,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     Of conflicting labels 1 wins.
     """
     usable = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
-    drawn = usable.groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
-    drawn = drawn.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw").limit(max_rows)
+    # Only the hashes that can be among the lowest go on, so the task that picks them sees few however many there are.
+    share = (2 * max_rows + 100) / max(usable.agg(F.approx_count_distinct("doc_id")).first()[0], 1)
+    contenders = usable.withColumn("draw", F.xxhash64("doc_id")).where(F.col("draw") / 2.0**64 + 0.5 <= share)
+    drawn = contenders.groupBy("doc_id", "draw").agg(F.max(label).cast("int").alias("label"))
+    drawn = drawn.orderBy("draw").limit(max_rows)
     return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("draw", "text", "label")
 
 

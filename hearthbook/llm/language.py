@@ -19,7 +19,7 @@ from hearthbook.llm.characters import Characters, folded_letters, mix, number_va
 from hearthbook.llm.corpus import with_fields
 from hearthbook.llm.expressions import let
 from hearthbook.llm.workers import map_batches, offsets, slices, strings, text_function, to_lists, utf8
-from hearthbook.operators.compose import run_together
+from hearthbook.operators.compose import report_frame, run_together
 from hearthbook.sources.scratch import materialize
 
 ORDER = 4
@@ -191,11 +191,11 @@ def _estimate(counts: DataFrame, max_grams: int) -> LanguageModels:
         histograms.setdefault((lang, order), np.zeros(64, np.int64))[magnitude] = size
     languages = sorted({lang for lang, _ in histograms})
     orders = range(1, ORDER + 1)
-    frequent = F.lit(True)
-    for (lang, order), histogram in histograms.items():
-        if cutoff := int((np.cumsum(histogram[::-1]) > max_grams // len(histograms)).sum()):
-            frequent &= (F.col("lang") != lang) | (F.col("order") != order) | (F.col("magnitude") >= cutoff)
-    kept = grams.where(frequent).toArrow()
+    budget = max_grams // max(len(histograms), 1)
+    cutoffs = [(*key, int((np.cumsum(sizes[::-1]) > budget).sum())) for key, sizes in histograms.items()]
+    cutoffs = report_frame(counts.sparkSession, cutoffs, "lang string, order int, cutoff int")
+    kept = grams.join(F.broadcast(cutoffs), ["lang", "order"]).where("magnitude >= cutoff")
+    kept = kept.select("lang", "order", "gram", "n", "total").toArrow()
 
     def level(lang: str, order: int) -> Level:
         rows = kept.filter((pc.field("lang") == lang) & (pc.field("order") == order)).sort_by("gram")
