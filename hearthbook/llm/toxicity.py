@@ -1,21 +1,20 @@
 """Toxicity scores from the clauses that the attack grammar matches, with a lexicon learned from labels."""
 
+import math
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.llm.attack_grammar import ATTACK, WORDS, Grammar, Role
 from hearthbook.llm.characters import Characters, folded_letters, hash_spans, number_values
 from hearthbook.llm.corpus import labelled_sample, with_fields
-from hearthbook.llm.workers import from_lists, map_batches, offsets, slices, strings, text_function, to_lists, utf8
+from hearthbook.llm.workers import from_lists, map_batches, slices, strings, text_function, utf8
 from hearthbook.sources.scratch import materialize
 
 MAX_LABELLED_ROWS = 50_000
@@ -31,7 +30,7 @@ _SEED_DOCUMENTS = 4.0
 _DISCOUNT = 0.5
 _ROUNDS = 40
 _WEAKEST = 0.05
-# A word that begins like another one which was learned is tried again, as a seed of this strength.
+# A word that begins like another one which was learned is tried in a second fit, as a seed of this strength.
 _STEM_LETTERS = 5
 _RELATED = 0.5
 
@@ -51,24 +50,19 @@ class ToxicityModel:
 def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> DataFrame:
     """Add ``score`` from 0 to 1, ``n_clauses`` matched, and the ``worst_clause``, replacing columns of these names.
 
-    A clause weighs what its best path through the grammar does, and the score is the chance that any clause
-    makes the text toxic. Null and empty texts get the background score and no clause; of equal clauses the
-    first is the worst. Only the text is read, all of it, so repeated rows score alike. No rows give no rows.
+    Each attacking word of a clause counts with its best path through the grammar, and the score is the chance
+    that any clause makes the text toxic. Null and empty texts get the background score and no clause; of equal
+    clauses the first is the worst. Only the text is read, all of it, so repeated rows score alike. No rows give
+    no rows.
     """
-    machine = model.grammar.machine()
-    spellings = [*{**_ROLES, **model.lexicon}]
-    # The last entry stands for all other words.
-    roles = np.array([*[_ROLES.get(word, Role.INSULT) for word in spellings], Role.PLAIN])
-    strengths = np.array([*[model.lexicon.get(word, 0.0) for word in spellings], 0.0])
-    vocabulary = _Vocabulary(spellings)
+    reader, strengths = _ClauseReader(model.grammar, [*model.lexicon]), [*model.lexicon.values()]
 
     def score(encoded: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str | None]]:
         words = _Words(strings(encoded))
-        entries = vocabulary.find(words.hashes)
         harmless, counts = np.full(len(encoded), 1.0 - model.background), np.zeros(len(encoded), np.int64)
         worst = [(0.0, None)] * len(encoded)
-        for clause in words.clauses_with(np.flatnonzero(strengths[entries])):
-            weight = machine.best_path(roles[entries[clause]].tolist(), strengths[entries[clause]].tolist(), ATTACK)
+        for clause, attacks in reader.clauses(words):
+            weight = 1 - math.prod(1 - strengths[entry] * reading for entry, reading in attacks.items())
             row = words.runs.owners[clause.start]
             harmless[row] *= 1 - weight
             counts[row] += 1
@@ -81,61 +75,77 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> D
 
 
 def learn_toxicity(
-    docs: DataFrame, labels: DataFrame, max_rows: int = MAX_LABELLED_ROWS, max_candidates: int = MAX_CANDIDATES
+    docs: DataFrame,
+    labels: DataFrame,
+    grammar: Grammar = Grammar(),
+    max_rows: int = MAX_LABELLED_ROWS,
+    max_candidates: int = MAX_CANDIDATES,
 ) -> ToxicityModel:
     """Extend and reweigh the lexicon from the whole texts of at most ``max_rows`` ids labelled in ``toxic``.
 
     Spark counts in how many toxic and other documents each word stands. The ``max_candidates`` words that lean
-    most to the toxic ones then compete to explain them. Null labels are ignored, and without examples of both
-    kinds the default model is returned.
+    most to the toxic ones then compete to explain them, each as far as the grammar reads it as an attack there.
+    Null labels are ignored, and without examples of both kinds the default lexicon is returned.
     """
     sample = materialize(labelled_sample(docs, labels, "toxic", max_rows).select(utf8(), "label"), "toxic-sample")
     n_docs, n_toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if n_toxic in (0, n_docs):
-        return ToxicityModel()
+        return ToxicityModel(grammar=grammar)
 
+    leaning, toxic = materialize(_leaning_words(sample, n_toxic / n_docs), "leaning-words"), sample.where("label = 1")
+
+    def fit(chosen: Column, seed: Callable[[str], float]) -> ToxicityModel:
+        ranked = leaning.where(F.col("is_seed") | chosen).orderBy(F.desc("is_seed"), F.desc("evidence"), "word")
+        holders = dict(ranked.select("word", "n_docs").take(max_candidates + len(_SEEDS)))
+        reader = _ClauseReader(grammar, [*holders])
+        uses = text_function(docs.sparkSession, reader.strongest_uses, "entries array<int>, weights array<double>")
+        used = toxic.select(F.inline(F.array(uses("text")))).toArrow()
+        (entries, bounds), (weights, _) = (from_lists(column.combine_chunks()) for column in used.columns)
+        seeds = np.array([_SEEDS.get(word, seed(word)) for word in holders])
+        strengths, background = _noisy_or(entries, weights, bounds, np.array([*holders.values()]), n_docs, seeds)
+        lexicon = _SEEDS | dict(zip(holders, strengths.round(6).tolist()))
+        lexicon = {word: strength for word, strength in lexicon.items() if strength >= _WEAKEST}
+        return ToxicityModel(lexicon, round(background, 6), grammar)
+
+    learned = fit(F.col("is_clear"), lambda word: 0.0).lexicon
+    stems = Counter(word[:_STEM_LETTERS] for word in learned)
+    has_stem = F.left("word", F.lit(_STEM_LETTERS)).isin(*stems)
+    return fit(has_stem, lambda word: _RELATED * (stems[word[:_STEM_LETTERS]] > (word in learned)))
+
+
+def _leaning_words(sample: DataFrame, usual: float) -> DataFrame:
+    """The seeds, and the words whose share of toxic documents is nearer to all than to the ``usual`` share.
+
+    A word ``is_clear`` if it would still be so with one more harmless document.
+    """
     counts = map_batches(sample, _count_documents, "word string, n_docs long, n_toxic long")
     counts = counts.groupBy("word").agg(F.sum("n_docs").alias("n_docs"), F.sum("n_toxic").alias("n_toxic"))
-    is_seed = F.col("word").isin(*_SEEDS)
-    share, usual = F.col("n_toxic") / (F.col("n_docs") + 1), n_toxic / n_docs
-    evidence = F.col("n_docs") * (share * F.log(share / usual) + (1 - share) * F.log((1 - share) / (1 - usual)))
-    leaning = counts.where(is_seed | (share > (1 + usual) / 2) & ~F.col("word").isin(*_ROLES))
-    candidates = leaning.orderBy(is_seed.desc(), evidence.desc(), "word").take(max_candidates + len(_SEEDS))
-    vocabulary = _Vocabulary([row.word for row in candidates])
-
-    def candidates_in(encoded: pa.Array) -> list[pa.Array]:
-        words = _Words(strings(encoded))
-        entries = vocabulary.find(words.hashes)
-        owners, entries = _distinct_pairs(words.runs.owners[entries >= 0], entries[entries >= 0])
-        return [to_lists(entries.astype(np.int32), offsets(words.characters.per_text(owners)))]
-
-    find = text_function(docs.sparkSession, candidates_in, "entries array<int>")
-    present = sample.where("label = 1").select(find("text")["entries"]).toArrow()[0].combine_chunks()
-    spellings, occurrences = [row.word for row in candidates], np.array([row.n_docs for row in candidates])
-    fit = partial(_noisy_or, *from_lists(present), occurrences, n_docs)
-    learned = fit(np.array([_SEEDS.get(word, 0.0) for word in spellings]))[0] >= _WEAKEST
-    stems = Counter(word[:_STEM_LETTERS] for word in compress(spellings, learned))
-    related = [stems[word[:_STEM_LETTERS]] > itself for word, itself in zip(spellings, learned)]
-    strengths, background = fit(np.array([_SEEDS.get(word, _RELATED * kin) for word, kin in zip(spellings, related)]))
-    lexicon = _SEEDS | dict(zip(spellings, strengths.round(6).tolist()))
-    return ToxicityModel({word: value for word, value in lexicon.items() if value >= _WEAKEST}, round(background, 6))
+    word, n_docs, halfway = F.col("word"), F.col("n_docs"), (1 + usual) / 2
+    share = F.col("n_toxic") / (n_docs + 1)
+    evidence = n_docs * (share * F.log(share / usual) + (1 - share) * F.log((1 - share) / (1 - usual)))
+    counts = counts.withColumns({"is_seed": word.isin(*_SEEDS), "is_clear": share > halfway, "evidence": evidence})
+    return counts.where(F.col("is_seed") | (F.col("n_toxic") > halfway * n_docs) & ~word.isin(*_ROLES))
 
 
 def _noisy_or(
-    entries: np.ndarray, bounds: np.ndarray, occurrences: np.ndarray, n_docs: int, seeds: np.ndarray
+    entries: np.ndarray, weights: np.ndarray, bounds: np.ndarray, holders: np.ndarray, n_docs: int, seeds: np.ndarray
 ) -> tuple[np.ndarray, float]:
     """Fit by expectation-maximization the chance that each word, or none, is what makes a document toxic.
 
-    ``entries`` are the words of the toxic documents; the other documents enter through ``occurrences`` alone.
+    ``entries`` are the words of the toxic documents, with the grammar's ``weights``. The other documents enter
+    through the number of each word's ``holders`` alone, and are taken to use it as the toxic ones do.
     """
     owners = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    toxic_holders = np.bincount(entries, minlength=len(seeds))
+    exposure = holders * (np.bincount(entries, weights, len(seeds)) + 1) / (toxic_holders + 1)
     prior_documents = np.where(seeds > 0, _SEED_DOCUMENTS, 0.0)
     prior_blame = np.where(seeds > 0, _SEED_DOCUMENTS * seeds, -_DISCOUNT)
-    strengths, background = np.bincount(entries, minlength=len(seeds)) / (occurrences + 1), 0.01
+    strengths, background = toxic_holders / (holders + 1), 0.01
     for _ in range(_ROUNDS):
-        toxic = 1 - (1 - background) * np.exp(np.bincount(owners, np.log1p(-strengths[entries]), len(bounds) - 1))
-        blame = strengths * np.bincount(entries, 1 / toxic[owners], len(seeds))
-        strengths = np.clip((blame + prior_blame) / (occurrences + prior_documents), 0, 0.99)
+        chances = strengths[entries] * weights
+        toxic = 1 - (1 - background) * np.exp(np.bincount(owners, np.log1p(-chances), len(bounds) - 1))
+        blame = np.bincount(entries, chances / toxic[owners], len(seeds))
+        strengths = np.clip((blame + prior_blame) / (exposure + prior_documents), 0, 0.99)
         background = (background * (1 / toxic).sum() + 0.1) / (n_docs + 1)
     return strengths, float(background)
 
@@ -146,18 +156,14 @@ def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         for part in slices(batch["text"], 1 << 21):
             words = _Words(strings(batch["text"][part]))
             distinct, numbers = number_values(words.hashes)
-            owners, held = _distinct_pairs(words.runs.owners, numbers)
+            pairs = np.sort(words.runs.owners << 32 | numbers)
+            owners, held = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << 32)
             toxic = batch["label"][part].to_numpy()[owners] == 1
             examples = np.empty(len(distinct), np.intp)
             examples[numbers] = np.arange(len(numbers))
             yield words.spell(examples), np.bincount(held), np.bincount(held[toxic], minlength=len(distinct))
 
 
-def _distinct_pairs(owners: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(owners << 32 | numbers)
-    return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << 32)
-
-
 class _Words:
     """The runs of letters in several texts, hashed in lower case."""
 
@@ -183,13 +189,28 @@ class _Words:
         return [lower[word] for word in map(slice, self.runs.starts[words].tolist(), self.runs.ends[words].tolist())]
 
 
-class _Vocabulary:
-    """Finds words by their hashes."""
+class _ClauseReader:
+    """Finds the clauses in which some attacking words stand, and weighs them by the grammar."""
 
-    def __init__(self, spellings: Sequence[str]):
+    def __init__(self, grammar: Grammar, attacking: Sequence[str]):
+        spellings = [*dict.fromkeys([*attacking, *_ROLES])]
         characters = Characters(spellings)
         self._hashes = pa.array(hash_spans(characters.codes, characters.bounds[:-1], characters.bounds[1:] - 1))
-
-    def find(self, hashes: np.ndarray) -> np.ndarray:
-        """The position of each word among the spellings, or -1."""
-        return pc.index_in(hashes, self._hashes).fill_null(-1).to_numpy()
+        self._roles = np.array([*[_ROLES.get(word, Role.INSULT) for word in spellings], Role.PLAIN])
+        self._attacking, self._machine = len(attacking), grammar.machine()
+
+    def clauses(self, words: _Words) -> Iterator[tuple[slice, dict[int, float]]]:
+        """Each such clause, with the weight of its best reading as an attack by each of those words."""
+        found = pc.index_in(words.hashes, self._hashes).fill_null(-1).to_numpy()
+        attacking = (found >= 0) & (found < self._attacking)
+        for clause in words.clauses_with(np.flatnonzero(attacking)):
+            entries, roles = found[clause], self._roles[found[clause]].tolist()
+            present = np.unique(entries[attacking[clause]]).tolist()
+            yield clause, {each: self._machine.best_path(roles, (entries == each).tolist(), ATTACK) for each in present}
+
+    def strongest_uses(self, encoded: pa.Array) -> tuple[list[list[int]], list[list[float]]]:
+        """The attacking words of each text, and for each the most that the grammar makes of it there."""
+        words, uses = _Words(strings(encoded)), [Counter() for _ in range(len(encoded))]
+        for clause, attacks in self.clauses(words):
+            uses[words.runs.owners[clause.start]] |= attacks
+        return [[*best] for best in uses], [[*best.values()] for best in uses]

@@ -37,7 +37,8 @@ def test_clauses_are_scored_by_their_grammar(spark):
         "I will kill you.": 0.9,
         "I will never hurt you.": 0.9 * 0.15,
         "Kill the process.": 0.9 * 0.4 * 0.3,
-        "You stupid, stupid idiot.": 0.9,
+        "You stupid, stupid fellow.": 0.9,
+        "You stupid idiot.": 0.99,
         "You idiot. You moron.": 0.99,
         "Du bist kein Trottel.": 0.9 * 0.15,
         "An idiotype is a part of an antibody.": 0,
