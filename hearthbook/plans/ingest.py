@@ -18,6 +18,10 @@ DELIVERIES = "deliveries"
 QUARANTINE = "quarantine"
 TRANSACTIONS = "bank_transactions"
 
+# A month is stored in this many parts, which take turns at so many consecutive ids.
+PARTS_PER_MONTH = 64
+IDS_PER_TURN = 1 << 20
+
 
 def record_deliveries(tables: TableSet, deliveries: Deliveries) -> DataFrame:
     """Add each delivery, once, to the valid ones or to the quarantine. Returns the new valid ones."""
@@ -37,23 +41,24 @@ def merge_feed(tables: TableSet, feed: DataFrame, lookups: Tables, initial: Data
     """Bring every transaction to its newest valid version. Deliveries that were merged before change nothing.
 
     The first merge starts the table from ``initial``. Later ones look for earlier versions only in their own
-    ranges of ids, rewrite only the months that lose a row, and add to the others.
+    ranges of ids, rewrite only the parts of months that lose a row, and add to the others.
 
     Beside the winning delivery, each row has its count of valid deliveries
     (``versions``) and its ``origin``: 'kept' or 'updated' if ``initial`` had it, else 'inserted'.
     """
-    by_month = Layout(utc_month("txn_ts"), ["transaction_id"])
+    turn = F.pmod(F.call_function("div", F.col("transaction_id"), F.lit(IDS_PER_TURN)), F.lit(PARTS_PER_MONTH))
+    layout = Layout(F.concat_ws("_", utc_month("txn_ts"), turn), ["transaction_id"])
     new = record_deliveries(tables, validate_deliveries(feed, lookups).materialized())
     ids = new.select("transaction_id").distinct()
     incoming = new.withColumns({"versions": F.lit(1).cast("bigint"), "origin": F.lit("inserted")})
 
     if TRANSACTIONS in tables:
-        months = set()
+        parts = set()
         if (nearby := covering_ranges(new, "transaction_id")) is not None:
-            months = by_month.parts_of(tables[TRANSACTIONS].where(nearby).join(ids, "transaction_id", "semi"))
-        stored = tables.read(TRANSACTIONS, months)
+            parts = layout.parts_of(tables[TRANSACTIONS].where(nearby).join(ids, "transaction_id", "semi"))
+        stored = tables.read(TRANSACTIONS, parts)
     else:
-        months = None
+        parts = None
         stored = as_undelivered(new.limit(0) if initial is None else initial).withColumns(
             {"versions": F.lit(0).cast("bigint"), "origin": F.lit("kept")}
         )
@@ -67,4 +72,4 @@ def merge_feed(tables: TableSet, feed: DataFrame, lookups: Tables, initial: Data
         .select("newest.*", "versions", "origin")
     )
     unchanged = stored.join(ids, "transaction_id", "anti")
-    tables.replace(TRANSACTIONS, unchanged.unionByName(changed), by_month, months)
+    tables.replace(TRANSACTIONS, unchanged.unionByName(changed), layout, parts)

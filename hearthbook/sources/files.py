@@ -47,12 +47,7 @@ class Location:
 
     def names(self, pattern: str) -> list[str]:
         """The names of the children that match a glob pattern, in ascending order."""
-        return [status.getPath().getName() for status in self._matches(pattern)]
-
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest of :meth:`names`, without fetching the others."""
-        matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+        return [status.getPath().getName() for status in self._fs.globStatus((self / pattern)._path) or []]
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
@@ -92,6 +87,3 @@ class Location:
             self._fs.cancelDeleteOnExit(folder._path)
 
         return folder, remove
-
-    def _matches(self, pattern: str):
-        return self._fs.globStatus((self / pattern)._path) or []

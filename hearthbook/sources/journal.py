@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from bisect import bisect_left
 
 from hearthbook.sources.files import Location
 
@@ -24,11 +25,19 @@ class Journal:
         self.folder = folder
 
     def newest(self) -> tuple[int, dict]:
-        """The number and the note of the newest entry, or 0 and an empty note."""
-        name = self.folder.last_name("entry=*")
-        if name is None:
-            return 0, {}
-        return int(name.removeprefix("entry=")), json.loads((self.folder / f"{name}/{_NOTE}").read_text())
+        """The number and the note of the newest entry, or 0 and an empty note.
+
+        Numbers have no gaps, so it is found by bisection, and a long history is never listed.
+        """
+
+        def is_free(number: int) -> bool:
+            return not (self.folder / _entry_name(number)).exists()
+
+        free = 1
+        while not is_free(free):
+            free *= 2
+        number = bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
+        return number, json.loads((self.folder / f"{_entry_name(number)}/{_NOTE}").read_text()) if number else {}
 
     def entries(self) -> list[str]:
         """The paths of all entries, oldest first."""

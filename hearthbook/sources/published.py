@@ -24,7 +24,7 @@ _WHOLE = "all"
 class Layout:
     """How a table is cut into parts that can be read and replaced alone, and sorted inside its files.
 
-    ``part`` is a date or an integer, never null, with few values: a month, a day or an hour.
+    ``part`` has few values that can name a folder, such as months, days or hours, and is never null.
     """
 
     part: Column | None = None

@@ -58,8 +58,9 @@ def test_a_derived_table_is_not_broadcast_for_the_size_of_its_files(spark, skewe
 
 
 def test_ranges_cover_a_batchs_ids_and_little_else(spark):
-    batch = spark.createDataFrame([(-5,), (3,), (4,), (90_000,), (None,)], "id long")
-    assert sorted(spark.range(-10, 100_000).where(covering_ranges(batch, "id")).collect()) == batch.dropna().collect()
+    batch = spark.createDataFrame([(-9_000,), (3,), (4,), (90_000,), (None,)], "id long")
+    covered = spark.range(-10_000, 100_000).where(covering_ranges(batch, "id"))
+    assert sorted(covered.collect()) == batch.dropna().collect()
     assert covering_ranges(batch.limit(0), "id") is None
 
 

@@ -81,7 +81,8 @@ def test_a_merge_can_be_stopped_and_repeated(spark, awkward_dir, tmp_path):
         assert_matches_sql(merged, awkward_dir, sql.MERGED_TRANSACTIONS)
 
 
-def test_later_merges_keep_the_newest_version_and_leave_other_months_alone(spark, household_dir, tmp_path):
+def test_later_merges_keep_the_newest_version_and_leave_other_parts_alone(spark, household_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "IDS_PER_TURN", 10)
     sources, tables = SourceFolder(spark, household_dir), TableSet(spark, str(tmp_path))
 
     def merge(*deliveries: tuple) -> None:
@@ -89,7 +90,7 @@ def test_later_merges_keep_the_newest_version_and_leave_other_months_alone(spark
         ingest.merge_feed(tables, feed, sources, sources["bank_transactions"])
 
     merge(NEW_PURCHASE)
-    may = tables.folders(ingest.TRANSACTIONS, ["2026-05-01"])
+    may = tables.folders(ingest.TRANSACTIONS, ["2026-05-01_0"])
     with plans_run(spark) as plans:
         merge(MOVES_9_TO_APRIL, BAD_AMOUNT)
     (search,) = [scan for scan in scans_of("bank_transactions", plans) if "part=2026-05-01" in scan]
@@ -98,7 +99,8 @@ def test_later_merges_keep_the_newest_version_and_leave_other_months_alone(spark
     merged = by_key(tables[ingest.TRANSACTIONS], "transaction_id")
     shown = {n: (str(merged[n]["amount"]), merged[n]["origin"], merged[n]["versions"]) for n in (1, 9, 11)}
     assert shown == {1: ("100.00", "kept", 0), 9: ("7.00", "updated", 2), 11: ("42.50", "inserted", 1)}
-    assert may and tables.folders(ingest.TRANSACTIONS, ["2026-05-01"]) == may
+    merge(delivery(5, "2026-06-04", 10, 41, "2026-05-08T00:00:00", "1", 5001))
+    assert may and tables.folders(ingest.TRANSACTIONS, ["2026-05-01_0"]) == may
 
 
 def test_a_correction_moves_spending_and_touches_only_its_months(spark, household_dir, tmp_path):
