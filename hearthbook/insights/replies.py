@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from hearthbook.functions.dates import utc_date
 from hearthbook.functions.text import strip_white_space
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxNumLen": str(2**31 - 1)}
+# Variants are built by recursion, so the nesting limit must stay within what a task's stack can take.
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNumLen": str(2**31 - 1),
+    "maxNestingDepth": "2500",
+}
 
 
 def call_failure() -> Column:
@@ -28,7 +34,7 @@ def with_parsed_insight(calls: DataFrame) -> DataFrame:
         "parsed", F.from_json(text, "title variant, body variant", _STANDARD_JSON)
     )
     fields = {name: F.col("parsed")[name] for name in ("title", "body")}
-    title_ok, body_ok = (F.schema_of_variant(field).eqNullSafe("STRING") for field in fields.values())
+    title_ok, body_ok = (F.to_json(field).startswith('"').eqNullSafe(True) for field in fields.values())
     verdict = (
         F.when(text.isNull() | (text == ""), "empty_text")
         .when(~_is_one_json_value(text), "bad_json")
@@ -72,9 +78,13 @@ def _texts() -> Column:
 def _is_one_json_value(text: Column) -> Column:
     """Spark's JSON readers stop after the first value and ignore what follows it.
 
-    So the text is read as the first element of an array, before a marker that the text cannot contain:
-    its own hash. Only exactly one well-formed value leaves the marker in second place.
+    So the text is skipped over on the way to a marker that it cannot contain, its own hash: once as a field's
+    value and once as an array's content. Only exactly one well-formed value can be both.
     """
     marker = F.sha2(text, 256)
-    wrapped = F.concat(F.lit("["), text, F.lit(',"'), marker, F.lit('"]'))
-    return F.get(F.from_json(wrapped, "array<string>", _STANDARD_JSON), 1).eqNullSafe(marker)
+
+    def reaches_marker(opening: str, closing: str) -> Column:
+        wrapped = F.concat(F.lit('{"value":' + opening), text, F.lit(closing + ',"marker":"'), marker, F.lit('"}'))
+        return F.from_json(wrapped, "marker string", _STANDARD_JSON)["marker"].eqNullSafe(marker)
+
+    return reaches_marker("", "") & reaches_marker("[", "]")

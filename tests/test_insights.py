@@ -148,6 +148,14 @@ def test_replies_are_read_as_a_strict_json_parser_would(spark):
         assert (row["status"], row["title"], row["body"]) == verdict(row["text"]), row["text"]
 
 
+def test_deep_nesting_does_not_spoil_a_reply(spark):
+    deep = "[" * 2_400 + "]" * 2_400
+    texts = [f'{{"extra": {deep}, "title": "t", "body": "b"}}', f'{{"title": {deep}, "body": "b"}}']
+    schema = "http_status int, blocks array<struct<block_type:string,text:string>>"
+    calls = spark.createDataFrame([(200, [("text", text)]) for text in texts], schema)
+    assert [row.status for row in with_parsed_insight(calls).collect()] == ["ok", "bad_fields"]
+
+
 def test_appends_get_rising_unique_ids_and_show_in_an_earlier_view(spark, log):
     log.create_view("insights_so_far")
     earlier_files = set(log.insights().inputFiles())
