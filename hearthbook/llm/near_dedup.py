@@ -124,19 +124,24 @@ def _bucket_members(representatives: DataFrame) -> DataFrame:
 
 
 def _anchors(members: DataFrame) -> DataFrame:
-    """For each member of crowded buckets, the document in them that meets the most others."""
+    """For each member of crowded buckets, the document in them that meets the most others, and a ``salt``.
+
+    An anchor meets all its followers, so the root of its meetings keeps both the salts and their followers few.
+    """
     crowded = members.where(F.col("size") > CROWDED_BUCKET).groupBy("doc_id")
-    ranked = crowded.agg(F.struct(F.sum("size"), "doc_id").alias("rank"), F.collect_list("bucket").alias("buckets"))
+    rank = F.struct(F.sum("size").alias("meetings"), "doc_id").alias("rank")
+    ranked = crowded.agg(rank, F.collect_list("bucket").alias("buckets"))
     entries = materialize(ranked.select("doc_id", "rank", F.explode("buckets").alias("bucket")), "crowds")
     centres = materialize(entries.groupBy("bucket").agg(F.max("rank").alias("centre")), "centres")
-    offered = lookup_join(entries, centres, ["bucket"], spread_by="doc_id")
-    return offered.groupBy("doc_id").agg(F.max("centre")["doc_id"].alias("anchor"))
+    offered, centre = lookup_join(entries, centres, ["bucket"], spread_by="doc_id"), F.max("centre")
+    salt = F.pmod(F.xxhash64("doc_id"), F.ceil(F.sqrt(centre["meetings"])))
+    return offered.groupBy("doc_id").agg(centre["doc_id"].alias("anchor"), salt.alias("salt"))
 
 
 def _confirm_anchors(anchors: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
     """The documents that are linked with their anchor, or are it."""
-    pairs = anchors.join(sets, "doc_id")
-    pairs = lookup_join(pairs, sets.toDF("anchor", "others"), ["anchor"], spread_by="doc_id", skewed_like=anchors)
+    copies = anchors.select("anchor", "salt").distinct().join(sets.toDF("anchor", "others"), "anchor")
+    pairs = anchors.join(sets, "doc_id").join(copies, ["anchor", "salt"])
     shared = F.array_size(F.array_intersect("shingles", "others")).cast("long")
     linked = _is_linked(shared, F.array_size("shingles").cast("long") + F.array_size("others"), minhash)
     return pairs.where(linked).select("doc_id", "anchor").distinct()
@@ -237,4 +242,5 @@ def _spanning_links(minhash: MinHash, seats: pa.StructArray) -> Iterator[tuple[i
 
 
 def _is_linked(shared: Column | np.ndarray, both_sizes: Column | np.ndarray, minhash: MinHash) -> Column | np.ndarray:
-    return 100 * shared >= minhash.percent * (both_sizes - shared)
+    """``shared`` is at least ``percent`` % of the union, which is ``both_sizes - shared``."""
+    return (100 + minhash.percent) * shared >= minhash.percent * both_sizes
