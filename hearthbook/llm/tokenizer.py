@@ -21,8 +21,8 @@ from hearthbook.llm.workers import from_binary, offsets, slices, strings, to_bin
 TOKEN = np.dtype("<u4")
 
 # A call looks up each of its distinct words once, so calls should bring about this much text.
-ENCODE_BYTES = 6 << 20
-REMEMBERED_BYTES = 24 << 20
+ENCODE_BYTES = 2 << 20
+REMEMBERED_BYTES = 16 << 20
 
 _AFTER_VISIBLE, _AFTER_LETTER = 1, 2
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
@@ -56,6 +56,7 @@ class Tokenizer:
         They equal ``encode(text, add_special_tokens=False)`` of the library, followed by ``end_id`` if given.
         """
         ids, bounds = _encoder(self.definition).encode(texts)
+        pa.default_memory_pool().release_unused()
         if end_id is None:
             return ids, bounds
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
