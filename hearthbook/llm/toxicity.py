@@ -26,9 +26,9 @@ _CLAUSE_ENDS = [*map(ord, "\n.!?;。")]
 
 # A seed's strength counts as much as this many labelled documents.
 _SEED_DOCUMENTS = 4.0
-# The documents taken off a new word's evidence in each round, so that words which others explain fade away.
+# The documents taken off a new word's evidence in each iteration, so that words which others explain fade away.
 _DISCOUNT = 0.5
-_ROUNDS = 40
+_ITERATIONS = 40
 _WEAKEST = 0.05
 # A word that begins like another one which was learned is tried in a second fit, as a seed of this strength.
 _STEM_LETTERS = 5
@@ -92,18 +92,14 @@ def learn_toxicity(
     if n_toxic in (0, n_docs):
         return ToxicityModel(grammar=grammar)
 
-    leaning, toxic = materialize(_leaning_words(sample, n_toxic / n_docs), "leaning-words"), sample.where("label = 1")
+    leaning = materialize(_leaning_words(sample, n_toxic / n_docs), "leaning-words")
 
     def fit(chosen: Column, seed: Callable[[str], float]) -> ToxicityModel:
         ranked = leaning.where(F.col("is_seed") | chosen).orderBy(F.desc("is_seed"), F.desc("evidence"), "word")
-        holders = dict(ranked.select("word", "n_docs").take(max_candidates + len(_SEEDS)))
-        reader = _ClauseReader(grammar, [*holders])
-        uses = text_function(docs.sparkSession, reader.strongest_uses, "entries array<int>, weights array<double>")
-        used = toxic.select(F.inline(F.array(uses("text")))).toArrow()
-        (entries, bounds), (weights, _) = (from_lists(column.combine_chunks()) for column in used.columns)
-        seeds = np.array([_SEEDS.get(word, seed(word)) for word in holders])
-        strengths, background = _noisy_or(entries, weights, bounds, np.array([*holders.values()]), n_docs, seeds)
-        lexicon = _SEEDS | dict(zip(holders, strengths.round(6).tolist()))
+        words = [row.word for row in ranked.take(max_candidates + len(_SEEDS))]
+        seeds = np.array([_SEEDS.get(word, seed(word)) for word in words])
+        strengths, background = _noisy_or(*_uses(sample, grammar, words), n_docs, seeds)
+        lexicon = _SEEDS | dict(zip(words, strengths.round(6).tolist()))
         lexicon = {word: strength for word, strength in lexicon.items() if strength >= _WEAKEST}
         return ToxicityModel(lexicon, round(background, 6), grammar)
 
@@ -127,25 +123,33 @@ def _leaning_words(sample: DataFrame, usual: float) -> DataFrame:
     return counts.where(F.col("is_seed") | (F.col("n_toxic") > halfway * n_docs) & ~word.isin(*_ROLES))
 
 
+def _uses(sample: DataFrame, grammar: Grammar, words: Sequence[str]) -> tuple[np.ndarray, ...]:
+    """The toxic documents' words with the grammar's weights and their bounds, and each word's total weight in all."""
+    schema = "entries array<int>, weights array<double>"
+    read = text_function(sample.sparkSession, _ClauseReader(grammar, words).strongest_uses, schema)
+    uses = materialize(with_fields(sample, read("text")).drop("text"), "word-uses")
+    toxic = uses.where("label = 1").toArrow()
+    (entries, bounds), (weights, _) = (from_lists(toxic[name].combine_chunks()) for name in ("entries", "weights"))
+    totals = dict(uses.select(F.inline(F.arrays_zip("entries", "weights"))).groupBy("entries").sum("weights").collect())
+    return entries, weights, bounds, np.array([totals.get(entry, 0.0) for entry in range(len(words))])
+
+
 def _noisy_or(
-    entries: np.ndarray, weights: np.ndarray, bounds: np.ndarray, holders: np.ndarray, n_docs: int, seeds: np.ndarray
+    entries: np.ndarray, weights: np.ndarray, bounds: np.ndarray, exposure: np.ndarray, n_docs: int, seeds: np.ndarray
 ) -> tuple[np.ndarray, float]:
     """Fit by expectation-maximization the chance that each word, or none, is what makes a document toxic.
 
-    ``entries`` are the words of the toxic documents, with the grammar's ``weights``. The other documents enter
-    through the number of each word's ``holders`` alone, and are taken to use it as the toxic ones do.
+    The harmless documents enter through each word's ``exposure`` alone, so a negated use hardly counts against it.
     """
     owners = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    toxic_holders = np.bincount(entries, minlength=len(seeds))
-    exposure = holders * (np.bincount(entries, weights, len(seeds)) + 1) / (toxic_holders + 1)
     prior_documents = np.where(seeds > 0, _SEED_DOCUMENTS, 0.0)
     prior_blame = np.where(seeds > 0, _SEED_DOCUMENTS * seeds, -_DISCOUNT)
-    strengths, background = toxic_holders / (holders + 1), 0.01
-    for _ in range(_ROUNDS):
+    strengths, background = np.bincount(entries, weights, len(seeds)) / (exposure + 1), 0.01
+    for _ in range(_ITERATIONS):
         chances = strengths[entries] * weights
         toxic = 1 - (1 - background) * np.exp(np.bincount(owners, np.log1p(-chances), len(bounds) - 1))
         blame = np.bincount(entries, chances / toxic[owners], len(seeds))
-        strengths = np.clip((blame + prior_blame) / (exposure + prior_documents), 0, 0.99)
+        strengths = np.clip((blame + prior_blame) / np.maximum(exposure + prior_documents, 1e-9), 0, 0.99)
         background = (background * (1 / toxic).sum() + 0.1) / (n_docs + 1)
     return strengths, float(background)
 

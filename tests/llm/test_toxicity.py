@@ -54,6 +54,13 @@ def test_labels_add_words_and_retire_seeds(spark):
     assert [score >= 0.5 for score in scores(spark, ["Zorblat!", "Quux!", "Stupid!", "Moron!"], model)] == [1, 0, 0, 1]
 
 
+def test_harmless_uses_that_the_grammar_explains_do_not_weaken_a_word(spark):
+    texts = ["You idiot.", "You are no idiot.", "Nobody is an idiot.", "She said he is no idiot."]
+    labels = report_frame(spark, [(n, int(n % 4 == 0)) for n in range(200)], LABELS)
+    model = learn_toxicity(documents(spark, enumerate(texts * 50)), labels)
+    assert [score >= 0.5 for score in scores(spark, texts, model)] == [1, 0, 0, 0]
+
+
 def test_held_out_documents_are_recognized(spark):
     scored = queries.toxicity_scores(spark, sample_dir("sf0.1"))
     labelled = scored.join(spark.read.parquet(f"{sample_dir('sf0.1')}/labels.parquet"), "doc_id").where("held_out")
