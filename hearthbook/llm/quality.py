@@ -44,6 +44,11 @@ class QualityModel:
     weights: np.ndarray
     bias: float
 
+    @classmethod
+    def undecided(cls) -> "QualityModel":
+        """The model that rejects nothing."""
+        return cls(np.zeros(1 << BUCKET_BITS, np.float32), np.inf)
+
 
 def judge_quality(docs: DataFrame, model: QualityModel, rules: QualityRules = QualityRules()) -> DataFrame:
     """Measure and classify every whole text. The new columns replace any with their names.
@@ -86,7 +91,7 @@ def learn_quality(
     """Fit the classifier on whole texts labelled in ``quality``: at most ``max_rows`` ids and ``max_bytes``.
 
     It learns from the texts that pass the base rules, as it decides only about those. Null labels are ignored.
-    Without examples of both kinds it cannot tell any text from another, and keeps what the base rules keep.
+    If the examples are too few to tell unseen texts apart, it keeps what the base rules keep.
     """
 
     def features(encoded: pa.Array) -> tuple[np.ndarray, pa.Array, pa.Array]:
@@ -109,7 +114,7 @@ def learn_quality(
     order = np.argsort(examples["draw"].to_numpy())
     targets = examples["label"].to_numpy()[order]
     if len(set(targets.tolist())) < 2:
-        return QualityModel(np.zeros(1 << BUCKET_BITS, np.float32), np.inf)
+        return QualityModel.undecided()
     return _fit([rows[row] for row in order], targets)
 
 
@@ -132,6 +137,8 @@ def _fit(rows: Sequence[tuple[np.ndarray, np.ndarray]], targets: np.ndarray) ->
                 biases -= errors / np.sqrt(bias_squares)
     margins = np.array([shares @ weights[buckets, fold] for (buckets, shares), fold in zip(rows, folds)])
     slope, intercept = _platt(margins + biases[folds], targets)
+    if slope <= 0:
+        return QualityModel.undecided()
     return QualityModel((slope * weights.mean(axis=1)).astype(np.float32), float(slope * biases.mean() + intercept))
 
 
