@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.functions.money import at_least_a_cent
 from hearthbook.operators.lookup import lookup_join
+from hearthbook.sources.scratch import materialize
 
 
 def portfolio_balances(holdings: DataFrame) -> DataFrame:
@@ -18,7 +19,7 @@ def portfolio_balances(holdings: DataFrame) -> DataFrame:
 
 def holdings_at(holdings: DataFrame, pick: Callable[[str], Column]) -> DataFrame:
     """Each account's rows on one of its dates: the earliest for ``F.min``, the newest for ``F.max``."""
-    dates = holdings.groupBy("account_id").agg(pick("as_of_date").alias("as_of_date"))
+    dates = materialize(holdings.groupBy("account_id").agg(pick("as_of_date").alias("as_of_date")), "dates")
     return lookup_join(holdings, dates, ["account_id", "as_of_date"], spread_by="holding_id", how="semi")
 
 
