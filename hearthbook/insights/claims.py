@@ -43,6 +43,7 @@ _FIGURE = (
     rf"(?: ?(?:{'|'.join(_SCALES)})\b)?(?: ?%| ?(?:percent|usd|eur|gbp|dollars)\b)?"
 )
 _DIGITS = r"^[^\p{Nd}]*((?:[0-9]{1,3}(?:,[0-9]{3})++|[0-9]++)(?:\.[0-9]++)?)[^\p{Nd}]*$"
+_MONTH = r"\b[0-9]{4}-[0-9]{2}\b"
 _SENTENCE_END = r"[.!;]\s+|\?\s+(?!(?i:it|that) )|\n"
 _ADVICE = r"(?i)\b(if|would|could|may be|might|should|try|aim|consider)\b"
 _DENIAL = r"(?i)\b(no|not|never|nothing|none)\b|n['’]t\b"
@@ -58,12 +59,16 @@ _KEY = ["insight_id", "user_id", "month"]
 def read_claims(insights: DataFrame, group_names: Sequence[str], tolerance: float) -> DataFrame:
     """One row per claim of insights that have a ``month``, with its ``text`` and its ``place`` for sorting.
 
-    A hedged figure, such as "about $500", may also be off by ``tolerance`` of its value.
+    A hedged figure, such as "about $500", may also be off by ``tolerance`` of its value. A sentence that names
+    one month, as in 2025-10-01, is about that month.
     """
     spellings = sorted({*group_names, *map(str.upper, group_names)}, key=lambda name: (-len(name), name))
     any_group = _whole("|".join(map(re.escape, spellings)) or "(?!)")
     parts = F.array_distinct(F.split(F.concat_ws("\n", "title", "body"), _SENTENCE_END))
     sentences = insights.select(*_KEY, F.posexplode(parts).alias("sentence_no", "sentence"))
+    named = F.array_distinct(_all("sentence", _MONTH))
+    own_month = F.when(F.size(named) == 1, F.get(named, 0).try_cast("date"))
+    sentences = sentences.withColumn("month", F.coalesce(own_month, "month"))
     figures = _figures(sentences, any_group, tolerance)
     kinds = [figures, _mentions(sentences, any_group), _statements(sentences, any_group)]
     return union_all(

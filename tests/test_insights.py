@@ -297,6 +297,7 @@ def test_the_audit_tells_true_claims_from_invented_ones(spark, household_dir):
         (1, MAY, "You spent 4321.00 this month.", "unsupported", ["4321.00"]),
         (1, MAY, "You spent 180.01 this month.", "unsupported", ["180.01"]),
         (1, MAY, "You spent 180.00 in the month from 2026-05-01.", "supported", []),
+        (1, MAY, "The month from 2026-04-01 closed with outgoings of $100, not $180.", "unsupported", ["$180"]),
         (1, MAY, "You spent 4,321 USD on Food.", "unsupported", ["4,321 USD"]),
         (1, MAY, "YOU SPENT 90 USD ON FOOD.", "supported", []),
         (1, MAY, "You spent $180 million. You spent $180K.", "unsupported", ["$180 million", "$180K"]),
