@@ -1,6 +1,8 @@
 """Running NumPy code over texts in Spark tasks, a bounded slice at a time."""
 
+import ctypes
 import io
+import sys
 import threading
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
@@ -19,7 +21,9 @@ from hearthbook.sources.scratch import scratch_folder
 
 # A task's working memory is a multiple of this or of its longest text, whichever is larger.
 SLICE_BYTES = 1 << 19
+BATCH_BYTES = 4 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE = "hearthbook-workers.zip"
 _shipping = threading.Lock()
 
@@ -37,7 +41,7 @@ def text_function(
     ``compute`` takes an Arrow array of :func:`utf8` texts, and one for each further argument, and returns one
     sequence for each field of ``schema``.
     """
-    _ship_library(spark)
+    _prepare(spark)
     struct = StructType.fromDDL(schema)
     fields = to_arrow_schema(struct)
 
@@ -46,6 +50,7 @@ def text_function(
             _batch(compute(*[column[part] for column in columns]), fields).to_struct_array()
             for part in slices(columns[0], slice_bytes)
         ]
+        _release_memory()
         return pa.concat_arrays(parts)
 
     return F.arrow_udf(over_slices, struct)
@@ -55,10 +60,15 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[Sequence]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields one sequence for each field of ``schema``."""
-    _ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = to_arrow_schema(struct)
-    return rows.mapInArrow(lambda batches: (_batch(columns, fields) for columns in compute(batches)), struct)
+
+    def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (_batch(columns, fields) for columns in compute(batches))
+        _release_memory()
+
+    return rows.mapInArrow(over_batches, struct)
 
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
@@ -113,6 +123,20 @@ def _batch(columns: Sequence, fields: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=fields)
 
 
+def _release_memory() -> None:
+    """Workers outlive their tasks, and their allocators would keep all that the largest one needed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Batches lie outside the heap, once in the JVM and once in Python, so they are kept small unless already set."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+    _ship_library(spark)
+
+
 def _ship_library(spark: SparkSession) -> None:
     """Let executors import this package without installing it, unless it already came as an archive."""
     package = Path(__file__).parents[1]
