@@ -71,7 +71,10 @@ class Warehouse(Tables):
         by_user, month = ["user_id"] if "user_id" in rows.columns else [], MONTH_COLUMNS.get(name)
         versions = self._versions(name)
         if month:
-            versions.replace(name, rows.repartitionByRange(month, *by_user), Layout(F.col(month), by_user))
+            # While there is a core for each partition, merging them would only make one task write month after month.
+            partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            fixed = [partitions] if partitions <= self.spark.sparkContext.defaultParallelism else []
+            versions.replace(name, rows.repartitionByRange(*fixed, month, *by_user), Layout(F.col(month), by_user))
         else:
             versions.replace(name, rows, Layout(sort_by=by_user))
         versions.publish()
