@@ -60,7 +60,12 @@ def attach(docs: DataFrame, findings: DataFrame, fields: Callable[[Column], Colu
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark stored rows for broadcast if they measure at most ``BROADCAST_BYTES``; larger ones join by shuffle.
+    """Mark stored rows for broadcast if they fit one; larger ones join by shuffle."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether stored rows measure at most ``BROADCAST_BYTES``.
 
     The other side of these joins is the corpus text, so a broadcast saves far more than Spark's default
     limit assumes. Lists must hold numbers or pairs of numbers.
@@ -73,7 +78,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
         elif isinstance(field.dataType, (StringType, BinaryType)):
             extra = F.octet_length(field.name).cast("long")
         width += 8 + F.coalesce(extra, F.lit(0))
-    return F.broadcast(rows) if (rows.agg(F.sum(width)).first()[0] or 0) <= BROADCAST_BYTES else rows
+    return (rows.agg(F.sum(width)).first()[0] or 0) <= BROADCAST_BYTES
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:

@@ -1,7 +1,7 @@
 """Finding benchmark passages in training documents by winnowing (Schleimer, Wilkerson and Aiken, 2003).
 
 Of the k-grams in any ``span`` consecutive words, the one with the least hash is a fingerprint. Two texts that
-share so many words therefore share a fingerprint at the same place in them, and extending that hit word by word
+share so many words therefore share a fingerprint at the same place in them, and extending that hit both ways
 finds the passage exactly. Everything here is a Spark expression.
 """
 
@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthbook.llm.corpus import broadcast_if_small, document_key
+from hearthbook.llm.corpus import broadcast_if_small, document_key, fits_broadcast
 from hearthbook.llm.expressions import let
 from hearthbook.operators.lookup import lookup_join
 from hearthbook.sources.scratch import materialize
@@ -75,11 +75,11 @@ class _Winnowing(NamedTuple):
         fingerprint = F.when(place == _HEAD, unmatched).otherwise(F.shiftright("least", _PLACE_BITS))
         return rows.withColumns({"head": place == _HEAD, "fingerprint": fingerprint, "at": first + place})
 
-    def context(self) -> tuple[Column, Column]:
-        """The words before a seed, nearest first, and those from it on. Every window lies whole in some chunk."""
-        at = F.col("at")
-        reach = F.least(at, F.lit(self.window - 1))
-        return F.reverse(F.slice("chunk", at + 1 - reach, reach)), F.slice("chunk", at + 1, self.window)
+    def leads(self) -> Column:
+        """For each window of an item that holds a seed, how many of its ``needed`` words stand before the seed."""
+        at, needed = F.col("at"), F.col("needed")
+        fewest = F.greatest(at + needed - F.array_size("chunk"), F.lit(0))
+        return F.sequence(fewest, F.least(at, needed - F.least("span", F.lit(self.gram))))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5) -> DataFrame:
@@ -121,33 +121,52 @@ def _search(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) -> tu
     items = materialize(items.withColumns({"needed": needed, "span": span}), "items")
     spans = sorted(row.span for row in items.select("span").distinct().collect())
     winnowing = _Winnowing(spans or [window], window, gram)
-    before, after = winnowing.context()
 
     item_seeds = winnowing.seeds(items, F.col("words"), F.col("span")).where(~F.col("head"))
-    item_context = [before.alias("item_before"), after.alias("item_after")]
-    item_seeds = materialize(item_seeds.select("fingerprint", "item_id", "needed", *item_context).distinct(), "seeds")
-    known = item_seeds.select("fingerprint", F.lit(True).alias("known")).distinct()
-    known = broadcast_if_small(materialize(known, "fingerprints"))
+    passages = _extended(item_seeds.withColumn("lead", F.explode(winnowing.leads())))
+    passages = materialize(passages.select("fingerprint", "lead", "needed", "passage", "item_id"), "passages")
+    reaches = passages.groupBy("fingerprint").agg(F.collect_set(F.struct("lead", "needed")).alias("reaches"))
+    reaches = materialize(reaches, "fingerprints")
 
     # The fingerprints are first joined alone, so that only documents with a hit carry their words any further.
     texts = docs.select("doc_id", *document_key(), "text")
-    lines = winnowing.seeds(texts, _words()).join(known, "fingerprint", "left").where("head OR known")
+    known = reaches.select("fingerprint", F.lit(True).alias("known"))
+    lines = _by_fingerprint(winnowing.seeds(texts, _words()), known, "left").where("head OR known")
     tallies = [F.count_if("head").alias("copies"), F.count("known").alias("shared")]
     screened = materialize(lines.groupBy("doc_id", *_KEY, "n_words").agg(*tallies), "screened")
 
     suspects = texts.join(broadcast_if_small(screened.where("shared > 0").select(*_KEY)), _KEY, "semi")
-    position = (F.col("offset") + F.col("at") + 1).alias("position")
-    doc_seeds = winnowing.seeds(suspects, _words())
-    doc_seeds = doc_seeds.select(*_KEY, "fingerprint", position, before.alias("before"), after.alias("after"))
-    return screened, materialize(_extend(doc_seeds.join(known, "fingerprint", "semi"), item_seeds), "hits")
-
-
-def _extend(doc_seeds: DataFrame, item_seeds: DataFrame) -> DataFrame:
-    """Follow each shared fingerprint both ways while the words agree, and gather the runs that are long enough."""
-    pairs = lookup_join(doc_seeds, item_seeds, ["fingerprint"], spread_by="doc")
-    first = F.col("position") - _agreeing("before", "item_before")
-    last = F.col("position") + _agreeing("after", "item_after") - 1
-    runs = pairs.withColumns({"first": first, "last": last}).where("last - first + 1 >= needed")
+    hits = _by_fingerprint(winnowing.seeds(suspects, _words()), reaches, "inner")
+    candidates = _extended(hits.select("*", F.inline("reaches"))).select(*_KEY, "first", "passage")
+    return screened, materialize(_confirm(materialize(candidates, "extended"), passages), "hits")
+
+
+def _by_fingerprint(seeds: DataFrame, table: DataFrame, how: str) -> DataFrame:
+    """Join to a stored table of one row per fingerprint. If it is too large to broadcast, common ones are salted."""
+    if fits_broadcast(table):
+        return seeds.join(F.broadcast(table), "fingerprint", how)
+    return lookup_join(seeds, table, ["fingerprint"], spread_by="doc", how=how)
+
+
+def _extended(seeds: DataFrame) -> DataFrame:
+    """Add the ``passage`` of ``needed`` words from ``lead`` words before each seed, and its ``first`` word's number.
+
+    Every window lies whole in some chunk, so nothing is lost where a chunk's edge shifts or shortens a passage.
+    """
+    start = F.greatest(F.col("at") - F.col("lead"), F.lit(0)) + 1
+    passage = F.array_join(F.slice("chunk", start, F.col("needed")), " ")
+    return seeds.withColumns({"first": F.col("offset") + start, "passage": passage})
+
+
+def _confirm(candidates: DataFrame, passages: DataFrame) -> DataFrame:
+    """Keep the extended hits that an item has word for word, and merge those that touch.
+
+    They meet by all their words. A phrase that many documents and many items use, each in its own way, therefore
+    pairs none of them.
+    """
+    owners = passages.select("passage", "needed", "item_id")
+    runs = lookup_join(candidates, owners, ["passage"], spread_by="doc")
+    runs = runs.withColumn("last", F.col("first") + F.col("needed") - 1)
     gathered = runs.groupBy(*_KEY).agg(
         F.sort_array(F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last"))))).alias("hit"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
@@ -158,12 +177,6 @@ def _extend(doc_seeds: DataFrame, item_seeds: DataFrame) -> DataFrame:
     return gathered.select(*_KEY, F.array_size("hit").alias("n_hit"), "item_ids", spans.alias("spans"))
 
 
-def _agreeing(some: str, others: str) -> Column:
-    """How many words two lists have in common before they first differ."""
-    equal = F.zip_with(some, others, lambda word, other: word.eqNullSafe(other))
-    return F.array_position(F.array_append(equal, False), False).cast("int") - 1
-
-
 def _steps(count: Column, step: int) -> Column:
     """The multiples of ``step`` below ``count``, and at least 0."""
     return F.sequence(F.lit(0), F.greatest(count - 1, F.lit(0)), F.lit(step))

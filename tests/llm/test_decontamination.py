@@ -2,9 +2,10 @@ import random
 import re
 from collections import Counter
 
-from hearthbook.llm import corpus, queries, sql
+from hearthbook.llm import corpus, decontamination, queries, sql
 from hearthbook.llm.decontamination import drop_contaminated, find_contamination
 from hearthbook.operators.compose import report_frame
+from hearthbook.operators.lookup import lookup_join
 from tests.llm.texts import LONG_TEXT, LOWER_ASCII, ODD_ROWS, documents, with_clashes, words
 from tests.support import assert_matches_sql, sample_dir
 
@@ -62,6 +63,24 @@ def test_ten_shared_words_hit_wherever_they_stand_and_nine_do_not(spark):
     assert {(doc_id, n_hit) for doc_id, _, n_hit, *_ in found} == {(key, 10 * (key % 100 == 10)) for key, _ in rows}
 
 
+def test_a_stock_phrase_does_not_pair_its_documents_with_its_items(spark, monkeypatch):
+    def around_the_phrase(seed: int) -> str:
+        own = words(12, seed)
+        return " ".join([*own[:6], "which of the following statements is the most accurate", *own[6:]])
+
+    joins = []
+
+    def recorded(*arguments, **options):
+        joins.append(lookup_join(*arguments, **options))
+        return joins[-1]
+
+    monkeypatch.setattr(decontamination, "lookup_join", recorded)
+    items = [(n, around_the_phrase(n)) for n in range(200)]
+    rows = [(n, around_the_phrase(n)) for n in range(199, 400)]
+    assert found_in(spark, documents(spark, rows), items) == by_every_window(rows, items)
+    assert 0 < sum(joined.count() for joined in joins) < len(rows)
+
+
 def test_odd_rows_and_odd_items(spark, odd_docs, no_docs):
     items = [(10, LONG_TEXT[-200:]), (9, LONG_TEXT[-150:]), (9, LONG_TEXT[-150:]), (None, "WORD"), (3, None), (4, "?!")]
     items += [(5, "école"), (6, "İSTANBUL"), (7, ODD_ROWS[6][1])]
