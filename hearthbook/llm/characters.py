@@ -3,18 +3,19 @@
 import sys
 import unicodedata
 from collections.abc import Sequence
-from functools import cache, lru_cache
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 
-from hearthbook.llm.workers import SLICE_BYTES, offsets
+from hearthbook.llm.workers import offsets
 
 _BASE = 0x9E3779B97F4A7C15
 # A polynomial modulo 2**64 has known collisions among long, self-similar strings, so those get a general hash.
 _LONGEST_POLYNOMIAL = 256
+_BLOCK = 1 << 15
 
 
 class Runs(NamedTuple):
@@ -59,13 +60,20 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def hash_spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each ``values[start:end]``, which depends on its content alone."""
-    powers, inverses = _powers(max(len(values), SLICE_BYTES).bit_length())
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.multiply(values, powers[: len(values)], out=sums[1:])
-    np.cumsum(sums, out=sums)
-    lengths = ends - starts
-    hashes = mix((sums[ends] - sums[starts]) * inverses[starts] * np.uint64(_BASE) + lengths.astype(np.uint64))
+    """A 64-bit hash of each ``values[start:end]``, which depends on its content alone.
+
+    Neighbouring spans that start in one block share its running sums, so a long text needs no larger tables.
+    """
+    powers, inverses = _powers()
+    lengths, origins = ends - starts, starts // _BLOCK * _BLOCK
+    hashes, sums = np.empty(len(starts), np.uint64), np.zeros(len(powers) + 1, np.uint64)
+    firsts = np.flatnonzero(np.diff(origins, prepend=-1)).tolist()
+    for some in map(slice, firsts, [*firsts[1:], len(starts)]):
+        block = values[origins[some.start] :][: len(powers)]
+        np.cumsum(block * powers[: len(block)], out=sums[1 : len(block) + 1])
+        at = starts[some] - origins[some]
+        hashes[some] = (sums[at + np.minimum(lengths[some], _LONGEST_POLYNOMIAL)] - sums[at]) * inverses[at]
+    hashes = mix(hashes * np.uint64(_BASE) + lengths.astype(np.uint64))
     for span in np.flatnonzero(lengths > _LONGEST_POLYNOMIAL).tolist():
         hashes[span] = xxhash.xxh3_64_intdigest(values[starts[span] : ends[span]].data)
     return hashes
@@ -115,6 +123,7 @@ def folded_letters() -> np.ndarray:
     return table
 
 
-@lru_cache(maxsize=2)
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    return tuple(np.cumprod(np.full(1 << bits, base, np.uint64)) for base in (_BASE, pow(_BASE, -1, 2**64)))
+@cache
+def _powers() -> tuple[np.ndarray, np.ndarray]:
+    count = _BLOCK + _LONGEST_POLYNOMIAL
+    return tuple(np.cumprod(np.full(count, base, np.uint64)) for base in (_BASE, pow(_BASE, -1, 2**64)))
