@@ -21,8 +21,9 @@ from hearthbook.llm.workers import from_binary, offsets, slices, strings, to_bin
 TOKEN = np.dtype("<u4")
 
 # A call looks up each of its distinct words once, so calls should bring about this much text.
-ENCODE_BYTES = 2 << 20
-REMEMBERED_BYTES = 16 << 20
+ENCODE_BYTES = 1 << 20
+# With their ids, their index and the copy made while they grow, words take about six times their own size.
+REMEMBERED_BYTES = 4 << 20
 
 _AFTER_VISIBLE, _AFTER_LETTER = 1, 2
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")

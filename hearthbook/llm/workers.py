@@ -20,7 +20,7 @@ from hearthbook.sources.files import Location
 from hearthbook.sources.scratch import scratch_folder
 
 # A task's working memory is a multiple of this or of its longest text, whichever is larger.
-SLICE_BYTES = 1 << 19
+SLICE_BYTES = 1 << 17
 BATCH_BYTES = 4 << 20
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
