@@ -19,6 +19,7 @@ from hearthbook.llm.workers import map_batches, offsets, slices, stretches, to_b
 
 SEGMENT_TOKENS = 1 << 16
 
+_BOUNDARY_BYTES = 64
 _SEGMENTS = (
     "shard int, shard_offset long, n_tokens long, first_doc_id long, last_doc_id long, "
     "doc_ids array<long>, doc_lengths array<long>, block_starts array<long>, blocks binary"
@@ -62,7 +63,9 @@ def write_token_files(
                 yield list(zip(*segments))
 
     rows = docs.select(F.col("doc_id").cast("long"), utf8())
-    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    # Files may also part among the rows of one id, or of none. A short key keeps the sampled boundaries small.
+    ranges = rows.repartitionByRange("doc_id", F.substring("text", 1, _BOUNDARY_BYTES))
+    ordered = ranges.sortWithinPartitions("doc_id", "text")
     segments = map_batches(ordered.withColumn("shard", F.spark_partition_id()), encode_shard, _SEGMENTS)
     segments.write.options(**_FILE_OPTIONS).parquet(f"{folder}/segments")
 

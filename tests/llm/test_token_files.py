@@ -56,6 +56,16 @@ def test_many_files_can_be_entered_at_any_document_or_position(spark, tmp_path,
         write_token_files(documents(spark, rows), word_tokenizer, 2, folder)
 
 
+def test_many_rows_without_an_id_are_spread_over_files_in_order(spark, tmp_path, no_broadcast, word_tokenizer):
+    texts = [prose(16, seed=n, letters="aelnéж語") for n in range(400)]
+    write_token_files(documents(spark, [(None, text) for text in texts]), word_tokenizer, 2, str(tmp_path))
+    segments = spark.read.parquet(str(tmp_path / "segments"))
+    sizes = segments.selectExpr("shard", "explode(doc_ids)").groupBy("shard").count().collect()
+    assert max(size for _, size in sizes) < len(texts) / 4
+    read = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
+    assert [stream_of([row]) for row in read] == [[*library_ids(word_tokenizer, text), 2] for text in sorted(texts)]
+
+
 def test_odd_rows_are_all_written(spark, tmp_path, odd_docs, no_docs, word_tokenizer):
     write_token_files(with_clashes(odd_docs, "shard", "start"), word_tokenizer, 2, str(tmp_path / "odd"))
     read = read_token_files(spark, str(tmp_path / "odd")).orderBy("start").collect()
