@@ -1,7 +1,8 @@
-"""Removing passages that already stand earlier in the corpus, by sliding spans of sentences."""
+"""Removing passages that already stand earlier in the corpus, by sliding spans of sentences and windows of words."""
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.llm.characters import Characters, first_appearances, hash_spans, mix, number_within_texts
-from hearthbook.llm.corpus import attach, document_key, text_fields
+from hearthbook.llm.corpus import attach, broadcast_if_small, document_key, text_fields
 from hearthbook.llm.workers import map_batches, offsets, slices, strings, text_function, utf8
 from hearthbook.operators.lookup import lookup_join
 from hearthbook.sources.scratch import materialize
@@ -21,6 +22,8 @@ _BREAKS = [*map(ord, "\n。！？")]
 
 _SPAN = ["hash_high", "hash_low"]
 _SPANS = "hash_high long, hash_low long, doc long, digest long, first int, stop int, again boolean"
+# A window's anchor is the least hash of so many consecutive words in it. The length affects only the work.
+_ANCHOR_WORDS = 12
 
 
 @dataclass(frozen=True)
@@ -29,42 +32,46 @@ class SpanRule:
 
     It runs on until it has ``min_chars`` visible characters, since a few short sentences agree by chance. It
     stops early once it has ``enough_chars``, so that a passage of one or two long sentences is found too.
+    A window starts at every word and runs over ``window_words`` of them, wherever sentences end.
     """
 
     sentences: int = 3
     min_chars: int = 60
     enough_chars: int = 200
+    window_words: int = 51
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """Cut from each text the sentences of every span that is not the corpus's first with the same words.
+    """Cut from each text every span and every window that is not the corpus's first with the same words.
 
-    First means lowest ``doc_id``, then earliest in the text. Spans are compared by 128-bit hashes of their words,
-    with case and punctuation but without white space. A sentence ends at a full stop or a line break.
+    First means lowest ``doc_id``, then earliest in the text. Both are compared by two 64-bit hashes of their words,
+    with case and punctuation but without white space. A sentence ends at a full stop or a line break. Where a
+    window covers part of a sentence, the rest of that sentence stays.
 
-    Every row is returned with its new ``text`` (and ``n_chars``), ``n_removed_sentences`` and ``n_removed_chars``,
-    which replace columns of these names. Null, empty and short texts stay as they are; a full copy becomes empty.
-    Rows with the same id do not cut each other, and rows without an id come last. No rows give no rows.
+    Every row is returned with its new ``text`` (and ``n_chars``), ``n_removed_sentences`` (those that went whole)
+    and ``n_removed_chars``, which replace columns of these names. Null, empty and short texts stay as they are; a
+    full copy becomes empty. Rows with the same id do not cut each other, and rows without an id come last. No rows
+    give no rows.
     """
 
     def spans_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        for batch in batches:
-            for part in slices(batch["text"]):
-                high, low, owners, *extent = _Sentences(strings(batch["text"][part])).spans(rule)
-                yield high, low, batch["doc"][part].take(owners), batch["digest"][part].take(owners), *extent
+        for rows, sentences in _read(batches):
+            for is_stretch, found in ((False, sentences.spans(rule)), (True, sentences.stretches(rule))):
+                yield *_keyed(rows, *found), np.full(len(found[0]), is_stretch)
 
-    spans = materialize(map_batches(docs.select(*document_key(), utf8()), spans_of, _SPANS), "spans")
+    texts = docs.select(*document_key(), utf8())
+    spans = materialize(map_batches(texts, spans_of, f"{_SPANS}, is_stretch boolean"), "spans")
     once_per_text = spans.where(~F.col("again"))
-    holders = once_per_text.groupBy(*_SPAN).agg(F.min("doc").alias("earliest"), F.max("doc").alias("latest"))
-    shared = materialize(holders.where("earliest < latest").drop("latest"), "shared-spans")
-    later = lookup_join(once_per_text, shared, _SPAN, spread_by="doc").where("doc > earliest")
-    repeats = later.select(*spans.columns).unionByName(spans.where("again"))
-    cuts = repeats.groupBy("doc", "digest").agg(F.collect_set(F.array("first", "stop")).alias("cuts"))
+    cuts = _per_text(
+        spans.where("again"),
+        _later(once_per_text.where(~F.col("is_stretch"))),
+        *_later_windows(texts, once_per_text.where("is_stretch"), rule),
+    )
     cut = text_function(docs.sparkSession, _cut, "text string, sentences long")
 
     def cleaned(finding: Column) -> Column:
         # Only the texts that lose something go to Python.
-        outcome = cut(utf8(F.when(finding.isNotNull(), F.col("text"))), finding["cuts"])
+        outcome = cut(utf8(F.when(finding.isNotNull(), F.col("text"))), finding["extents"])
         removed = F.when(finding.isNotNull(), F.length("text") - F.length(outcome["text"])).otherwise(0)
         return F.struct(
             *text_fields(docs, outcome["text"]),
@@ -75,8 +82,56 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     return attach(docs, materialize(cuts, "span-cuts"), cleaned)
 
 
+def _later_windows(texts: DataFrame, stretches: DataFrame, rule: SpanRule) -> tuple[DataFrame, DataFrame]:
+    """All windows that an earlier text has: those that make up whole stretches, and the single ones.
+
+    Equal windows have equal anchors, so a window and its first occurrence lie in equal stretches or in different
+    stretches of one anchor. Only the latter are taken apart, and each only where it comes first.
+    """
+
+    def windows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        for rows, sentences in _read(batches):
+            yield _keyed(rows, *sentences.windows(rule, rows["extents"].to_pylist()))
+
+    varied = F.min("hash_low") < F.max("hash_low")
+    anchors = stretches.groupBy("hash_high").agg(F.count("*").alias("n"), varied.alias("varied"))
+    anchors = materialize(anchors.where("n > 1").drop("n"), "shared-anchors")
+    suspects = materialize(lookup_join(stretches, anchors, ["hash_high"], spread_by="doc"), "stretches")
+    suspects = _with_earliest(suspects, "left")
+    undecided = materialize(_per_text(suspects.where("varied AND (earliest IS NULL OR doc = earliest)")), "undecided")
+    windows = map_batches(texts.join(broadcast_if_small(undecided), ["doc", "digest"]), windows_of, _SPANS)
+    return suspects.where("doc > earliest"), _later(materialize(windows.where(~F.col("again")), "windows"))
+
+
+def _later(spans: DataFrame) -> DataFrame:
+    return _with_earliest(spans, "inner").where("doc > earliest")
+
+
+def _with_earliest(spans: DataFrame, how: str) -> DataFrame:
+    """Join the spans that several documents have to the ``earliest`` of those."""
+    holders = spans.groupBy(*_SPAN).agg(F.min("doc").alias("earliest"), F.max("doc").alias("latest"))
+    shared = materialize(holders.where("earliest < latest").drop("latest"), "shared-spans")
+    return lookup_join(spans, shared, _SPAN, spread_by="doc", how=how)
+
+
+def _per_text(*spans: DataFrame) -> DataFrame:
+    """The ``extents`` of each text's spans, as pairs of first and end word."""
+    rows = reduce(DataFrame.union, [each.select("doc", "digest", "first", "stop") for each in spans])
+    return rows.groupBy("doc", "digest").agg(F.collect_set(F.array("first", "stop")).alias("extents"))
+
+
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, "_Sentences"]]:
+    for batch in batches:
+        for part in slices(batch["text"]):
+            yield batch[part], _Sentences(strings(batch["text"][part]))
+
+
+def _keyed(rows: pa.RecordBatch, high: np.ndarray, low: np.ndarray, owners: np.ndarray, *extent: np.ndarray) -> tuple:
+    return high, low, rows["doc"].take(owners), rows["digest"].take(owners), *extent
+
+
 class _Sentences:
-    """The sentences of several texts, each a stretch of their words."""
+    """The sentences of several texts, each a run of their words."""
 
     def __init__(self, texts: Sequence[str]):
         self.characters = characters = Characters(texts)
@@ -91,9 +146,10 @@ class _Sentences:
         self.word_bounds = np.flatnonzero(begins)
         self.owners = words.owners[self.word_bounds[:-1]]
         self.text_bounds = offsets(characters.per_text(self.owners))
+        self.words_before = self.word_bounds[self.text_bounds]
 
     def spans(self, rule: SpanRule) -> tuple[np.ndarray, ...]:
-        """Each span's two hashes, its text, its first and end sentence there, and whether that text had it before."""
+        """The spans of sentences, as :meth:`_placed` gives them."""
         chars_before = offsets(self.words.ends - self.words.starts)[self.word_bounds]
         first = np.arange(len(self.owners))
         stop = np.minimum(first + rule.sentences, np.searchsorted(chars_before, chars_before[:-1] + rule.enough_chars))
@@ -105,32 +161,78 @@ class _Sentences:
         last = last[stop[last] < text_end[last]]
         first, stop = np.append(first, last), np.append(stop[first], text_end[last])
 
-        words = hash_spans(self.characters.codes, self.words.starts, self.words.ends)
-        high, low = (hash_spans(each, self.word_bounds[first], self.word_bounds[stop]) for each in (words, mix(words)))
-        owners = self.owners[first]
-        again = ~first_appearances(number_within_texts(high, owners))
-        before = self.text_bounds[owners]
-        return high.view(np.int64), low.view(np.int64), owners, first - before, stop - before, again
-
-    def starts(self, text: int) -> np.ndarray:
-        """Where each sentence of one text begins in it."""
+        first, stop = self.word_bounds[first], self.word_bounds[stop]
+        high, low = (hash_spans(each, first, stop) for each in (self._hashes, mix(self._hashes)))
+        return self._placed(high, low, first, stop, self._again(low, first))
+
+    def stretches(self, rule: SpanRule) -> tuple[np.ndarray, ...]:
+        """All windows, with neighbours merged if they have one anchor and their text had both or neither before."""
+        anchors, hashes, first = self._windows(rule.window_words)
+        again = self._again(hashes, first)
+        edges = np.ones(len(first) + 1, bool)
+        edges[1:-1] = (np.diff(self.words.owners[first]) != 0) | (np.diff(anchors) != 0) | np.diff(again)
+        heads = edges[:-1]
+        first, stop = first[heads], first[edges[1:]] + rule.window_words
+        return self._placed(anchors[heads], hash_spans(mix(self._hashes), first, stop), first, stop, again[heads])
+
+    def windows(self, rule: SpanRule, extents: Sequence[Sequence[Sequence[int]]]) -> tuple[np.ndarray, ...]:
+        """The single windows that lie inside some extents of each text."""
+        wanted = np.zeros(len(self.words.starts), bool)
+        for before, pairs in zip(self.words_before.tolist(), extents):
+            for first, stop in pairs:
+                wanted[before + first : before + stop - rule.window_words + 1] = True
+        anchors, hashes, first = self._windows(rule.window_words)
+        anchors, hashes, first = [each[wanted[first]] for each in (anchors, hashes, first)]
+        return self._placed(anchors, hashes, first, first + rule.window_words, self._again(hashes, first))
+
+    def layout(self, text: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where each word of one text begins in it, and the first word of each of its sentences."""
+        before, after = self.words_before[text : text + 2]
         first_words = self.word_bounds[self.text_bounds[text] : self.text_bounds[text + 1]]
-        return self.words.starts[first_words] - self.characters.bounds[text]
+        return self.words.starts[before:after] - self.characters.bounds[text], first_words - before
+
+    @cached_property
+    def _hashes(self) -> np.ndarray:
+        return hash_spans(self.characters.codes, self.words.starts, self.words.ends)
+
+    def _windows(self, size: int) -> tuple[np.ndarray, ...]:
+        """The anchor, the hash and the first word of every ``size`` consecutive words of one text."""
+        length = min(_ANCHOR_WORDS, size)
+        starts = np.arange(len(self._hashes) - length + 1)
+        least = hash_spans(self._hashes, starts, starts + length)
+        covered, reach = 1, size - length + 1
+        while step := min(covered, reach - covered):
+            least, covered = np.minimum(least[:-step], least[step:]), covered + step
+        first = np.flatnonzero(np.arange(len(self._hashes)) + size <= self.words_before[self.words.owners + 1])
+        return least[first], hash_spans(mix(self._hashes), first, first + size), first
+
+    def _again(self, hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+        return ~first_appearances(number_within_texts(hashes, self.words.owners[first]))
+
+    def _placed(
+        self, high: np.ndarray, low: np.ndarray, first: np.ndarray, stop: np.ndarray, again: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """Each span's two hashes, its text, its first and end word there, and whether that text had it before."""
+        owners = self.words.owners[first]
+        before = self.words_before[owners]
+        return high.view(np.int64), low.view(np.int64), owners, first - before, stop - before, again
 
 
 def _cut(encoded: pa.Array, cuts: pa.Array) -> tuple[list[str | None], list[int]]:
-    """Each text without its cut sentences (None if there are none), and their number."""
+    """Each text without its cut words (None if there are none), and the number of sentences that go whole."""
     texts = strings(encoded)
     sentences = _Sentences(texts)
     remainders, counts = [None] * len(texts), [0] * len(texts)
     for row, spans in enumerate(cuts.to_pylist()):
         if spans:
-            edges = np.append(sentences.starts(row), len(texts[row]))
+            starts, first_words = sentences.layout(row)
+            edges = np.append(starts, len(texts[row]))
             removed = np.zeros(len(edges), bool)
             for first, stop in spans:
                 removed[first:stop] = True
             gaps = edges[np.flatnonzero(np.diff(removed, prepend=False))].reshape(-1, 2)
-            remainders[row], counts[row] = _without(texts[row], gaps.tolist()), int(removed.sum())
+            remainders[row] = _without(texts[row], gaps.tolist())
+            counts[row] = int(np.logical_and.reduceat(removed[:-1], first_words).sum())
     return remainders, counts
 
 

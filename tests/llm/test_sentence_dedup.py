@@ -1,5 +1,7 @@
+import random
 import re
 from collections import Counter
+from itertools import compress
 
 from hearthbook.llm import queries
 from hearthbook.llm.sentence_dedup import remove_repeated_spans
@@ -15,7 +17,7 @@ def cleaned(spark, texts: list[str]) -> list[str]:
 
 def sentences_left(texts: list[str]) -> list[tuple[list[str], int]]:
     """For each text in turn, the words that stay and the number of sentences that go."""
-    seen, results = set(), []
+    seen, windows, results = set(), set(), []
     for text in texts:
         sentences = [part.split() for part in re.split(r"\n|(?<=[.!?])\s", text) if part.split()]
         spans, removed = [], set()
@@ -31,7 +33,13 @@ def sentences_left(texts: list[str]) -> list[tuple[list[str], int]]:
             if (key := tuple(sum(sentences[first:stop], []))) in seen:
                 removed.update(range(first, stop))
             seen.add(key)
-        results.append(([word for n, each in enumerate(sentences) if n not in removed for word in each], len(removed)))
+        owners = [n for n, each in enumerate(sentences) for _ in each]
+        every_word, stays = text.split(), [n not in removed for n in owners]
+        for first in range(len(every_word) - 50):
+            if (window := " ".join(every_word[first : first + 51])) in windows:
+                stays[first : first + 51] = [False] * 51
+            windows.add(window)
+        results.append(([*compress(every_word, stays)], len(sentences) - len({*compress(owners, stays)})))
     return results
 
 
@@ -48,6 +56,30 @@ def test_a_passage_stays_only_where_it_comes_first(spark, as_if_huge):
     assert cleaned(spark, texts) == [texts[0], *[f"{head}\n{tail}" for head, tail in own[1:]]]
 
 
+def test_51_repeated_words_go_wherever_they_start_and_50_stay(spark, as_if_huge):
+    source = words(300, seed=14)
+    texts, expected = [" ".join(source)], [" ".join(source)]
+    for n in range(120):
+        passage = " ".join(source[n : n + 50 + n % 3])
+        texts.append(f"It starts{n} {passage} ends{n} here.")
+        expected.append(f"It starts{n} ends{n} here." if n % 3 else texts[-1])
+    own = " ".join(words(51, seed=15))
+    texts += [f"One {own} two {own} three.", "echo " * 200]
+    assert cleaned(spark, texts) == [*expected, f"One {own} two three.", "echo"]
+
+
+def test_pieces_pasted_anywhere_match_a_reading_in_order(spark):
+    draw, texts = random.Random(16), [prose(400, seed=17), " ".join(words(400, seed=18)), "tick tock tack " * 40]
+    for _ in range(150):
+        pieces = []
+        for source in map(str.split, draw.choices(texts, k=3)):
+            pieces += source[draw.randrange(len(source)) :][: draw.randint(30, 130)]
+        texts.append(" ".join(pieces))
+    draw.shuffle(texts)
+    rows = sorted(remove_repeated_spans(documents(spark, enumerate(texts))).collect())
+    assert [(row.text.split(), row.n_removed_sentences) for row in rows] == sentences_left(texts)
+
+
 def test_what_counts_as_a_repeat(spark):
     long_sentence, between = " ".join(words(55, seed=11)) + ".", prose(24, seed=12)
     cases = [
