@@ -5,7 +5,8 @@ A text is read as its letters in lower case, with one gap symbol for whatever st
 """
 
 import math
-from collections.abc import Iterator, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cache
 
@@ -16,10 +17,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthbook.llm.characters import Characters, folded_letters, mix, number_values
-from hearthbook.llm.corpus import with_fields
+from hearthbook.llm.corpus import broadcast_if_small, with_fields
 from hearthbook.llm.expressions import let
 from hearthbook.llm.workers import map_batches, offsets, slices, strings, text_function, to_lists, utf8
 from hearthbook.operators.compose import report_frame, run_together
+from hearthbook.operators.lookup import lookup_join
 from hearthbook.sources.scratch import materialize
 
 ORDER = 4
@@ -28,6 +30,8 @@ UNDETERMINED = "und"
 
 _SYMBOL_BITS = 16
 _SLICE_BYTES = 3 << 20
+# A term is a gram's share or a context's backoff.
+_TERM = ["order", "is_share", "key"]
 _CALIBRATION_FOLDS = 10
 _TEMPERATURES = [2.0**power for power in range(-4, 6)]
 # Below about this many symbols, chance moves a text's cross-entropy more than its subject does.
@@ -68,6 +72,9 @@ class LanguageModels:
 
     ``temperature`` softens the posterior. A text is rejected if its cross-entropy exceeds its language's
     ``usual_bits`` by more than ``tolerance``, relatively and allowing for its length.
+
+    If the models are too large to send to tasks, ``table`` has all their terms, and ``levels`` only those that
+    the most common grams need.
     """
 
     languages: Sequence[str]
@@ -75,9 +82,18 @@ class LanguageModels:
     usual_bits: Sequence[float] = ()
     temperature: float = 1.0
     tolerance: float = math.inf
+    table: DataFrame | None = None
+
+    def is_common(self, grams: np.ndarray) -> np.ndarray:
+        """Marks the grams that ``levels`` has at the top order. For these it has the terms of all languages."""
+        distinct, numbers = number_values(grams)
+        hashes, found = mix(distinct), np.zeros(len(distinct), bool)
+        for levels in self.levels:
+            found |= levels[-1].shares.get(hashes, 0.0) > 0
+        return found[numbers]
 
     def cross_entropies(self, grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Bits per symbol, with a row for each stretch of grams and a column for each language."""
+        """Bits per symbol by ``levels``, with a row for each stretch of grams and a column for each language."""
         distinct, numbers = number_values(grams)
         chances = np.full((len(self.languages), len(distinct)), 2.0**-_SYMBOL_BITS)
         for order in range(1, ORDER + 1):
@@ -115,14 +131,14 @@ def identify_language(docs: DataFrame, models: LanguageModels) -> DataFrame:
             F.when(readable, F.coalesce(too_unusual, F.lit(False))).otherwise(True).alias("rejected"),
         )
 
-    return with_fields(docs, let(_fit(docs, models), verdict))
+    return _with_fit(docs, models, verdict)
 
 
 def learn_languages(docs: DataFrame, max_grams: int = MAX_GRAMS, false_rejections: float = 0.005) -> LanguageModels:
     """Count the grams of every whole text that has a ``lang``, and estimate a model for each language.
 
-    The models keep at most ``max_grams`` grams together, whatever the corpus's size; the chance of rarer grams
-    goes to the next lower order. For calibration, a tenth of the texts is scored by models of the other nine,
+    Every gram is kept. At most ``max_grams`` are sent to tasks, and rarer ones are joined from a scratch table, so
+    this bound affects only the work. For calibration, a tenth of the texts is scored by models of the other nine,
     and the tolerance is set so that at most ``false_rejections`` of such unseen texts are rejected.
     """
     calibrating = (F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0).alias("calibrating")
@@ -170,7 +186,8 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
 
 def _estimate(counts: DataFrame, max_grams: int) -> LanguageModels:
     """The top order counts occurrences; each lower one counts the distinct symbols seen before a gram."""
-    top = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).withColumn("order", F.lit(ORDER))
+    top = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"), F.sum("n").alias("uses"))
+    top = top.withColumn("order", F.lit(ORDER))
     shorter = [
         F.struct(
             F.lit(order).alias("order"),
@@ -179,41 +196,60 @@ def _estimate(counts: DataFrame, max_grams: int) -> LanguageModels:
         )
         for order in range(1, ORDER)
     ]
-    lower = counts.select("lang", F.inline(F.array(*shorter))).groupBy("lang", "order", "gram")
-    grams = top.unionByName(lower.agg(F.count_distinct("before").alias("n")))
-    # A context has at most one row per symbol. Magnitudes 0 and 1 are the counts 1 and 2.
-    context = Window.partitionBy("lang", "order", F.shiftrightunsigned("gram", _SYMBOL_BITS))
-    grams = grams.withColumns({"total": F.sum("n").over(context), "magnitude": F.ceil(F.log2("n"))})
+    lower = counts.select("lang", "n", F.inline(F.array(*shorter))).groupBy("lang", "order", "gram")
+    grams = top.unionByName(lower.agg(F.count_distinct("before").alias("n"), F.sum("n").alias("uses")))
+    # A context has at most one row per symbol.
+    context = F.shiftrightunsigned("gram", _SYMBOL_BITS)
+    grams = grams.withColumn("total", F.sum("n").over(Window.partitionBy("lang", "order", context)))
     grams = materialize(grams, "gram-levels")
 
-    histograms: dict[tuple[str, int], np.ndarray] = {}
-    for lang, order, magnitude, size in grams.groupBy("lang", "order", "magnitude").count().collect():
-        histograms.setdefault((lang, order), np.zeros(64, np.int64))[magnitude] = size
-    languages = sorted({lang for lang, _ in histograms})
-    orders = range(1, ORDER + 1)
-    budget = max_grams // max(len(histograms), 1)
-    cutoffs = [(*key, int((np.cumsum(sizes[::-1]) > budget).sum())) for key, sizes in histograms.items()]
-    cutoffs = report_frame(counts.sparkSession, cutoffs, "lang string, order int, cutoff int")
-    kept = grams.join(F.broadcast(cutoffs), ["lang", "order"]).where("magnitude >= cutoff")
-    kept = kept.select("lang", "order", "gram", "n", "total").toArrow()
-
-    def level(lang: str, order: int) -> Level:
-        rows = kept.filter((pc.field("lang") == lang) & (pc.field("order") == order)).sort_by("gram")
-        once, twice = histograms[lang, order][:2]
-        discount = np.clip(once / max(once + 2 * twice, 1), 0.1, 0.9)
-        keys = rows["gram"].to_numpy().view(np.uint64)
-        shares = (rows["n"].to_numpy() - discount) / rows["total"].to_numpy()
-        contexts, context_of = np.unique(keys >> np.uint64(_SYMBOL_BITS), return_inverse=True)
-        backoffs = np.maximum(1 - np.bincount(context_of, shares), 1e-9)
-        return Level(HashArray.of(keys, shares), HashArray.of(contexts, backoffs))
-
-    return LanguageModels(languages, [[level(lang, order) for order in orders] for lang in languages])
+    n, discount, total = F.col("n"), F.col("discount"), F.col("total")
+    sizes = grams.groupBy("lang", "order").agg(F.count_if(n == 1), F.count_if(n == 2), F.count("*")).collect()
+    languages = sorted({row.lang for row in sizes})
+    discounts = [
+        (lang, order, languages.index(lang), min(max(once / max(once + 2 * twice, 1), 0.1), 0.9))
+        for lang, order, once, twice, _ in sizes
+    ]
+    discounts = report_frame(counts.sparkSession, discounts, "lang string, order int, language int, discount double")
+    grams = grams.join(F.broadcast(discounts), ["lang", "order"])
+    share = ((n - discount) / total).alias("value")
+    shares = grams.select("language", "order", F.col("gram").alias("key"), share, "uses")
+    contexts = grams.groupBy("language", "order", context.alias("key"))
+    backoffs = contexts.agg((F.count("*") * F.max(discount / total)).alias("value"), F.sum("uses").alias("uses"))
+    terms = shares.withColumn("is_share", F.lit(True)).unionByName(backoffs.withColumn("is_share", F.lit(False)))
+    terms, table = terms.withColumn("value", F.col("value").cast("float")), None
+    if sum(size for *_, size in sizes) > max_grams:
+        terms, table = _common_terms(terms, max_grams)
+    sent = terms.select("language", *_TERM, "value").toArrow()
+
+    def level(language: int, order: int) -> Level:
+        rows = sent.filter((pc.field("language") == language) & (pc.field("order") == order))
+        kinds = rows.filter(pc.field("is_share")), rows.filter(~pc.field("is_share"))
+        return Level(*[HashArray.of(k["key"].to_numpy().view(np.uint64), k["value"].to_numpy()) for k in kinds])
+
+    levels = [[level(language, order) for order in range(1, ORDER + 1)] for language in range(len(languages))]
+    return LanguageModels(languages, levels, table=table)
+
+
+def _common_terms(terms: DataFrame, max_grams: int) -> tuple[DataFrame, DataFrame]:
+    """The most used terms, of at most ``max_grams`` grams, and a table of every term's ``values`` by language.
+
+    A gram's suffixes and their contexts are used at least as often as it is, so they are always taken with it.
+    """
+    values = F.map_from_entries(F.collect_list(F.struct("language", "value"))).alias("values")
+    table = terms.groupBy(*_TERM).agg(values, F.ceil(F.log2(F.sum("uses"))).alias("magnitude"))
+    table, sizes = materialize(table, "gram-terms"), np.zeros(64, np.int64)
+    for magnitude, size in table.where("is_share").groupBy("magnitude").agg(F.sum(F.size("values"))).collect():
+        sizes[magnitude] = size
+    common = table.where(F.col("magnitude") >= int((np.cumsum(sizes[::-1]) > max_grams).sum()))
+    return common.select(*_TERM, F.explode("values").alias("language", "value")), table.drop("magnitude")
 
 
 def _calibrate(models: LanguageModels, unseen: DataFrame, false_rejections: float) -> LanguageModels:
     """Take the temperature with the least log loss, and a conformal bound on the right language's excess."""
     truth = F.array_position(F.lit(list(models.languages)), F.col("lang")).cast("int") - 1
-    fits = materialize(unseen.select(truth.alias("truth"), _fit(unseen, models).alias("fit")), "language-fits")
+    fits = _with_fit(unseen, models, lambda fit: F.struct(fit.alias("fit")))
+    fits = materialize(fits.select(truth.alias("truth"), "fit"), "language-fits")
     fit, truth = F.col("fit"), F.col("truth")
     fits = fits.where(fit["has_letter"] & (truth >= 0))
     # Rounded values keep the exact percentiles' state small however many texts there are.
@@ -230,17 +266,79 @@ def _calibrate(models: LanguageModels, unseen: DataFrame, false_rejections: floa
     return replace(models, usual_bits=usual_bits, temperature=temperature, tolerance=tolerance)
 
 
-def _fit(docs: DataFrame, models: LanguageModels) -> Column:
-    """A text's ``bits`` per symbol under each model, its ``length`` in symbols, and whether it ``has_letter``."""
+def _with_fit(docs: DataFrame, models: LanguageModels, fields: Callable[[Column], Column]) -> DataFrame:
+    """Add ``fields`` of a text's ``bits`` per symbol under each model, its ``length`` and whether it ``has_letter``."""
+    sent, is_whole = replace(models, table=None), models.table is None
 
     def measure(encoded: pa.Array) -> tuple[pa.Array, np.ndarray, list[bool]]:
         texts = strings(encoded)
         grams, bounds = read_grams(Characters(texts))
-        bits = to_lists(models.cross_entropies(grams, bounds).ravel(), offsets([len(models.languages)] * len(texts)))
-        return bits, np.diff(bounds), [any(map(str.isalpha, text)) for text in texts]
+        lengths = np.diff(bounds)
+        if not is_whole:
+            common = sent.is_common(grams)
+            grams, bounds = grams[common], offsets(common)[bounds]
+        bits = sent.cross_entropies(grams, bounds) * (np.diff(bounds) / np.maximum(lengths, 1))[:, None]
+        bits = to_lists(bits.ravel(), offsets([len(sent.languages)] * len(texts)))
+        return bits, lengths, [any(map(str.isalpha, text)) for text in texts]
 
     schema = "bits array<double>, length long, has_letter boolean"
-    return text_function(docs.sparkSession, measure, schema, _SLICE_BYTES)(utf8())
+    measured = text_function(docs.sparkSession, measure, schema, _SLICE_BYTES)(utf8())
+    if is_whole:
+        return with_fields(docs, let(measured, fields))
+
+    name, digest = f"column_{uuid.uuid4().hex}", F.unhex(F.sha2(utf8(), 256))
+    rare = _rare_bits(docs.select(digest.alias("digest"), utf8()), sent, models.table)
+    rare = broadcast_if_small(rare).select(F.struct("*").alias(name))
+
+    def completed(fit: Column) -> Column:
+        bits = F.zip_with(fit["bits"], F.col(name)["bits"], lambda common, rest: common + rest / fit["length"])
+        return fit.withField("bits", F.coalesce(bits, fit["bits"]))
+
+    joined = docs.join(rare, digest == F.col(name)["digest"], "left")
+    return with_fields(joined, let(let(measured, completed), fields)).drop(name)
+
+
+def _rare_bits(texts: DataFrame, sent: LanguageModels, table: DataFrame) -> DataFrame:
+    """By a text's ``digest``, the total ``bits`` under each model of its grams that are not common."""
+
+    def count_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        for batch in batches:
+            for part in slices(batch["text"], _SLICE_BYTES):
+                grams, bounds = read_grams(Characters(strings(batch["text"][part])))
+                at = np.flatnonzero(~sent.is_common(grams))
+                found = pa.table({"row": np.searchsorted(bounds, at, "right") - 1, "gram": grams[at].view(np.int64)})
+                found = found.group_by(["row", "gram"], use_threads=False).aggregate([([], "count_all")])
+                rows, distinct, counts = (found[column].to_numpy() for column in ("row", "gram", "count_all"))
+                yield batch["digest"][part].take(rows), distinct, counts
+
+    uses = materialize(map_batches(texts, count_rare, "digest binary, gram long, n long").distinct(), "rare-grams")
+    costs = _gram_bits(uses.select("gram").distinct(), table, len(sent.languages))
+    totals = F.array(*[F.sum(F.col("n") * F.col("bits")[language]) for language in range(len(sent.languages))])
+    priced = lookup_join(uses, costs, ["gram"], spread_by="digest")
+    return materialize(priced.groupBy("digest").agg(totals.alias("bits")), "rare-bits")
+
+
+def _gram_bits(grams: DataFrame, table: DataFrame, n_languages: int) -> DataFrame:
+    """Each gram's ``bits`` under each model, from the table of terms."""
+    needed = []
+    for order in range(1, ORDER + 1):
+        suffix = F.col("gram").bitwiseAND(int(_last_symbols(order).view(np.int64)))
+        for is_share, key in ((False, F.shiftrightunsigned(suffix, _SYMBOL_BITS)), (True, suffix)):
+            needed.append(F.struct(*[F.lit(each).alias(name) for each, name in zip((order, is_share, key), _TERM)]))
+    # Every gram finds at least the empty context, so the inner join loses none.
+    found = lookup_join(grams.select("gram", F.inline(F.array(*needed))), table, _TERM, spread_by="gram")
+    slot = 2 * F.col("order") + F.col("is_share").cast("int")
+    found = found.groupBy("gram").agg(F.map_from_entries(F.collect_list(F.struct(slot, "values"))).alias("terms"))
+
+    def bits(language: Column) -> Column:
+        chance = F.lit(2.0**-_SYMBOL_BITS)
+        for order in range(1, ORDER + 1):
+            backoff, share = (F.col("terms")[2 * order + is_share][language] for is_share in (0, 1))
+            chance = chance * F.coalesce(backoff, F.lit(1.0)) + F.coalesce(share, F.lit(0.0))
+        return -F.log2(chance)
+
+    every_language = F.sequence(F.lit(0), F.lit(n_languages - 1))
+    return materialize(found.select("gram", F.transform(every_language, bits).alias("bits")), "gram-bits")
 
 
 def _best(fit: Column) -> Column:

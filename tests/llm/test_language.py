@@ -20,6 +20,11 @@ def models(spark):
     return learn_languages(with_clashes(documents(spark, TRAINING + unusable), "gram", "fit"), false_rejections=0.05)
 
 
+@pytest.fixture(scope="module")
+def pruned(spark):
+    return learn_languages(documents(spark, TRAINING), max_grams=2400)
+
+
 def grams_of(text: str) -> list[str]:
     padded = "   " + "".join(f"{word} " for word in re.findall(r"[^\W\d_]+", text.lower()))
     return [padded[first : first + 4] for first in range(len(padded) - 3)]
@@ -61,13 +66,22 @@ def test_known_languages_are_named_and_others_rejected(spark, models):
     assert [row.rejected and row.lang_pred in ALPHABETS for row in rows if not row.lang] == [True]
 
 
-def test_pruned_models_stay_within_their_bound(spark):
-    pruned = learn_languages(documents(spark, TRAINING), max_grams=2400)
+def test_pruned_models_stay_within_their_bound(pruned):
     assert 200 < sum(len(level.shares.hashes) for levels in pruned.levels for level in levels) <= 2400
     bits = pruned.cross_entropies(*read_grams(Characters([prose(20, 1, ALPHABETS[lang]) for lang in pruned.languages])))
     assert bits.argmin(axis=1).tolist() == [0, 1, 2]
 
 
+def test_the_bound_on_grams_in_tasks_changes_no_answer(spark, models, pruned):
+    texts = [prose(30, 7, letters) for letters in [*ALPHABETS.values(), "bcfhjpqvwy"]] * 2 + ["a", "zork αβγ?", None]
+    docs = documents(spark, enumerate(texts))
+    expected, rows = (sorted(identify_language(docs, each).collect()) for each in (models, pruned))
+    for row, whole in zip(rows, expected, strict=True):
+        assert row.lang_pred == whole.lang_pred and row.score == pytest.approx(whole.score, rel=1e-9)
+        assert row.cross_entropy == (pytest.approx(whole.cross_entropy, rel=1e-9) if row.text else None)
+    assert pruned.usual_bits == pytest.approx(models.usual_bits)
+
+
 def test_held_out_documents_are_recognized(spark, sample):
     rows = sorted(queries.document_languages(spark, sample_dir("sf0.01")).collect())
     right = [row.lang_pred == doc.lang for row, doc in zip(rows, sample, strict=True) if row.held_out]
