@@ -18,7 +18,6 @@ from hearthbook.llm.workers import from_lists, map_batches, slices, strings, tex
 from hearthbook.sources.scratch import materialize
 
 MAX_LABELLED_ROWS = 50_000
-MAX_CANDIDATES = 2_000
 
 _ROLES = {word: role for role, words in WORDS.items() for word in words.split()}
 _SEEDS = {word: 0.9 for word, role in _ROLES.items() if role in (Role.INSULT, Role.THREAT)}
@@ -79,12 +78,11 @@ def learn_toxicity(
     labels: DataFrame,
     grammar: Grammar = Grammar(),
     max_rows: int = MAX_LABELLED_ROWS,
-    max_candidates: int = MAX_CANDIDATES,
 ) -> ToxicityModel:
     """Extend and reweigh the lexicon from the whole texts of at most ``max_rows`` ids labelled in ``toxic``.
 
-    Spark counts in how many toxic and other documents each word stands. The ``max_candidates`` words that lean
-    most to the toxic ones then compete to explain them, each as far as the grammar reads it as an attack there.
+    Spark counts in how many toxic and other documents each word stands. The words that lean to the toxic ones,
+    however many, then compete to explain them, each as far as the grammar reads it as an attack there.
     Null labels are ignored, and without examples of both kinds the default lexicon is returned.
     """
     sample = materialize(labelled_sample(docs, labels, "toxic", max_rows).select(utf8(), "label"), "toxic-sample")
@@ -95,8 +93,7 @@ def learn_toxicity(
     leaning = materialize(_leaning_words(sample, n_toxic / n_docs), "leaning-words")
 
     def fit(chosen: Column, seed: Callable[[str], float]) -> ToxicityModel:
-        ranked = leaning.where(F.col("is_seed") | chosen).orderBy(F.desc("is_seed"), F.desc("evidence"), "word")
-        words = [row.word for row in ranked.take(max_candidates + len(_SEEDS))]
+        words = sorted(word for (word,) in leaning.where(F.col("is_seed") | chosen).select("word").collect())
         seeds = np.array([_SEEDS.get(word, seed(word)) for word in words])
         strengths, background = _noisy_or(*_uses(sample, grammar, words), n_docs, seeds)
         lexicon = _SEEDS | dict(zip(words, strengths.round(6).tolist()))
@@ -118,8 +115,7 @@ def _leaning_words(sample: DataFrame, usual: float) -> DataFrame:
     counts = counts.groupBy("word").agg(F.sum("n_docs").alias("n_docs"), F.sum("n_toxic").alias("n_toxic"))
     word, n_docs, halfway = F.col("word"), F.col("n_docs"), (1 + usual) / 2
     share = F.col("n_toxic") / (n_docs + 1)
-    evidence = n_docs * (share * F.log(share / usual) + (1 - share) * F.log((1 - share) / (1 - usual)))
-    counts = counts.withColumns({"is_seed": word.isin(*_SEEDS), "is_clear": share > halfway, "evidence": evidence})
+    counts = counts.withColumns({"is_seed": word.isin(*_SEEDS), "is_clear": share > halfway})
     return counts.where(F.col("is_seed") | (F.col("n_toxic") > halfway * n_docs) & ~word.isin(*_ROLES))
 
 

@@ -8,7 +8,7 @@ from hearthbook.llm import queries
 from hearthbook.llm.toxicity import ToxicityModel, learn_toxicity, score_toxicity
 from hearthbook.llm.transducers import Transducer
 from hearthbook.operators.compose import report_frame
-from tests.llm.texts import LONG_TEXT, ODD_ROWS, documents, prose, with_clashes
+from tests.llm.texts import LONG_TEXT, ODD_ROWS, documents, prose, with_clashes, words
 from tests.support import sample_dir
 
 LABELS = "doc_id long, toxic int"
@@ -54,6 +54,14 @@ def test_labels_add_words_and_retire_seeds(spark):
     assert [score >= 0.5 for score in scores(spark, ["Zorblat!", "Quux!", "Stupid!", "Moron!"], model)] == [1, 0, 0, 1]
 
 
+def test_every_word_that_the_labels_show_is_learned(spark):
+    insults = [f"zq{word}" for word in sorted(set(words(2_500, seed=20)))]
+    texts = [f"You {word}." for word in insults] * 3 + ["Good morning."] * 5 * len(insults)
+    labels = report_frame(spark, [(n, int(n < 3 * len(insults))) for n in range(len(texts))], LABELS)
+    model = learn_toxicity(documents(spark, enumerate(texts)), labels)
+    assert len(insults) > 2_300 and [word for word in insults if model.lexicon.get(word, 0) < 0.5] == []
+
+
 def test_harmless_uses_that_the_grammar_explains_do_not_weaken_a_word(spark):
     texts = ["You idiot.", "You are no idiot.", "Nobody is an idiot.", "She said he is no idiot."]
     labels = report_frame(spark, [(n, int(n % 4 == 0)) for n in range(200)], LABELS)
