@@ -61,7 +61,8 @@ class InsightRun:
     def in_installments(self, context: DataFrame, insight_type: str, installments: int | None = None) -> Iterator[int]:
         """:meth:`write_for_all`, a share of the users at a time. A stop loses one share's calls at most.
 
-        By default a share is what the model's tasks, or else the cluster's cores, serve in one go.
+        By default, what the model's tasks, or else the cluster's cores, serve in one go is one share. Saving a
+        share takes several Spark jobs whatever its size, so each doubling of the requests adds only one more.
         """
         if insight_type not in INSIGHT_TYPES:
             raise ValueError(f"the insight type is one of {INSIGHT_TYPES}, not {insight_type!r}")
@@ -128,7 +129,8 @@ class InsightRun:
     def _shares(self, prompts: DataFrame, installments: int | None) -> Iterator[DataFrame]:
         if installments is None:
             tasks = self.model.tasks or self.log.spark.sparkContext.defaultParallelism
-            installments = math.ceil(prompts.count() / (tasks * self.model.requests_per_task))
+            waves = math.ceil(prompts.count() / (tasks * self.model.requests_per_task))
+            installments = waves.bit_length()
         if installments <= 1:
             yield prompts
             return

@@ -327,3 +327,11 @@ def test_the_audit_covers_every_insight(spark, data_dir):
     audited = by_key(queries.insight_grounding_audit(spark, data_dir), "insight_id")
     assert set(audited) == set(run_sql(data_dir, sql.INSIGHT_LOG)["insight_id"].to_pylist())
     assert all(len(row["unsupported_claims"]) <= row["claim_count"] for row in audited.values())
+
+
+def test_sixteen_waves_of_requests_are_saved_in_five_shares(context, log):
+    crowd = context.where("user_id = 1").withColumn("user_id", F.explode(F.expr("sequence(1L, 160L)")))
+    run = InsightRun(log, echo_model(tasks=1, requests_per_task=10))
+    saved = list(run.in_installments(crowd, "anomaly"))
+    assert len(saved) == 5 and sum(saved) == 160
+    assert sorted(row["user_id"] for row in by_key(run.outcomes(), "insight_id").values()) == list(range(1, 161))
