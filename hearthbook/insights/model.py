@@ -56,7 +56,8 @@ class Model(NamedTuple):
     ``complete`` returns a :class:`Reply` or raises; an exception's ``status_code``, which most HTTP
     clients set, tells a rate limit from other errors. A task serves about ``requests_per_task`` requests, which
     is also what its loss can cost, on ``calls_per_task`` threads; use 1 if ``complete`` is not thread-safe.
-    ``tasks`` limits the calls under way to ``tasks`` x ``calls_per_task``.
+    ``tasks`` limits the calls under way to ``tasks`` x ``calls_per_task``. Without it, requests that are sent
+    together make at most ``tasks_per_core`` tasks for each core. Beyond either bound, each task serves more.
     """
 
     name: str
@@ -64,10 +65,11 @@ class Model(NamedTuple):
     calls_per_task: int = 4
     tasks: int | None = None
     requests_per_task: int = 250
+    tasks_per_core: int = 4
 
-    def tasks_for(self, requests: int) -> int:
+    def tasks_for(self, requests: int, cores: int) -> int:
         needed = max(math.ceil(requests / self.requests_per_task), 1)
-        return min(needed, self.tasks or needed)
+        return min(needed, self.tasks or self.tasks_per_core * cores)
 
 
 def text_reply(text: str, model: str, input_tokens: int | None = None, output_tokens: int | None = None) -> Reply:
@@ -112,5 +114,6 @@ def ask_model(requests: DataFrame, model: Model, reply_schema: dict | None = Non
                 kept = batch.drop_columns("prompt")
                 yield pa.record_batch(kept.columns + replies.flatten(), kept.column_names + reply_columns.names)
 
-    spread = requests.repartition(model.tasks_for(requests.count()))
+    cores = requests.sparkSession.sparkContext.defaultParallelism
+    spread = requests.repartition(model.tasks_for(requests.count(), cores))
     return spread.mapInArrow(call_all, StructType([*requests.drop("prompt").schema, *reply_columns]))
