@@ -19,7 +19,9 @@ from hearthbook.operators.lookup import lookup_join, mark_known
 from hearthbook.sources.scratch import materialize
 from hearthbook.sources.tables import Tables
 
-_FACT = ["user_id", "month", "measure", "group", "form"]
+_PERIOD = ["user_id", "month"]
+_TOPIC = ["measure", "group", "form"]
+_FACT = _PERIOD + _TOPIC
 _FLOAT_ERROR = 1e-6
 
 
@@ -34,9 +36,9 @@ def audit_insights(insights: DataFrame, marts: Tables, tolerance: float = 0.02)
     group_names = [name for (name,) in marts["dim_category"].select("group_name").distinct().collect() if name]
     claims = materialize(read_claims(dated, group_names, tolerance), "claims")
     first_month = F.lit(claims.agg(F.min("month")).first()[0]).cast("date")
-    facts = union_all(_facts(marts, first_month)).where(F.col("month") >= first_month)
-    asked = facts.join(claims.select(*_FACT).distinct(), _FACT, "semi")
-    truths = materialize(asked.groupBy(*_FACT).agg(F.collect_set("value").alias("truths")), "truths")
+    asked = materialize(claims.groupBy(*_PERIOD).agg(F.collect_set(F.struct(*_TOPIC)).alias("topics")), "asked")
+    facts = union_all(_facts(marts, asked, first_month)).where(F.col("month") >= first_month)
+    truths = materialize(facts.groupBy(*_FACT).agg(F.collect_set("value").alias("truths")), "truths")
 
     # A month without budgets has exceeded none.
     candidates = F.coalesce("truths", F.when(F.col("measure") == "budgets exceeded", F.lit([0.0])), F.array())
@@ -70,8 +72,8 @@ def audit_insights(insights: DataFrame, marts: Tables, tolerance: float = 0.02)
     )
 
 
-def _facts(marts: Tables, first_month: Column) -> list[DataFrame]:
-    """What each mart knows about a user's month. The taxonomy bounds the rows per user and month."""
+def _facts(marts: Tables, asked: DataFrame, first_month: Column) -> list[DataFrame]:
+    """What each mart knows about the ``topics`` asked of a user's month. The taxonomy bounds their number."""
     pct_of_peer = F.col("pct_of_peer")
     peers = {
         "amount": [F.col("peer_avg_spend")],
@@ -80,15 +82,15 @@ def _facts(marts: Tables, first_month: Column) -> list[DataFrame]:
         "percent of change": [pct_of_peer - 100],
     }
     return [
-        _cashflow_facts(marts["monthly_cashflow"]),
-        *_spending_facts(marts["monthly_spending"].where(F.col("txn_month") >= F.add_months(first_month, -1))),
-        *_budget_facts(marts["budget_variance"], marts["dim_category"]),
-        _net_worth_facts(marts["net_worth_monthly"]),
-        _as_facts(marts["peer_comparison"], "txn_month", {"peer spend": peers}),
+        _cashflow_facts(marts["monthly_cashflow"], asked),
+        *_spending_facts(marts["monthly_spending"].where(F.col("txn_month") >= F.add_months(first_month, -1)), asked),
+        *_budget_facts(marts["budget_variance"], marts["dim_category"], asked),
+        _net_worth_facts(marts["net_worth_monthly"], asked),
+        _as_facts(marts["peer_comparison"], "txn_month", {"peer spend": peers}, asked),
     ]
 
 
-def _cashflow_facts(cashflow: DataFrame) -> DataFrame:
+def _cashflow_facts(cashflow: DataFrame, asked: DataFrame) -> DataFrame:
     timeline = Window.partitionBy("user_id").orderBy("txn_month")
     income, spend, net = F.col("total_income"), F.col("total_spend"), F.col("net_cashflow")
     usual = F.avg(spend).over(timeline.rowsBetween(1 - RECENT_ROWS, -1))
@@ -97,16 +99,17 @@ def _cashflow_facts(cashflow: DataFrame) -> DataFrame:
         "spend": _compared(spend, F.lag(spend).over(timeline), usual) | {"percent": [_percent(spend, income)]},
         "net cashflow": _compared(net, F.lag(net).over(timeline)) | {"percent": [_percent(net, income)]},
     }
-    return _as_facts(cashflow, "txn_month", measures)
+    return _as_facts(cashflow, "txn_month", measures, asked)
 
 
-def _spending_facts(spending: DataFrame) -> list[DataFrame]:
+def _spending_facts(spending: DataFrame, asked: DataFrame) -> list[DataFrame]:
     """Each row also counts as the next month's previous spend, so a group that fell to nothing is known."""
     spend, month = F.col("spend"), Window.partitionBy("user_id", "txn_month")
     totals = [F.sum(F.when(F.col("age") == age, F.col("total_spend")).otherwise(0)) for age in (0, 1)]
+    aged = asked.select(*_PERIOD, F.explode(F.lit([0, 1])).alias("age"))
     compared = (
-        spending.withColumn("age", F.explode(F.lit([0, 1])))
-        .groupBy("user_id", F.add_months("txn_month", "age").alias("txn_month"), "group_id", "group_name")
+        spending.join(aged.withColumn("txn_month", F.add_months("month", -F.col("age"))), ["user_id", "txn_month"])
+        .groupBy("user_id", F.col("month").alias("txn_month"), "group_id", "group_name")
         .agg(totals[0].alias("spend"), totals[1].alias("previous"))
     )
     forms = _compared(spend, F.col("previous")) | {
@@ -116,12 +119,12 @@ def _spending_facts(spending: DataFrame) -> list[DataFrame]:
     }
     tops = spending.groupBy("user_id", "txn_month").agg(F.max("total_spend").alias("spend"))
     return [
-        _as_facts(compared, "txn_month", {"spend": forms}),
-        _as_facts(tops, "txn_month", {"top spend": {"amount": [spend]}}),
+        _as_facts(compared, "txn_month", {"spend": forms}, asked),
+        _as_facts(tops, "txn_month", {"top spend": {"amount": [spend]}}, asked),
     ]
 
 
-def _budget_facts(variance: DataFrame, dim_category: DataFrame) -> list[DataFrame]:
+def _budget_facts(variance: DataFrame, dim_category: DataFrame, asked: DataFrame) -> list[DataFrame]:
     named = variance.join(dim_category.select(F.col("category_id").alias("group_id"), "group_name"), "group_id")
     exceeded, used = F.col("over_budget"), F.col("pct_of_limit")
     statements = {"is over budget": exceeded, "is within budget": ~exceeded, "is known": F.lit(True)}
@@ -136,15 +139,15 @@ def _budget_facts(variance: DataFrame, dim_category: DataFrame) -> list[DataFram
     }
     counts = variance.groupBy("user_id", "period_month").agg(F.count_if(exceeded).alias("exceeded"))
     return [
-        _as_facts(named, "period_month", measures),
-        _as_facts(counts, "period_month", {"budgets exceeded": {"amount": [F.col("exceeded")]}}),
+        _as_facts(named, "period_month", measures, asked),
+        _as_facts(counts, "period_month", {"budgets exceeded": {"amount": [F.col("exceeded")]}}, asked),
     ]
 
 
-def _net_worth_facts(net_worth: DataFrame) -> DataFrame:
+def _net_worth_facts(net_worth: DataFrame, asked: DataFrame) -> DataFrame:
     timeline = Window.partitionBy("user_id").orderBy("balance_month")
     earlier = [F.lag("net_worth", back).over(timeline) for back in (1, RECENT_ROWS - 1)]
-    return _as_facts(net_worth, "balance_month", {"net worth": _compared(F.col("net_worth"), *earlier)})
+    return _as_facts(net_worth, "balance_month", {"net worth": _compared(F.col("net_worth"), *earlier)}, asked)
 
 
 def _compared(now: Column, *earlier: Column) -> dict[str, list[Column]]:
@@ -163,17 +166,24 @@ def _true_if(condition: Column) -> list[Column]:
     return [F.when(condition, 0)]
 
 
-def _as_facts(rows: DataFrame, month: str, measures: Mapping[str, Mapping[str, Sequence[Column]]]) -> DataFrame:
-    """One row for each value that is not null; rows with a ``group_name`` give facts about that group."""
+def _as_facts(
+    rows: DataFrame, month: str, measures: Mapping[str, Mapping[str, Sequence[Column]]], asked: DataFrame
+) -> DataFrame:
+    """One row for each asked value that is not null; rows with a ``group_name`` give facts about that group.
+
+    A row becomes its many facts only after the join, so those that nobody asks about are never shuffled.
+    """
+    kinds = [(measure, form, values) for measure, forms in measures.items() for form, values in forms.items()]
+    listed = [(measure, form, value.cast("double")) for measure, form, values in kinds for value in values]
+    figures = [value.alias(f"value_{number}") for number, (_, _, value) in enumerate(listed)]
     facts = [
-        F.struct(F.lit(measure).alias("measure"), F.lit(form).alias("form"), value.cast("double").alias("value"))
-        for measure, forms in measures.items()
-        for form, values in forms.items()
-        for value in values
+        F.struct(F.lit(measure).alias("measure"), F.lit(form).alias("form"), F.col(f"value_{number}").alias("value"))
+        for number, (measure, form, _) in enumerate(listed)
     ]
     group = F.upper("group_name") if "group_name" in rows.columns else F.lit("")
-    listed = rows.select("user_id", F.col(month).alias("month"), group.alias("group"), F.array(*facts).alias("facts"))
-    return listed.select("user_id", "month", "group", F.inline("facts")).dropna(subset="value")
+    joined = rows.select("user_id", F.col(month).alias("month"), group.alias("group"), *figures).join(asked, _PERIOD)
+    each = joined.select(*_PERIOD, "group", "topics", F.inline(F.array(*facts))).dropna(subset="value")
+    return each.where(F.array_contains("topics", F.struct(*_TOPIC))).drop("topics")
 
 
 def _percent(part: Column, whole: Column) -> Column:

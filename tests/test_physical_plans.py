@@ -14,7 +14,8 @@ from hearthbook.quality.constraints import check_constraints
 from hearthbook.quality.suites import run_declared_checks
 from hearthbook.sources.tables import SourceFolder
 from hearthbook.telemetry import queries as telemetry
-from tests.support import physical_plan, plans_run, scans_of
+from tests.household import HOUSEHOLD, MAY
+from tests.support import physical_plan, plans_run, scans_of, utc, write_sources
 
 JVM_ONLY = [
     marts.user_summary,
@@ -90,3 +91,14 @@ def test_the_latest_month_is_a_filter_on_the_stored_time(spark, household_dir):
 @pytest.mark.parametrize("query", [marts.lookup_context, ledger.allocate_budgets, analysis.portfolio_allocation])
 def test_nothing_is_broadcast_beyond_the_size_limit(spark, household_dir, no_broadcast, query):
     assert "Broadcast" not in physical_plan(query(spark, household_dir))
+
+
+def test_the_audit_joins_months_and_not_their_many_facts(spark, tmp_path):
+    # The insight is made up for the test.
+    insight = (1, 1, "monthly", MAY, "May", "You spent $90 on Food.", "m", utc("2026-05-20"))
+    folder = write_sources(tmp_path, HOUSEHOLD | {"insights": [insight]})
+    with plans_run(spark) as plans:
+        insights.insight_grounding_audit(spark, folder)
+    (truths,) = [plan for plan in plans if "collect_set(value" in plan]
+    join_keys = re.findall(r"Join \[(.*?)\]", truths)
+    assert join_keys and not [keys for keys in join_keys if "measure" in keys]
