@@ -4,13 +4,14 @@ These steps only change a :class:`TableSet`. The caller publishes it, so that th
 that follows from them appear together or not at all.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthbook.functions.dates import utc_date, utc_month
 from hearthbook.operators.compose import run_together
 from hearthbook.operators.ranges import covering_ranges
-from hearthbook.sources.feed import Deliveries, as_undelivered, newest_version, validate_deliveries
+from hearthbook.operators.sizing import tasks_for_rows
+from hearthbook.sources.feed import VERSION_COLUMNS, Deliveries, as_undelivered, newest_version, validate_deliveries
 from hearthbook.sources.published import Layout, TableSet
 from hearthbook.sources.tables import Tables
 
@@ -50,7 +51,6 @@ def merge_feed(tables: TableSet, feed: DataFrame, lookups: Tables, initial: Data
     layout = Layout(F.concat_ws("_", utc_month("txn_ts"), turn), ["transaction_id"])
     new = record_deliveries(tables, validate_deliveries(feed, lookups).materialized())
     ids = new.select("transaction_id").distinct()
-    incoming = new.withColumns({"versions": F.lit(1).cast("bigint"), "origin": F.lit("inserted")})
 
     if TRANSACTIONS in tables:
         parts = set()
@@ -63,13 +63,36 @@ def merge_feed(tables: TableSet, feed: DataFrame, lookups: Tables, initial: Data
             {"versions": F.lit(0).cast("bigint"), "origin": F.lit("kept")}
         )
 
-    origin = F.when(F.every(F.col("origin") == "inserted"), "inserted").otherwise("updated")
-    changed = (
-        stored.join(ids, "transaction_id", "semi")
-        .unionByName(incoming)
-        .groupBy("transaction_id")
-        .agg(newest_version().alias("newest"), F.sum("versions").alias("versions"), origin.alias("origin"))
-        .select("newest.*", "versions", "origin")
+    tables.replace(TRANSACTIONS, _merged(stored, new), layout, parts)
+
+
+def _merged(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The stored rows without a new delivery as they are, and the newest version of each delivered transaction.
+
+    The stored rows are shuffled once, into ranges of ids. A task so sorts a bounded number of rows, and writes
+    only the few parts that its range falls into.
+    """
+    incoming = (
+        new.groupBy("transaction_id")
+        .agg(newest_version().alias("newest"), F.count("*").alias("versions"))
+        .select("newest.*", "versions", F.lit("inserted").alias("origin"), F.lit(True).alias("is_new"))
+    )
+    tasks = tasks_for_rows(stored.select("transaction_id").union(new.select("transaction_id")))
+    rows = stored.withColumn("is_new", F.lit(False)).unionByName(incoming).repartitionByRange(tasks, "transaction_id")
+
+    newest_first = Window.partitionBy("transaction_id").orderBy(*map(F.desc, VERSION_COLUMNS))
+    same_id = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    compared = rows.withColumns(
+        {
+            "recency": F.row_number().over(newest_first),
+            "delivered": F.max("is_new").over(same_id),
+            "all_versions": F.sum("versions").over(same_id),
+            "inserted": F.min(F.col("origin") == "inserted").over(same_id),
+        }
     )
-    unchanged = stored.join(ids, "transaction_id", "anti")
-    tables.replace(TRANSACTIONS, unchanged.unionByName(changed), layout, parts)
+    unchanged = ~F.col("delivered")
+    outcome = {
+        "versions": F.when(unchanged, F.col("versions")).otherwise(F.col("all_versions")),
+        "origin": F.when(unchanged, F.col("origin")).when(F.col("inserted"), "inserted").otherwise("updated"),
+    }
+    return compared.where(unchanged | (F.col("recency") == 1)).withColumns(outcome).select(*stored.columns)

@@ -5,6 +5,7 @@ import pytest
 
 from hearthbook.marts.history import MartHistory
 from hearthbook.marts.warehouse import MART_TABLES, Warehouse
+from hearthbook.operators import sizing
 from hearthbook.plans import incremental, ingest, queries, reload, sql
 from hearthbook.plans.nightly import run_nightly
 from hearthbook.plans.refresh import refresh_marts
@@ -232,3 +233,14 @@ def test_a_night_with_a_failed_build_asks_no_model(spark, awkward_dir, tmp_path)
     night = run_nightly(spark, SourceFolder(spark, awkward_dir), str(tmp_path / "night"), echo_model(tmp_path), "x")
     assert [stage.status for stage in night.stages] == ["ok", "failed", "skipped"]
     assert night.digest().isEmpty() and not calls_per_user(tmp_path)
+
+
+def test_a_merge_gives_each_task_a_bounded_range_of_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizing, "MAX_ROWS_PER_TASK", 50)
+    stored = [transaction(number, 21, "2026-05-01", "1.00", 201) for number in [*range(300), 9, 10]]
+    tables = {"bank_transactions": stored, "transaction_feed": [MOVES_9_TO_APRIL, OLDER_VERSION_OF_9]}
+    merged = queries.upsert_transactions(spark, write_sources(tmp_path, HOUSEHOLD | tables))
+    sizes = [row["count"] for row in merged.selectExpr("input_file_name() AS file").groupBy("file").count().collect()]
+    assert sum(sizes) == 301 and max(sizes) <= 60
+    twice = merged.where("transaction_id IN (9, 10)").select("transaction_id", "amount", "origin")
+    assert sorted(map(tuple, twice.collect())) == [(9, 7, "updated"), (10, 1, "kept"), (10, 1, "kept")]
