@@ -10,8 +10,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthbook.operators.compose import run_together, union_all
-from hearthbook.operators.lookup import mark_known
+from hearthbook.operators.compose import run_together, tally, union_all
+from hearthbook.operators.lookup import is_small
+from hearthbook.operators.repeats import surplus_rows
 from hearthbook.quality.checks import repeated
 from hearthbook.sources import schemas
 from hearthbook.sources.tables import Tables
@@ -90,23 +91,43 @@ def has_bad_value(table: str) -> Column:
 def check_constraints(tables: Tables, names: Iterable[str] = tuple(CONSTRAINTS)) -> list[Finding]:
     """For each named table and each kind of rule, how many rows break it. A row counts once per kind.
 
-    One pass over a table serves all rules but those on its keys.
+    One pass over a table serves all rules but those on its keys. The rows that share a key are looked for only
+    if that key repeats.
     """
 
     def check(name: str) -> list[Finding]:
         rows, rules = tables[name], CONSTRAINTS[name]
         ids = {column: _ids(tables, parent) for column, parent in rules.links.items()}
-        is_orphan = _any(F.isnotnull(column) & ~F.col(f"known_{column}") for column in ids)
-        row_rules = map(F.count_if, [lacks_required_value(name), is_orphan, has_bad_value(name)])
-        marked = mark_known(rows, ids, spread_by=rules.keys[0][-1])
-        size, required, reference, value = marked.agg(F.count("*"), *row_rules).first()
-        (key,) = _key_sharers(rows, rules.keys).agg(F.zeroifnull(F.sum("row_count"))).first()
+        size, required, reference, value = _row_faults(rows, name, ids).first()
+        surplus = tally({tuple(key): surplus_rows(rows.dropna(subset=list(key)), key) for key in rules.keys})
+        shared = [key for key, count in surplus.items() if count]
+        key = _key_sharers(rows, shared).agg(F.zeroifnull(F.sum("row_count"))).first()[0] if shared else 0
         counts = {"required": required, "key": key, "reference": reference, "value": value}
         return [Finding(name, rule, size, count) for rule, count in counts.items()]
 
     return list(chain.from_iterable(run_together(SparkSession.active(), check, names)))
 
 
+def _row_faults(rows: DataFrame, table: str, ids: Mapping[str, DataFrame]) -> DataFrame:
+    """One line: the number of rows, and of those with a missing value, an unknown id and a bad value.
+
+    Short lists of ids are joined to the rows. The rows are then counted by their other ids, so that only counts
+    are shuffled to meet a long list, and a much used id is a row like any other.
+    """
+
+    def look_up(rows: DataFrame, column: str) -> DataFrame:
+        joined = rows.join(ids[column].toDF(column).withColumn("known", F.lit(True)), column, "left")
+        return joined.withColumn("orphan", F.col("orphan") | (F.isnotnull(column) & F.isnull("known"))).drop("known")
+
+    short = [column for column, known in ids.items() if is_small(known)]
+    long = [column for column in ids if column not in short]
+    faults = {"incomplete": lacks_required_value(table), "orphan": F.lit(False), "bad": has_bad_value(table)}
+    marked = reduce(look_up, short, rows.select(*ids, *[fault.alias(name) for name, fault in faults.items()]))
+    counted = reduce(look_up, long, marked.groupBy(*long, *faults).count())
+    counts = [F.col("count"), *[F.when(F.col(name), F.col("count")) for name in faults]]
+    return counted.agg(*[F.zeroifnull(F.sum(count)) for count in counts])
+
+
 def _key_sharers(rows: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
     """Counts that add up to the rows sharing any key. A row is counted under the first key it shares."""
     counts, uncounted = [], rows

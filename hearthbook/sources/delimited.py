@@ -25,10 +25,11 @@ _DIALECT = {
 }
 
 
-def write_delimited(rows: DataFrame, path: str, records_per_file: int = 1_000_000) -> None:
-    """Export rows to a new folder of files."""
+def write_delimited(rows: DataFrame, path: str, records_per_file: int = 1_000_000, compression: str = "none") -> None:
+    """Export rows to a new folder of files. The reader tells a ``compression``, such as gzip, by their names."""
     instants = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-    rows.write.options(**_DIALECT, timestampFormat=instants, maxRecordsPerFile=records_per_file).csv(path)
+    writer = rows.write.options(**_DIALECT, timestampFormat=instants, maxRecordsPerFile=records_per_file)
+    writer.csv(path, compression=compression)
 
 
 def read_delimited(

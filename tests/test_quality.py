@@ -1,5 +1,6 @@
 import pytest
 
+from hearthbook.operators import lookup
 from hearthbook.quality import queries, sql, suites
 from hearthbook.quality.checks import (
     AcceptedValues,
@@ -13,7 +14,7 @@ from hearthbook.quality.checks import (
 from hearthbook.quality.constraints import check_constraints
 from hearthbook.sources.tables import SourceFolder
 from tests.household import HOUSEHOLD, budget, transaction, user
-from tests.support import assert_matches_sql, write_sources
+from tests.support import assert_matches_sql, plans_run, scans_of, write_sources
 
 STATEMENTS = {
     queries.check_not_null: sql.MISSING_FEED_VALUES,
@@ -148,3 +149,17 @@ def test_a_row_counts_once_per_kind_of_constraint(spark, tmp_path, settings, thr
         ("budgets", "key"): 6,
         ("budgets", "value"): 1,
     }
+
+
+def test_rows_are_counted_before_they_meet_a_long_list_of_ids(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lookup, "SMALL_TABLE_ROWS", 0)
+    links = [(21, 201), (404, 201), (404, 201), (404, 404), (21, 404), (None, 201)]
+    rows = [transaction(n, account, "2026-05-01", "1.00", category) for n, (account, category) in enumerate(links)]
+    sources = SourceFolder(spark, write_sources(tmp_path, HOUSEHOLD | {"bank_transactions": rows}))
+    with plans_run(spark) as plans:
+        findings = check_constraints(sources, ["bank_transactions"])
+    expected = [("required", 6, 1), ("key", 6, 0), ("reference", 6, 4), ("value", 6, 0)]
+    assert [found[1:] for found in findings] == expected
+    (plan,) = [plan for plan in plans if scans_of("accounts", [plan])]
+    (scan,) = scans_of("bank_transactions", [plan])
+    assert "partial_count" in plan.partition(scan)[0].rpartition("Join")[2]

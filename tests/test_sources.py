@@ -164,3 +164,13 @@ def test_records_may_end_with_crlf(spark, tmp_path):
     (tmp_path / "m.csv").write_bytes(b'merchant_id,name,default_category_id\r\n1,"Two\r\nlines\n",7\r\n2,B,\r\n')
     rows = read_delimited(spark, str(tmp_path / "m.csv"), "merchants").collect()
     assert list(map(tuple, rows)) == [(1, "Two\r\nlines\n", 7), (2, "B", None)]
+
+
+@pytest.mark.parametrize("compression", ["gzip", "snappy"])
+def test_a_compressed_export_is_read_like_a_plain_one(spark, tmp_path, compression):
+    lines = [None, "", ' "two"\nlines\t💸 ', "long " * 100_000]
+    rows = [transaction(n, 21, "2026-05-01", "1.00", 201, line=line) for n, line in enumerate(lines)]
+    exported, folder = source_frame(spark, "bank_transactions", rows), tmp_path / "export"
+    write_delimited(exported, str(folder), compression=compression)
+    assert sum(path.stat().st_size for path in folder.iterdir()) < 100_000
+    assert_same_rows(read_delimited(spark, str(folder), "bank_transactions"), exported)
