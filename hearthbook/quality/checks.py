@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthbook.operators.compose import report_frame, run_together, union_all
+from hearthbook.operators.repeats import surplus_rows
 from hearthbook.sources.tables import Tables
 
 
@@ -142,6 +143,7 @@ def run_checks(tables: Tables, checks: Iterable[Check], shows: Mapping[str, str]
     """Run every check, whatever the others find: one query per table, side by side.
 
     A table is read once for its nulls, once for all its lists and references, and once for each key.
+    Only a key that repeats is read again, to count its failures.
     ``shows`` maps a view to the table whose rows it shows; a column that the two share is checked once for both.
     """
     stand_ins = {check: _on_shown_table(check, tables, shows or {}) for check in checks}
@@ -170,10 +172,15 @@ def _run_on_table(tables: Tables, checks: Sequence[Check]) -> list[Result]:
     on_values = {slot: check for slot, check in slots.items() if isinstance(check, (AcceptedValues, Relationship))}
     if on_values:
         parts.append(_value_failures(tables, rows, on_values))
+    on_keys = {slot: check for slot, check in slots.items() if isinstance(check, (Unique, Grain))}
     for slot, check in slots.items():
-        if slot not in on_values and not isinstance(check, NotNull):
+        if slot in on_keys:
+            key = check.column.split(",") if isinstance(check, Grain) else [check.column]
+            parts.append(surplus_rows(rows, key).selectExpr(f"{slot} AS slot", "n"))
+        elif slot not in on_values and not isinstance(check, NotNull):
             parts.append(check.violations(tables).selectExpr(f"{slot} AS slot", "1L AS n"))
     sums = dict(union_all(parts).groupBy("slot").sum("n").collect())
+    sums |= {slot: check.violations(tables).count() for slot, check in on_keys.items() if slot in sums}
     return [Result(check, sums[-1], sums.get(slot, 0)) for slot, check in slots.items()]
 
 
