@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.functions import money
 from hearthbook.operators.lookup import join_summaries, lookup_join
+from hearthbook.operators.sizing import tasks_for_rows
 
 ENRICHED_COLUMNS = (
     "transaction_id",
@@ -78,14 +79,23 @@ def enrich_transactions(transactions: DataFrame, accounts: DataFrame, categories
     return with_group_name(with_kind_and_group(owned, categories), categories).select(*ENRICHED_COLUMNS)
 
 
-def sum_per_user(rows: DataFrame, accounts: DataFrame, keys: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
+def sum_per_user(
+    rows: DataFrame, accounts: DataFrame, keys: Sequence[str], values: Mapping[str, Column], tasks: int | None = None
+) -> DataFrame:
     """Sum values per user and keys. Rows with an unknown account drop out.
 
     They are summed per account first, so that no single row is shuffled and a busy account is a row like any other.
+    Where the sums are nearly as many as the rows, give ``tasks``: the values are then dealt out to so many before
+    each summing, which bounds the sums that one of them holds.
     """
-    per_account = rows.groupBy("account_id", *keys).agg(*[F.sum(value).alias(name) for name, value in values.items()])
-    owned = per_account.join(accounts.select("account_id", "user_id"), "account_id")
-    return owned.groupBy("user_id", *keys).agg(*[F.sum(name).alias(name) for name in values])
+
+    def summed(parts: DataFrame, owner: str, spread_by: Sequence[str]) -> DataFrame:
+        dealt = parts.repartition(tasks, owner, *spread_by) if tasks else parts
+        return dealt.groupBy(owner, *keys).agg(*[F.sum(name).alias(name) for name in values])
+
+    amounts = rows.select("account_id", *keys, *[value.alias(name) for name, value in values.items()])
+    owned = summed(amounts, "account_id", keys).join(accounts.select("account_id", "user_id"), "account_id")
+    return summed(owned, "user_id", keys[:1])
 
 
 def cashflow_amounts() -> dict[str, Column]:
@@ -114,7 +124,8 @@ def monthly_cashflow(transactions: DataFrame, accounts: DataFrame, categories: D
 def monthly_activity(transactions: DataFrame, accounts: DataFrame, categories: DataFrame) -> DataFrame:
     """Sums per user, month and group from which both of those marts follow, for a reader who needs the two."""
     values = cashflow_amounts() | {"txn_count": F.when(is_spending(), 1), "postings": F.lit(1)}
-    return sum_per_user(with_kind_and_group(transactions, categories), accounts, ["txn_month", "group_id"], values)
+    classified = with_kind_and_group(transactions, categories)
+    return sum_per_user(classified, accounts, ["txn_month", "group_id"], values, tasks_for_rows(transactions))
 
 
 def spending_in(activity: DataFrame, categories: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from hearthbook.marts import queries, serving, sql
 from hearthbook.marts.live import LiveMarts
 from hearthbook.marts.warehouse import Warehouse
+from hearthbook.operators import sizing
 from hearthbook.sources.tables import SourceFolder
 from tests.household import HOUSEHOLD, MAY, transaction
 from tests.support import assert_matches_sql, by_key, physical_plan, records, write_sources
@@ -158,3 +159,18 @@ def test_publishing_replaces_the_table_and_leaves_open_readers_whole(spark, hous
     assert warehouse.spark.table("marts_monthly_cashflow").count() == 0
     assert warehouse.spark.table("staging_stg_transactions").count() == 10
     assert earlier.count() == 5
+
+
+@pytest.fixture
+def many_months_dir(spark, tmp_path, monkeypatch):
+    """240 purchases that each make a sum of their own, where a task is to hold about 30 rows."""
+    monkeypatch.setattr(sizing, "MAX_ROWS_PER_TASK", 30)
+    rows = [transaction(n, 21, f"{2006 + n // 12}-{n % 12 + 1:02}-05", "1.00", 201) for n in range(240)]
+    return write_sources(tmp_path, HOUSEHOLD | {"bank_transactions": rows})
+
+
+def test_the_sums_behind_a_dashboard_are_shared_out_by_their_number(spark, many_months_dir):
+    activity = LiveMarts.from_folder(spark, many_months_dir).stored_activity
+    sizes = [row["count"] for row in activity.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 240 and max(sizes) <= 45
+    assert_matches_sql(queries.scope_to_user(spark, many_months_dir), many_months_dir, sql.BUSIEST_USER_DASHBOARD)
