@@ -174,3 +174,9 @@ def test_the_sums_behind_a_dashboard_are_shared_out_by_their_number(spark, many_
     sizes = [row["count"] for row in activity.groupBy(F.input_file_name()).count().collect()]
     assert sum(sizes) == 240 and max(sizes) <= 45
     assert_matches_sql(queries.scope_to_user(spark, many_months_dir), many_months_dir, sql.BUSIEST_USER_DASHBOARD)
+
+
+def test_a_breakdown_reads_sums_that_were_shared_out_by_their_number(spark, many_months_dir):
+    breakdown = queries.spending_breakdown(spark, many_months_dir)
+    assert len([path for path in breakdown.inputFiles() if "hearthbook-activity" in path]) == 240 // 30
+    assert_matches_sql(breakdown, many_months_dir, sql.SPENDING_BREAKDOWN)
