@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from hearthbook.functions.dates import utc_date
 from hearthbook.functions.text import strip_white_space
 
-# Variants are built by recursion, so the nesting limit must stay within what a task's stack can take.
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "maxNumLen": str(2**31 - 1),
     "maxNestingDepth": "2500",
 }
+_JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 
 
 def call_failure() -> Column:
@@ -29,19 +29,21 @@ def answer_text() -> Column:
 def with_parsed_insight(calls: DataFrame) -> DataFrame:
     """Add ``status`` and, where it is 'ok', the ``title`` and ``body`` from the reply's first text block."""
     text = F.col("first_text")
-    # Read as variants, a number stays a number. Read as strings, it would pass for one.
+    # Read as a string, a number would pass for one, so every true string, keys too, first gets an "s" in front.
+    # Variants keep the type, but are built by recursion, and a deeply nested reply can overflow a task's stack.
+    marked = F.regexp_replace(text, _JSON_STRING, '"s$1')
     read = calls.withColumn("first_text", F.get(_texts(), 0)).withColumn(
-        "parsed", F.from_json(text, "title variant, body variant", _STANDARD_JSON)
+        "parsed", F.from_json(marked, "stitle string, sbody string", _STANDARD_JSON)
     )
-    fields = {name: F.col("parsed")[name] for name in ("title", "body")}
-    title_ok, body_ok = (F.to_json(field).startswith('"').eqNullSafe(True) for field in fields.values())
+    fields = {name: F.col("parsed")[f"s{name}"] for name in ("title", "body")}
+    title_ok, body_ok = (field.startswith("s").eqNullSafe(True) for field in fields.values())
     verdict = (
         F.when(text.isNull() | (text == ""), "empty_text")
         .when(~_is_one_json_value(text), "bad_json")
         .when(~(title_ok & body_ok), "bad_fields")
         .otherwise("ok")
     )
-    decoded = {name: F.when(F.col("status") == "ok", field.cast("string")) for name, field in fields.items()}
+    decoded = {name: F.when(F.col("status") == "ok", F.substr(field, F.lit(2))) for name, field in fields.items()}
     assessed = read.withColumn("status", F.coalesce(call_failure(), verdict))
     return assessed.withColumns(decoded).drop("first_text", "parsed")
 
