@@ -86,7 +86,7 @@ def sum_per_user(
 
     They are summed per account first, so that no single row is shuffled and a busy account is a row like any other.
     Where the sums are nearly as many as the rows, give ``tasks``: the values are then dealt out to so many before
-    each summing, which bounds the sums that one of them holds.
+    each summing and for the join between them, which bounds the sums that one of them holds.
     """
 
     def summed(parts: DataFrame, owner: str, spread_by: Sequence[str]) -> DataFrame:
@@ -94,7 +94,11 @@ def sum_per_user(
         return dealt.groupBy(owner, *keys).agg(*[F.sum(name).alias(name) for name in values])
 
     amounts = rows.select("account_id", *keys, *[value.alias(name) for name, value in values.items()])
-    owned = summed(amounts, "account_id", keys).join(accounts.select("account_id", "user_id"), "account_id")
+    owners = accounts.select("account_id", "user_id")
+    if tasks:
+        # Unless the owners are broadcast, the sums follow them into at least as many tasks.
+        owners = owners.repartition(tasks, "account_id")
+    owned = summed(amounts, "account_id", keys).join(owners, "account_id")
     return summed(owned, "user_id", keys[:1])
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hearthbook.functions.arrays import or_empty, ordered_list
 from hearthbook.marts.context import largest_first, last_month_figures
 from hearthbook.operators.compose import union_all
+from hearthbook.operators.sizing import tasks_for_rows
 from hearthbook.sources.tables import Tables
 
 # For each fact mart, the columns that a dashboard plots: its month, its item (if any) and its figure.
@@ -79,14 +80,19 @@ def net_worth_series(dim_user: DataFrame, net_worth: DataFrame, user_id: int | N
 def spending_breakdown(
     dim_user: DataFrame, cashflow: DataFrame, spending: DataFrame, user_id: int | None = None
 ) -> DataFrame:
-    """Spend and count by group in the user's own newest month, which may hold no spending at all."""
+    """Spend and count by group in the user's own newest month, which may hold no spending at all.
+
+    For all users, the rows are counted first so that a task joins a bounded number of them: pass stored marts.
+    """
     entry = F.struct(F.col("group_name").alias("category"), F.col("total_spend").alias("spend"), "txn_count")
     newest = user_latest_month(cashflow).withColumnRenamed("latest_month", "txn_month")
+    users, key = _asked_users(dim_user, user_id).select("user_id"), ["user_id", "txn_month"]
+    months = users.join(newest, "user_id", "left")
+    if user_id is None:
+        tasks = tasks_for_rows(spending.select("user_id").union(users))
+        months, spending = months.repartition(tasks, *key), spending.repartition(tasks, *key)
     return (
-        _asked_users(dim_user, user_id)
-        .select("user_id")
-        .join(newest, "user_id", "left")
-        .join(spending, ["user_id", "txn_month"], "left")
+        months.join(spending, key, "left")
         .groupBy("user_id", F.col("txn_month").alias("month"))
         .agg(ordered_list(entry, largest_first(), where=F.col("group_id").isNotNull()).alias("categories"))
     )

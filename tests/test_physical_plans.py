@@ -7,14 +7,16 @@ import pytest
 from hearthbook.analysis import queries as analysis
 from hearthbook.insights import queries as insights
 from hearthbook.ledger import queries as ledger
+from hearthbook.marts import finance
 from hearthbook.marts import queries as marts
 from hearthbook.marts.live import LiveMarts
 from hearthbook.marts.staging import staging_views
+from hearthbook.operators import sizing
 from hearthbook.quality.constraints import check_constraints
 from hearthbook.quality.suites import run_declared_checks
 from hearthbook.sources.tables import SourceFolder
 from hearthbook.telemetry import queries as telemetry
-from tests.household import HOUSEHOLD, MAY
+from tests.household import HOUSEHOLD, MAY, transaction
 from tests.support import physical_plan, plans_run, scans_of, utc, write_sources
 
 JVM_ONLY = [
@@ -102,3 +104,22 @@ def test_the_audit_joins_months_and_not_their_many_facts(spark, tmp_path):
     (truths,) = [plan for plan in plans if "collect_set(value" in plan]
     join_keys = re.findall(r"Join \[(.*?)\]", truths)
     assert join_keys and not [keys for keys in join_keys if "measure" in keys]
+
+
+@pytest.fixture
+def eight_tasks_dir(spark, tmp_path, monkeypatch, settings):
+    """240 monthly sums where a task is to hold 30, in a session of two shuffle partitions and no broadcasts."""
+    monkeypatch.setattr(sizing, "MAX_ROWS_PER_TASK", 30)
+    rows = [transaction(n, 21, f"{2006 + n // 12}-{n % 12 + 1:02}-05", "1.00", 201) for n in range(240)]
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "2"}):
+        yield write_sources(tmp_path, HOUSEHOLD | {"bank_transactions": rows})
+
+
+def test_a_breakdown_is_joined_in_as_many_tasks_as_its_rows_need(spark, eight_tasks_dir):
+    assert marts.spending_breakdown(spark, eight_tasks_dir).rdd.getNumPartitions() >= 8
+
+
+def test_sums_meet_their_owners_in_as_many_tasks_as_their_rows_need(spark, eight_tasks_dir):
+    live = LiveMarts.from_folder(spark, eight_tasks_dir)
+    plan = physical_plan(finance.monthly_activity(live.staged("stg_transactions"), *live.lookups))
+    assert re.findall(r"hashpartitioning\(account_id#\w+, (\d+)\)", plan) == ["8", "8"]
