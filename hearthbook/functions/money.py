@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 MONEY = "decimal(22,2)"
 CENT = Decimal("0.01")
 NEAR_LIMIT = Decimal("0.9")
+# The type of a single transaction's amount. Its cents take 40 bits.
+AMOUNT = "decimal(12,2)"
+_HALF_BITS = 20
 
 
 def as_money(amount: Column) -> Column:
@@ -24,6 +27,21 @@ def total_where(condition: Column, amount: str) -> Column:
     return or_zero(F.sum(F.when(condition, F.col(amount))))
 
 
+def cent_halves(amount: Column) -> tuple[Column, Column]:
+    """The upper and the lower bits of an ``AMOUNT``'s cents, to be summed apart.
+
+    Spark sums such amounts in wide decimals, which is several times slower. A plain sum of cents could overflow
+    long before those do; a sum of halves holds trillions of the largest amounts.
+    """
+    cents = (amount * 100).cast("bigint")
+    return F.shiftright(cents, _HALF_BITS), cents.bitwiseAND((1 << _HALF_BITS) - 1)
+
+
+def from_cent_halves(upper: Column, lower: Column) -> Column:
+    """The exact amount that two sums of :func:`cent_halves` stand for."""
+    return ((upper.cast("decimal(19,0)") * (1 << _HALF_BITS) + lower) * CENT).cast("decimal(32,2)")
+
+
 def exact_ratio(dividend: Column, divisor: Column, scale: int) -> Column:
     """The quotient of two amounts or counts, rounded once, half away from zero; null for a zero divisor.
 

@@ -88,18 +88,24 @@ def sum_per_user(
     Where the sums are nearly as many as the rows, give ``tasks``: the values are then dealt out to so many before
     each summing and for the join between them, which bounds the sums that one of them holds.
     """
+    amounts = rows.select("account_id", *keys, *[value.alias(name) for name, value in values.items()])
+    types = dict(amounts.dtypes)
+    halves = {name: (f"{name}_upper", f"{name}_lower") for name in values if types[name] == money.AMOUNT}
+    terms = {name: F.col(name) for name in values if name not in halves}
+    for name, pair in halves.items():
+        terms.update(zip(pair, money.cent_halves(F.col(name))))
 
     def summed(parts: DataFrame, owner: str, spread_by: Sequence[str]) -> DataFrame:
         dealt = parts.repartition(tasks, owner, *spread_by) if tasks else parts
-        return dealt.groupBy(owner, *keys).agg(*[F.sum(name).alias(name) for name in values])
+        return dealt.groupBy(owner, *keys).agg(*[F.sum(name).alias(name) for name in terms])
 
-    amounts = rows.select("account_id", *keys, *[value.alias(name) for name, value in values.items()])
     owners = accounts.select("account_id", "user_id")
     if tasks:
         # Unless the owners are broadcast, the sums follow them into at least as many tasks.
         owners = owners.repartition(tasks, "account_id")
-    owned = summed(amounts, "account_id", keys).join(owners, "account_id")
-    return summed(owned, "user_id", keys[:1])
+    owned = summed(amounts.withColumns(terms), "account_id", keys).join(owners, "account_id")
+    totals = {name: money.from_cent_halves(*map(F.col, pair)) for name, pair in halves.items()}
+    return summed(owned, "user_id", keys[:1]).withColumns(totals).select("user_id", *keys, *values)
 
 
 def cashflow_amounts() -> dict[str, Column]:

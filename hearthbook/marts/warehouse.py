@@ -1,11 +1,14 @@
 """Where the marts are published: three layers of views and tables under one location."""
 
+import math
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthbook.functions.dates import month_number
 from hearthbook.marts.staging import STAGING_SOURCES, staging_query, staging_view
+from hearthbook.operators.ranges import EvenRanges
 from hearthbook.sources.catalog import define_view, literal, quoted, select_nothing
 from hearthbook.sources.files import Location
 from hearthbook.sources.published import Layout, TableSet
@@ -34,6 +37,9 @@ MONTH_COLUMNS = {
     "net_worth_monthly": "balance_month",
     "peer_comparison": "txn_month",
 }
+# A file of facts holds one month of about so many users, and their months are dealt out to so many tasks.
+USERS_PER_FILE = 50_000
+TASKS_PER_USER_RANGE = 12
 
 
 def sql_name(name: str) -> str:
@@ -41,6 +47,11 @@ def sql_name(name: str) -> str:
     return f"{LAYERS[name]}_{name}"
 
 
+def user_ranges(users: DataFrame) -> EvenRanges:
+    """The ranges by which these users' facts are filed. The users are counted now, so pass stored ones."""
+    return EvenRanges.of(users.select("user_id"), math.ceil(users.count() / USERS_PER_FILE))
+
+
 class Warehouse(Tables):
     """The published mart tables by name. Each lives in ``<location>/<layer>/<name>`` and changes alone."""
 
@@ -63,14 +74,21 @@ class Warehouse(Tables):
         self._remember(catalog_prefix=prefix)
         return self
 
-    def publish_table(self, name: str, rows: DataFrame) -> DataFrame:
+    def publish_table(self, name: str, rows: DataFrame, users: EvenRanges | None = None) -> DataFrame:
         """Replace a table whole and return it as stored.
 
         Facts are filed by month, and within it by ranges of users, so that a read of either opens few files.
+        Without ``users``, from :func:`user_ranges`, finding the ranges takes one more pass over the rows.
         """
         by_user, month = ["user_id"] if "user_id" in rows.columns else [], MONTH_COLUMNS.get(name)
         versions = self._versions(name)
-        if month:
+        if month and users:
+            turn = F.pmod(F.zeroifnull(month_number(month)), F.lit(TASKS_PER_USER_RANGE))
+            task = F.col("user_range") * TASKS_PER_USER_RANGE + turn
+            numbered = users.numbered(rows, "user_id", "user_range")
+            dealt = numbered.repartitionById(users.count * TASKS_PER_USER_RANGE, task).drop("user_range")
+            versions.replace(name, dealt, Layout(F.col(month), by_user))
+        elif month:
             # While there is a core for each partition, merging them would only make one task write month after month.
             partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
             fixed = [partitions] if partitions <= self.spark.sparkContext.defaultParallelism else []

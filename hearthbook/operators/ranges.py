@@ -1,12 +1,17 @@
-"""Turning a batch's ids into a filter that file statistics can act on."""
+"""Ranges of ids: as a filter that file statistics can act on, and as even shares of a table."""
 
+import math
 import operator
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_RANGES = 32
+SAMPLE_PER_RANGE = 1_000
 
 
 def covering_ranges(rows: DataFrame, column: str) -> Column | None:
@@ -20,3 +25,35 @@ def covering_ranges(rows: DataFrame, column: str) -> Column | None:
     stretch = F.call_function("div", F.col(column), F.lit((highest - lowest) // MAX_RANGES + 1))
     ranges = rows.groupBy(stretch).agg(F.min(column), F.max(column)).collect()
     return reduce(operator.or_, [F.col(column).between(low, high) for _, low, high in ranges])
+
+
+@dataclass(frozen=True)
+class EvenRanges:
+    """Consecutive ranges that cover all ids, cut at the ascending ``bounds``.
+
+    ``repartitionByRange`` computes its whole input twice, once only to find its bounds. These are found from a
+    column of ids alone, and can serve several tables.
+    """
+
+    bounds: Sequence[float] = ()
+
+    @classmethod
+    def of(cls, ids: DataFrame, count: int) -> "EvenRanges":
+        """Up to ``count`` ranges with about equally many of a stored column's ids. A sample places the cuts."""
+        if count <= 1:
+            return cls()
+        sample = ids.sample(min(SAMPLE_PER_RANGE * count / max(ids.count(), 1), 1.0), seed=1)
+        cuts = sample.approxQuantile(ids.columns[0], [step / count for step in range(1, count)], 0.01 / count)
+        # A quantile is the last id of its share, and a bound the first of the next.
+        return cls(sorted({math.nextafter(cut, math.inf) for cut in cuts}))
+
+    @property
+    def count(self) -> int:
+        return len(self.bounds) + 1
+
+    def numbered(self, rows: DataFrame, column: str, name: str) -> DataFrame:
+        """Add the number, from 0, of the range that holds each row's id. A null id is in the first."""
+        if not self.bounds:
+            return rows.withColumn(name, F.lit(0))
+        ranges = Bucketizer(splits=[-math.inf, *self.bounds, math.inf], inputCol=column, outputCol=name)
+        return ranges.transform(rows).withColumn(name, F.coalesce(F.col(name).cast("int"), F.lit(0)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.functions.dates import utc_date, utc_month
 from hearthbook.operators.compose import run_together
-from hearthbook.operators.ranges import covering_ranges
+from hearthbook.operators.ranges import EvenRanges, covering_ranges
 from hearthbook.operators.sizing import tasks_for_rows
 from hearthbook.sources.feed import VERSION_COLUMNS, Deliveries, as_undelivered, newest_version, validate_deliveries
 from hearthbook.sources.published import Layout, TableSet
@@ -77,10 +77,12 @@ def _merged(stored: DataFrame, new: DataFrame) -> DataFrame:
         .agg(newest_version().alias("newest"), F.count("*").alias("versions"))
         .select("newest.*", "versions", F.lit("inserted").alias("origin"), F.lit(True).alias("is_new"))
     )
-    tasks = tasks_for_rows(stored.select("transaction_id").union(new.select("transaction_id")))
-    rows = stored.withColumn("is_new", F.lit(False)).unionByName(incoming).repartitionByRange(tasks, "transaction_id")
+    ids = stored.select("transaction_id").union(new.select("transaction_id"))
+    ranges = EvenRanges.of(ids, tasks_for_rows(ids))
+    rows = stored.withColumn("is_new", F.lit(False)).unionByName(incoming)
+    rows = ranges.numbered(rows, "transaction_id", "id_range").repartitionById(ranges.count, "id_range")
 
-    newest_first = Window.partitionBy("transaction_id").orderBy(*map(F.desc, VERSION_COLUMNS))
+    newest_first = Window.partitionBy("transaction_id", "id_range").orderBy(*map(F.desc, VERSION_COLUMNS))
     same_id = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     compared = rows.withColumns(
         {

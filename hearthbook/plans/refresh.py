@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from hearthbook.insights.log import InsightLog
 from hearthbook.marts.build import STAGES, Recipe
 from hearthbook.marts.staging import STAGING_SOURCES, staging_views
-from hearthbook.marts.warehouse import LAYERS, MART_TABLES, Warehouse, sql_name
+from hearthbook.marts.warehouse import LAYERS, MART_TABLES, Warehouse, sql_name, user_ranges
 from hearthbook.operators.compose import report_frame, run_together
 from hearthbook.quality.checks import Report
 from hearthbook.quality.suites import run_declared_checks
@@ -60,9 +60,10 @@ def refresh_marts(sources: Tables, warehouse: Warehouse, log: InsightLog | None
     for view, source in STAGING_SOURCES.items():
         if refresh.admit(view, [source]):
             warehouse.publish_staging(view, sources)
+    users = user_ranges(built["users"])
 
     def publish_and_check(recipe: Recipe) -> Report:
-        built[recipe.name] = warehouse.publish_table(recipe.name, recipe.plan(built))
+        built[recipe.name] = warehouse.publish_table(recipe.name, recipe.plan(built), users)
         return run_declared_checks({recipe.name: built[recipe.name]})
 
     for stage in STAGES:

@@ -1,9 +1,14 @@
+from decimal import Decimal
 from unittest.mock import patch
 
+from pyspark.sql import functions as F
+
 from hearthbook.insights.log import InsightLog
+from hearthbook.marts import finance, warehouse
 from hearthbook.plans.nightly import run_nightly
 from hearthbook.sources.tables import SourceFolder
 from tests.models import echo_model
+from tests.support import physical_plan, plans_run
 
 
 def test_a_night_does_not_save_after_every_wave_of_calls(spark, household_dir, tmp_path):
@@ -17,3 +22,35 @@ def test_a_night_does_not_save_after_every_wave_of_calls(spark, household_dir, t
     with patch.object(InsightLog, "append", noted):
         run_nightly(spark, SourceFolder(spark, household_dir), str(tmp_path), one_by_one, "june-1")
     assert (len(shares), sum(shares)) == (3, 5)
+
+
+def test_a_night_computes_no_table_twice_to_find_its_ranges(spark, household_dir, tmp_path):
+    with plans_run(spark) as plans:
+        night = run_nightly(spark, SourceFolder(spark, household_dir), str(tmp_path), echo_model(), "june-1")
+    assert [stage.status for stage in night.stages] == ["ok"] * 3
+    assert not [plan for plan in plans if "rangepartitioning" in plan]
+
+
+def test_a_file_of_facts_holds_one_month_of_one_range_of_users(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warehouse, "USERS_PER_FILE", 10)
+    users = spark.range(-20, 20).selectExpr("id * id * id * 1000000000000000 AS user_id")
+    strangers = spark.sql(f"VALUES (NULL), ({2**63 - 1}) AS t(user_id)")
+    facts = users.union(strangers).withColumn("txn_month", F.expr("explode(array(DATE'2025-05-01', DATE'2026-05-01'))"))
+    ranges = warehouse.user_ranges(users)
+    stored = warehouse.Warehouse(spark, str(tmp_path)).publish_table("monthly_cashflow", facts, ranges)
+    assert sorted(stored.collect(), key=repr) == sorted(facts.collect(), key=repr)
+    files = stored.groupBy(F.input_file_name()).agg(F.sort_array(F.collect_list("user_id"))).collect()
+    ids = sorted(row.user_id for row in users.collect())
+    expected = [ids[:10], ids[10:20], ids[20:30], [*ids[30:], 2**63 - 1]]
+    assert sorted(held for _, held in files) == sorted(expected * 2)
+
+
+def test_amounts_are_summed_exactly_without_wide_decimals(spark):
+    amounts = {1: ["9999999999.99"] * 3, 2: ["-9999999999.99", "0.01", None], 3: ["-0.01", "0.01"], 4: [None]}
+    rows = [(account, text and Decimal(text)) for account, texts in amounts.items() for text in texts]
+    postings = spark.createDataFrame(rows, "account_id bigint, amount decimal(12,2)")
+    accounts = spark.range(1, 5).selectExpr("id AS account_id", "id AS user_id")
+    sums = finance.sum_per_user(postings, accounts, [], {"total": F.col("amount")})
+    assert sums.schema.simpleString() == "struct<user_id:bigint,total:decimal(32,2)>"
+    assert "sum(total#" not in physical_plan(sums)
+    assert dict(sums.collect()) == {1: Decimal("29999999999.97"), 2: Decimal("-9999999999.98"), 3: 0, 4: None}
